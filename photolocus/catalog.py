@@ -20,7 +20,20 @@ from photolocus.plans import (
 )
 from photolocus.streaming import jobs as streams
 
-_MODULES = [ingest, profiling, cleaning, text, spatial, clustering, neighbours, placing, scoring, images, end_to_end, streams]
+_MODULES = [
+    ingest,
+    profiling,
+    cleaning,
+    text,
+    spatial,
+    clustering,
+    neighbours,
+    placing,
+    scoring,
+    images,
+    end_to_end,
+    streams,
+]
 _SIGNATURES = [["spark", "data_dir"], ["spark", "data_dir", "output_dir"]]
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

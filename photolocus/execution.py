@@ -49,6 +49,11 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The partitions of a shuffle. Naming the number stops adaptive execution from merging small, costly ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is costly per row. A large scan is left as it is."""
     cores = core_count(rows.sparkSession)
@@ -60,6 +65,11 @@ def spread_by(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(max(partition_count(rows), core_count(rows.sparkSession)), key)
 
 
+def spread_in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort ahead of a write with a folder per key, so that each key gets few files and each task few keys."""
+    return rows.repartitionByRange(shuffle_width(rows.sparkSession), *order).sortWithinPartitions(*order)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -1,4 +1,4 @@
-"""Moving between Arrow batches and NumPy arrays, and cutting point sets into compact tiles."""
+"""Moving between Arrow batches and NumPy arrays."""
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +16,3 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The inverse of :func:`to_matrix`."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
-
-
-def compact_tiles(points: np.ndarray, size: int) -> list[np.ndarray]:
-    """Row numbers in groups of at most ``size`` nearby points, made by halving along the widest axis."""
-    pending, tiles = [np.arange(len(points))], []
-    while pending:
-        rows = pending.pop()
-        if len(rows) > size:
-            axes = np.ascontiguousarray(points[rows].T)
-            half = len(rows) // 2
-            pending += np.split(rows[np.argpartition(axes[np.ptp(axes, axis=1).argmax()], half)], [half])
-        elif len(rows):
-            tiles.append(rows)
-    return tiles

@@ -1,33 +1,74 @@
-"""The nearest centre of each point on a plane, for several sets of centres at once."""
+"""The nearest centre of each point in a batch, without comparing every point with every centre."""
+
+import math
 
 import numpy as np
 
-from photolocus.kernels.arrays import compact_tiles
+TILE_POINTS = 32
+LEVELS_PER_FILTER = 3
+# Rounding must never rule out a centre that might tie.
+MARGIN = 1e-12
+
 
-TILE_POINTS = 384
+def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    gaps = a - b
+    gaps *= gaps
+    return gaps[0] + gaps[1]
 
 
-def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For ``(n, 2)`` points and ``(runs, k, 2)`` centres, the ``(runs, n)`` indexes and squared distances.
+class TiledPoints:
+    """``(n, 2)`` points, halved again and again into small tiles, to be matched against many sets of centres.
 
-    A tile of points is compared only with the centres that could be nearest to some part of its box.
-    Ties take the lowest index.
+    On the way down, a box drops every centre that another beats in all of it (Kanungo et al., 2002).
     """
-    indexes = np.empty((len(centres), len(points)), np.int64)
-    squared = np.empty(indexes.shape)
-    centre_axes = np.ascontiguousarray(centres.transpose(2, 0, 1))
-    runs = np.arange(len(centres))[:, None]
-    for rows in compact_tiles(points, TILE_POINTS):
-        tile = points[rows].T
-        below = tile.min(axis=1)[:, None, None] - centre_axes
-        above = centre_axes - tile.max(axis=1)[:, None, None]
-        nearest_corner = np.square(np.maximum(np.maximum(below, above), 0)).sum(axis=0)
-        farthest_corner = np.square(np.minimum(below, above)).sum(axis=0)
-        hopeless = nearest_corner > farthest_corner.min(axis=1, keepdims=True)
-        contenders = np.argsort(hopeless, axis=1, kind="stable")[:, : (~hopeless).sum(axis=1).max()]
-
-        distances = np.square(tile[0] - centre_axes[0][runs, contenders][:, :, None])
-        distances += np.square(tile[1] - centre_axes[1][runs, contenders][:, :, None])
-        indexes[:, rows] = contenders[runs, distances.argmin(axis=1)]
-        squared[:, rows] = distances.min(axis=1)
-    return indexes, squared
+
+    def __init__(self, points: np.ndarray):
+        self._count, axes = len(points), np.ascontiguousarray(points.T)
+        depth = math.ceil(math.log2(max(self._count / TILE_POINTS, 1)))
+        # A few points are repeated so that all tiles have one size. Box i of m has the children i and i + m.
+        rows = np.resize(np.arange(self._count), (1, math.ceil(self._count / 2**depth) << depth))
+        self._boxes = []
+        for level in range(depth + 1):
+            tiles = axes.take(rows, axis=1)
+            low, high = tiles.min(axis=2), tiles.max(axis=2)
+            if (depth - level) % LEVELS_PER_FILTER == 0:
+                self._boxes.append((low, high))
+            if level < depth:
+                widest = tiles[(high - low).argmax(axis=0), np.arange(len(rows))]
+                order = np.argpartition(widest, rows.shape[1] // 2, axis=1)
+                rows = np.vstack(np.hsplit(np.take_along_axis(rows, order, axis=1), 2))
+        self._rows, self._tiles = rows, tiles
+
+    def _contenders(self, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The centres that may be nearest somewhere in a tile, listed tile by tile, and how many each tile has."""
+        contenders, counts = np.arange(centres.shape[1]), np.array([centres.shape[1]])
+        for lows, highs in self._boxes:
+            n_children = lows.shape[1] // len(counts)
+            contenders, counts = np.tile(contenders, n_children), np.tile(counts, n_children)
+            starts, spots = counts.cumsum() - counts, centres.take(contenders, axis=1)
+            low, high = lows.repeat(counts, axis=1), highs.repeat(counts, axis=1)
+
+            to_middle = _squared(spots, (low + high) / 2)
+            closest = np.flatnonzero(to_middle == np.minimum.reduceat(to_middle, starts).repeat(counts))
+            favourite = spots.take(closest[np.searchsorted(closest, starts)], axis=1).repeat(counts, axis=1)
+            best_corner = np.where(spots > favourite, high, low)
+            to_beat = _squared(best_corner, favourite)
+            stays = _squared(best_corner, spots) <= to_beat + MARGIN * (to_beat + _squared(low, high))
+            contenders, counts = contenders[stays], np.add.reduceat(stays, starts)
+        return contenders, counts
+
+    def nearest(self, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's nearest of the ``(k, 2)`` centres and the squared distance. Ties take the lowest index."""
+        centres = np.ascontiguousarray(centres.T)
+        contenders, counts = self._contenders(centres)
+        starts = counts.cumsum() - counts
+        indexes, squared = np.empty(self._count, np.int64), np.empty(self._count)
+        # Tiles with about as many contenders are handled together, repeating their last one to fill up.
+        widths = 2 ** np.ceil(np.log2(counts)).astype(int)
+        for width in np.unique(widths):
+            tiles = np.flatnonzero(widths == width)
+            tried = contenders[starts[tiles, None] + np.minimum(np.arange(width), counts[tiles, None] - 1)]
+            distances = _squared(self._tiles.take(tiles, axis=1)[:, :, None], centres.take(tried, axis=1)[..., None])
+            indexes[self._rows[tiles]] = np.take_along_axis(tried, distances.argmin(axis=1), axis=1)
+            squared[self._rows[tiles]] = distances.min(axis=1)
+        return indexes, squared

@@ -7,45 +7,79 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from photolocus.kernels.arrays import compact_tiles
-
-TILE_VECTORS = 96
+TILE_VECTORS = 256
 CHUNK_VALUES = 1 << 17
+# Bounds are loosened by this share, so that rounding never hides a neighbour.
+MARGIN = 1e-12
 
 
-def _chunks(queries: np.ndarray, values_per_query: int) -> Iterator[np.ndarray]:
-    step = max(1, CHUNK_VALUES // max(values_per_query, 1))
-    return (queries[start : start + step] for start in range(0, len(queries), step))
-
-
-def _by_axis(vectors: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(vectors.T)
+def chunks(n_rows: int, values_per_row: int) -> Iterator[slice]:
+    """Slices of rows whose temporary arrays stay small."""
+    step = max(1, CHUNK_VALUES // max(values_per_row, 1))
+    return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
 def _total(gaps: np.ndarray, power: int) -> np.ndarray:
-    return (np.abs if power == 1 else np.square)(gaps, out=gaps).sum(axis=0)
-
-
-def distances(queries: np.ndarray, candidates: np.ndarray, power: int) -> np.ndarray:
-    """The ``(queries, candidates)`` matrix of distances."""
-    axes = _by_axis(candidates)[:, None]
-    return np.vstack([_total(_by_axis(chunk)[:, :, None] - axes, power) for chunk in _chunks(queries, axes.size)])
+    return (np.abs if power == 1 else np.square)(gaps, out=gaps).sum(axis=-1)
 
 
 def box_distances(queries: np.ndarray, lows: np.ndarray, highs: np.ndarray, power: int) -> np.ndarray:
     """The ``(queries, boxes)`` matrix of distances to the nearest point of each box."""
-    lows, highs = _by_axis(lows)[:, None], _by_axis(highs)[:, None]
-    chunks = (_by_axis(chunk)[:, :, None] for chunk in _chunks(queries, lows.size))
-    return np.vstack([_total(np.clip(chunk, lows, highs) - chunk, power) for chunk in chunks])
+    parts = (queries[rows, None] for rows in chunks(len(queries), lows.size))
+    return np.vstack([_total(np.clip(part, lows, highs) - part, power) for part in parts])
 
 
 def closest_pivots(vectors: np.ndarray, pivots: np.ndarray, n: int) -> np.ndarray:
     """The ``n`` pivots nearest to each vector in a straight line, nearest first."""
     lengths = np.square(pivots).sum(axis=1)
-    scores = (lengths - 2 * chunk @ pivots.T for chunk in _chunks(vectors, len(pivots)))
+    scores = (lengths - 2 * vectors[rows] @ pivots.T for rows in chunks(len(vectors), len(pivots)))
     return np.vstack([score.argmin(axis=1)[:, None] if n == 1 else score.argsort(axis=1)[:, :n] for score in scores])
 
 
+def border_distances(
+    queries: np.ndarray, pivots: np.ndarray, home: np.ndarray, extent: float, power: int
+) -> np.ndarray:
+    """How far each query is from being nearer to each pivot than to ``home``. No vector is longer than ``extent``."""
+    normals = pivots - home
+    excess = np.maximum((normals * (pivots + home)).sum(axis=1) / 2 - queries @ normals.T - MARGIN * extent**2, 0)
+    steepness = np.abs(normals).max(axis=1) if power == 1 else np.linalg.norm(normals, axis=1)
+    return (excess / np.where(steepness > 0, steepness, 1)) ** power
+
+
+def _compact_tiles(vectors: np.ndarray) -> list[np.ndarray]:
+    """Row numbers in small groups of nearby vectors, made by cutting at the mean of the most varied axis."""
+    pending, tiles = [np.arange(len(vectors))], []
+    while pending:
+        rows = pending.pop()
+        if len(rows) <= TILE_VECTORS:
+            tiles.append(rows)
+        else:
+            values = vectors[rows, vectors[rows].var(axis=0).argmax()]
+            cut = np.clip((values <= values.mean()).sum(), len(rows) // 16, len(rows) * 15 // 16)
+            pending += np.split(rows[np.argpartition(values, cut)], [cut])
+    return tiles
+
+
+def _shortlist(queries: np.ndarray, tile: np.ndarray, k: int, power: int, decimals: int) -> tuple[np.ndarray, ...]:
+    """The pairs of candidate and query rows that may be among a query's best ``k`` in the tile.
+
+    Manhattan distances are first taken on a 16-bit grid, which is several times faster and off by less
+    than one step per axis.
+    """
+    if power != 1 or len(tile) <= k:
+        return np.nonzero(np.ones((len(tile), len(queries)), bool))
+    low, high = tile.min(axis=0), tile.max(axis=0)
+    step = max((high - low).sum() / 65_000, 10.0**-decimals)
+    inside, members = (((rows - low) / step).T.astype(np.uint16, "C") for rows in (np.clip(queries, low, high), tile))
+    shared = np.zeros((len(tile), len(queries)), np.uint16)
+    for member_values, query_values in zip(members, inside, strict=True):
+        shared += np.minimum(member_values[:, None], query_values)
+    rough = members.sum(axis=0, dtype=np.int32)[:, None] - shared - shared
+    # The k best of k separate groups bound the k-th best from above, without a sort.
+    kth = np.max([group.min(axis=0) for group in np.array_split(rough, k)], axis=0)
+    return np.nonzero(rough <= kth + 2 * (len(low) + 1))
+
+
 def top_k(
     queries: np.ndarray, bounds: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int, power: int, decimals: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +87,7 @@ def top_k(
 
     Tiles beyond a query's bound, or beyond the best found so far, are skipped. Unfilled places are infinite.
     """
-    tiles = [tile[np.argsort(ids[tile])] for tile in compact_tiles(candidates, TILE_VECTORS)]
+    tiles = _compact_tiles(candidates)
     lows, highs = (np.array([limit(candidates[tile], axis=0) for tile in tiles]) for limit in (np.min, np.max))
     at_least = np.round(box_distances(queries, lows, highs, power), decimals)
     best, best_ids = np.full((len(queries), k), np.inf), np.zeros((len(queries), k), np.int64)
@@ -62,12 +96,13 @@ def top_k(
         rows = np.flatnonzero(wanted)
         if not len(rows):
             return
-        found = np.round(distances(queries[rows], candidates[tile], power), decimals)
-        picks = found.argmin(axis=1)[:, None] if k == 1 else found.argsort(axis=1, kind="stable")[:, :k]
-        merged = np.hstack([best[rows], np.take_along_axis(found, picks, axis=1)])
-        merged_ids = np.hstack([best_ids[rows], ids[tile][picks]])
-        order = np.lexsort((merged_ids, merged))[:, :k]
-        best[rows], best_ids[rows] = (np.take_along_axis(values, order, axis=1) for values in (merged, merged_ids))
+        members, visitors = _shortlist(queries[rows], candidates[tile], k, power, decimals)
+        found = np.round(_total(queries[rows[visitors]] - candidates[tile[members]], power), decimals)
+        owners = np.concatenate([rows.repeat(k), rows[visitors]])
+        merged, merged_ids = np.append(best[rows], found), np.append(best_ids[rows], ids[tile[members]])
+        order = np.lexsort((merged_ids, merged, owners))
+        kept = order[np.searchsorted(owners[order], rows)[:, None] + np.arange(k)]
+        best[rows], best_ids[rows] = merged[kept], merged_ids[kept]
 
     first = at_least.argmin(axis=1)
     for number, tile in enumerate(tiles):

@@ -6,7 +6,7 @@ from functools import cached_property
 from typing import Protocol
 
 import numpy as np
-from pyspark import SparkFiles
+from pyspark import Broadcast
 
 TILE = 8
 TILE_VALUES = 3 * TILE * TILE
@@ -44,9 +44,9 @@ class TileNetwork:
 
 @dataclass
 class OnnxNetwork:
-    """A model file that was added to the Spark context; its first two outputs are features and logits."""
+    """The bytes of an ONNX model whose first two outputs are the features and the logits."""
 
-    file_name: str
+    model: Broadcast
     class_ids: Sequence[int]
     class_names: Sequence[str]
     channels_first: bool = True
@@ -58,7 +58,7 @@ class OnnxNetwork:
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        return onnxruntime.InferenceSession(SparkFiles.get(self.file_name), options, ["CPUExecutionProvider"])
+        return onnxruntime.InferenceSession(self.model.value, options, ["CPUExecutionProvider"])
 
     def __call__(self, tensor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         batch = np.ascontiguousarray(tensor if self.channels_first else tensor.transpose(1, 2, 0), np.float32)[None]

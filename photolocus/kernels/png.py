@@ -58,10 +58,10 @@ def encode_png(pixels: np.ndarray) -> bytes:
 def _read_chunks(data: bytes) -> dict[bytes, bytearray]:
     chunks, start = {}, len(SIGNATURE)
     while b"IEND" not in chunks:
-        length, kind = struct.unpack_from(">I4s", data, start)
-        end = start + 8 + length
-        (checksum,) = struct.unpack_from(">I", data, end)
-        if kind[:1].isupper() and checksum != zlib.crc32(data[start + 4 : end]):
+        kind, end = data[start + 4 : start + 8], start + 8 + int.from_bytes(data[start : start + 4])
+        if end + 4 > len(data):
+            raise ValueError("the file is cut off")
+        if kind[:1].isupper() and int.from_bytes(data[end : end + 4]) != zlib.crc32(data[start + 4 : end]):
             raise ValueError(f"chunk {kind!r} is damaged")
         chunks.setdefault(kind, bytearray()).extend(data[start + 8 : end])
         start = end + 4

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 from photolocus.execution import checkpoint
 from photolocus.functions.geo import MEAN_RADIUS_KM, POINT, haversine_km
 from photolocus.functions.numbers import is_finite
-from photolocus.kernels.centres import nearest_centres
+from photolocus.kernels.centres import TiledPoints
 from photolocus.operators.dedup import keep_first
 from photolocus.operators.dense_neighbours import SQUARED_EUCLIDEAN, DenseIndex
 from photolocus.operators.joins import Lookup
@@ -50,10 +50,12 @@ def assign_nearest_centroid(photos: DataFrame, centroids: DataFrame) -> DataFram
     ids, points = local
 
     def nearest_centroid(latitude: pa.Array, longitude: pa.Array) -> pa.Array:
-        (index,), (squared,) = nearest_centres(np.column_stack([latitude, longitude]), points[None])
+        index, squared = TiledPoints(np.column_stack([latitude, longitude])).nearest(points)
         return pa.StructArray.from_arrays([ids[index], np.sqrt(squared)], ["cluster_id", "distance_deg"])
 
-    nearest = F.arrow_udf(nearest_centroid, StructType().add("cluster_id", LongType()).add("distance_deg", DoubleType()))
+    nearest = F.arrow_udf(
+        nearest_centroid, StructType().add("cluster_id", LongType()).add("distance_deg", DoubleType())
+    )
     placeable = photos.where(F.lit(len(ids) > 0))
     return placeable.withColumn("nearest", nearest(*POINT)).select(*photos.columns, "nearest.*")
 
@@ -77,7 +79,9 @@ def cluster_members(photos: DataFrame) -> DataFrame:
 
 def cluster_means(photos: DataFrame, key: str = "cluster_id") -> DataFrame:
     """Each cluster's ``n_photos`` and its plain mean point, which does not wrap at ±180."""
-    return photos.groupBy(key).agg(F.count("*").alias("n_photos"), *[F.avg(axis).alias(f"mean_{axis}") for axis in POINT])
+    return photos.groupBy(key).agg(
+        F.count("*").alias("n_photos"), *[F.avg(axis).alias(f"mean_{axis}") for axis in POINT]
+    )
 
 
 def centermost_photos(photos: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Nearest neighbours between dense vectors, such as SVD components or image features.
 
 Candidates are dealt into cells around a bounded sample of pivots. The exact search sends a query to
-its own cell, and then only to those cells whose bounding box is within the best distance so far. The
+its own cell, and then only to the cells whose border and bounding box are within the best distance so far. The
 approximate search sends it to a fixed number of the closest cells. A visit is a cogroup in which both
 sides are cut into bounded slices, and only each query's best ``k`` leave a task.
 """
@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from photolocus.execution import checkpoint
+from photolocus.execution import checkpoint, shuffle_width
 from photolocus.functions.numbers import DISTANCE_DECIMALS, digest
 from photolocus.kernels.arrays import to_lists, to_matrix
-from photolocus.kernels.neighbours import box_distances, closest_pivots, top_k
+from photolocus.kernels.neighbours import border_distances, box_distances, chunks, closest_pivots, top_k
 from photolocus.operators.joins import SLICE_COLUMNS, Lookup, split_hot_keys
 from photolocus.operators.ranking import top_per_group
 
@@ -93,9 +93,9 @@ class DenseIndex:
             return self._rank(self._visit(at_home))
         best = checkpoint(self._rank(self._visit(checkpoint(at_home), "vector", "cell")))
         kth = F.coalesce(F.max(F.when(F.col("rank_no") == self.k, F.col("distance"))), F.lit(math.inf))
-        bounded = best.groupBy("query").agg(*[F.first(name).alias(name) for name in ("vector", "cell")], kth.alias("bound"))
-        abroad = bounded.withColumn("cells", F.array_remove(self._cells_within_bound(), F.col("cell"))).drop("cell")
-        found = self._visit(checkpoint(abroad))
+        bounded = best.groupBy("query", "cell").agg(F.first("vector").alias("vector"), kth.alias("bound"))
+        by_home = bounded.sortWithinPartitions("cell")
+        found = self._visit(checkpoint(by_home.withColumn("cells", self._other_cells_in_reach())))
         return self._rank(found.union(best.select(found.columns)))
 
     def _visits_needed(self, queries: DataFrame, factor: float, share: float) -> int:
@@ -120,22 +120,27 @@ class DenseIndex:
 
         return F.arrow_udf(closest_cells, _CELLS)("vector")
 
-    def _cells_within_bound(self) -> Column:
+    def _other_cells_in_reach(self) -> Column:
         values = self._candidates.select("cell", F.posexplode("vector").alias("axis", "value"))
         limits = values.groupBy("cell", "axis").agg(F.min("value").alias("low"), F.max("value").alias("high"))
         boxes = limits.toArrow().sort_by([("cell", "ascending"), ("axis", "ascending")])
-        cells, lows, highs = (boxes[name].to_numpy().reshape(-1, self._width) for name in ("cell", "low", "high"))
-        metric, decimals = self.metric, self.decimals
-
-        def cells_within_bound(vectors: pa.Array, bounds: pa.Array) -> pa.Array:
-            queries, limits, wanted = to_matrix(vectors), bounds.to_numpy()[:, None], []
-            for start in range(0, len(queries), SLICE_QUERIES):
-                rows = slice(start, start + SLICE_QUERIES)
-                near = np.round(box_distances(queries[rows], lows, highs, metric), decimals) <= limits[rows]
-                wanted += [cells[row, 0] for row in near]
+        lows, highs = (boxes[name].to_numpy().reshape(-1, self._width) for name in ("low", "high"))
+        cells, extent = boxes["cell"].to_numpy()[:: self._width], np.linalg.norm(np.maximum(-lows, highs), axis=1).max()
+        pivots, metric, decimals = self._pivots, self.metric, self.decimals
+
+        def in_reach(queries: np.ndarray, bounds: np.ndarray, home: int) -> list[np.ndarray]:
+            to_border = border_distances(queries, pivots[cells], pivots[home], extent, metric)
+            at_least = np.round(np.maximum(to_border, box_distances(queries, lows, highs, metric)), decimals)
+            return [cells[near] for near in (at_least <= bounds[:, None]) & (cells != home)]
+
+        def other_cells_in_reach(vectors: pa.Array, bounds: pa.Array, homes: pa.Array) -> pa.Array:
+            queries, bounds, homes, wanted = to_matrix(vectors), bounds.to_numpy(), homes.to_numpy(), []
+            for neighbours in np.split(np.arange(len(homes)), np.flatnonzero(np.diff(homes)) + 1):
+                for rows in (neighbours[chunk] for chunk in chunks(len(neighbours), len(cells))):
+                    wanted += in_reach(queries[rows], bounds[rows], homes[rows[0]])
             return pa.array(wanted, pa.list_(pa.int64()))
 
-        return F.arrow_udf(cells_within_bound, _CELLS)("vector", "bound")
+        return F.arrow_udf(other_cells_in_reach, _CELLS)("vector", "bound", "cell")
 
     def _visit(self, queries: DataFrame, *carried: str) -> DataFrame:
         """Each query's best ``k`` from every slice of each of its ``cells``, with the ``carried`` columns."""
@@ -159,9 +164,8 @@ class DenseIndex:
         sides = split_hot_keys(
             visits, self._candidates, ["cell"], SLICE_QUERIES, max(1, SLICE_CANDIDATE_VALUES // self._width)
         )
-        # A fixed count stops adaptive execution from merging slices, which are small but costly.
-        n_tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        left, right = (side.repartition(n_tasks, "cell", *SLICE_COLUMNS).groupBy("cell", *SLICE_COLUMNS) for side in sides)
+        keys = ["cell", *SLICE_COLUMNS]
+        left, right = (side.repartition(shuffle_width(side.sparkSession), *keys).groupBy(*keys) for side in sides)
         schema = StructType([visits.schema[name] for name in kept]).add("neighbour_id", LongType())
         return left.cogroup(right).applyInArrow(search_slice, schema.add("distance", DoubleType()))
 
@@ -177,4 +181,6 @@ def nearest_other(vectors: DataFrame, approximate: bool = False) -> DataFrame:
         pairs = DenseIndex(vectors, k=2).nearest(vectors)
     # One of the two nearest is usually the vector itself.
     rank_among_others = F.when(F.col("neighbour_id") != F.col("id"), F.col("rank_no"))
-    return pairs.groupBy("id").agg(*[F.min_by(name, rank_among_others).alias(name) for name in ("neighbour_id", "distance")])
+    return pairs.groupBy("id").agg(
+        *[F.min_by(name, rank_among_others).alias(name) for name in ("neighbour_id", "distance")]
+    )

@@ -161,7 +161,9 @@ def extract_features(
         odds = np.exp(logits - logits.max(initial=-np.inf))
         scores = odds / odds.sum()
         best = np.argsort(-logits, kind="stable")[:top]
-        return features, scores, [network.class_ids[i] for i in best], [network.class_names[i] for i in best], scores[best]
+        return features, scores, [network.class_ids[i] for i in best], [
+            network.class_names[i] for i in best
+        ], scores[best]
 
     classes = "top_classes array<long>, top_names array<string>, top_scores array<double>"
     return map_images(images, classify, f"features array<double>, scores array<double>, {classes}", decode_to_canvas)
@@ -189,7 +191,9 @@ def feature_records(classified: DataFrame) -> DataFrame:
     """Three ``(key, value)`` text records per image: its features, class scores and best class names."""
     values = {FEATURES_SUFFIX: "features", SCORES_SUFFIX: "scores", CLASSES_SUFFIX: "top_names"}
     records = [
-        F.struct(F.concat(F.col("photo_id").cast("string"), F.lit(suffix)).alias("key"), plain_text(name).alias("value"))
+        F.struct(
+            F.concat(F.col("photo_id").cast("string"), F.lit(suffix)).alias("key"), plain_text(name).alias("value")
+        )
         for suffix, name in values.items()
     ]
     return classified.select(F.inline(F.array(*records)))
@@ -197,7 +201,9 @@ def feature_records(classified: DataFrame) -> DataFrame:
 
 def feature_lines(classified: DataFrame) -> dict[str, DataFrame]:
     """The lines of the ``features``, ``scores`` and ``labels`` exports, each starting with the photo id."""
-    labels = F.zip_with("top_names", F.split(scientific_text("top_scores"), ","), lambda name, score: F.concat_ws(":", name, score))
+    labels = F.zip_with(
+        "top_names", F.split(scientific_text("top_scores"), ","), lambda name, score: F.concat_ws(":", name, score)
+    )
     texts = {"features": scientific_text("features"), "scores": scientific_text("scores"), "labels": labels}
     photo_id = F.col("photo_id").cast("string")
     return {name: classified.select(F.concat_ws(",", photo_id, text)) for name, text in texts.items()}

@@ -1,7 +1,6 @@
 """Joins that stay balanced when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,10 +83,7 @@ class Lookup:
     def __init__(self, table: DataFrame, *keys: str):
         self.table = table
         self.keys = list(keys)
-
-    @cached_property
-    def is_small(self) -> bool:
-        return fits_broadcast(self.table)
+        self.is_small = fits_broadcast(table)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(table, keys, how)`` for an inner, left, semi or anti join."""

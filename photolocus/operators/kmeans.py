@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from photolocus.execution import cached, checkpoint, core_count, partition_count
 from photolocus.functions.geo import POINT
-from photolocus.kernels.centres import nearest_centres
+from photolocus.kernels.centres import TiledPoints
 from photolocus.operators.clusters import assign_nearest_centroid, cluster_means, collect_centroids
 from photolocus.operators.locations import location_counts
 from photolocus.operators.partial_sums import sum_over_batches
@@ -58,17 +58,18 @@ class Locations:
         def sums_per_centre(batch: pa.RecordBatch) -> np.ndarray:
             points = np.column_stack([batch[axis] for axis in POINT]) / scales
             weights = batch["n_photos"].to_numpy().astype(float)
-            moments = [weights, *(weights * points.T)]
-            return np.array(
-                [
-                    [np.bincount(nearest, values, k) for values in (*moments, weights * np.sqrt(squared), weights * squared)]
-                    for nearest, squared in zip(*nearest_centres(points, centres), strict=True)
-                ]
-            )
+            tiled, moments, sums = TiledPoints(points), [weights, *(weights * points.T)], []
+            for run in centres:
+                nearest, squared = tiled.nearest(run)
+                errors = weights * np.sqrt(squared), weights * squared
+                sums.append([np.bincount(nearest, values, k) for values in (*moments, *errors)])
+            return np.array(sums)
 
         sums = sum_over_batches(self.rows, sums_per_centre, (runs, 5, k)) if k else np.zeros((runs, 5, 0))
         sizes = sums[:, 0]
-        means = np.divide(sums[:, 1:3].swapaxes(1, 2), sizes[:, :, None], out=centres.copy(), where=sizes[:, :, None] > 0)
+        means = np.divide(
+            sums[:, 1:3].swapaxes(1, 2), sizes[:, :, None], out=centres.copy(), where=sizes[:, :, None] > 0
+        )
         mean_distance = sums[:, 3].sum(axis=1) / np.maximum(sizes.sum(axis=1), 1)
         return Step(sizes.astype(np.int64), means, mean_distance, sums[:, 4].sum(axis=1))
 
@@ -129,7 +130,7 @@ def fit_from_sample(
 def _spread_out(sample: np.ndarray, centres: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Add sample points until there are ``k`` centres, favouring those far from the others (k-means++)."""
     while len(centres) < k:
-        _, (squared,) = nearest_centres(sample, centres[None])
+        _, squared = TiledPoints(sample).nearest(centres)
         centres = np.vstack([centres, random.choice(sample, p=squared / squared.sum())])
     return centres
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from photolocus.execution import checkpoint
-from photolocus.functions.geo import POINT, PREDICTED_POINT, is_valid_point
+from photolocus.functions.geo import AS_PREDICTION, POINT, PREDICTED_POINT, is_valid_point
 from photolocus.operators.cleaning import extract_tag_coordinates
 from photolocus.operators.dense_neighbours import DenseIndex
 from photolocus.operators.joins import Lookup
@@ -22,8 +22,6 @@ from photolocus.operators.sparse_neighbours import SparseIndex
 from photolocus.operators.svd import SvdModel
 from photolocus.operators.tfidf import TagSpace
 
-AS_PREDICTION = dict(zip(POINT, PREDICTED_POINT, strict=True))
-
 
 def copy_neighbour_points(test: DataFrame, neighbours: DataFrame, train: DataFrame, distance_name: str) -> DataFrame:
     """Add each photo's ``neighbour_id``, the distance to it and its point.
@@ -97,7 +95,9 @@ def place_by_geo_tags(test: DataFrame) -> DataFrame:
 
 def first_answer(test: DataFrame, methods: Mapping[str, DataFrame]) -> DataFrame:
     """Place by the first of several methods' results that has a point, and add its ``method_name``."""
-    answers = stack({name: placed.select("photo_id", *PREDICTED_POINT) for name, placed in methods.items()}, "method_name")
+    answers = stack(
+        {name: placed.select("photo_id", *PREDICTED_POINT) for name, placed in methods.items()}, "method_name"
+    )
     preference = F.array_position(F.lit(list(methods)), F.col("method_name"))
     chosen = top_per_group(answers.where(F.col("lt_predicted").isNotNull()), ["photo_id"], [preference], 1)
     return test.join(chosen.drop("rank_no"), "photo_id", "left")

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from photolocus.execution import checkpoint
+from photolocus.execution import checkpoint, shuffle_width
 from photolocus.functions.geo import MEAN_RADIUS_KM, POINT, chord_to_km, haversine_km, km_to_chord, unit_vector
 from photolocus.functions.numbers import round_to
 from photolocus.operators.joins import Lookup
@@ -22,7 +22,7 @@ RADIUS_KM = 1.5
 # A root cell's three grid numbers are packed into one key, which rules out finer grids.
 KEY_BITS = 21
 MIN_RADIUS_KM = 0.02
-LEAF_POINTS = 256
+LEAF_POINTS = 1024
 SPLIT = 4
 # At this depth a cell is as small as the precision of a double.
 MAX_DEPTH = 20
@@ -204,13 +204,18 @@ class CellTree:
         singles = Lookup(_union(leaves), "key").join(self._points).where(f"{_gap('probe', 'position')} <= {limit}")
         findings.append(singles.selectExpr("probe", "if(is_counted, 0, weight)", _gap("probe", "position")))
         nearest_km = round_to(chord_to_km(F.sqrt(F.min("gap"))), 6)
-        return _union(findings).groupBy("probe").agg(F.sum("weight").alias("n_neighbours"), nearest_km.alias("nearest_km"))
+        return _union(findings).groupBy("probe").agg(
+            F.sum("weight").alias("n_neighbours"), nearest_km.alias("nearest_km")
+        )
 
 
-def count_neighbours(photos: DataFrame, others: DataFrame, km: float = RADIUS_KM, leaf_points: int = LEAF_POINTS) -> DataFrame:
+def count_neighbours(
+    photos: DataFrame, others: DataFrame, km: float = RADIUS_KM, leaf_points: int = LEAF_POINTS
+) -> DataFrame:
     """Add to each photo how many ``others`` lie within ``km``, and how near the nearest of them is."""
     probes = photos.withColumn("probe", unit_vector())
-    found = CellTree(others, km, leaf_points).neighbourhoods(probes.select("probe").distinct())
+    distinct = probes.select("probe").distinct().repartition(shuffle_width(photos.sparkSession), "probe")
+    found = CellTree(others, km, leaf_points).neighbourhoods(distinct)
     return Lookup(checkpoint(found), "probe").join(probes, "left").drop("probe").fillna({"n_neighbours": 0})
 
 
@@ -220,7 +225,9 @@ def nearby_locations(locations: DataFrame, km: float = RADIUS_KM) -> DataFrame:
     Here the pairs are the result, so snap the points to a grid first: that bounds each one's partners.
     """
     grid = Grid(km)
-    points = checkpoint(locations.select(*POINT).distinct().select(F.struct(*POINT).alias("point"), unit_vector().alias("position")))
+    points = checkpoint(
+        locations.select(*POINT).distinct().select(F.struct(*POINT).alias("point"), unit_vector().alias("position"))
+    )
     partners = Lookup(points.select(F.col("point").alias("b"), grid.tile("position").alias("tile")), "tile")
     pairs = partners.join(grid.with_tiles_around(points, _dot("position")).selectExpr("point AS a", "tile"))
     ends = pairs.where("a < b").selectExpr(*[f"{end}.{axis} AS {axis}_{end}" for end in "ab" for axis in POINT])

@@ -1,29 +1,40 @@
 """Placing photos in the map region, such as a cluster or a quadtree cell, whose pooled tags are nearest."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from photolocus.execution import checkpoint
-from photolocus.functions.geo import POINT
-from photolocus.functions.numbers import DISTANCE_DECIMALS, round_to
+from photolocus.execution import checkpoint, together
+from photolocus.functions.geo import AS_PREDICTION, POINT
+from photolocus.functions.numbers import DISTANCE_DECIMALS
 from photolocus.functions.terms import smoothed_idf
 from photolocus.operators.joins import Lookup
-from photolocus.operators.placing import AS_PREDICTION
-from photolocus.operators.tfidf import bag_of_words, document_frequencies, pooled_frequencies, weigh_photos, weigh_pooled
+from photolocus.operators.ranking import number_rows
+from photolocus.operators.tfidf import (
+    bag_of_words,
+    document_frequencies,
+    pooled_frequencies,
+    weigh_photos,
+    weigh_pooled,
+)
+
+# A distance and a region number are packed into one integer, whose minimum Spark finds without sorting.
+_NUMBER_BITS = 32
+_DISTANCE_UNITS = 10**DISTANCE_DECIMALS
 
 
 @dataclass
 class RegionModel:
     """One TF-IDF vector per region, as three tables that are joined to and never collected.
 
-    ``regions`` holds the ``key`` and point of each region that has a term, ``terms`` each term's
-    ``doc_freq`` among them, and ``weights`` the ``region_weight`` of each key and term.
+    ``regions`` holds the key and point of each region that has a term, numbered from 0 in key order as
+    ``region_no``. ``terms`` holds each term's ``doc_freq`` among them, and ``weights`` the
+    ``region_weight`` of each region and term.
     """
 
-    key: str
     regions: DataFrame
     terms: DataFrame
     weights: DataFrame
@@ -32,20 +43,28 @@ class RegionModel:
     def fit(cls, photos: DataFrame, points: DataFrame, key: str) -> "RegionModel":
         """Pool the tags of the photos that share a ``key``. Terms are counted; no long text is ever built."""
         counts = checkpoint(bag_of_words(photos, key))
-        regions = checkpoint(points.select(key, *POINT).join(counts.select(key).distinct(), key))
-        n_regions = regions.count()
-        terms = checkpoint(pooled_frequencies(counts, n_regions))
-        weights = weigh_pooled(counts, key, Lookup(terms, "term"), n_regions)
-        return cls(key, regions, terms, checkpoint(weights.selectExpr(key, "term", "weight AS region_weight")))
+        regions = number_rows(
+            points.select(key, *POINT).join(counts.select(key).distinct(), key), [key], "region_no", 0
+        )
+        n_regions, terms = together(
+            photos.sparkSession, regions.count, lambda: Lookup(checkpoint(pooled_frequencies(counts)), "term")
+        )
+        weights = weigh_pooled(counts, regions.select(key, "region_no"), terms, n_regions)
+        return cls(regions, terms.table, checkpoint(weights.selectExpr("region_no", "term", "weight AS region_weight")))
 
-    @cached_property
-    def _lookups(self) -> tuple[Lookup, Lookup, Lookup]:
-        points = self.regions.withColumnsRenamed(AS_PREDICTION)
-        return Lookup(points, self.key), Lookup(self.terms, "term"), Lookup(self.weights, "term")
+    @property
+    def key(self) -> StructField:
+        return self.regions.schema[0]
 
     @cached_property
-    def _extent(self) -> Row:
-        return self.regions.agg(F.count("*").alias("n_regions"), F.min(self.key).alias("first_key")).first()
+    def _measured(self) -> list:
+        return together(
+            self.regions.sparkSession,
+            self.regions.count,
+            partial(Lookup, self.regions.withColumnsRenamed(AS_PREDICTION), "region_no"),
+            partial(Lookup, self.terms, "term"),
+            partial(Lookup, self.weights, "term"),
+        )
 
     def place(self, photos: DataFrame) -> DataFrame:
         """Add each photo's region, ``sq_distance`` and predicted point, weighing by the photos' own frequencies.
@@ -53,30 +72,37 @@ class RegionModel:
         A photo without a known term is equally far from all regions and goes to the first.
         """
         frequencies = document_frequencies(photos).join(self.terms, "term", "left_semi")
-        idf = smoothed_idf("doc_freq", photos.count())
-        return self._attach_nearest(photos, weigh_photos(photos, Lookup(checkpoint(frequencies), "term"), idf))
+        n_photos, terms = together(photos.sparkSession, photos.count, lambda: Lookup(checkpoint(frequencies), "term"))
+        return self._attach_nearest(photos, weigh_photos(photos, terms, smoothed_idf("doc_freq", n_photos)))
 
     def place_singly(self, photos: DataFrame) -> DataFrame:
         """Like :meth:`place` with the regions' frequencies, so that no photo affects another.
 
         A photo without a known term gets nulls.
         """
-        _, terms, _ = self._lookups
-        postings = weigh_photos(photos, terms, smoothed_idf("doc_freq", self._extent.n_regions))
-        return self._attach_nearest(photos, postings.where(F.col("weight").isNotNull()))
+        n_regions, _, terms, _ = self._measured
+        postings = weigh_photos(photos, terms, smoothed_idf("doc_freq", n_regions))
+        return self._attach_nearest(photos, postings.where("weight IS NOT NULL"))
 
     def _attach_nearest(self, photos: DataFrame, postings: DataFrame) -> DataFrame:
         """A term brings in at most one row per region, so the work grows in step with the photos."""
-        points, _, weights = self._lookups
-        cosines = (
+        _, points, _, weights = self._measured
+
+        def packed(distance: str, region_no: str) -> str:
+            return f"shiftleft(bigint(rint(({distance}) * {_DISTANCE_UNITS})), {_NUMBER_BITS}) + {region_no}"
+
+        # All regions without a shared term tie: at 2 from a unit vector, and at 1 from an empty one.
+        unrelated = packed("if(count(cosine) > 0, 2D, 1D)", "0")
+        nearest = (
             weights.join(postings.select("photo_id", "term", "weight"), "left")
-            .groupBy("photo_id", self.key)
-            .agg(F.sum(F.col("weight") * F.col("region_weight")).alias("cosine"))
+            .groupBy("photo_id", "region_no")
+            .agg(F.expr("sum(weight * region_weight) AS cosine"))
+            .groupBy("photo_id")
+            .agg(F.expr(f"least(min({packed('2 - 2 * cosine', 'region_no')}), {unrelated}) AS nearest"))
+            .selectExpr(
+                "photo_id",
+                f"nearest % {1 << _NUMBER_BITS} AS region_no",
+                f"shiftright(nearest, {_NUMBER_BITS}) / {_DISTANCE_UNITS} AS sq_distance",
+            )
         )
-        distance = round_to(F.greatest(2 - 2 * F.col("cosine"), F.lit(0.0)), DISTANCE_DECIMALS)
-        sharing = F.min(F.when(F.col("cosine").isNotNull(), F.struct(distance.alias("sq_distance"), self.key)))
-        # All regions without a shared term tie: at 2 from a unit vector, and at 1 from an empty one.
-        first_key = F.lit(self._extent.first_key).cast(self.regions.schema[self.key].dataType).alias(self.key)
-        unrelated = F.struct(F.expr("if(count(cosine) > 0, 2D, 1D) AS sq_distance"), first_key)
-        nearest = cosines.groupBy("photo_id").agg(F.least(sharing, unrelated).alias("nearest"))
-        return photos.join(points.join(checkpoint(nearest.select("photo_id", "nearest.*"))), "photo_id", "left")
+        return photos.join(points.join(nearest).drop("region_no"), "photo_id", "left")

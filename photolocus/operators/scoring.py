@@ -106,7 +106,9 @@ def hit_rates(guesses: DataFrame, runs: DataFrame, test: DataFrame, radius_km: f
     )
 
 
-def error_quantiles(scored: DataFrame, groups: Sequence[str], percents: Sequence[int], accuracy: int = 2000) -> DataFrame:
+def error_quantiles(
+    scored: DataFrame, groups: Sequence[str], percents: Sequence[int], accuracy: int = 2000
+) -> DataFrame:
     """Error percentiles from a mergeable sketch. Each is a real error, off by at most ``1 / accuracy`` in rank."""
     quantiles = F.percentile_approx("error_km", [percent / 100 for percent in percents], accuracy)
     return (

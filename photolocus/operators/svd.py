@@ -71,21 +71,31 @@ def _gram_times(matrix: DataFrame, directions: np.ndarray) -> np.ndarray:
     return product
 
 
+def _orthonormal_rows(rows: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of the rows' span, from their small Gram matrix. The second pass mends rounding."""
+    for _ in range(2):
+        lengths, mixtures = np.linalg.eigh(rows @ rows.T)
+        real = lengths > RANK_CUTOFF * lengths[-1]
+        rows = (mixtures[:, real] / np.sqrt(lengths[real])).T @ rows
+    return rows
+
+
 def _leading_directions(matrix: DataFrame, width: int, k: int) -> np.ndarray:
     """Up to ``k`` directions whose photo scores are the sketch's leading left singular vectors."""
     n_tracked = min(2 * k + 10, width)
     # Frequent terms are a good first guess; the noise lets every other direction in.
     guess = np.eye(n_tracked, width) + np.random.default_rng(SEED).normal(size=(n_tracked, width)) / np.sqrt(width)
-    previous = 0.0
+    previous = np.zeros(n_tracked)
     for _ in range(MAX_PASSES):
-        directions = np.linalg.qr(guess.T).Q.T
-        guess = _gram_times(matrix, directions)
-        energies, mixtures = np.linalg.eigh(guess @ directions.T)
-        energies, mixtures = energies[::-1][:k], mixtures.T[::-1][:k]
-        real = energies > RANK_CUTOFF * energies[0]
-        if np.all((energies - previous <= TOLERANCE * energies)[real]):
-            return mixtures[real] @ directions / np.sqrt(energies[real])[:, None]
-        previous = energies
+        directions = _orthonormal_rows(guess)
+        product = _gram_times(matrix, directions)
+        energies, mixtures = np.linalg.eigh(product @ directions.T)
+        real = energies > RANK_CUTOFF * energies[-1]
+        energies, mixtures = energies[real][::-1], mixtures.T[real][::-1]
+        if np.all((energies - previous[: len(energies)] <= TOLERANCE * energies)[:k]):
+            return mixtures[:k] @ directions / np.sqrt(energies[:k, None])
+        guess, previous = mixtures @ product, energies
+        guess /= np.linalg.norm(guess, axis=1, keepdims=True)
     raise RuntimeError(f"The singular values did not settle within {MAX_PASSES} passes")
 
 

@@ -1,10 +1,11 @@
 """TF-IDF weights as postings: one row per document and term, never a dense matrix."""
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from photolocus.execution import checkpoint, spread_by, together
@@ -26,22 +27,21 @@ def document_frequencies(photos: DataFrame, name: str = "doc_freq") -> DataFrame
 
 
 def weigh_photos(photos: DataFrame, terms: Lookup, idf: Column) -> DataFrame:
-    """Each photo's unit-length vector over ``terms``, whose columns ``idf`` is computed from.
+    """Each photo's ``tf_idf`` over ``terms``, whose columns ``idf`` is computed from, and its unit-length ``weight``.
 
-    Rows that carry no weight have a null ``weight``; they keep photos with an empty vector in sight.
+    A photo may have one more row whose weights are null; it keeps photos with an empty vector in sight.
     """
     occurrences = spread_by(photos.select("photo_id", "photo_tags"), "photo_id").select(
-        "photo_id", F.explode_outer(tokenize()).alias("term")
+        "photo_id", F.posexplode_outer(tokenize()).alias("place", "term")
     )
-    counts = occurrences.groupBy("photo_id", "term").agg(F.count("*").alias("term_count"))
     # Summing in term order gives equal bags of words equal weights, down to the last bit.
-    photo = Window.partitionBy("photo_id").orderBy("term")
-    photo = photo.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    weight = F.col("weight")
+    photo = "PARTITION BY photo_id ORDER BY term ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return (
-        terms.join(counts, "left")
-        .withColumn("weight", F.col("term_count") * idf)
-        .withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(photo)))
+        terms.join(occurrences, "left")
+        .where("doc_freq IS NOT NULL OR coalesce(place, 0) = 0")
+        .groupBy("photo_id", *terms.table.columns)
+        .agg(F.count("*").alias("term_count"), (F.count("*") * idf).alias("tf_idf"))
+        .selectExpr("*", f"tf_idf / sqrt(sum(tf_idf * tf_idf) OVER ({photo})) AS weight")
     )
 
 
@@ -55,29 +55,35 @@ def tfidf(photos: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     return weights.where(F.col("weight").isNotNull()).select("photo_id", "term", "term_count", "doc_freq", "weight")
 
 
-def pooled_frequencies(
-    counts: DataFrame, n_documents: int, min_share: Fraction = Fraction(0), max_share: Fraction = Fraction(1)
-) -> DataFrame:
-    """The ``doc_freq`` of each term of a bag of words that lies within the given shares of all documents."""
-    lowest, highest = -(-min_share * n_documents // 1), max_share * n_documents // 1
-    return counts.groupBy("term").agg(F.count("*").alias("doc_freq")).where(F.col("doc_freq").between(lowest, highest))
+def pooled_frequencies(counts: DataFrame) -> DataFrame:
+    """The ``doc_freq`` of each term of a bag of words."""
+    return counts.groupBy("term").agg(F.count("*").alias("doc_freq"))
 
 
-def weigh_pooled(counts: DataFrame, key: str, terms: Lookup, n_documents: int) -> DataFrame:
-    """Unit-length vectors for pooled documents. One may hold most terms, so lengths are not windowed."""
-    weight = F.col("weight")
-    weights = terms.join(counts).withColumn("weight", F.col("term_count") * smoothed_idf("doc_freq", n_documents))
-    lengths = weights.groupBy(key).agg(F.sqrt(F.sum(weight * weight)).alias("length"))
-    scaled = Lookup(checkpoint(lengths), key).join(weights)
-    return scaled.select(key, "term", "term_count", "doc_freq", (weight / F.col("length")).alias("weight"))
+def prune_terms(frequencies: DataFrame, n_documents: int, min_share: Fraction, max_share: Fraction) -> DataFrame:
+    """The terms that are in between the given shares of all documents, ends included."""
+    lowest, highest = math.ceil(min_share * n_documents), math.floor(max_share * n_documents)
+    return frequencies.where(F.col("doc_freq").between(lowest, highest))
+
+
+def weigh_pooled(counts: DataFrame, documents: DataFrame, terms: Lookup, n_documents: int) -> DataFrame:
+    """Unit-length vectors for pooled ``documents``, which are keyed by their first column.
+
+    One such document may hold most terms, so its length is an aggregate and not a window.
+    """
+    key = documents.columns[0]
+    weights = terms.join(counts).withColumn("tf_idf", F.col("term_count") * smoothed_idf("doc_freq", n_documents))
+    lengths = weights.groupBy(key).agg(F.expr("sqrt(sum(tf_idf * tf_idf)) AS length"))
+    scaled = Lookup(checkpoint(documents.join(lengths, key)), key).join(weights)
+    return scaled.selectExpr(*documents.columns, "term", "term_count", "doc_freq", "tf_idf / length AS weight")
 
 
 @dataclass
 class TagSpace:
     """Training and test photos as vectors over the cleaned vocabulary of the test photos.
 
-    ``terms`` holds each vocabulary term with its ``doc_freq`` among the training photos and its
-    ``test_freq`` among the test photos. Both sides need one row per ``photo_id``.
+    ``terms`` holds each vocabulary term with a ``term_id``, its ``doc_freq`` among the training photos and
+    its ``test_freq`` among the test photos. Both sides need one row per ``photo_id``.
     """
 
     train: DataFrame
@@ -95,9 +101,10 @@ class TagSpace:
             .join(document_frequencies(train), "term", "left")
             .join(document_frequencies(test, "test_freq"), "term", "left")
             .fillna(0)
+            .withColumn("term_id", F.monotonically_increasing_id())
         )
-        stored, n_train, n_test = together(train.sparkSession, lambda: checkpoint(terms), train.count, test.count)
-        return cls(train, test, Lookup(stored, "term"), n_train, n_test)
+        statistics = together(train.sparkSession, lambda: Lookup(checkpoint(terms), "term"), train.count, test.count)
+        return cls(train, test, *statistics)
 
     @property
     def vocabulary(self) -> DataFrame:

@@ -1,7 +1,6 @@
 """Cleaning tags and removing duplicate photos."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from photolocus.execution import checkpoint, spread, together
 from photolocus.functions.geo import POINT

@@ -1,14 +1,8 @@
 """What the cleaning jobs return, in DuckDB SQL."""
 
+from photolocus.functions.tags import BLACKLIST, EXPOSURE_NOISE, GEO_KEYS, GEO_NOISE, SITE_STOP_WORDS
 from photolocus.plans.common_sql import COMPLETE, DISTINCT_PHOTOS, PHOTO, TAGS, WHITE, deleting, lower, snapped, without
 
-# The strings that the cleaners delete, stated again so that a change to the jobs' lists is noticed.
-_BLACKLIST = "geotagged mm mmf geostate landscape flickrhq admin exz msh exdf sigma pentaxk photoidimg".split()
-_SITE_WORDS = (
-    "nan admin day exdf exz flickrhq geocountries geostate geotagged hc image img landscape mm mmf msh "
-    "pentaxk photo photoidimg picture sigma"
-).split()
-
 _NO_ADDRESSES = deleting("split_part(replace(photo_tags, chr(10), ' '), '[[User', 1)", r"\p{Nd}{1,3}(\.\p{Nd}{1,3}){3}")
 _NO_LINKS = deleting(lower(_NO_ADDRESSES), f"http://[^{WHITE}]*[{WHITE}]?")
 _ASCII_WORDS = deleting(_NO_LINKS, r"[^\x00-\x20\x7f0-9A-Za-z\\]")
@@ -18,7 +12,7 @@ _BOTH_SIDES = f"(SELECT 'train' AS side, {PHOTO} FROM train_photos UNION ALL SEL
 
 
 def blacklist_scrubbed(photos: str) -> str:
-    passes = f"list_reduce([{_SCRUBBED}] || repeat([''], 7), lambda rest, pass: {without('rest', *_BLACKLIST)})"
+    passes = f"list_reduce([{_SCRUBBED}] || repeat([''], 7), lambda rest, pass: {without('rest', *BLACKLIST)})"
     return f"""
     SELECT {PHOTO} FROM (SELECT * REPLACE ({passes} AS photo_tags) FROM {photos})
     WHERE {COMPLETE} AND regexp_matches(photo_tags, '[^{WHITE}]')"""
@@ -72,29 +66,29 @@ _WORD = deleting("tag", r"[^\pL\pN_]")
 _IS_GEO = "regexp_matches(tag, '^(geo:lat|geo:lon|geolat|geolon)=[0-9]')"
 
 CLEANED_WORDS = _cleaned_words(
-    "regexp_matches(tag, '^[a-z]+:[a-z]+=[a-z0-9_]')", deleting(_WORD, "[0-9]"), [*_SITE_WORDS, "geolat", "geolon"]
+    "regexp_matches(tag, '^[a-z]+:[a-z]+=[a-z0-9_]')", deleting(_WORD, "[0-9]"), [*SITE_STOP_WORDS, *GEO_KEYS]
 )
 
 CLEANED_WORDS_WITH_GEO = _cleaned_words(
     f"regexp_matches(tag, '^([a-z]+:)?[a-z]+=[a-z0-9_]') AND NOT {_IS_GEO}",
     f"if({_IS_GEO}, {_WORD}, {deleting(_WORD, '[0-9]')})",
-    _SITE_WORDS,
+    SITE_STOP_WORDS,
 )
 
 TRIMMED_PHOTOS = f"""
-SELECT {PHOTO} FROM (SELECT * REPLACE ({deleting("photo_tags", f"^[{WHITE}]+|[{WHITE}]+$")} AS photo_tags) FROM train_photos)
+SELECT {PHOTO}
+FROM (SELECT * REPLACE ({deleting("photo_tags", f"^[{WHITE}]+|[{WHITE}]+$")} AS photo_tags) FROM train_photos)
 WHERE photo_tags <> ''"""
 
-_GEO_WORDS = ("geolat", "geolon", "geotagged")
 _LONG_TOKENS = f"array_to_string([tag FOR tag IN {TAGS} IF length(tag) >= 4], ' ')"
 
 DENOISED_PHOTOS = rf"""
 SELECT * FROM (
     SELECT * EXCLUDE (photo_link) REPLACE (CASE
-        WHEN side = 'train' THEN trim({without(_LONG_TOKENS, *_GEO_WORDS)}, ' ')
-        WHEN length(photo_tags) >= 4 THEN {without("photo_tags", *_GEO_WORDS)} END AS photo_tags)
+        WHEN side = 'train' THEN trim({without(_LONG_TOKENS, *GEO_NOISE)}, ' ')
+        WHEN length(photo_tags) >= 4 THEN {without("photo_tags", *GEO_NOISE)} END AS photo_tags)
     FROM (
-        SELECT * REPLACE ({without(deleting("photo_tags", r"\p{Nd}"), "sec", "nabkv")} AS photo_tags)
+        SELECT * REPLACE ({without(deleting("photo_tags", r"\p{Nd}"), *EXPOSURE_NOISE)} AS photo_tags)
         FROM {_BOTH_SIDES}))
 WHERE photo_tags <> ''"""
 

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from photolocus.execution import checkpoint, together
+from photolocus.execution import checkpoint, spread_in_order, together
 from photolocus.functions.geo import POINT, is_valid_point
 from photolocus.operators import clusters, dbscan, kmeans
 from photolocus.operators.dedup import UPLOAD_KEY, collapse_bulk_uploads
@@ -28,7 +28,9 @@ def _with_centres(photos: DataFrame, centroids: DataFrame) -> DataFrame:
 
 
 def _in_map_clusters(data: Workspace, *columns: str) -> DataFrame:
-    return clusters.assign_nearest_centroid(data.located_photos(*columns), data.table("map_centroids")).drop("distance_deg")
+    return clusters.assign_nearest_centroid(
+        data.located_photos(*columns), data.table("map_centroids")
+    ).drop("distance_deg")
 
 
 def kmeans_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,8 @@ def cluster_members(spark: SparkSession, data_dir: str, output_dir: str | None =
     """List the points of every map cluster in order; writes ``members`` with a folder per cluster."""
     data = Workspace(spark, data_dir, output_dir)
     members = clusters.cluster_members(_in_map_clusters(data))
-    members.write.parquet(f"{data.folder('cluster_members')}/members", "overwrite", partitionBy="cluster_id")
+    writer = spread_in_order(members, "cluster_id", "member_no").write.partitionBy("cluster_id")
+    writer.parquet(f"{data.folder('cluster_members')}/members", "overwrite")
     return members
 
 

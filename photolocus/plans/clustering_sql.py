@@ -8,7 +8,8 @@ from photolocus.plans.spatial_sql import A_NEAR_B
 def _density_clustered(photos: str) -> str:
     """Every point without a lower neighbour floods its cluster, and the lowest flood names it."""
     return f"""(
-    WITH RECURSIVE photos AS MATERIALIZED (SELECT *, dense_rank() OVER (ORDER BY latitude, longitude) AS node FROM {photos}),
+    WITH RECURSIVE
+    photos AS MATERIALIZED (SELECT *, dense_rank() OVER (ORDER BY latitude, longitude) AS node FROM {photos}),
     points AS (SELECT DISTINCT node, latitude, longitude FROM photos),
     links AS MATERIALIZED (SELECT a.node, b.node AS neighbour FROM points a JOIN points b ON {A_NEAR_B}),
     floods(origin, node) AS (
@@ -25,7 +26,8 @@ def _centermost(members: str) -> str:
         SELECT *, count(*) OVER peers AS n_photos,
             avg(latitude) OVER peers AS mean_latitude, avg(longitude) OVER peers AS mean_longitude
         FROM {members} WINDOW peers AS (PARTITION BY cluster_id))
-    QUALIFY row_number() OVER (PARTITION BY cluster_id ORDER BY round(1000 * {km}), latitude, longitude, photo_id) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY cluster_id ORDER BY round(1000 * {km}), latitude, longitude, photo_id) = 1)"""
 
 
 def _kmeans_step(step: int) -> str:

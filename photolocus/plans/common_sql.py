@@ -1,7 +1,7 @@
 """Pieces of DuckDB SQL that the statements of several jobs share.
 
 The statements say in the plainest way what each job returns. They favour brute force over speed and share
-no code with the Spark jobs, so that comparing the two is a real test.
+only word lists with the Spark jobs, so that comparing the two is a real test.
 """
 
 WHITE = r"\t-\r\x{85}\p{Z}"
@@ -12,7 +12,9 @@ RADII_DEGREES = "(SELECT unnest([0.00001, 0.0001, 0.01, 0.1, 1, 10, 100, 400]::D
 
 
 def valid(latitude: str = "latitude", longitude: str = "longitude") -> str:
-    return f"({latitude} BETWEEN -90 AND 90 AND {longitude} BETWEEN -180 AND 180)"
+    # DuckDB skips a range check that a Parquet file's statistics satisfy, and those leave out NaN.
+    in_range = f"{latitude} BETWEEN -90 AND 90 AND {longitude} BETWEEN -180 AND 180"
+    return f"({in_range} AND ({latitude} + {longitude})::VARCHAR NOT LIKE '%nan')"
 
 
 def snapped(scale: int = 100) -> str:
@@ -62,7 +64,9 @@ def clustered(photos: str = LOCATED_PHOTOS, centroids: str = "map_centroids") ->
 
 
 def term_counts(rows: str, key: str = "photo_id", terms: str = TERMS) -> str:
-    return f"(SELECT id, term, count(*) AS term_count FROM (SELECT {key} AS id, unnest({terms}) AS term FROM {rows}) GROUP BY ALL)"
+    return f"""(
+    SELECT id, term, count(*) AS term_count
+    FROM (SELECT {key} AS id, unnest({terms}) AS term FROM {rows}) GROUP BY ALL)"""
 
 
 def unit_weights(counts: str, n: str, frequencies_from: str | None = None) -> str:

@@ -37,7 +37,9 @@ def clean_place_and_score(spark: SparkSession, data_dir: str, output_dir: str |
     scored = checkpoint(scoring.with_error_km(TagPlacer(TagSpace.fit(train, test)).nearest()))
     report, _ = together(
         spark,
-        lambda: checkpoint(scoring.accuracy_km(scored).select("radius_km", "n_scored", "n_within", "pct_within", "median_km")),
+        lambda: checkpoint(
+            scoring.accuracy_km(scored).select("radius_km", "n_scored", "n_within", "pct_within", "median_km")
+        ),
         lambda: text_files.write_run_file(scored, f"{out}/run"),
     )
     write_csv(report, f"{out}/report")
@@ -67,7 +69,9 @@ def _clean_training_photos(stages: Stages, metadata: DataFrame, lines: DataFrame
     details = metadata.select("photo_id", *PHOTO_DETAILS).distinct()
     merged = stages.table("merged", lambda: attach_coordinates(points, details))
     scrubbed = stages.table("scrubbed", lambda: cleaning.scrub_blacklisted(merged))
-    return stages.table("clean_photos", lambda: collapse_bulk_uploads(scrubbed, ["photo_id", "photo_link", "date_taken"]))
+    return stages.table(
+        "clean_photos", lambda: collapse_bulk_uploads(scrubbed, ["photo_id", "photo_link", "date_taken"])
+    )
 
 
 def _test_photos(metadata: DataFrame, lines: DataFrame) -> DataFrame:
@@ -102,7 +106,9 @@ def evaluate_raw_files(files: DataFrame, lines: DataFrame, folder: str) -> DataF
 
     def prepare_test_photos() -> DataFrame:
         photos = stages.table("test_photos", lambda: _test_photos(metadata, parsed))
-        stages.output("vocabulary", lambda path: save_vocabulary(number_terms(clean_terms(distinct_terms(photos))), path))
+        stages.output(
+            "vocabulary", lambda path: save_vocabulary(number_terms(clean_terms(distinct_terms(photos))), path)
+        )
         return photos
 
     train, test = together(stages.spark, lambda: _clean_training_photos(stages, metadata, parsed), prepare_test_photos)

@@ -82,15 +82,17 @@ def extract_image_features(spark: SparkSession, data_dir: str, output_dir: str |
     """Give every image the supplied network's pooled features and five best classes; writes ``features``."""
     data = Workspace(spark, data_dir, output_dir)
     out = data.folder("extract_image_features")
-    return classify_collection(spark, data.path("photo_images"), out, supplied_network(data)).drop("scores", "top_names")
+    return classify_collection(
+        spark, data.path("photo_images"), out, supplied_network(data)
+    ).drop("scores", "top_names")
 
 
 def pretrained_network_features(
-    spark: SparkSession, data_dir: str, model_path: str, class_names: Sequence[str], output_dir: str | None = None
+    spark: SparkSession, data_dir: str, model: bytes, class_names: Sequence[str], output_dir: str | None = None
 ) -> DataFrame:
     """Run your own ONNX model, such as a ResNet-50, over the rescaled images; writes ``features``."""
     data = Workspace(spark, data_dir, output_dir)
-    network = load_onnx_network(spark, model_path, class_names)
+    network = load_onnx_network(spark, model, class_names)
     return classify_collection(spark, data.path("photo_images"), data.folder("pretrained_network_features"), network)
 
 
@@ -156,4 +158,6 @@ def place_by_image_features(spark: SparkSession, data_dir: str) -> DataFrame:
     train = checkpoint(data.located_photos().join(vectors, "photo_id"))
     test = data.table("test_photos").join(vectors, "photo_id")
     placed = place_by_vectors(train, test, train.select(vectors.columns), test.select(vectors.columns))
-    return with_error_km(placed, KM_DECIMALS).select("photo_id", "neighbour_id", "l1_distance", *PREDICTED_POINT, "error_km")
+    return with_error_km(placed, KM_DECIMALS).select(
+        "photo_id", "neighbour_id", "l1_distance", *PREDICTED_POINT, "error_km"
+    )

@@ -53,7 +53,8 @@ def _vote_winners(voters: str) -> str:
 
 TAG_PLACES = f"SELECT photo_id, neighbour_id, sq_distance, {_POINT_AND_DEGREES} FROM {placed_by_tags()}"
 
-SHARED_TAG_PLACES = f"SELECT photo_id, neighbour_id, sq_distance, {_POINT_AND_KM} FROM {placed_by_tags(shared_only=True)}"
+SHARED_TAG_PLACES = f"""
+SELECT photo_id, neighbour_id, sq_distance, {_POINT_AND_KM} FROM {placed_by_tags(shared_only=True)}"""
 
 _DENOISED_DOCUMENTS = f"(SELECT DISTINCT * FROM ({DENOISED_PHOTOS}) WHERE side = 'train' AND {valid()})"
 

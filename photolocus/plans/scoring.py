@@ -35,7 +35,9 @@ def score_lines(lines: DataFrame, out: str, with_estimates: bool = False) -> Dat
     parsed = checkpoint(text_files.parse_lines(lines.where("file_kind IN ('run', 'truth')")).drop("line_text"))
     truth = text_files.true_points(parsed)
     scored = checkpoint(scoring.with_error_km(scoring.match_truth(text_files.guesses(parsed), truth, "left")))
-    details = scored.where("error_km IS NOT NULL").select("file_name", *DETAIL_HEADERS).withColumnsRenamed(DETAIL_HEADERS)
+    details = scored.where("error_km IS NOT NULL").select("file_name", *DETAIL_HEADERS).withColumnsRenamed(
+        DETAIL_HEADERS
+    )
     runs = parsed.where("file_kind = 'run'").select("file_name")
     summary = checkpoint(
         scoring.accuracy_km(scoring.including(scored, runs), ["file_name"]).selectExpr(

@@ -109,12 +109,17 @@ def cluster_corpus_terms(spark: SparkSession, data_dir: str, output_dir: str | N
     write_labelled_corpus(_tagged_by_cluster(data), "cluster_id", "photo_tags", f"{out}/corpus")
 
     lines = read_labelled_corpus(spark, f"{out}/corpus").selectExpr("bigint(label) AS cluster_id", "text")
-    words = F.array_remove(tokenize("text", ASCII_TERM), CORPUS_STOP_WORD)
-    counts, n_clusters = together(
+    # The empty term marks every folder as a document, even one without words, so the corpus is read once.
+    words = F.array_append(F.array_remove(tokenize("text", ASCII_TERM), CORPUS_STOP_WORD), "")
+    counts = checkpoint(tfidf.bag_of_words(lines, "cluster_id", words))
+    documents, counts = counts.where("term = ''").select("cluster_id"), counts.where("term <> ''")
+    n_documents = documents.count()
+
+    terms = checkpoint(tfidf.prune_terms(tfidf.pooled_frequencies(counts), n_documents, *CORPUS_SHARES))
+    weights, _, _ = together(
         spark,
-        lambda: checkpoint(tfidf.bag_of_words(lines, "cluster_id", words)),
-        lines.select("cluster_id").distinct().count,
+        lambda: tfidf.weigh_pooled(counts, documents, Lookup(terms, "term"), n_documents),
+        lambda: write_csv(terms, f"{out}/terms"),
+        lambda: write_csv(terms.groupBy().count(), f"{out}/term_count"),
     )
-    terms = checkpoint(tfidf.pooled_frequencies(counts, n_clusters, *CORPUS_SHARES))
-    together(spark, lambda: write_csv(terms, f"{out}/terms"), lambda: write_csv(terms.groupBy().count(), f"{out}/term_count"))
-    return tfidf.weigh_pooled(counts, "cluster_id", Lookup(terms, "term"), n_clusters)
+    return weights

@@ -1,5 +1,6 @@
 """What the text jobs return, in DuckDB SQL."""
 
+from photolocus.functions.tags import EXPOSURE_NOISE, GEO_NOISE
 from photolocus.plans.common_sql import (
     DISTINCT_PHOTOS,
     LOCATED_PHOTOS,
@@ -16,8 +17,9 @@ TRAINING_DOCUMENTS = f"(SELECT * FROM {LOCATED_PHOTOS} WHERE photo_tags IS NOT N
 
 
 def _cleaned_terms(photos: str) -> str:
-    cleaned = without(deleting("raw", r"\p{Nd}"), "sec", "nabkv", "geolat", "geolon", "geotagged")
-    return f"(SELECT DISTINCT {cleaned} AS term FROM (SELECT unnest({TERMS}) AS raw FROM {photos}) WHERE length(term) > 3)"
+    cleaned = without(deleting("raw", r"\p{Nd}"), *EXPOSURE_NOISE, *GEO_NOISE)
+    return f"""(
+    SELECT DISTINCT {cleaned} AS term FROM (SELECT unnest({TERMS}) AS raw FROM {photos}) WHERE length(term) > 3)"""
 
 
 def tag_vectors(documents: str = TRAINING_DOCUMENTS, queries: str = "test_photos", training_idf: bool = False) -> str:
@@ -37,7 +39,8 @@ VOCABULARY = f"""
 SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_id
 FROM (SELECT DISTINCT unnest({TERMS}) AS term FROM test_photos)"""
 
-CLEANED_VOCABULARY = f"SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_id FROM {_cleaned_terms('test_photos')}"
+CLEANED_VOCABULARY = f"""
+SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_id FROM {_cleaned_terms("test_photos")}"""
 
 PHOTO_TERM_COUNTS = f"""
 SELECT id AS photo_id, term, term_id, term_count FROM {term_counts("test_photos")} JOIN ({VOCABULARY}) USING (term)"""

@@ -16,6 +16,7 @@ def read_labelled_corpus(spark: SparkSession, path: str) -> DataFrame:
 
     Documents are never put back together, since one may be too large for a single value.
     """
-    label = F.regexp_extract("_metadata.file_path", r"([^/=]*)/[^/]*\z", 1)
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    label = F.substring_index(folder, "=", -1)
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     return lines.select(label.alias("label"), F.col("value").alias("text"))

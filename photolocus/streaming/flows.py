@@ -118,7 +118,7 @@ def keep_scoreboard(guesses: DataFrame, truth: DataFrame, folder: str) -> DataFr
 
 def place_arrivals(photos: DataFrame, model: RegionModel, folder: str) -> DataFrame:
     """Add each arriving photo's predicted region and point to the table."""
-    key = f"{model.key} {model.regions.schema[model.key].dataType.simpleString()}"
+    key = f"{model.key.name} {model.key.dataType.simpleString()}"
     schema = StructType.fromDDL(f"photo_id long, {key}, sq_distance double, lt_predicted double, lng_predicted double")
     table = VersionedTable(photos.sparkSession, f"{folder}/table", schema, ["photo_id"])
 

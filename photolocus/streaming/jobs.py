@@ -56,7 +56,9 @@ def stream_place_by_cluster(spark: SparkSession, data_dir: str, output_dir: str
         centroids = data.table("map_centroids")
         clustered = assign_nearest_centroid(data.located_photos("photo_tags"), centroids)
         save_region_model(RegionModel.fit(clustered, centroids, "cluster_id"), f"{folder}/model")
-    return flows.place_arrivals(replay(data, "test_photos", folder), load_region_model(spark, f"{folder}/model"), folder)
+    return flows.place_arrivals(
+        replay(data, "test_photos", folder), load_region_model(spark, f"{folder}/model"), folder
+    )
 
 
 def stream_image_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 """Feeding streams from folders, and running them so that they can be stopped and resumed."""
 
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,8 +16,12 @@ from photolocus.sources.tables import Workspace
 
 REPLAY_BATCHES = 3
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_SETTINGS_LOCK = threading.Lock()
 
 
 def watch_folder(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
@@ -37,20 +43,28 @@ def replay(data: Workspace, table: str, folder: str, tasks_per_batch: int = 1) -
     return watch_folder(data.spark, path, rows.schema, math.ceil(n_files / REPLAY_BATCHES))
 
 
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """Process all that has arrived since the progress that is recorded in ``folder``.
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have the streams started here keep their state in RocksDB, unless the session has chosen a store.
 
-    No row is ever too late for these streams, so their state only grows. Unless the session has chosen a
-    state store, it is therefore kept in RocksDB, on disk, and not on the executors' heaps.
+    No row is ever too late for these streams, so their state only grows and would not fit on the heap.
     """
-    is_unset = spark.conf.get(_STATE_STORE_SETTING, None) is None
-    if is_unset:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start().awaitTermination()
-    finally:
-        if is_unset:
-            spark.conf.unset(_STATE_STORE_SETTING)
+    with _SETTINGS_LOCK:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
+def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
+    """Process all that has arrived since the progress that is recorded in ``folder``."""
+    with _state_on_disk(spark):
+        query = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def append_to_table(stream: DataFrame, folder: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Helpers for stating expected results and comparing them."""
 
 import csv
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -34,7 +37,9 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [(value is None, value) for value, inexact in zip(row, is_float, strict=True) if not inexact]
         floats = [value for value, inexact in zip(row, is_float, strict=True) if inexact]
-        return exact, [(2, 0) if value is None else (1, 0) if value != value else (0, round(value, 7)) for value in floats]
+        return exact, [
+            (2, 0) if value is None else (1, 0) if value != value else (0, round(value, 7)) for value in floats
+        ]
 
     return sorted(zip(*[column.to_pylist() for column in table.columns], strict=True), key=order)
 
@@ -47,7 +52,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(tuples(actual), tuples(expected), strict=True):
         if got != wanted:
-            close = [pytest.approx(value, rel=1e-9, abs=2e-9, nan_ok=True) if isinstance(value, float) else value for value in wanted]
+            close = [
+                pytest.approx(value, rel=1e-9, abs=2e-9, nan_ok=True) if isinstance(value, float) else value
+                for value in wanted
+            ]
             assert list(got) == close, f"{got} instead of {wanted}"
 
 
@@ -63,3 +71,36 @@ def written_records(folder: Path, delimiter: str = ",") -> list[dict[str, str]]:
         with part.open(newline="", encoding="utf-8") as file:
             records += csv.DictReader(file, delimiter=delimiter)
     return records
+
+
+def columns(table: pa.Table, *names: str) -> np.ndarray:
+    """Numeric columns side by side."""
+    return np.column_stack([table[name].to_numpy() for name in names])
+
+
+def haversine_matrix(a: np.ndarray, b: np.ndarray, radius: float = 6371.0088) -> np.ndarray:
+    """The km between every (latitude, longitude) row of ``a`` and every row of ``b``."""
+    (north_a, east_a), (north_b, east_b) = np.radians(a.T)[:, :, None], np.radians(b.T)
+    value = np.sin((north_a - north_b) / 2) ** 2 + np.cos(north_a) * np.cos(north_b) * np.sin(
+        (east_a - east_b) / 2
+    ) ** 2
+    return 2 * radius * np.arcsin(np.sqrt(np.minimum(value, 1)))
+
+
+def nearest_by_brute_force(distances: np.ndarray, k: int, key: str) -> pa.Table:
+    """The ``k`` nearest columns of each row of a distance matrix; infinite distances do not count."""
+    rounded = distances.round(9)
+    rows = [
+        (query, rank + 1, neighbour, rounded[query, neighbour])
+        for query in range(len(rounded))
+        for rank, neighbour in enumerate(np.argsort(rounded[query], kind="stable")[:k])
+        if np.isfinite(rounded[query, neighbour])
+    ]
+    schema = pa.schema({key: pa.int64(), "rank_no": pa.int32(), "neighbour_id": pa.int64(), "distance": pa.float64()})
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
