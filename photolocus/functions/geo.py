@@ -10,6 +10,8 @@ from photolocus.functions.numbers import ColumnOrName, as_column, round_to
 # Earth radii in km: the conventional one for scoring, and the mean one for clustering.
 SCORING_RADIUS_KM = 6371.0
 MEAN_RADIUS_KM = 6371.0088
+# Distances are listed to the millimetre.
+KM_DECIMALS = 6
 
 POINT = ("latitude", "longitude")
 PREDICTED_POINT = ("lt_predicted", "lng_predicted")

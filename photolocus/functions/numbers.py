@@ -49,8 +49,8 @@ def is_finite_vector(vector: ColumnOrName) -> Column:
 
 
 def digest(value: ColumnOrName) -> Column:
-    """A short, collision-resistant key that stands in for a vector in joins."""
-    return F.unhex(F.sha2(as_column(value).cast("string"), 224))
+    """A 128-bit hash that stands in for a vector in joins."""
+    return F.struct(F.xxhash64(value).alias("high"), F.xxhash64(F.lit(1), value).alias("low"))
 
 
 def plain_text(vector: ColumnOrName, separator: str = ", ") -> Column:

@@ -19,7 +19,7 @@ from photolocus.execution import checkpoint, shuffle_width
 from photolocus.functions.numbers import DISTANCE_DECIMALS, digest
 from photolocus.kernels.arrays import to_lists, to_matrix
 from photolocus.kernels.neighbours import border_distances, box_distances, chunks, closest_pivots, top_k
-from photolocus.operators.joins import SLICE_COLUMNS, Lookup, split_hot_keys
+from photolocus.operators.joins import Lookup, split_hot_keys
 from photolocus.operators.ranking import top_per_group
 
 MANHATTAN, SQUARED_EUCLIDEAN = 1, 2
@@ -161,10 +161,9 @@ class DenseIndex:
             answers = visitors.select(kept).take(filled[0])
             return answers.append_column("neighbour_id", [ids[filled]]).append_column("distance", [best[filled]])
 
-        sides = split_hot_keys(
+        *sides, keys = split_hot_keys(
             visits, self._candidates, ["cell"], SLICE_QUERIES, max(1, SLICE_CANDIDATE_VALUES // self._width)
         )
-        keys = ["cell", *SLICE_COLUMNS]
         left, right = (side.repartition(shuffle_width(side.sparkSession), *keys).groupBy(*keys) for side in sides)
         schema = StructType([visits.schema[name] for name in kept]).add("neighbour_id", LongType())
         return left.cogroup(right).applyInArrow(search_slice, schema.add("distance", DoubleType()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from photolocus.execution import checkpoint
+from photolocus.execution import shuffle_width
 
 BROADCAST_SETTING = "spark.photolocus.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
@@ -32,37 +32,44 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table`` and tell whether every executor may hold a copy of it."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    """Measure ``table`` and tell whether every executor may hold a copy. A session can switch broadcasts off."""
+    settings = table.sparkSession.conf
+    limit = int(settings.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    if limit <= 0 or settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
     row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in table.schema)
     return table.selectExpr(f"coalesce(sum(16L + {row_bytes}), 0)").collect()[0][0] <= limit
 
 
 def split_hot_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_rows: int, right_rows: int | None
-) -> tuple[DataFrame, DataFrame]:
-    """Salt both sides with ``SLICE_COLUMNS``, to be joined or cogrouped on along with ``keys``.
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Salt both sides where needed, and return them with the keys to join or cogroup them on.
 
     A key with too many rows on one side is cut into slices of about ``left_rows`` or ``right_rows``,
     and its rows on the other side are repeated for each slice, so every pair still meets exactly once.
     With ``right_rows=None`` the right side is never cut, as an outer join requires.
     """
     key_hash = F.xxhash64(*[F.col(key).cast(left.schema[key].dataType.simpleString()) for key in keys])
-    shares = left.select(
-        key_hash.alias("key_hash"), F.lit(1 / left_rows).alias("left"), F.lit(0.0).alias("right")
-    ).union(right.select(key_hash, F.lit(0.0), F.lit(1 / right_rows if right_rows else 0.0)))
-    hot_keys = checkpoint(
+    shares = left.select(key_hash.alias("key_hash"), F.lit(1 / left_rows).alias("left"), F.lit(0.0).alias("right"))
+    if right_rows:
+        shares = shares.union(right.select(key_hash, F.lit(0.0), F.lit(1 / right_rows)))
+    hot_keys = (
         shares.groupBy("key_hash")
         .agg(*[F.expr(f"greatest(ceil(sum(`{side}`)), 1) AS {side}_slices") for side in ("left", "right")])
         .where("left_slices > 1 OR right_slices > 1")
-        .orderBy(F.expr("left_slices + right_slices").desc(), "key_hash")
+        .orderBy(F.expr("left_slices + right_slices").desc())
         .limit(MAX_HOT_KEYS)
+        .toArrow()
     )
+    if not len(hot_keys):
+        return left, right, list(keys)
+    slices = F.broadcast(left.sparkSession.createDataFrame(hot_keys))
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
             rows.withColumn("key_hash", key_hash)
-            .join(F.broadcast(hot_keys), "key_hash", "left")
+            .join(slices, "key_hash", "left")
             .select(
                 *rows.columns,
                 F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"{own}_slices", F.lit(1))).alias(f"{own}_slice"),
@@ -70,7 +77,7 @@ def split_hot_keys(
             )
         )
 
-    return salted(left, "left", "right"), salted(right, "right", "left")
+    return salted(left, "left", "right"), salted(right, "right", "left"), [*keys, *SLICE_COLUMNS]
 
 
 class Lookup:
@@ -85,10 +92,14 @@ class Lookup:
         self.keys = list(keys)
         self.is_small = fits_broadcast(table)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows.join(table, keys, how)`` for an inner, left, semi or anti join."""
+    def join(self, rows: DataFrame, how: str = "inner", partitioned_by: str | None = None) -> DataFrame:
+        """``rows.join(table, keys, how)`` for an inner, left, semi or anti join.
+
+        Rows that are ``partitioned_by`` a column are so again afterwards, even if the join had to shuffle.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_SETTING, str(SLICE_ROWS)))
-        left, right = split_hot_keys(rows, self.table, self.keys, slice_rows, slice_rows if how == "inner" else None)
-        return left.join(right, self.keys + SLICE_COLUMNS, how).drop(*SLICE_COLUMNS)
+        n_rows = int(rows.sparkSession.conf.get(SLICE_SETTING, str(SLICE_ROWS)))
+        left, right, keys = split_hot_keys(rows, self.table, self.keys, n_rows, n_rows if how == "inner" else None)
+        joined = left.join(right, keys, how).drop(*SLICE_COLUMNS)
+        return joined.repartition(shuffle_width(rows.sparkSession), partitioned_by) if partitioned_by else joined

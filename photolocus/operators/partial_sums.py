@@ -12,7 +12,7 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 from photolocus.execution import partition_count
 
 CHUNK_VALUES = 1 << 17
-MAX_COLLECTED_VALUES = 1 << 23
+MAX_COLLECTED_VALUES = 1 << 20
 
 _CHUNKS = StructType().add("chunk", LongType()).add("values", BinaryType())
 

@@ -24,6 +24,18 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def point_quality(photos: DataFrame, by: str) -> DataFrame:
+    """Photos per value of ``by`` and state of their point: missing, swapped, out_of_range, zero or plausible."""
+    state = (
+        F.when(F.expr("latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude)"), "missing")
+        .when(F.expr("latitude = 0 AND longitude = 0"), "zero")
+        .when(is_valid_point(), "plausible")
+        .when(is_valid_point("longitude", "latitude"), "swapped")
+        .otherwise("out_of_range")
+    )
+    return photos.groupBy(by, state.alias("point_state")).agg(F.count("*").alias("n_photos"))
+
+
 def preview(photos: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` lowest and ``n`` highest photos by id, each numbered from its own end.
 

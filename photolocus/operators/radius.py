@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from photolocus.execution import checkpoint, shuffle_width
-from photolocus.functions.geo import MEAN_RADIUS_KM, POINT, chord_to_km, haversine_km, km_to_chord, unit_vector
+from photolocus.functions.geo import (
+    KM_DECIMALS,
+    MEAN_RADIUS_KM,
+    POINT,
+    chord_to_km,
+    haversine_km,
+    km_to_chord,
+    unit_vector,
+)
 from photolocus.functions.numbers import round_to
 from photolocus.operators.joins import Lookup
 
@@ -31,31 +39,36 @@ TILE_CELLS = 4
 
 AXES = "xyz"
 
-# A box is the SQL names of its lowest and its highest corner.
+# In the SQL below, a point is what precedes x, y and z in its names, and a box is its two extreme corners.
 Box = tuple[str, str]
 
 
 def _box(cell: str) -> Box:
-    return f"{cell}.low", f"{cell}.high"
+    return f"{cell}.low.", f"{cell}.high."
 
 
 def _dot(point: str) -> Box:
     return point, point
 
 
+def _flattened(point: str, prefix: str) -> list[str]:
+    """A struct's axes as plain columns, which the innermost loop of a join reads far faster."""
+    return [f"{point}.{axis} AS {prefix}{axis}" for axis in AXES]
+
+
 def _least_gap(a: Box, b: Box) -> str:
     """SQL for the smallest squared distance between a point of one box and a point of the other."""
-    return " + ".join(f"pow(greatest({a[0]}.{i} - {b[1]}.{i}, {b[0]}.{i} - {a[1]}.{i}, 0), 2)" for i in AXES)
+    return " + ".join(f"pow(greatest({a[0]}{i} - {b[1]}{i}, {b[0]}{i} - {a[1]}{i}, 0), 2)" for i in AXES)
 
 
 def _widest_gap(a: Box, b: Box) -> str:
     """SQL for the largest squared distance between a point of one box and a point of the other."""
-    return " + ".join(f"pow(greatest({a[1]}.{i} - {b[0]}.{i}, {b[1]}.{i} - {a[0]}.{i}), 2)" for i in AXES)
+    return " + ".join(f"pow(greatest({a[1]}{i} - {b[0]}{i}, {b[1]}{i} - {a[0]}{i}), 2)" for i in AXES)
 
 
 def _gap(a: str, b: str) -> str:
     """SQL for the squared distance between two points."""
-    return " + ".join(f"pow({a}.{i} - {b}.{i}, 2)" for i in AXES)
+    return " + ".join(f"({a}{i} - {b}{i}) * ({a}{i} - {b}{i})" for i in AXES)
 
 
 def _packed(numbers: list[str]) -> str:
@@ -97,7 +110,7 @@ class Grid:
         reach, edge = f"{self.chord * (1 + 1e-9)!r}D", f"{self.edge * TILE_CELLS!r}D"
         numbers = [f"tile_{axis}" for axis in AXES]
         for axis, number in zip(AXES, numbers, strict=True):
-            span = f"floor(({box[0]}.{axis} - {reach}) / {edge}), floor(({box[1]}.{axis} + {reach}) / {edge})"
+            span = f"floor(({box[0]}{axis} - {reach}) / {edge}), floor(({box[1]}{axis} + {reach}) / {edge})"
             rows = rows.selectExpr("*", f"explode(sequence({span})) AS {number}")
         return rows.withColumn("tile", F.expr(_packed(numbers))).drop(*numbers)
 
@@ -150,7 +163,7 @@ class CellTree:
         pairs = pairs.selectExpr("a", "cell AS b").withColumns(roots).where("source < target")
         links, leaf_pairs = [], []
         for children in [*self._levels[1:], None]:
-            pairs = checkpoint(pairs.selectExpr("*", f"{_gap('a.witness', 'b.witness')} <= {limit} AS is_linked"))
+            pairs = checkpoint(pairs.selectExpr("*", f"{_gap('a.witness.', 'b.witness.')} <= {limit} AS is_linked"))
             links.append(pairs.where("is_linked").select(*roots))
             undecided = pairs.where("NOT is_linked").drop("is_linked")
             if len(links) > 1:
@@ -162,11 +175,11 @@ class CellTree:
         facing = (
             _union(leaf_pairs)
             .join(self._points, "key")
-            .where(f"{_least_gap(_dot('position'), _box('b'))} <= {limit}")
-            .selectExpr(*roots, "position AS probe", "b.key AS wanted")
+            .where(f"{_least_gap(_dot('position.'), _box('b'))} <= {limit}")
+            .selectExpr(*roots, *_flattened("position", "probe_"), "b.key AS wanted")
         )
-        partners = self._points.selectExpr("key AS offered", "position AS partner")
-        met = facing.join(partners, F.expr(f"wanted = offered AND {_gap('probe', 'partner')} <= {limit}"), "left_semi")
+        partners = self._points.selectExpr("key AS offered", "position.*")
+        met = facing.join(partners, F.expr(f"wanted = offered AND {_gap('probe_', '')} <= {limit}"), "left_semi")
         return _union([*links, met.select(*roots)]).distinct()
 
     def _open_pairs(self, pairs: DataFrame, children: Lookup) -> DataFrame:
@@ -179,33 +192,40 @@ class CellTree:
 
     def neighbourhoods(self, probes: DataFrame) -> DataFrame:
         """For each distinct ``probe`` position that has photos in reach, ``n_neighbours`` and ``nearest_km``."""
-        limit, probe, box = self.grid.limit, _dot("probe"), _box("cell")
+        limit, probe, box = self.grid.limit, _dot("probe."), _box("cell")
         visits = self._with_near_roots(probes, probe).withColumn("is_counted", F.lit(False))
-        findings, leaves = [], []
+        probe_axes, findings, leaves = _flattened("probe", "probe_"), [], []
         for children in [*self._levels[1:], None]:
             measured = visits.selectExpr(
                 "probe",
                 "cell.key",
                 "cell.is_leaf",
                 f"{_least_gap(probe, box)} AS least_gap",
-                f"{_gap('probe', 'cell.witness')} AS gap",
+                f"{_gap('probe.', 'cell.witness.')} AS gap",
                 f"{_widest_gap(probe, box)} <= {limit} AS is_inside",
                 "if(is_counted, 0, cell.weight) AS weight",
             ).where(f"least_gap <= {limit}")
             measured = checkpoint(measured.withColumn("best_gap", F.min("gap").over(Window.partitionBy("probe"))))
-            findings.append(measured.where("is_inside").select("probe", "weight", "gap"))
+            findings.append(measured.where("is_inside").selectExpr(*probe_axes, "weight", "gap"))
             # A cell that is wholly inside has been counted, and matters only if it may hold the nearest point.
             unsettled = measured.where("NOT is_inside OR least_gap < best_gap")
-            leaves.append(unsettled.where("is_leaf").selectExpr("probe", "key", "is_inside AS is_counted"))
+            leaves.append(unsettled.where("is_leaf").selectExpr(*probe_axes, "key", "is_inside AS is_counted"))
             if children is not None:
                 crowded = unsettled.where("NOT is_leaf").selectExpr("probe", "key AS parent", "is_inside AS is_counted")
                 visits = Lookup(children, "parent").join(crowded)
 
-        singles = Lookup(_union(leaves), "key").join(self._points).where(f"{_gap('probe', 'position')} <= {limit}")
-        findings.append(singles.selectExpr("probe", "if(is_counted, 0, weight)", _gap("probe", "position")))
-        nearest_km = round_to(chord_to_km(F.sqrt(F.min("gap"))), 6)
-        return _union(findings).groupBy("probe").agg(
-            F.sum("weight").alias("n_neighbours"), nearest_km.alias("nearest_km")
+        singles = Lookup(_union(leaves), "key").join(self._points.select("key", "weight", "position.*"))
+        names = [f"probe_{axis}" for axis in AXES]
+        measured = singles.selectExpr(*names, "if(is_counted, 0, weight)", f"{_gap('probe_', '')} AS gap")
+        return (
+            _union([*findings, measured.where(f"gap <= {limit}")])
+            .groupBy(names)
+            .agg(
+                F.expr(f"struct({', '.join(f'probe_{axis} AS {axis}' for axis in AXES)}) AS probe"),
+                F.sum("weight").alias("n_neighbours"),
+                round_to(chord_to_km(F.sqrt(F.min("gap"))), KM_DECIMALS).alias("nearest_km"),
+            )
+            .drop(*names)
         )
 
 
@@ -229,7 +249,7 @@ def nearby_locations(locations: DataFrame, km: float = RADIUS_KM) -> DataFrame:
         locations.select(*POINT).distinct().select(F.struct(*POINT).alias("point"), unit_vector().alias("position"))
     )
     partners = Lookup(points.select(F.col("point").alias("b"), grid.tile("position").alias("tile")), "tile")
-    pairs = partners.join(grid.with_tiles_around(points, _dot("position")).selectExpr("point AS a", "tile"))
+    pairs = partners.join(grid.with_tiles_around(points, _dot("position.")).selectExpr("point AS a", "tile"))
     ends = pairs.where("a < b").selectExpr(*[f"{end}.{axis} AS {axis}_{end}" for end in "ab" for axis in POINT])
     distance = haversine_km(*ends.columns, MEAN_RADIUS_KM)
-    return ends.where(distance <= km).withColumn("distance_km", round_to(distance, 6))
+    return ends.where(distance <= km).withColumn("distance_km", round_to(distance, KM_DECIMALS))

@@ -31,8 +31,8 @@ class RegionModel:
     """One TF-IDF vector per region, as three tables that are joined to and never collected.
 
     ``regions`` holds the key and point of each region that has a term, numbered from 0 in key order as
-    ``region_no``. ``terms`` holds each term's ``doc_freq`` among them, and ``weights`` the
-    ``region_weight`` of each region and term.
+    ``region_no``. ``terms`` holds each term's ``doc_freq`` among them, and ``weights`` its ``holders``:
+    a ``region_weight`` per region that has it. So the regions should be thousands, not millions.
     """
 
     regions: DataFrame
@@ -43,14 +43,15 @@ class RegionModel:
     def fit(cls, photos: DataFrame, points: DataFrame, key: str) -> "RegionModel":
         """Pool the tags of the photos that share a ``key``. Terms are counted; no long text is ever built."""
         counts = checkpoint(bag_of_words(photos, key))
-        regions = number_rows(
-            points.select(key, *POINT).join(counts.select(key).distinct(), key), [key], "region_no", 0
+        worded = points.select(key, *POINT).join(counts.select(key).distinct(), key)
+        regions, terms = together(
+            photos.sparkSession,
+            lambda: number_rows(worded, [key], "region_no", start=0),
+            lambda: Lookup(checkpoint(pooled_frequencies(counts)), "term"),
         )
-        n_regions, terms = together(
-            photos.sparkSession, regions.count, lambda: Lookup(checkpoint(pooled_frequencies(counts)), "term")
-        )
-        weights = weigh_pooled(counts, regions.select(key, "region_no"), terms, n_regions)
-        return cls(regions, terms.table, checkpoint(weights.selectExpr("region_no", "term", "weight AS region_weight")))
+        weights = weigh_pooled(counts, regions.select(key, "region_no"), terms, regions.count())
+        holders = weights.groupBy("term").agg(F.expr("collect_list((region_no, weight AS region_weight)) AS holders"))
+        return cls(regions, terms.table, checkpoint(holders))
 
     @property
     def key(self) -> StructField:
@@ -94,7 +95,8 @@ class RegionModel:
         # All regions without a shared term tie: at 2 from a unit vector, and at 1 from an empty one.
         unrelated = packed("if(count(cosine) > 0, 2D, 1D)", "0")
         nearest = (
-            weights.join(postings.select("photo_id", "term", "weight"), "left")
+            weights.join(postings.select("photo_id", "term", "weight"), "left", partitioned_by="photo_id")
+            .selectExpr("photo_id", "weight", "inline_outer(holders)")
             .groupBy("photo_id", "region_no")
             .agg(F.expr("sum(weight * region_weight) AS cosine"))
             .groupBy("photo_id")

@@ -17,8 +17,6 @@ from photolocus.operators.ranking import exact_medians
 # The radii that accuracy is reported for.
 RADII_KM = (1, 10, 100, 500, 1000, 20000)
 RADII_DEGREES = (0.00001, 0.0001, 0.01, 0.1, 1.0, 10.0, 100.0, 400.0)
-# Errors are listed to the millimetre.
-KM_DECIMALS = 6
 
 
 def final_guesses(guesses: DataFrame, run: str = "run_name") -> DataFrame:
@@ -71,8 +69,9 @@ def accuracy_km(scored: DataFrame, groups: Sequence[str] = (), radii: Sequence[i
     counts = F.count("photo_id").alias("n_photos"), F.count(error).alias("n_scored")
     return (
         summarise(scored, groups, *counts, _counts_by_radius("radius_km", radii, lambda radius: error <= radius))
-        .select(*groups, "n_photos", "n_scored", F.inline("radii"), "median_km")
+        .select("*", F.inline("radii"))
         .withColumn("pct_within", F.expr("try_divide(100D * n_within, n_scored)"))
+        .select(*groups, "radius_km", "n_photos", "n_scored", "n_within", "pct_within", "median_km")
     )
 
 

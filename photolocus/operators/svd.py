@@ -21,7 +21,7 @@ from photolocus.operators.joins import Lookup
 from photolocus.operators.partial_sums import sum_over_batches
 from photolocus.operators.ranking import number_rows
 
-SKETCH_WIDTH = 65_536
+SKETCH_WIDTH = 16_384
 MAX_PASSES = 100
 # Iteration ends when no wanted squared singular value grows by more than this share.
 TOLERANCE = 1e-3

@@ -20,6 +20,16 @@ def tag_counts(photos: DataFrame) -> DataFrame:
     return number_rows(counts, [F.desc("n_uses"), "tag"], "rank_no")
 
 
+def tag_totals(photos: DataFrame, by: str) -> DataFrame:
+    """Per value of ``by``, the photos that have a tag, all their tags, and the distinct ones."""
+    tags = photos.select(by, F.posexplode(split_tags("photo_tags")).alias("index", "tag"))
+    return tags.groupBy(by).agg(
+        F.count_if(F.col("index") == 0).alias("n_photos"),
+        F.count("*").alias("n_uses"),
+        F.count_distinct("tag").alias("n_tags"),
+    )
+
+
 def approx_frequent_tags(photos: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Every tag with ``min_share`` of all uses, and none with under half of that, from a fixed-size sketch.
 

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from photolocus.execution import checkpoint, spread_by, together
+from photolocus.execution import checkpoint, spread, spread_by, together
 from photolocus.functions.terms import smoothed_idf, tokenize
 from photolocus.operators.joins import Lookup
 from photolocus.operators.vocabulary import clean_terms, distinct_terms
@@ -31,13 +31,13 @@ def weigh_photos(photos: DataFrame, terms: Lookup, idf: Column) -> DataFrame:
 
     A photo may have one more row whose weights are null; it keeps photos with an empty vector in sight.
     """
-    occurrences = spread_by(photos.select("photo_id", "photo_tags"), "photo_id").select(
-        "photo_id", F.posexplode_outer(tokenize()).alias("place", "term")
-    )
+    photos = photos.select("photo_id", "photo_tags")
+    photos = spread_by(photos, "photo_id") if terms.is_small else spread(photos)
+    occurrences = photos.select("photo_id", F.posexplode_outer(tokenize()).alias("place", "term"))
     # Summing in term order gives equal bags of words equal weights, down to the last bit.
     photo = "PARTITION BY photo_id ORDER BY term ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return (
-        terms.join(occurrences, "left")
+        terms.join(occurrences, "left", partitioned_by="photo_id")
         .where("doc_freq IS NOT NULL OR coalesce(place, 0) = 0")
         .groupBy("photo_id", *terms.table.columns)
         .agg(F.count("*").alias("term_count"), (F.count("*") * idf).alias("tf_idf"))

@@ -6,9 +6,12 @@ from photolocus.execution import checkpoint, spread, together
 from photolocus.functions.geo import POINT
 from photolocus.operators import cleaning, dedup
 from photolocus.operators.merging import stack
+from photolocus.operators.placing import place_by_geo_tags
 from photolocus.operators.profiling import profile_columns
+from photolocus.operators.scoring import accuracy_km, with_error_km
+from photolocus.operators.tag_statistics import tag_totals
 from photolocus.sources.csv_files import with_exchange_headers, write_csv
-from photolocus.sources.tables import PHOTO_COLUMNS, Workspace
+from photolocus.sources.tables import PHOTO_COLUMNS, PHOTO_DETAILS, Workspace
 
 
 def _training_rows(data: Workspace) -> DataFrame:
@@ -91,6 +94,21 @@ def strip_tag_noise(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stack({"train": train, "test": test}, "side")
 
 
+def compare_tag_cleaners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many tagged photos, tags and distinct tags each cleaner leaves, to choose between them."""
+    data = Workspace(spark, data_dir)
+    photos, stop_words = checkpoint(data.training_photos(*POINT, *PHOTO_DETAILS)), data.table("stop_words")
+    cleaned = {
+        "none": photos,
+        "scrub": cleaning.scrub_tags(photos),
+        "blacklist": cleaning.scrub_blacklisted(photos),
+        "words": cleaning.clean_tokens(photos, stop_words),
+        "words_and_geo": cleaning.clean_tokens(photos, stop_words, keep_geo=True),
+        "noise": cleaning.strip_noise(photos),
+    }
+    return tag_totals(stack(cleaned, "cleaner_name"), by="cleaner_name")
+
+
 def _geotagged_photos(data: Workspace) -> DataFrame:
     return cleaning.keep_geotagged(data.training_photos(*POINT, "photo_tags"))
 
@@ -108,6 +126,12 @@ def tag_coordinate_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame
     return cleaning.tag_coordinate_failure_rates(_geotagged_photos(Workspace(spark, data_dir)))
 
 
+def geo_tag_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how near the valid points typed into geo tags are to the true ones, to see if they can be trusted."""
+    placed = place_by_geo_tags(cleaning.keep_geotagged(Workspace(spark, data_dir).located_photos("photo_tags")))
+    return accuracy_km(with_error_km(placed))
+
+
 def dedup_bulk_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one photo per user, tag string and map cell; writes the stages ``same_point`` and ``same_cell``."""
     data = Workspace(spark, data_dir, output_dir)

@@ -1,7 +1,20 @@
 """What the cleaning jobs return, in DuckDB SQL."""
 
 from photolocus.functions.tags import BLACKLIST, EXPOSURE_NOISE, GEO_KEYS, GEO_NOISE, SITE_STOP_WORDS
-from photolocus.plans.common_sql import COMPLETE, DISTINCT_PHOTOS, PHOTO, TAGS, WHITE, deleting, lower, snapped, without
+from photolocus.plans.common_sql import (
+    COMPLETE,
+    DISTINCT_PHOTOS,
+    PHOTO,
+    RADII_KM,
+    TAGS,
+    WHITE,
+    deleting,
+    haversine,
+    lower,
+    snapped,
+    valid,
+    without,
+)
 
 _NO_ADDRESSES = deleting("split_part(replace(photo_tags, chr(10), ' '), '[[User', 1)", r"\p{Nd}{1,3}(\.\p{Nd}{1,3}){3}")
 _NO_LINKS = deleting(lower(_NO_ADDRESSES), f"http://[^{WHITE}]*[{WHITE}]?")
@@ -92,6 +105,23 @@ SELECT * FROM (
         FROM {_BOTH_SIDES}))
 WHERE photo_tags <> ''"""
 
+_CLEANED = {
+    "none": "train_photos",
+    "scrub": f"({SCRUBBED_TRAINING_PHOTOS})",
+    "blacklist": f"({BLACKLIST_SCRUBBED_PHOTOS})",
+    "words": f"({CLEANED_WORDS}) WHERE side = 'train'",
+    "words_and_geo": f"({CLEANED_WORDS_WITH_GEO}) WHERE side = 'train'",
+    "noise": f"({DENOISED_PHOTOS}) WHERE side = 'train'",
+}
+
+CLEANER_TOTALS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS cleaner_name, count(DISTINCT photo_id) AS n_photos, count(*) AS n_uses,
+        count(DISTINCT tag) AS n_tags
+    FROM (SELECT photo_id, unnest({TAGS}) AS tag FROM (SELECT DISTINCT * FROM {photos})) HAVING count(*) > 0"""
+    for name, photos in _CLEANED.items()
+)
+
 TAG_COORDINATES = tag_coordinates(DISTINCT_PHOTOS)
 
 TAG_COORDINATE_FAILURES = rf"""
@@ -101,6 +131,15 @@ SELECT parse_mode, count(photo_id) AS n_photos,
 FROM (VALUES ('decimal', '[+-]?[0-9]+(\.[0-9]+)?'), ('integer', '[+-]?[0-9]+')) modes(parse_mode, pattern)
 LEFT JOIN {_geo_texts(DISTINCT_PHOTOS)} ON true GROUP BY parse_mode"""
 
+GEO_TAG_ACCURACY = f"""
+SELECT radius_km, count(photo_id) AS n_photos, count(km) AS n_scored, count(*) FILTER (km <= radius_km) AS n_within,
+    100 * n_within / nullif(n_scored, 0) AS pct_within, median(km) AS median_km
+FROM {RADII_KM} LEFT JOIN (
+    SELECT photo_id, CASE WHEN {valid("tag_latitude", "tag_longitude")}
+        THEN {haversine("tag_latitude", "tag_longitude", "latitude", "longitude", 6371)} END AS km
+    FROM ({TAG_COORDINATES}) WHERE {valid()}) ON true
+GROUP BY radius_km"""
+
 BULK_DEDUPLICATED_PHOTOS = bulk_deduplicated("train_photos")
 
 DEDUP_STAGE_COUNTS = f"""

@@ -37,9 +37,7 @@ def clean_place_and_score(spark: SparkSession, data_dir: str, output_dir: str |
     scored = checkpoint(scoring.with_error_km(TagPlacer(TagSpace.fit(train, test)).nearest()))
     report, _ = together(
         spark,
-        lambda: checkpoint(
-            scoring.accuracy_km(scored).select("radius_km", "n_scored", "n_within", "pct_within", "median_km")
-        ),
+        lambda: checkpoint(scoring.accuracy_km(scored).drop("n_photos")),
         lambda: text_files.write_run_file(scored, f"{out}/run"),
     )
     write_csv(report, f"{out}/report")

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photolocus.execution import checkpoint, together
-from photolocus.functions.geo import PREDICTED_POINT
+from photolocus.functions.geo import KM_DECIMALS, PREDICTED_POINT
 from photolocus.functions.numbers import is_finite_vector, scientific_text
 from photolocus.kernels.networks import Network
 from photolocus.operators import images
 from photolocus.operators.placing import place_by_vectors
-from photolocus.operators.scoring import KM_DECIMALS, with_error_km
+from photolocus.operators.scoring import with_error_km
 from photolocus.sources.csv_files import write_csv
 from photolocus.sources.images import read_images
 from photolocus.sources.models import load_onnx_network, load_tile_network
@@ -127,7 +127,9 @@ def pack_image_files(spark: SparkSession, data_dir: str, output_dir: str | None
     """Pack the downloads into the SequenceFiles ``images``, and return a checksum of each record read back."""
     data = Workspace(spark, data_dir, output_dir)
     downloads = data.table("photo_images").where("image_bytes IS NOT NULL").select("photo_id", "image_bytes")
-    packed = read_sequence_files(spark, [write_sequence_files(downloads, f"{data.folder('pack_image_files')}/images")])
+    path = f"{data.folder('pack_image_files')}/images"
+    write_sequence_files(downloads, path)
+    packed = read_sequence_files(spark, [path])
     return packed.selectExpr("key AS image_key", "bigint(length(value)) AS n_bytes", "sha2(value, 256) AS sha256")
 
 
@@ -147,7 +149,8 @@ def feature_records_to_text(spark: SparkSession, data_dir: str, output_dir: str
         F.concat(F.col("vec_id").cast("string"), F.lit(images.FEATURES_SUFFIX)).alias("key"),
         scientific_text("embedding").alias("value"),
     )
-    return export_records(spark, [write_sequence_files(records, f"{out}/features")], out)
+    write_sequence_files(records, f"{out}/features")
+    return export_records(spark, [f"{out}/features"], out)
 
 
 def place_by_image_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the placing jobs with a fixed result return, in DuckDB SQL."""
 
 from photolocus.plans.cleaning_sql import DENOISED_PHOTOS, tag_coordinates
+from photolocus.plans.clustering_sql import DENSITY_REPRESENTATIVES
 from photolocus.plans.common_sql import (
     ERROR_DEG,
     ERROR_KM,
@@ -56,6 +57,10 @@ TAG_PLACES = f"SELECT photo_id, neighbour_id, sq_distance, {_POINT_AND_DEGREES}
 SHARED_TAG_PLACES = f"""
 SELECT photo_id, neighbour_id, sq_distance, {_POINT_AND_KM} FROM {placed_by_tags(shared_only=True)}"""
 
+REDUCED_SET_PLACES = f"""
+SELECT photo_id, neighbour_id, sq_distance, {_POINT_AND_KM}
+FROM {placed_by_tags(f"(FROM ({DENSITY_REPRESENTATIVES}) WHERE photo_tags IS NOT NULL)", shared_only=True)}"""
+
 _DENOISED_DOCUMENTS = f"(SELECT DISTINCT * FROM ({DENOISED_PHOTOS}) WHERE side = 'train' AND {valid()})"
 
 DENOISED_TAG_PLACES = f"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from photolocus.functions.geo import POINT
 from photolocus.operators import merging, profiling, tag_statistics
 from photolocus.sources.tables import PHOTO_COLUMNS, PHOTO_TABLES, Workspace
 
@@ -12,6 +13,11 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.stack({name: profiling.profile_columns(data.table(name)) for name in PHOTO_TABLES}, "table_name")
 
 
+def point_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per shard the photos whose point is missing, swapped, out of range, at (0, 0) or plausible."""
+    return profiling.point_quality(Workspace(spark, data_dir).training_photos(*POINT, "shard"), by="shard")
+
+
 def preview_head_and_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five and the last five training photos."""
     return profiling.preview(Workspace(spark, data_dir).table("train_photos").select(PHOTO_COLUMNS))

@@ -10,6 +10,14 @@ COLUMN_PROFILES = " UNION ALL ".join(
     for table in ("train_photos", "test_photos", "photo_metadata")
 )
 
+POINT_STATES = f"""
+SELECT shard, CASE
+    WHEN coalesce(latitude::VARCHAR || longitude::VARCHAR, 'nan') LIKE '%nan%' THEN 'missing'
+    WHEN {valid()} THEN if(latitude = 0 AND longitude = 0, 'zero', 'plausible')
+    ELSE if({valid("longitude", "latitude")}, 'swapped', 'out_of_range') END AS point_state,
+    count(*) AS n_photos
+FROM {DISTINCT_PHOTOS} GROUP BY ALL"""
+
 HEAD_AND_TAIL = " UNION ALL ".join(
     f"""
     SELECT '{end}' AS end_name, row_number() OVER (ORDER BY photo_id {direction})::INT AS row_no, {PHOTO}

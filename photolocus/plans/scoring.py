@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photolocus.execution import checkpoint, together
-from photolocus.functions.geo import POINT, PREDICTED_POINT
+from photolocus.functions.geo import KM_DECIMALS, POINT, PREDICTED_POINT
 from photolocus.operators import scoring
 from photolocus.sources import text_files
 from photolocus.sources.csv_files import write_csv
@@ -90,7 +90,7 @@ def _run_names(data: Workspace) -> DataFrame:
 
 def run_errors_km(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the great-circle error of every run's final guess for every test photo it covers."""
-    scored = scoring.with_error_km(_matched_guesses(Workspace(spark, data_dir)), scoring.KM_DECIMALS)
+    scored = scoring.with_error_km(_matched_guesses(Workspace(spark, data_dir)), KM_DECIMALS)
     return scored.select("run_name", "photo_id", *PREDICTED_POINT, *POINT, "error_km")
 
 

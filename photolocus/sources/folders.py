@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_VERSION = "version="
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -19,9 +21,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder; none if the folder is not there."""
+def version_folder(path: str, version: int) -> str:
+    """Where one of the successive writes to ``path`` goes."""
+    return f"{path}/{_VERSION}{version}"
+
+
+def started_versions(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the version folders in ``path``, complete or not, in ascending order."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = [entry.getPath().getName() for entry in entries]
+    return sorted(int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION))
+
+
+def complete_versions(spark: SparkSession, path: str, after: int = -1) -> list[int]:
+    """Those of :func:`started_versions` above ``after`` whose write got to its end."""
+    later = [version for version in started_versions(spark, path) if version > after]
+    return [version for version in later if is_complete(spark, version_folder(path, version))]

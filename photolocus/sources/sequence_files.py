@@ -3,31 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType
 
+from photolocus.sources.folders import complete_versions, started_versions, version_folder
+
 _TEXT = "org.apache.hadoop.io.Text"
 _BYTES = "org.apache.hadoop.io.BytesWritable"
 _OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 _BLOCK_COMPRESSION = {
     "mapreduce.output.fileoutputformat.compress": "true",
     "mapreduce.output.fileoutputformat.compress.type": "BLOCK",
-    "mapreduce.output.fileoutputformat.compress.codec": "org.apache.hadoop.io.compress.SnappyCodec",
+    "mapreduce.output.fileoutputformat.compress.codec": "org.apache.hadoop.io.compress.DefaultCodec",
 }
 
 
-def write_sequence_files(records: DataFrame, path: str) -> str:
-    """Write ``(key, value)`` rows as block-compressed SequenceFiles, and return the folder that holds them.
+def write_sequence_files(records: DataFrame, path: str) -> None:
+    """Write ``(key, value)`` rows as block-compressed SequenceFiles.
 
-    Hadoop's writer has no overwrite mode. So ``path`` is first replaced, the usual Spark way, by a note of
-    the record types, and the files go into a new folder ``records`` inside it.
+    Hadoop's writer cannot overwrite, so each run goes into a new version folder that supersedes the others.
     """
     key, value = records.columns
     value_class = _BYTES if records.schema[value].dataType == BinaryType() else _TEXT
-    records.sparkSession.sql("SELECT :types", {"types": f"{_TEXT} {value_class}"}).write.mode("overwrite").text(path)
+    folder = version_folder(path, max(started_versions(records.sparkSession, path), default=-1) + 1)
     pairs = records.select(records[key].cast("string"), value).rdd.map(tuple)
-    pairs.saveAsNewAPIHadoopFile(f"{path}/records", _OUTPUT_FORMAT, _TEXT, value_class, conf=_BLOCK_COMPRESSION)
-    return f"{path}/records"
+    pairs.saveAsNewAPIHadoopFile(folder, _OUTPUT_FORMAT, _TEXT, value_class, conf=_BLOCK_COMPRESSION)
+
+
+def _current_folder(spark: SparkSession, path: str) -> str:
+    versions = complete_versions(spark, path)
+    return version_folder(path, versions[-1]) if versions else path
 
 
 def read_sequence_files(spark: SparkSession, folders: list[str], value_type: str = "binary") -> DataFrame:
-    """All part files of the folders, as ``(key, value)`` rows whose values are ``binary`` or ``string``."""
-    pairs = spark.sparkContext.sequenceFile(",".join(folders))
+    """The part files of the folders, or of their last complete versions, as ``binary`` or ``string`` records."""
+    pairs = spark.sparkContext.sequenceFile(",".join(_current_folder(spark, folder) for folder in folders))
     return spark.createDataFrame(pairs, f"key string, value {value_type}", verifySchema=False)

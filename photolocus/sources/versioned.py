@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from photolocus.operators.dedup import keep_last
-from photolocus.sources.folders import child_names, is_complete
+from photolocus.sources.folders import complete_versions, version_folder
 
 SNAPSHOTS, CHANGES = "snapshots", "changes"
+# After this many upserts a new snapshot is written, so that reading stays quick under a long-running stream.
+MAX_CHANGES = 100
 
 
 @dataclass(frozen=True)
@@ -27,17 +29,12 @@ class VersionedTable:
     keys: Sequence[str]
 
     def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/version={version}"
-
-    def _versions(self, kind: str, after: int = -1) -> list[int]:
-        names = child_names(self.spark, f"{self.path}/{kind}")
-        numbers = sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
-        return [number for number in numbers if number > after and is_complete(self.spark, self._folder(kind, number))]
+        return version_folder(f"{self.path}/{kind}", version)
 
     def _state(self) -> tuple[int, list[int]]:
         """The last snapshot, or -1, and the changes made since."""
-        snapshot = max(self._versions(SNAPSHOTS), default=-1)
-        return snapshot, self._versions(CHANGES, after=snapshot)
+        snapshot = max(complete_versions(self.spark, f"{self.path}/{SNAPSHOTS}"), default=-1)
+        return snapshot, complete_versions(self.spark, f"{self.path}/{CHANGES}", after=snapshot)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         rows.select(self.schema.names).write.parquet(self._folder(kind, version), "overwrite")
@@ -62,11 +59,12 @@ class VersionedTable:
         else:
             # A stateful stream commits its state only when the batch is consumed.
             rows.write.save(format="noop", mode="overwrite")
+        self.compact(MAX_CHANGES)
 
-    def compact(self) -> None:
+    def compact(self, min_changes: int = 1) -> None:
         """Fold the changes into a snapshot, after which older folders are no longer read."""
         _, changes = self._state()
-        if changes:
+        if len(changes) >= min_changes:
             self._write(self.read(), SNAPSHOTS, changes[-1])
 
     def read(self) -> DataFrame:

@@ -20,6 +20,7 @@ from photolocus.operators.cleaning import clean_tokens
 from photolocus.operators.clusters import assign_nearest_centroid
 from photolocus.operators.dedup import UPLOAD_KEY
 from photolocus.operators.images import extract_features
+from photolocus.operators.joins import Lookup
 from photolocus.operators.locations import snap_points
 from photolocus.operators.regions import RegionModel
 from photolocus.sources.tables import PHOTO_COLUMNS
@@ -109,7 +110,7 @@ def keep_scoreboard(guesses: DataFrame, truth: DataFrame, folder: str) -> DataFr
     def update(changed: DataFrame, batch_id: int) -> None:
         scored = checkpoint(scoring.with_error_km(scoring.match_truth(changed, truth, "left")))
         errors.upsert(scored, batch_id)
-        touched = errors.read().join(scored.select("run_name").distinct(), "run_name")
+        touched = Lookup(scored.select("run_name").distinct(), "run_name").join(errors.read())
         board.upsert(scoring.summarise(touched, ["run_name"], *counts), batch_id)
 
     for_each_batch(scoring.final_guesses(guesses.drop("est_error")), folder, update)

@@ -73,8 +73,8 @@ def test_images_are_resized_classified_and_exported(spark, data_dir, tmp_path):
     resized, classified, exported = (tmp_path / name for name in ("resized", "classified", "exported"))
     main(["resize", f"{data_dir}/photo_images.parquet", "--fill", "--output", str(resized)])
     options = ["--format", "sequence", "--no-rescale", "--tables", data_dir, "--output", str(classified)]
-    main(["classify", str(resized / "pictures" / "records"), *options])
-    main(["export", str(classified / "features" / "records"), "--output", str(exported)])
+    main(["classify", str(resized / "pictures"), *options])
+    main(["export", str(classified / "features"), "--output", str(exported)])
     (counts,) = written_records(resized / "counts")
     assert sum(map(int, counts.values())) == len(read_table(data_dir, "photo_images"))
     assert len(written_lines(exported)) == 3 * int(counts["n_succeeded"])

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from photolocus.operators import partial_sums, ranking
-from photolocus.operators.joins import BROADCAST_SETTING, SLICE_COLUMNS, Lookup, fits_broadcast, split_hot_keys
+from photolocus.operators.joins import BROADCAST_SETTING, Lookup, fits_broadcast, split_hot_keys
 from photolocus.plans import placing, placing_sql
 from tests.support import assert_same_rows, sql_rows
 
@@ -37,8 +37,8 @@ def test_a_salted_lookup_equals_the_plain_join(spark, rows, nothing_fits, how):
 
 
 def test_a_hot_key_is_cut_into_slices_of_about_the_wanted_size(spark, rows):
-    left, right = split_hot_keys(rows, spark.range(31).toDF("key"), ["key"], left_rows=100, right_rows=100)
-    assert left.groupBy("key", *SLICE_COLUMNS).count().agg(F.max("count")).first()[0] < 150
+    left, right, keys = split_hot_keys(rows, spark.range(31).toDF("key"), ["key"], left_rows=100, right_rows=100)
+    assert left.groupBy(keys).count().agg(F.max("count")).first()[0] < 150
     assert right.where("key > 0").count() == 30
 
 

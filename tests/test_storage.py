@@ -29,10 +29,11 @@ def test_csv_shards_are_read_in_their_character_set(spark, tmp_path):
     assert tuples(shards) == [(1, 'café "x"'), (2, 'café "x"')]
 
 
-def test_sequence_files_are_block_compressed_and_a_rerun_replaces_them(spark, tmp_path):
+def test_sequence_files_are_block_compressed_and_a_rerun_supersedes_them(spark, tmp_path):
     for rows in ([("old", b"x")], [("1", b""), ("1", bytes(range(256)))]):
-        folder = write_sequence_files(spark.createDataFrame(rows, "key string, value binary"), str(tmp_path / "packed"))
-    assert tuples(read_sequence_files(spark, [folder])) == rows
+        write_sequence_files(spark.createDataFrame(rows, "key string, value binary"), str(tmp_path))
+    (tmp_path / "version=2").mkdir()
+    assert tuples(read_sequence_files(spark, [str(tmp_path)])) == rows
     header = next(tmp_path.rglob("part-r-*")).read_bytes()
     assert header.startswith(b"SEQ") and b"io.Text" in header and b"io.BytesWritable\x01\x01" in header
 
