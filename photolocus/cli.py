@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from photolocus.catalog import JOBS, writes_outputs
 from photolocus.plans import end_to_end, images, scoring
 from photolocus.session import build_session
-from photolocus.sources.images import IMAGE_FORMATS
+from photolocus.sources.images import INPUT_FORMATS, OUTPUT_FORMATS
 from photolocus.sources.metadata_files import read_metadata_files
 from photolocus.sources.models import load_onnx_network, read_model_file
 from photolocus.sources.tables import Workspace
@@ -44,7 +44,7 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _resize(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Bring a collection of images to 224×224."""
-    return images.resize_collection(spark, options.input, options.output, options.format, options.fill)
+    return images.resize_collection(spark, options.input, options.output, options.format, options.to, options.fill)
 
 
 def _classify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -97,7 +97,8 @@ def _parser() -> argparse.ArgumentParser:
     resize, classify = command("resize", _resize), command("classify", _classify)
     for image_command in (resize, classify):
         image_command.add_argument("input", help="the image collection")
-        image_command.add_argument("--format", choices=IMAGE_FORMATS, default="parquet")
+        image_command.add_argument("--format", choices=INPUT_FORMATS, default="parquet")
+    resize.add_argument("--to", choices=OUTPUT_FORMATS, default="sequence", help="the format to write")
     resize.add_argument("--fill", action="store_true", help="crop instead of padding")
     classify.add_argument("--rescale", action=argparse.BooleanOptionalAction, default=True)
     network = classify.add_mutually_exclusive_group(required=True)

@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -70,6 +71,11 @@ def spread_in_order(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(shuffle_width(rows.sparkSession), *order).sortWithinPartitions(*order)
 
 
+def task_lane(n_lanes: int = 512) -> Column:
+    """A grouping key that deals tasks into lanes, so that their large partial results merge in two steps."""
+    return F.pmod(F.spark_partition_id(), F.lit(n_lanes))
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -87,7 +87,7 @@ def top_k(
 
     Tiles beyond a query's bound, or beyond the best found so far, are skipped. Unfilled places are infinite.
     """
-    tiles = _compact_tiles(candidates)
+    tiles = sorted(_compact_tiles(candidates), key=lambda tile: ids[tile].min())
     lows, highs = (np.array([limit(candidates[tile], axis=0) for tile in tiles]) for limit in (np.min, np.max))
     at_least = np.round(box_distances(queries, lows, highs, power), decimals)
     best, best_ids = np.full((len(queries), k), np.inf), np.zeros((len(queries), k), np.int64)
@@ -108,5 +108,7 @@ def top_k(
     for number, tile in enumerate(tiles):
         visit(tile, (first == number) & (at_least[:, number] <= bounds))
     for number, tile in enumerate(tiles):
-        visit(tile, (first != number) & (at_least[:, number] <= np.minimum(bounds, best[:, -1])))
+        gap, worst = at_least[:, number], best[:, -1]
+        could_win = (gap < worst) | (gap == worst) & (ids[tile].min() < best_ids[:, -1])
+        visit(tile, (first != number) & (gap <= bounds) & could_win)
     return best, best_ids

@@ -23,9 +23,9 @@ def _replace_tags(photos: DataFrame, cleaned: Column) -> DataFrame:
     return photos.withColumn("photo_tags", F.explode(F.array_remove(F.array(F.coalesce(cleaned, F.lit(""))), "")))
 
 
-def drop_incomplete(rows: DataFrame) -> DataFrame:
-    """Drop rows with a null in any column. Unlike ``dropna``, this keeps NaN."""
-    return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in rows.columns))
+def drop_incomplete(rows: DataFrame, *columns: str) -> DataFrame:
+    """Drop rows with a null in any of ``columns``, by default in any at all. Unlike ``dropna``, this keeps NaN."""
+    return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns or rows.columns))
 
 
 def drop_blank_tags(photos: DataFrame) -> DataFrame:

@@ -21,14 +21,17 @@ from photolocus.kernels.arrays import to_lists, to_matrix
 from photolocus.kernels.neighbours import border_distances, box_distances, chunks, closest_pivots, top_k
 from photolocus.operators.joins import Lookup, split_hot_keys
 from photolocus.operators.ranking import top_per_group
+from photolocus.operators.sampling import draw
 
 MANHATTAN, SQUARED_EUCLIDEAN = 1, 2
 
 # Pivots and boxes go to every task, so both their number and their values are limited.
 MAX_CELLS = 16_384
 MAX_PIVOT_VALUES = 1 << 20
-SLICE_QUERIES = 512
-SLICE_CANDIDATE_VALUES = 1 << 21
+# What one call of the kernel holds in memory.
+MAX_SLICE_CANDIDATES = 65_536
+MAX_SLICE_VALUES = 1 << 21
+MIN_SLICE_QUERIES = 512
 CALIBRATION_QUERIES = 400
 
 _CELLS = ArrayType(LongType())
@@ -55,11 +58,16 @@ class DenseIndex:
         distinct = checkpoint(top_per_group(vectors, [F.xxhash64("vector"), "vector"], ["neighbour_id"], k))
         count, self._width = distinct.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
         n_cells = min(math.ceil(count / cell_size), math.isqrt(count), MAX_CELLS, MAX_PIVOT_VALUES // self._width)
-        by_chance = distinct.where("rank_no = 1").orderBy(F.xxhash64("vector"), "neighbour_id")
-        self._pivots = np.array([row.vector for row in by_chance.take(n_cells)] if n_cells > 1 else [])
+        drawn = draw(distinct, n_cells, count, ["neighbour_id"]).collect() if n_cells > 1 else []
+        self._pivots = np.unique([row.vector for row in drawn], axis=0)
         placed = distinct.select("neighbour_id", "vector", self._closest_cells(1)[0].alias("cell"))
         self._candidates = checkpoint(placed) if self._has_cells else placed
 
+        # Candidates are repeated for every slice of queries, so those slices grow with the cells.
+        n_candidates = max(1, min(MAX_SLICE_CANDIDATES, MAX_SLICE_VALUES // self._width))
+        n_queries = max(MIN_SLICE_QUERIES, min(count // max(n_cells, 1), n_candidates) // 4)
+        self._slice_rows = n_queries, n_candidates
+
     def nearest(self, queries: DataFrame) -> DataFrame:
         """The exact nearest candidates."""
         return self._search_distinct(queries, self._exact)
@@ -88,6 +96,7 @@ class DenseIndex:
         return Lookup(best, "query").join(keyed.select("id", "query")).drop("query")
 
     def _exact(self, queries: DataFrame) -> DataFrame:
+        """Search each query's own cell, and then the cells that could hold something nearer."""
         at_home = queries.withColumn("cells", self._closest_cells(1))
         if not self._has_cells:
             return self._rank(self._visit(at_home))
@@ -99,13 +108,14 @@ class DenseIndex:
         return self._rank(found.union(best.select(found.columns)))
 
     def _visits_needed(self, queries: DataFrame, factor: float, share: float) -> int:
-        sample = queries.orderBy("query").limit(CALIBRATION_QUERIES)
+        """How many of the closest cells give enough sampled queries ``k`` neighbours that are good enough."""
+        sample = draw(queries, CALIBRATION_QUERIES, queries.count(), ["query"])
         found = self._visit(checkpoint(sample.withColumn("cells", self._closest_cells(len(self._pivots)))), "visit_no")
         ranked = found.withColumn("rank_no", F.row_number().over(Window.partitionBy("query").orderBy("distance")))
         kth = F.max(F.when(F.col("rank_no") <= self.k, F.col("distance"))).over(Window.partitionBy("query"))
         good = ranked.withColumn("kth", kth).where(F.col("distance") <= F.col("kth") * factor)
         needs = top_per_group(good, ["query"], ["visit_no"], self.k).groupBy("query").agg(F.max("visit_no"))
-        last_visits = [row[1] for row in needs.collect()]
+        last_visits = [row[1] for row in needs.collect()] or [0]
         # Four standard errors of headroom carry the share over from the sample to all queries.
         safe_share = min(1.0, share + 4 * math.sqrt(share * (1 - share) / len(last_visits)))
         return max(self.k, 1 + int(np.quantile(last_visits, safe_share, method="higher")))
@@ -121,6 +131,7 @@ class DenseIndex:
         return F.arrow_udf(closest_cells, _CELLS)("vector")
 
     def _other_cells_in_reach(self) -> Column:
+        """The cells besides a query's own ``cell`` that come within its ``bound``. One box per cell is collected."""
         values = self._candidates.select("cell", F.posexplode("vector").alias("axis", "value"))
         limits = values.groupBy("cell", "axis").agg(F.min("value").alias("low"), F.max("value").alias("high"))
         boxes = limits.toArrow().sort_by([("cell", "ascending"), ("axis", "ascending")])
@@ -161,9 +172,7 @@ class DenseIndex:
             answers = visitors.select(kept).take(filled[0])
             return answers.append_column("neighbour_id", [ids[filled]]).append_column("distance", [best[filled]])
 
-        *sides, keys = split_hot_keys(
-            visits, self._candidates, ["cell"], SLICE_QUERIES, max(1, SLICE_CANDIDATE_VALUES // self._width)
-        )
+        *sides, keys = split_hot_keys(visits, self._candidates, ["cell"], *self._slice_rows)
         left, right = (side.repartition(shuffle_width(side.sparkSession), *keys).groupBy(*keys) for side in sides)
         schema = StructType([visits.schema[name] for name in kept]).add("neighbour_id", LongType())
         return left.cogroup(right).applyInArrow(search_slice, schema.add("distance", DoubleType()))

@@ -96,7 +96,7 @@ def _channel_means(pixels: np.ndarray) -> np.ndarray:
 
 
 def fit_images(images: DataFrame, size: int = CANVAS, decoder: Decoder = decode_png) -> DataFrame:
-    """Shrink each image onto a black square, stored as the PNG ``picture``. The means leave out the padding."""
+    """Shrink each image onto a black square, stored as a PNG. The means leave out the padding."""
 
     def fit(pixels: np.ndarray) -> tuple:
         height, width, _ = pixels.shape
@@ -105,11 +105,11 @@ def fit_images(images: DataFrame, size: int = CANVAS, decoder: Decoder = decode_
         return width, height, *placement, *_channel_means(picture), encode_png(pad(picture, placement, size))
 
     layout = "width int, height int, scaled_width int, scaled_height int, pad_left int, pad_top int"
-    return map_images(images, fit, f"{layout}, {_MEANS}, picture binary", decoder)
+    return map_images(images, fit, f"{layout}, {_MEANS}, image_bytes binary", decoder)
 
 
 def fill_images(images: DataFrame, size: int = CANVAS, decoder: Decoder = decode_png) -> DataFrame:
-    """Scale and centre-crop each image so that it fills a square, stored as the PNG ``picture``."""
+    """Scale and centre-crop each image so that it fills a square, stored as a PNG."""
 
     def fill(pixels: np.ndarray) -> tuple:
         height, width, _ = pixels.shape
@@ -118,7 +118,7 @@ def fill_images(images: DataFrame, size: int = CANVAS, decoder: Decoder = decode
         return *placement, *_channel_means(picture), encode_png(picture)
 
     layout = "scaled_width int, scaled_height int, crop_left int, crop_top int"
-    return map_images(images, fill, f"{layout}, {_MEANS}, picture binary", decoder)
+    return map_images(images, fill, f"{layout}, {_MEANS}, image_bytes binary", decoder)
 
 
 def image_tensors(images: DataFrame, channels_first: bool = True, decoder: Decoder = decode_png) -> DataFrame:

@@ -12,6 +12,7 @@ BROADCAST_SETTING = "spark.photolocus.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
 SLICE_SETTING = "spark.photolocus.sliceRows"
 SLICE_ROWS = 500_000
+SLICE_PAIRS = 100_000_000
 
 # The list of hot keys is broadcast, at three numbers per key. A key that does not make a full list
 # holds less than one part in this many of the rows, and is joined without being split.
@@ -42,21 +43,33 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def split_hot_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_rows: int, right_rows: int | None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_rows: int,
+    right_rows: int | None,
+    max_pairs: int = SLICE_PAIRS,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Salt both sides where needed, and return them with the keys to join or cogroup them on.
 
-    A key with too many rows on one side is cut into slices of about ``left_rows`` or ``right_rows``,
-    and its rows on the other side are repeated for each slice, so every pair still meets exactly once.
-    With ``right_rows=None`` the right side is never cut, as an outer join requires.
+    A key with too many rows on one side is cut into slices of about ``left_rows`` or ``right_rows``, or
+    smaller ones if two slices would make more than ``max_pairs``. Its rows on the other side are repeated
+    for each slice, so every pair still meets exactly once. With ``right_rows=None`` the right side is
+    never cut, as an outer join requires.
     """
     key_hash = F.xxhash64(*[F.col(key).cast(left.schema[key].dataType.simpleString()) for key in keys])
-    shares = left.select(key_hash.alias("key_hash"), F.lit(1 / left_rows).alias("left"), F.lit(0.0).alias("right"))
+    sides = left.select(key_hash.alias("key_hash"), F.lit(True).alias("is_left"))
     if right_rows:
-        shares = shares.union(right.select(key_hash, F.lit(0.0), F.lit(1 / right_rows)))
+        sides = sides.union(right.select(key_hash, F.lit(False)))
+
+    def n_slices(own: str, other: str, max_rows: int) -> str:
+        within_pairs = f"greatest(sqrt({max_pairs}), {max_pairs} / greatest(n_{other}, 1))"
+        return f"greatest(ceil(n_{own} / least({max_rows}, {within_pairs})), 1) AS {own}_slices"
+
     hot_keys = (
-        shares.groupBy("key_hash")
-        .agg(*[F.expr(f"greatest(ceil(sum(`{side}`)), 1) AS {side}_slices") for side in ("left", "right")])
+        sides.groupBy("key_hash")
+        .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
+        .selectExpr("key_hash", n_slices("left", "right", left_rows), n_slices("right", "left", right_rows or 1))
         .where("left_slices > 1 OR right_slices > 1")
         .orderBy(F.expr("left_slices + right_slices").desc())
         .limit(MAX_HOT_KEYS)

@@ -21,6 +21,7 @@ from photolocus.operators.clusters import assign_nearest_centroid, cluster_means
 from photolocus.operators.locations import location_counts
 from photolocus.operators.partial_sums import sum_over_batches
 from photolocus.operators.quadtree import assign_cells
+from photolocus.operators.sampling import draw
 
 SEED = 42
 UNSCALED = (1.0, 1.0)
@@ -45,9 +46,8 @@ class Locations:
         self.scales = np.array(scales)
 
     def sample(self, n: int, seed: int) -> np.ndarray:
-        """Draw ``n`` different locations, each as likely as it has photos. Partitioning does not matter."""
-        uniform = (F.shiftrightunsigned(F.xxhash64(*POINT, F.lit(seed)), 11) + 1) / 2.0**53
-        drawn = self.rows.orderBy(-F.log(uniform) / F.col("n_photos"), *POINT).select(*POINT).take(n)
+        """Draw ``n`` different locations, each as likely as it has photos."""
+        drawn = draw(self.rows, n, self.rows.count(), POINT, seed, weight="n_photos").select(*POINT).collect()
         return np.array(list(map(tuple, drawn))).reshape(-1, 2) / self.scales
 
     def step(self, centres: np.ndarray) -> Step:
@@ -66,12 +66,14 @@ class Locations:
             return np.array(sums)
 
         sums = sum_over_batches(self.rows, sums_per_centre, (runs, 5, k)) if k else np.zeros((runs, 5, 0))
-        sizes = sums[:, 0]
-        means = np.divide(
-            sums[:, 1:3].swapaxes(1, 2), sizes[:, :, None], out=centres.copy(), where=sizes[:, :, None] > 0
+        sizes, latitudes, longitudes, distances, squares = sums.swapaxes(0, 1)
+        means = np.dstack([latitudes, longitudes]) / np.maximum(sizes, 1)[:, :, None]
+        return Step(
+            sizes=sizes.astype(np.int64),
+            means=np.where(sizes[:, :, None] > 0, means, centres),
+            mean_distance=distances.sum(axis=1) / np.maximum(sizes.sum(axis=1), 1),
+            squared_error=squares.sum(axis=1),
         )
-        mean_distance = sums[:, 3].sum(axis=1) / np.maximum(sizes.sum(axis=1), 1)
-        return Step(sizes.astype(np.int64), means, mean_distance, sums[:, 4].sum(axis=1))
 
     def iterate(self, centres: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``(k, 2)`` centres after ``steps`` steps, and how many photos joined each in the last one."""

@@ -6,13 +6,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from photolocus.execution import partition_count
+from photolocus.execution import partition_count, task_lane
 
 CHUNK_VALUES = 1 << 17
 MAX_COLLECTED_VALUES = 1 << 20
+MERGE_FAN_IN = 64
 
 _CHUNKS = StructType().add("chunk", LongType()).add("values", BinaryType())
 
@@ -34,8 +34,8 @@ def sum_over_batches(
 ) -> np.ndarray:
     """The sum of ``summarise`` over all Arrow batches of a scan or checkpoint.
 
-    What is collected does not grow with the data: when there are too many tasks, a shuffle first adds
-    their arrays up chunk by chunk.
+    What is collected does not grow with the data: when there are too many tasks, a tree of shuffles first
+    adds their arrays up chunk by chunk.
     """
     size = math.prod(shape)
     n_chunks = max(1, math.ceil(size / CHUNK_VALUES))
@@ -50,9 +50,10 @@ def sum_over_batches(
         yield _to_batch(_add_chunks(tuple(row.values()) for batch in batches for row in batch.to_pylist()))
 
     partials = rows.mapInArrow(sum_task, _CHUNKS)
-    lanes = max(1, MAX_COLLECTED_VALUES // max(size, 1))
-    if partition_count(rows) > lanes:
-        in_lanes = partials.withColumn("lane", F.spark_partition_id() % lanes).repartition("chunk", "lane")
+    n_lanes, few_enough = partition_count(rows), max(1, MAX_COLLECTED_VALUES // max(size, 1))
+    while n_lanes > few_enough:
+        n_lanes = max(few_enough, math.ceil(n_lanes / MERGE_FAN_IN))
+        in_lanes = partials.withColumn("lane", task_lane(n_lanes)).repartition("chunk", "lane")
         partials = in_lanes.drop("lane").mapInArrow(merge_tasks, _CHUNKS)
     totals = _add_chunks(partials.collect())
     return np.concatenate([totals[chunk] for chunk in range(n_chunks)]).reshape(shape) if totals else np.zeros(shape)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from photolocus.execution import checkpoint
+from photolocus.execution import checkpoint, task_lane
 from photolocus.functions.geo import POINT, is_valid_point
 from photolocus.functions.tags import split_tags
 from photolocus.functions.terms import tokenize
@@ -77,10 +77,10 @@ def approx_distinct_counts(photos: DataFrame, by: str) -> DataFrame:
         "n_tags": sketch(F.col("tag").isNotNull(), "tag"),
         "n_locations": sketch(is_first & is_valid_point(), *POINT),
     }
-    groups = checkpoint(
-        tagged.groupBy(by)
-        .agg(F.count_if(is_first).alias("n_rows"), *[column.alias(name) for name, column in sketches.items()])
-        .select(F.col(by).cast("string").alias("scope_name"), "n_rows", *sketches)
+    lanes = tagged.groupBy(F.col(by).cast("string").alias("scope_name"), task_lane()).agg(
+        F.count_if(is_first).alias("n_rows"), *[column.alias(name) for name, column in sketches.items()]
     )
-    overall = groups.agg(F.lit("all"), F.coalesce(F.sum("n_rows"), F.lit(0)), *map(F.hll_union_agg, sketches))
+    merged = [F.expr("coalesce(sum(n_rows), 0) AS n_rows"), *[F.hll_union_agg(name).alias(name) for name in sketches]]
+    groups = checkpoint(lanes.groupBy("scope_name").agg(*merged))
+    overall = groups.agg(F.lit("all"), *merged)
     return groups.union(overall).withColumns({name: F.hll_sketch_estimate(name) for name in sketches})

@@ -107,4 +107,4 @@ class RegionModel:
                 f"shiftright(nearest, {_NUMBER_BITS}) / {_DISTANCE_UNITS} AS sq_distance",
             )
         )
-        return photos.join(points.join(nearest).drop("region_no"), "photo_id", "left")
+        return photos.join(points.join(checkpoint(nearest)).drop("region_no"), "photo_id", "left")

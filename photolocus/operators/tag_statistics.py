@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from photolocus.execution import task_lane
 from photolocus.functions.geo import POINT
 from photolocus.functions.tags import machine_tag_kind, split_tags
 from photolocus.operators.ranking import first_rows, number_rows, top_per_group
@@ -36,13 +37,14 @@ def approx_frequent_tags(photos: DataFrame, min_share: float = 0.001) -> DataFra
     A frequent-items sketch of ``m`` counters is off by at most ``3.5 / m`` of the total. That is kept
     below a quarter of ``min_share``, so cutting at three quarters of it separates the two groups.
     """
-    cut = 0.75 * min_share
-    top = f"approx_top_k(tag, {math.ceil(2 / min_share)}, {math.ceil(16 / min_share)})"
+    n_counters, n_reported = math.ceil(16 / min_share), math.ceil(2 / min_share)
     return (
         _tags(photos)
-        .selectExpr(f"{top} AS top", "count(*) AS n_total")
-        .selectExpr("inline(top) AS (tag, n_uses)", "n_total")
-        .where(F.col("n_uses") >= F.col("n_total") * cut)
+        .groupBy(task_lane())
+        .agg(F.expr(f"approx_top_k_accumulate(tag, {n_counters}) AS sketch"), F.count("*").alias("n_total"))
+        .selectExpr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch", "sum(n_total) AS n_total")
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {n_reported})) AS (tag, n_uses)", "n_total")
+        .where(F.col("n_uses") >= F.col("n_total") * (0.75 * min_share))
     )
 
 

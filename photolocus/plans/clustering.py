@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from photolocus.execution import checkpoint, spread_in_order, together
+from photolocus.execution import checkpoint, together
 from photolocus.functions.geo import POINT, is_valid_point
 from photolocus.operators import clusters, dbscan, kmeans
 from photolocus.operators.dedup import UPLOAD_KEY, collapse_bulk_uploads
@@ -13,7 +13,7 @@ from photolocus.operators.locations import axis_scales, whiten
 from photolocus.operators.merging import stack
 from photolocus.plans.spatial import WHITE_NAMES
 from photolocus.sources.csv_files import write_csv
-from photolocus.sources.models import save_centroids
+from photolocus.sources.models import save_centroids, save_cluster_members
 from photolocus.sources.tables import PHOTO_DETAILS, Workspace
 
 WORLD_REGIONS = 10
@@ -83,8 +83,7 @@ def cluster_members(spark: SparkSession, data_dir: str, output_dir: str | None =
     """List the points of every map cluster in order; writes ``members`` with a folder per cluster."""
     data = Workspace(spark, data_dir, output_dir)
     members = clusters.cluster_members(_in_map_clusters(data))
-    writer = spread_in_order(members, "cluster_id", "member_no").write.partitionBy("cluster_id")
-    writer.parquet(f"{data.folder('cluster_members')}/members", "overwrite")
+    save_cluster_members(members, f"{data.folder('cluster_members')}/members")
     return members
 
 

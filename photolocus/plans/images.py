@@ -14,7 +14,7 @@ from photolocus.operators import images
 from photolocus.operators.placing import place_by_vectors
 from photolocus.operators.scoring import with_error_km
 from photolocus.sources.csv_files import write_csv
-from photolocus.sources.images import read_images
+from photolocus.sources.images import read_images, write_images
 from photolocus.sources.models import load_onnx_network, load_tile_network
 from photolocus.sources.sequence_files import read_sequence_files, write_sequence_files
 from photolocus.sources.tables import Workspace
@@ -32,27 +32,28 @@ def supplied_network(data: Workspace) -> Network:
     return load_tile_network(data.table("net_filters"), data.table("net_classes"))
 
 
-def _store(results: DataFrame, out: str, name: str, to_records: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Compute the results once, write the good ones as SequenceFiles and report the ``counts``."""
+def _store(results: DataFrame, out: str, write: Callable[[DataFrame], None]) -> DataFrame:
+    """Compute the results once, ``write`` and return the good ones, and report the ``counts``."""
     results = checkpoint(results)
-    good = images.succeeded(results)
-    together(
-        results.sparkSession,
-        lambda: write_sequence_files(to_records(good), f"{out}/{name}"),
-        lambda: write_csv(images.outcome_counts(results), f"{out}/counts"),
-    )
+    good, counts = images.succeeded(results), images.outcome_counts(results)
+    together(results.sparkSession, lambda: write(good), lambda: write_csv(counts, f"{out}/counts"))
     return good
 
 
 def resize_collection(
-    spark: SparkSession, path: str, out: str, input_format: str = "parquet", fill: bool = False
+    spark: SparkSession,
+    path: str,
+    out: str,
+    input_format: str = "parquet",
+    output_format: str = "sequence",
+    fill: bool = False,
 ) -> DataFrame:
     """Bring the images at ``path`` to 224×224, by padding or with ``fill`` by cropping.
 
-    Writes the ``pictures`` as SequenceFiles of photo id to PNG, and the ``counts`` of good and bad images.
+    Writes the ``pictures``, and the ``counts`` of good and bad images.
     """
     resized = (images.fill_images if fill else images.fit_images)(read_images(spark, path, input_format))
-    return _store(resized, out, "pictures", lambda good: good.select("photo_id", "picture")).drop("picture")
+    return _store(resized, out, lambda good: write_images(good, f"{out}/pictures", output_format)).drop("image_bytes")
 
 
 def classify_collection(
@@ -63,7 +64,7 @@ def classify_collection(
     Writes three text records per image as the SequenceFiles ``features``, and the ``counts``.
     """
     classified = images.extract_features(read_images(spark, path, input_format), network, rescale=rescale)
-    return _store(classified, out, "features", images.feature_records)
+    return _store(classified, out, lambda good: write_sequence_files(images.feature_records(good), f"{out}/features"))
 
 
 def rescale_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,7 +76,8 @@ def rescale_images(spark: SparkSession, data_dir: str, output_dir: str | None =
 def crop_images_to_fill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scale and centre-crop every downloaded image to fill 224×224; writes ``pictures`` and ``counts``."""
     data = Workspace(spark, data_dir, output_dir)
-    return resize_collection(spark, data.path("photo_images"), data.folder("crop_images_to_fill"), fill=True)
+    out = data.folder("crop_images_to_fill")
+    return resize_collection(spark, data.path("photo_images"), out, output_format="parquet", fill=True)
 
 
 def extract_image_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,9 +128,8 @@ def image_job_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_image_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pack the downloads into the SequenceFiles ``images``, and return a checksum of each record read back."""
     data = Workspace(spark, data_dir, output_dir)
-    downloads = data.table("photo_images").where("image_bytes IS NOT NULL").select("photo_id", "image_bytes")
     path = f"{data.folder('pack_image_files')}/images"
-    write_sequence_files(downloads, path)
+    write_images(data.table("photo_images").where("image_bytes IS NOT NULL"), path)
     packed = read_sequence_files(spark, [path])
     return packed.selectExpr("key AS image_key", "bigint(length(value)) AS n_bytes", "sha2(value, 256) AS sha256")
 

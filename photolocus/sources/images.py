@@ -9,21 +9,31 @@ from pyspark.sql import functions as F
 
 from photolocus.execution import spread
 from photolocus.kernels.png import encode_png
-from photolocus.sources.sequence_files import read_sequence_files
-from photolocus.sources.tables import SCHEMAS
+from photolocus.sources.sequence_files import read_sequence_files, write_sequence_files
 
-IMAGE_FORMATS = ("parquet", "sequence", "files")
+OUTPUT_FORMATS = ("parquet", "sequence")
+INPUT_FORMATS = (*OUTPUT_FORMATS, "files")
 
 
 def read_images(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
     """Read an image table, SequenceFiles of photo id to image, or a folder of image files named by photo id."""
     if input_format == "parquet":
-        return spread(spark.read.schema(SCHEMAS["photo_images"]).parquet(path))
+        return spread(spark.read.parquet(path))
     if input_format == "sequence":
         return spread(read_sequence_files(spark, [path]).toDF("photo_id", "image_bytes"))
     if input_format == "files":
         return _read_image_files(spark, path)
-    raise ValueError(f"The image format must be one of {IMAGE_FORMATS}, not {input_format!r}")
+    raise ValueError(f"The image format must be one of {INPUT_FORMATS}, not {input_format!r}")
+
+
+def write_images(images: DataFrame, path: str, output_format: str = "sequence") -> None:
+    """Write SequenceFiles of photo id to image, or a table that keeps all columns."""
+    if output_format == "sequence":
+        write_sequence_files(images.select("photo_id", "image_bytes"), path)
+    elif output_format == "parquet":
+        images.write.parquet(path, "overwrite")
+    else:
+        raise ValueError(f"The image format must be one of {OUTPUT_FORMATS}, not {output_format!r}")
 
 
 def _read_image_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """One Spark session and one small data set for all tests. Each job is run on that data set only once."""
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
@@ -14,7 +13,7 @@ from photolocus.operators.joins import BROADCAST_SETTING, SLICE_SETTING
 from photolocus.session import build_session
 from photolocus.sources.tables import SCHEMAS
 from tests.odd_rows import ODD_ROWS
-from tests.support import read_table
+from tests.support import read_table, side_by_side
 
 
 def pytest_addoption(parser):
@@ -65,8 +64,7 @@ def result_of(request, spark, data_dir, output_dir):
 
     # When most jobs will be needed, run them side by side. One that fails here fails again in its test.
     if sum("result_of" in test.fixturenames for test in request.session.items) > len(JOBS) / 2:
-        with ThreadPoolExecutor(os.cpu_count()) as pool:
-            pool.map(run, reversed(JOBS.values()))
+        side_by_side(run, reversed(JOBS.values()))
     return run
 
 

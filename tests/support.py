@@ -2,8 +2,11 @@
 
 import csv
 import io
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import numpy as np
@@ -15,6 +18,12 @@ from pyspark.sql import DataFrame
 from photolocus.sources.tables import SCHEMAS
 
 
+def side_by_side(function: Callable, cases: Iterable) -> dict[Any, Future]:
+    """Run ``function`` for all cases at once; tiny Spark jobs mostly wait. A failure stays with its case."""
+    with ThreadPoolExecutor(8) as pool:
+        return {case: pool.submit(function, case) for case in cases}
+
+
 def read_table(data_dir: str, name: str) -> pa.Table:
     return pq.read_table(f"{data_dir}/{name}.parquet")
 

@@ -36,8 +36,8 @@ def test_one_block_is_searched_exactly(seed, n_candidates, width, k, power):
 
 @pytest.mark.parametrize(("metric", "k"), [(MANHATTAN, 3), (SQUARED_EUCLIDEAN, 1)])
 def test_the_search_over_many_cells_and_slices_is_exact(spark, monkeypatch, metric, k):
-    monkeypatch.setattr(dense_neighbours, "SLICE_QUERIES", 40)
-    monkeypatch.setattr(dense_neighbours, "SLICE_CANDIDATE_VALUES", 6 * 50)
+    monkeypatch.setattr(dense_neighbours, "MIN_SLICE_QUERIES", 40)
+    monkeypatch.setattr(dense_neighbours, "MAX_SLICE_CANDIDATES", 50)
     candidates, queries = clumps(1, 1200), clumps(2, 300)
     found = DenseIndex(table(spark, candidates), k, metric, cell_size=20).nearest(table(spark, queries))
     distances = (np.abs(queries[:, None] - candidates) ** metric).sum(axis=2)

@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from photolocus.plans import cleaning, clustering, end_to_end, ingest, placing, scoring, spatial, text
-from tests.support import tuples, written_lines, written_records
+from photolocus.sources.models import load_cluster_members
+from tests.support import assert_same_rows, tuples, written_lines, written_records
 
 WHOLE_RESULTS = {
     ingest.merge_training_shards: "photos",
@@ -56,6 +57,13 @@ def test_each_value_gets_a_data_set_of_its_own(result_of, outputs_of, job, name,
     assert folders == {f"{column}={value}" for value in result_of(job)[column].to_pylist()}
 
 
+def test_one_cluster_can_be_read_alone(spark, result_of, outputs_of):
+    members = result_of(clustering.cluster_members)
+    cluster_ids = members["cluster_id"].to_numpy()
+    stored = load_cluster_members(spark, str(outputs_of(clustering.cluster_members) / "members"), cluster_ids[0])
+    assert_same_rows(stored, members.filter(cluster_ids == cluster_ids[0]).drop_columns("cluster_id"))
+
+
 def test_a_rerun_replaces_the_output(spark, data_dir, output_dir, outputs_of):
     before = len(written_records(outputs_of(ingest.merge_training_shards)))
     ingest.merge_training_shards(spark, data_dir, str(output_dir))

@@ -5,9 +5,20 @@ import pytest
 
 from photolocus.plans import clustering, end_to_end, placing, profiling, spatial
 from photolocus.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, read_table, sql_rows, tuples
+from tests.support import assert_same_rows, read_table, side_by_side, sql_rows, tuples
 from tests.test_jobs_against_sql import STATEMENTS
 
+STATED_JOBS = [
+    end_to_end.clean_place_and_score,
+    placing.place_with_fallbacks,
+    placing.place_by_quadtree_cell,
+    clustering.dbscan_compression,
+    clustering.kmeans_500_centroids,
+    spatial.bounding_box,
+    spatial.radius_neighbour_counts,
+    profiling.distinct_counts,
+]
+
 
 @pytest.fixture(scope="module")
 def untrained_dir(data_dir, tmp_path_factory) -> str:
@@ -18,23 +29,22 @@ def untrained_dir(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        end_to_end.clean_place_and_score,
-        placing.place_with_fallbacks,
-        placing.place_by_quadtree_cell,
-        clustering.dbscan_compression,
-        clustering.kmeans_500_centroids,
-        spatial.bounding_box,
-        spatial.radius_neighbour_counts,
-        profiling.distinct_counts,
-    ],
-)
-def test_a_job_still_matches_its_statement(spark, untrained_dir, job):
-    assert_same_rows(job(spark, untrained_dir), sql_rows(untrained_dir, STATEMENTS[job]))
-
-
-def test_placing_by_svd_abstains(spark, untrained_dir):
+@pytest.fixture(scope="module")
+def results(spark, untrained_dir) -> dict:
+    jobs = [*STATED_JOBS, placing.place_by_svd]
+    return side_by_side(lambda job: job(spark, untrained_dir).toArrow(), jobs)
+
+
+@pytest.mark.parametrize("job", STATED_JOBS)
+def test_a_job_still_matches_its_statement(results, untrained_dir, job):
+    assert_same_rows(results[job].result(), sql_rows(untrained_dir, STATEMENTS[job]))
+
+
+def test_placing_by_svd_abstains(results, untrained_dir):
     ids = sorted(read_table(untrained_dir, "test_photos")["photo_id"].to_pylist())
-    assert tuples(placing.place_by_svd(spark, untrained_dir)) == [(photo_id, *[None] * 5) for photo_id in ids]
+    assert tuples(results[placing.place_by_svd].result()) == [(photo_id, *[None] * 5) for photo_id in ids]
+
+
+def test_sketches_of_nothing_are_empty(spark, untrained_dir):
+    assert tuples(profiling.approx_frequent_tags(spark, untrained_dir)) == []
+    assert tuples(profiling.approx_distinct_counts(spark, untrained_dir)) == [("all", 0, 0, 0, 0)]

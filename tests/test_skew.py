@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from photolocus.operators import partial_sums, ranking
 from photolocus.operators.joins import BROADCAST_SETTING, Lookup, fits_broadcast, split_hot_keys
+from photolocus.operators.sampling import draw
 from photolocus.plans import placing, placing_sql
 from tests.support import assert_same_rows, sql_rows
 
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    """Half of the rows have the key 0, and many have one value."""
+    """Over half of the rows have the key 0, and many have one value."""
     return spark.range(2000, numPartitions=5).selectExpr(
         "id",
         "CASE WHEN id % 2 = 0 THEN 0 WHEN id > 9 THEN id % 31 END AS key",
@@ -42,6 +43,20 @@ def test_a_hot_key_is_cut_into_slices_of_about_the_wanted_size(spark, rows):
     assert right.where("key > 0").count() == 30
 
 
+def test_a_key_that_is_busy_on_both_sides_is_cut_by_its_pairs(rows):
+    left, right, keys = split_hot_keys(rows, rows.selectExpr("key", "id AS other"), ["key"], 5000, 5000, 40_000)
+    per_slice = left.join(right, keys).where("key = 0").groupBy(keys).count()
+    total, largest = per_slice.agg(F.sum("count"), F.max("count")).first()
+    assert total == rows.where("key = 0").count() ** 2 and largest < 60_000
+
+
+def test_a_draw_favours_heavy_rows_and_is_not_changed_by_ruling_rows_out_early(rows):
+    weighted = rows.selectExpr("id", "if(id < 100, 1000, 1) AS weight")
+    drawn = draw(weighted, 40, 2000, ["id"], weight="weight")
+    assert_same_rows(drawn, draw(weighted.repartition(3), 40, 0, ["id"], weight="weight"))
+    assert drawn.count() == 40 and drawn.where("id < 100").count() > 35
+
+
 def test_the_size_check_sees_inside_arrays_and_strings(spark, configure):
     configure(BROADCAST_SETTING, "10000")
     assert fits_broadcast(spark.range(10).selectExpr("array(struct(repeat('x', 100) AS text)) AS items"))
@@ -68,9 +83,10 @@ def test_medians_equal_the_in_memory_aggregate(rows, many_partitions, groups):
     assert_same_rows(ranking.exact_medians(keyed, groups, "value", "id", "median"), expected)
 
 
-def test_partial_sums_can_be_merged_by_a_shuffle(rows, monkeypatch):
+def test_partial_sums_can_be_merged_by_a_tree_of_shuffles(rows, many_partitions, monkeypatch):
     monkeypatch.setattr(partial_sums, "CHUNK_VALUES", 4)
-    monkeypatch.setattr(partial_sums, "MAX_COLLECTED_VALUES", 20)
+    monkeypatch.setattr(partial_sums, "MAX_COLLECTED_VALUES", 10)
+    monkeypatch.setattr(partial_sums, "MERGE_FAN_IN", 2)
 
     def last_digits(batch):
         return np.bincount(batch["id"].to_numpy() % 10, batch["id"].to_numpy(), 10).reshape(2, 5)

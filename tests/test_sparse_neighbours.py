@@ -1,5 +1,7 @@
 """The pruned search over tag vectors, against comparing every query with every document."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ from photolocus.operators.sparse_neighbours import MANHATTAN, SQUARED_EUCLIDEAN,
 from photolocus.operators.tfidf import TagSpace
 from photolocus.plans.neighbours import approx_tag_neighbours
 from photolocus.plans.text_sql import tag_vectors
-from tests.support import assert_same_rows, columns, nearest_by_brute_force, sql_rows, tuples
+from tests.support import assert_same_rows, columns, nearest_by_brute_force, side_by_side, sql_rows, tuples
 
 N_TERMS = 40
 
@@ -19,7 +21,7 @@ def random_weights(seed: int, n_rows: int, allow_empty: bool = True) -> np.ndarr
     """Term 0 is in half of the rows, and few distinct weights make for many copies and ties."""
     random = np.random.default_rng(seed)
     present = random.random((n_rows, N_TERMS)) < 0.5 / np.arange(1, N_TERMS + 1) ** 0.8
-    present[~present.any(axis=1), 1] = not allow_empty
+    present[~present[:, :-3].any(axis=1), 1] = not allow_empty
     return present * random.choice([1.0, 1.0, 2.0], present.shape) * (1 + np.arange(N_TERMS) // 8)
 
 
@@ -44,14 +46,19 @@ def large_lists(monkeypatch):
     monkeypatch.setattr(sparse_neighbours, "SINGLE_PASS_POSTINGS", 0)
 
 
-@pytest.mark.parametrize(("k", "allow_empty"), [(1, False), (3, True)])
-@pytest.mark.parametrize(("metric", "power"), [(SQUARED_EUCLIDEAN, 2), (MANHATTAN, 1)], ids=["euclidean", "manhattan"])
-def test_the_search_is_exact(spark, large_lists, metric, power, k, allow_empty):
-    documents, queries = random_weights(1, 700, allow_empty), random_weights(2, 300)
-    documents[:, -3:] = 0
-    found = SparseIndex(postings(spark, documents, documents), k, metric).nearest(postings(spark, queries, documents))
-    distances = (np.abs(unit(queries)[:, None] - unit(documents)) ** power).sum(axis=2)
-    assert_same_rows(found, nearest_by_brute_force(distances, k, "photo_id"))
+def test_the_search_is_exact(spark, large_lists):
+    def check(case: tuple) -> None:
+        (metric, power), (k, allow_empty) = case
+        documents, queries = random_weights(1, 700, allow_empty), random_weights(2, 300)
+        documents[:, -3:] = 0
+        index = SparseIndex(postings(spark, documents, documents), k, metric)
+        distances = (np.abs(unit(queries)[:, None] - unit(documents)) ** power).sum(axis=2)
+        found = index.nearest(postings(spark, queries, documents))
+        assert_same_rows(found, nearest_by_brute_force(distances, k, "photo_id"))
+
+    cases = product([(SQUARED_EUCLIDEAN, 2), (MANHATTAN, 1)], [(1, False), (3, True)])
+    for outcome in side_by_side(check, cases).values():
+        outcome.result()
 
 
 def test_a_search_among_sharing_documents_is_exact_without_broadcasts(spark, large_lists, nothing_fits):
