@@ -7,14 +7,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from photolocus.catalog import JOBS, writes_outputs
+from photolocus.kernels.png import decode_png
+from photolocus.operators.images import decode_with_pillow
 from photolocus.plans import end_to_end, images, scoring
 from photolocus.session import build_session
+from photolocus.sources.csv_files import read_csv
 from photolocus.sources.images import INPUT_FORMATS, OUTPUT_FORMATS
 from photolocus.sources.metadata_files import read_metadata_files
 from photolocus.sources.models import load_onnx_network, read_model_file
-from photolocus.sources.tables import Workspace
+from photolocus.sources.tables import SCHEMAS, Workspace
 from photolocus.sources.text_files import read_text_lines
 
+# The tables whose bytes or vectors CSV cannot hold.
+_BINARY_TABLES = {"metadata_files", "photo_images", "net_filters", "net_classes", "embeddings"}
+
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a job over a folder of tables."""
@@ -27,6 +33,14 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Combine CSV shards, whose columns are in the declared order, into a new input table."""
+    data = Workspace(spark, options.output)
+    shards = read_csv(spark, options.shards, SCHEMAS[options.table], options.header, options.charset, line_end=None)
+    shards.write.parquet(data.path(options.table))
+    return data.table(options.table)
+
+
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn raw files into the clean training table; with ground truth, also place and score its photos."""
     files = read_metadata_files(spark, options.metadata, options.charset, options.header)
@@ -44,7 +58,9 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _resize(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Bring a collection of images to 224×224."""
-    return images.resize_collection(spark, options.input, options.output, options.format, options.to, options.fill)
+    return images.resize_collection(
+        spark, options.input, options.output, options.format, options.to, options.fill, options.decoder
+    )
 
 
 def _classify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -55,7 +71,9 @@ def _classify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         network = load_onnx_network(spark, read_model_file(spark, model_path), class_names)
     else:
         network = images.supplied_network(Workspace(spark, options.tables))
-    return images.classify_collection(spark, options.input, options.output, network, options.format, options.rescale)
+    return images.classify_collection(
+        spark, options.input, options.output, network, options.format, options.rescale, options.decoder
+    )
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -82,10 +100,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'photolocus list'")
     run.add_argument("--data", required=True, help="the folder of input tables")
 
-    prepare = command("prepare", _prepare)
+    load, prepare = command("load", _load), command("prepare", _prepare)
+    for csv_command in (load, prepare):
+        csv_command.add_argument("--charset", default="UTF-8", help="of the CSV files, such as ISO-8859-1")
+        csv_command.add_argument("--header", action=argparse.BooleanOptionalAction, default=True)
+    load.add_argument("table", choices=[name for name in SCHEMAS if name not in _BINARY_TABLES])
+    load.add_argument("shards", nargs="+", help="CSV files or folders of them")
     prepare.add_argument("--metadata", nargs="+", required=True, help="folders of metadata CSV files")
-    prepare.add_argument("--charset", default="UTF-8", help="their character set")
-    prepare.add_argument("--header", action=argparse.BooleanOptionalAction, default=True, help="whether they have one")
     prepare.add_argument("--coordinates", nargs="+", required=True, help="training coordinate files")
     prepare.add_argument("--truth", nargs="+", help="ground-truth coordinate files")
 
@@ -98,6 +119,14 @@ def _parser() -> argparse.ArgumentParser:
     for image_command in (resize, classify):
         image_command.add_argument("input", help="the image collection")
         image_command.add_argument("--format", choices=INPUT_FORMATS, default="parquet")
+        image_command.add_argument(
+            "--pillow",
+            dest="decoder",
+            action="store_const",
+            const=decode_with_pillow,
+            default=decode_png,
+            help="decode with Pillow, as stored JPEG bytes need",
+        )
     resize.add_argument("--to", choices=OUTPUT_FORMATS, default="sequence", help="the format to write")
     resize.add_argument("--fill", action="store_true", help="crop instead of padding")
     classify.add_argument("--rescale", action=argparse.BooleanOptionalAction, default=True)

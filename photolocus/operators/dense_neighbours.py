@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from photolocus.execution import checkpoint, shuffle_width
+from photolocus.execution import checkpoint, shuffle_width, together
 from photolocus.functions.numbers import DISTANCE_DECIMALS, digest
 from photolocus.kernels.arrays import to_lists, to_matrix
 from photolocus.kernels.neighbours import border_distances, box_distances, chunks, closest_pivots, top_k
@@ -100,11 +100,15 @@ class DenseIndex:
         at_home = queries.withColumn("cells", self._closest_cells(1))
         if not self._has_cells:
             return self._rank(self._visit(at_home))
-        best = checkpoint(self._rank(self._visit(checkpoint(at_home), "vector", "cell")))
+        best, other_cells = together(
+            queries.sparkSession,
+            lambda: checkpoint(self._rank(self._visit(checkpoint(at_home), "vector", "cell"))),
+            self._other_cells_in_reach,
+        )
         kth = F.coalesce(F.max(F.when(F.col("rank_no") == self.k, F.col("distance"))), F.lit(math.inf))
         bounded = best.groupBy("query", "cell").agg(F.first("vector").alias("vector"), kth.alias("bound"))
         by_home = bounded.sortWithinPartitions("cell")
-        found = self._visit(checkpoint(by_home.withColumn("cells", self._other_cells_in_reach())))
+        found = self._visit(checkpoint(by_home.withColumn("cells", other_cells)))
         return self._rank(found.union(best.select(found.columns)))
 
     def _visits_needed(self, queries: DataFrame, factor: float, share: float) -> int:

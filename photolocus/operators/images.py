@@ -4,6 +4,7 @@ Each is one shuffle-free pass that replaces ``image_bytes`` by its results, so d
 the task, and each also works on a stream. A bad image gets an ``outcome`` that says why, and null results.
 """
 
+import io
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,6 +31,16 @@ FLUSH_BYTES = 16 << 20
 _MEANS = "mean_blue double, mean_green double, mean_red double"
 
 
+def decode_with_pillow(data: bytes) -> np.ndarray:
+    """A decoder for JPEG and most other formats, for executors that have Pillow."""
+    from PIL import Image, UnidentifiedImageError
+
+    try:
+        return np.asarray(Image.open(io.BytesIO(data)).convert("RGB"))[:, :, ::-1]
+    except UnidentifiedImageError as error:
+        raise NotAnImage from error
+
+
 def _decode(data: bytes | None, decoder: Decoder) -> tuple[str, np.ndarray | None]:
     if not data:
         return "missing", None
@@ -37,8 +48,10 @@ def _decode(data: bytes | None, decoder: Decoder) -> tuple[str, np.ndarray | Non
         return "succeeded", decoder(data)
     except NotAnImage:
         return "not_image", None
+    except ImportError:
+        raise
     except Exception:
-        # Decoders fail on damaged input in many ways, and none of them may stop the job.
+        # A decoder that is not installed stops the job, but none of the many ways to fail on damaged input does.
         return "broken", None
 
 

@@ -98,6 +98,7 @@ class Lookup:
 
     The table is measured once. A small one is broadcast, so the rows are not shuffled at all; a large
     one is joined with its hot keys salted. It is read more than once, so checkpoint a costly table.
+    A salt is a hash of the row, which a retried task reproduces; so collapse exact copies beforehand.
     """
 
     def __init__(self, table: DataFrame, *keys: str):

@@ -21,10 +21,11 @@ def attach_coordinates(coordinates: DataFrame, metadata: DataFrame) -> DataFrame
 def attach_metadata(truth: DataFrame, metadata: DataFrame) -> DataFrame:
     """Like :func:`attach_coordinates`, but a truth row without metadata stays, with nulls.
 
-    Spark cannot split a hot key on the right of a left join, so the unmatched rows are found separately.
+    Spark cannot split a hot key on the right of a left join. So each photo without metadata gets an empty
+    row of it, and the join stays an inner one.
     """
-    unmatched = truth.join(metadata.select("photo_id").distinct(), "photo_id", "left_anti")
-    return attach_coordinates(truth, metadata).unionByName(unmatched, allowMissingColumns=True)
+    bare = truth.select("photo_id").distinct().join(metadata.select("photo_id").distinct(), "photo_id", "left_anti")
+    return attach_coordinates(truth, metadata.unionByName(bare, allowMissingColumns=True))
 
 
 def newest_photos(coordinates: DataFrame, metadata: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from photolocus.execution import cached, checkpoint
+from photolocus.execution import cached, checkpoint, together
 from photolocus.kernels.arrays import to_lists, to_matrix
 from photolocus.operators.joins import Lookup
 from photolocus.operators.partial_sums import sum_over_batches
@@ -162,11 +162,11 @@ def fit_svd(postings: DataFrame, terms: DataFrame, k: int, sketch_width: int = S
     entries = Lookup(used, "term").join(postings.where("weight IS NOT NULL").select("photo_id", "term", "weight"))
     photos = entries.groupBy("photo_id").agg(F.collect_list(F.struct("term_no", "sign", "weight")).alias("entries"))
     with cached(checkpoint(photos.select("entries"))) as matrix:
-        n_photos = matrix.count()
+        n_photos, n_terms = together(postings.sparkSession, matrix.count, used.count)
         if not n_photos:
             nothing = terms.select("term", _vector_sum("", 0).alias("loadings"))
             return SvdModel(np.zeros(0), Lookup(nothing, "term"), 0)
-        directions = _leading_directions(matrix, min(used.count(), sketch_width), k)
+        directions = _leading_directions(matrix, min(n_terms, sketch_width), k)
         sums = checkpoint(_term_sums(matrix, directions))
     singular_values, loadings = _orthonormal(sums, len(directions))
     named = terms.select("term").join(used.join(loadings, "term_no"), "term", "left")

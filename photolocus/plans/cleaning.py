@@ -10,7 +10,7 @@ from photolocus.operators.placing import place_by_geo_tags
 from photolocus.operators.profiling import profile_columns
 from photolocus.operators.scoring import accuracy_km, with_error_km
 from photolocus.operators.tag_statistics import tag_totals
-from photolocus.sources.csv_files import with_exchange_headers, write_csv
+from photolocus.sources.csv_files import store_csv, with_exchange_headers, write_csv
 from photolocus.sources.tables import PHOTO_COLUMNS, PHOTO_DETAILS, Workspace
 
 
@@ -22,16 +22,14 @@ def scrub_training_tags(spark: SparkSession, data_dir: str, output_dir: str | No
     """Scrub markup, addresses, links, punctuation and non-ASCII text from all shards into ``photos``."""
     data = Workspace(spark, data_dir, output_dir)
     photos = cleaning.scrub_tags(_training_rows(data))
-    write_csv(photos, f"{data.folder('scrub_training_tags')}/photos")
-    return photos
+    return store_csv(photos, f"{data.folder('scrub_training_tags')}/photos")
 
 
 def scrub_blacklisted_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scrub the training tags, delete camera and site strings, and write the ``photos`` that keep some."""
     data = Workspace(spark, data_dir, output_dir)
     photos = cleaning.scrub_blacklisted(_training_rows(data))
-    write_csv(photos, f"{data.folder('scrub_blacklisted_tags')}/photos")
-    return photos
+    return store_csv(photos, f"{data.folder('scrub_blacklisted_tags')}/photos")
 
 
 def scrub_test_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,19 +45,13 @@ def scrub_test_tags(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _clean_both_sides(data: Workspace, out: str, keep_geo: bool) -> DataFrame:
-    train, test = (
-        cleaning.clean_tokens(spread(rows), data.table("stop_words"), keep_geo)
-        for rows in (
-            data.table("train_photos").select(*PHOTO_COLUMNS, "shard"),
-            data.table("test_photos").select(PHOTO_COLUMNS),
-        )
-    )
-    together(
-        data.spark,
-        lambda: write_csv(train, f"{out}/train", partition_by=["shard"]),
-        lambda: write_csv(test, f"{out}/test"),
-    )
-    return stack({"train": train.drop("shard"), "test": test}, "side")
+    def clean(side: str, *partition_by: str) -> DataFrame:
+        rows = spread(data.table(f"{side}_photos").select(*PHOTO_COLUMNS, *partition_by))
+        cleaned = cleaning.clean_tokens(rows, data.table("stop_words"), keep_geo)
+        return store_csv(cleaned, f"{out}/{side}", partition_by).select(PHOTO_COLUMNS)
+
+    train, test = together(data.spark, lambda: clean("train", "shard"), lambda: clean("test"))
+    return stack({"train": train, "test": test}, "side")
 
 
 def clean_tag_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,8 +82,7 @@ def strip_tag_noise(spark: SparkSession, data_dir: str, output_dir: str | None =
     data = Workspace(spark, data_dir, output_dir)
     train = cleaning.strip_noise(_training_rows(data).drop("photo_link"))
     test = cleaning.strip_noise(data.table("test_photos").select(train.columns), per_token=False)
-    write_csv(train, f"{data.folder('strip_tag_noise')}/train")
-    return stack({"train": train, "test": test}, "side")
+    return stack({"train": store_csv(train, f"{data.folder('strip_tag_noise')}/train"), "test": test}, "side")
 
 
 def compare_tag_cleaners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,8 +102,8 @@ def dbscan_reduce(spark: SparkSession, data_dir: str, output_dir: str | None = N
     data = Workspace(spark, data_dir, output_dir)
     out = data.folder("dbscan_reduce")
     chosen = dbscan.representatives(data.located_photos())
-    details = data.table("train_photos").select("photo_id", *PHOTO_DETAILS)
-    photos = checkpoint(chosen.join(details, "photo_id").select(*chosen.columns, *PHOTO_DETAILS).distinct())
+    details = data.training_photos(*PHOTO_DETAILS)
+    photos = checkpoint(chosen.join(details, "photo_id").select(*chosen.columns, *PHOTO_DETAILS))
     together(
         spark,
         lambda: write_csv(photos, f"{out}/photos"),

@@ -10,6 +10,7 @@ from photolocus.execution import checkpoint, together
 from photolocus.functions.geo import KM_DECIMALS, PREDICTED_POINT
 from photolocus.functions.numbers import is_finite_vector, scientific_text
 from photolocus.kernels.networks import Network
+from photolocus.kernels.png import decode_png
 from photolocus.operators import images
 from photolocus.operators.placing import place_by_vectors
 from photolocus.operators.scoring import with_error_km
@@ -47,23 +48,32 @@ def resize_collection(
     input_format: str = "parquet",
     output_format: str = "sequence",
     fill: bool = False,
+    decoder: images.Decoder = decode_png,
 ) -> DataFrame:
     """Bring the images at ``path`` to 224×224, by padding or with ``fill`` by cropping.
 
     Writes the ``pictures``, and the ``counts`` of good and bad images.
     """
-    resized = (images.fill_images if fill else images.fit_images)(read_images(spark, path, input_format))
+    resize = images.fill_images if fill else images.fit_images
+    resized = resize(read_images(spark, path, input_format), decoder=decoder)
     return _store(resized, out, lambda good: write_images(good, f"{out}/pictures", output_format)).drop("image_bytes")
 
 
 def classify_collection(
-    spark: SparkSession, path: str, out: str, network: Network, input_format: str = "parquet", rescale: bool = True
+    spark: SparkSession,
+    path: str,
+    out: str,
+    network: Network,
+    input_format: str = "parquet",
+    rescale: bool = True,
+    decoder: images.Decoder = decode_png,
 ) -> DataFrame:
     """Run a network over the images at ``path``. Switch ``rescale`` off for images that are 224×224 already.
 
     Writes three text records per image as the SequenceFiles ``features``, and the ``counts``.
     """
-    classified = images.extract_features(read_images(spark, path, input_format), network, rescale=rescale)
+    downloads = read_images(spark, path, input_format)
+    classified = images.extract_features(downloads, network, rescale=rescale, decoder=decoder)
     return _store(classified, out, lambda good: write_sequence_files(images.feature_records(good), f"{out}/features"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from photolocus.execution import checkpoint
 from photolocus.functions.geo import POINT, is_valid_point
 from photolocus.operators import locations, quadtree, radius
-from photolocus.operators.cleaning import clean_tokens
+from photolocus.operators.cleaning import clean_tokens, drop_incomplete
 from photolocus.operators.joins import Lookup
 from photolocus.operators.merging import stack
 from photolocus.operators.ranking import number_rows
@@ -58,10 +58,10 @@ def hotspot_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each hotspot by the three cleaned tags that most of its photographers used."""
     data = Workspace(spark, data_dir)
     hotspots = Lookup(checkpoint(locations.hotspots(data.located_photos()).select(*POINT)), *POINT)
-    pinned = locations.snap_points(
-        data.table("train_photos").select(PHOTO_COLUMNS), locations.PIN_DECIMALS
-    )
-    return top_tags_per_point(clean_tokens(hotspots.join(pinned, "left_semi").distinct(), data.table("stop_words")))
+    complete = drop_incomplete(data.table("train_photos"), *PHOTO_COLUMNS)
+    photos = complete.select("photo_id", *POINT, "user_id", "photo_tags").distinct()
+    at_hotspots = hotspots.join(locations.snap_points(photos, locations.PIN_DECIMALS))
+    return top_tags_per_point(clean_tokens(at_hotspots, data.table("stop_words")))
 
 
 def quadtree_cells(spark: SparkSession, data_dir: str) -> DataFrame:

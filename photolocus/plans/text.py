@@ -13,7 +13,7 @@ from photolocus.operators.merging import stack
 from photolocus.operators.svd import fit_svd
 from photolocus.operators.vocabulary import clean_terms, distinct_terms, number_terms
 from photolocus.sources.corpus import read_labelled_corpus, write_labelled_corpus
-from photolocus.sources.csv_files import write_csv
+from photolocus.sources.csv_files import store_csv, write_csv
 from photolocus.sources.models import load_vocabulary, save_vocabulary
 from photolocus.sources.tables import Workspace
 
@@ -89,8 +89,7 @@ def cluster_documents(spark: SparkSession, data_dir: str, output_dir: str | None
     """Pool each map cluster's tags into one ordered text, in pieces of 1,000 photos; writes ``documents``."""
     data = Workspace(spark, data_dir, output_dir)
     documents = clusters.cluster_documents(_tagged_by_cluster(data))
-    write_csv(documents, f"{data.folder('cluster_documents')}/documents")
-    return documents
+    return store_csv(documents, f"{data.folder('cluster_documents')}/documents")
 
 
 def cluster_bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ EXCHANGE_HEADERS = {
     "date_taken": "DateTaken",
 }
 
-_DIALECT = {"escape": '"', "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 # Reading with a null marker that no text contains keeps a quoted empty string apart from a null.
 _UNUSED_NULL_MARKER = "\N{OBJECT REPLACEMENT CHARACTER}null\N{OBJECT REPLACEMENT CHARACTER}"
 
@@ -41,6 +41,12 @@ def read_csv(
     return reader.csv(paths, sep=separator, encoding=encoding, header=header, lineSep=line_end, pathGlobFilter="*.csv")
 
 
+def store_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write CSV and return the stored rows, so that using them does not compute them a second time."""
+    write_csv(rows, path, partition_by)
+    return read_csv(rows.sparkSession, path, rows.schema).select(rows.columns)
+
+
 def with_exchange_headers(rows: DataFrame) -> DataFrame:
     """Rename the photo columns for files that other tools read."""
     return rows.withColumnsRenamed(EXCHANGE_HEADERS)

@@ -1,6 +1,5 @@
 """Feeding streams from folders, and running them so that they can be stopped and resumed."""
 
-import math
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -40,7 +39,7 @@ def replay(data: Workspace, table: str, folder: str, tasks_per_batch: int = 1) -
         n_files = REPLAY_BATCHES * max(tasks_per_batch, partition_count(rows))
         dealt = rows.repartition(n_files).write.mode("overwrite")
         path = Stages(data.spark, folder).output(f"arrivals/{table}", dealt.parquet)
-    return watch_folder(data.spark, path, rows.schema, math.ceil(n_files / REPLAY_BATCHES))
+    return watch_folder(data.spark, path, rows.schema, n_files // REPLAY_BATCHES)
 
 
 @contextmanager

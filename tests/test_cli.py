@@ -5,6 +5,7 @@ import pytest
 from photolocus.catalog import JOBS
 from photolocus.cli import main
 from photolocus.plans.scoring import score_files
+from photolocus.sources.tables import Workspace
 from tests.support import read_table, tuples, written_lines, written_records
 
 
@@ -38,6 +39,12 @@ def test_a_job_stores_its_result(spark, data_dir, tmp_path):
     assert tuples(stored) == [("latitude", -90, 90, 0, 180), ("longitude", -180, 180, 0, 360)]
 
 
+def test_csv_shards_become_a_table(spark, tmp_path):
+    shards = [write(tmp_path / f"{number}.csv", "id,lat,lon", f"{number},1.5,-2") for number in (1, 2)]
+    main(["load", "map_centroids", *shards, "--output", str(tmp_path / "tables")])
+    assert tuples(Workspace(spark, str(tmp_path / "tables")).table("map_centroids")) == [(1, 1.5, -2), (2, 1.5, -2)]
+
+
 def test_a_run_file_is_scored(spark, tmp_path):
     run = write(tmp_path / "run.txt", "1;9;9", "1;0;0;0.5", "2;0;0.05", "3;0;-179.5;100", "4;0;180;-1", "9;1;1")
     truth = write(tmp_path / "truth.txt", "photoID lat lon", "1 0 0", "2 0 0", "3\t0\t179.5", "4 0 0", "5 10 10")

@@ -1,13 +1,15 @@
 """What is written reads back equal, and a stop in mid-write harms nothing."""
 
+from itertools import product
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from photolocus.execution import shared_folder
 from photolocus.plans.ingest import upsert_photo_archive
 from photolocus.sources.corpus import read_labelled_corpus
-from photolocus.sources.csv_files import read_csv, write_csv
+from photolocus.sources.csv_files import read_csv, store_csv, write_csv
 from photolocus.sources.sequence_files import read_sequence_files, write_sequence_files
 from photolocus.sources.tables import Workspace
 from photolocus.sources.versioned import VersionedTable
@@ -21,6 +23,13 @@ def test_csv_keeps_odd_text_nulls_and_numbers(spark, data_dir, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "photos"), photos.schema), photos)
 
 
+def test_csv_keeps_every_short_mix_of_troublesome_characters(spark, tmp_path):
+    alphabet = 'a ,"\'\\#\r\n\t\0\x1a\x85\u2028\ufeff\uffff'
+    texts = [None] + ["".join(letters) for length in range(5) for letters in product(alphabet, repeat=length)]
+    rows = pa.table({"photo_id": range(len(texts)), "inner": texts, "last": texts})
+    assert_same_rows(store_csv(spark.createDataFrame(rows), str(tmp_path / "texts")), rows)
+
+
 def test_csv_shards_are_read_in_their_character_set(spark, tmp_path):
     for number in (1, 2):
         (tmp_path / f"shard_{number}.csv").write_bytes(f'{number},"café ""x"""\r\n'.encode("latin-1"))
