@@ -5,12 +5,12 @@ test row with ``lt_predicted`` and ``lng_predicted`` added, null where the metho
 them reads a test photo's own point.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from photolocus.execution import checkpoint
+from photolocus.execution import checkpoint, together
 from photolocus.functions.geo import AS_PREDICTION, POINT, PREDICTED_POINT, is_valid_point
 from photolocus.operators.cleaning import extract_tag_coordinates
 from photolocus.operators.dense_neighbours import DenseIndex
@@ -23,15 +23,18 @@ from photolocus.operators.svd import SvdModel
 from photolocus.operators.tfidf import TagSpace
 
 
-def copy_neighbour_points(test: DataFrame, neighbours: DataFrame, train: DataFrame, distance_name: str) -> DataFrame:
-    """Add each photo's ``neighbour_id``, the distance to it and its point.
+def copy_neighbour_points(
+    train: DataFrame, test: DataFrame, search: Callable[[], DataFrame], distance_name: str
+) -> DataFrame:
+    """Add the ``neighbour_id`` that ``search`` finds for each photo, the distance to it and its point.
 
     Any other column of ``train`` whose name starts with ``neighbour_`` comes along too.
     """
     extras = [column for column in train.columns if column.startswith("neighbour_")]
     points = train.select(F.col("photo_id").alias("neighbour_id"), *POINT, *extras).withColumnsRenamed(AS_PREDICTION)
+    neighbours, places = together(test.sparkSession, search, lambda: Lookup(points, "neighbour_id"))
     matches = neighbours.select("photo_id", "neighbour_id", F.col("distance").alias(distance_name))
-    return test.join(Lookup(points, "neighbour_id").join(matches), "photo_id", "left")
+    return test.join(places.join(matches), "photo_id", "left")
 
 
 class TagPlacer:
@@ -41,26 +44,31 @@ class TagPlacer:
         self.space = space
         self.index = SparseIndex(space.train_vectors)
 
-    def _place(self, neighbours: DataFrame) -> DataFrame:
-        return copy_neighbour_points(self.space.test, neighbours, self.space.train, "sq_distance")
+    def _place(self, search: Callable[[DataFrame], DataFrame], training_idf: bool = False) -> DataFrame:
+        queries = self.space.test_vectors(training_idf)
+        return copy_neighbour_points(self.space.train, self.space.test, lambda: search(queries), "sq_distance")
 
     def nearest(self) -> DataFrame:
         """Weigh each side by its own frequencies. An empty training vector beats any cosine below 0.5."""
-        return self._place(self.index.nearest(self.space.test_vectors()))
+        return self._place(self.index.nearest)
 
     def nearest_sharing(self) -> DataFrame:
         """Weigh both sides by the training frequencies, and abstain where no training photo shares a term."""
-        return self._place(self.index.nearest_sharing(self.space.test_vectors(training_idf=True)))
+        return self._place(self.index.nearest_sharing, training_idf=True)
 
     def nearly_nearest(self) -> DataFrame:
         """Settle for a photo that shares a term and has at least 90% of the best cosine, if that is 0.5 or more."""
-        return self._place(self.index.nearly_nearest(self.space.test_vectors()))
+        return self._place(self.index.nearly_nearest)
 
 
 def place_by_vectors(train: DataFrame, test: DataFrame, train_vectors: DataFrame, test_vectors: DataFrame) -> DataFrame:
     """Place by Manhattan distance between dense ``(photo_id, vector)`` rows."""
-    neighbours = DenseIndex(train_vectors.toDF("id", "vector")).nearest(test_vectors.toDF("id", "vector"))
-    return copy_neighbour_points(test, neighbours.withColumnRenamed("id", "photo_id"), train, "l1_distance")
+
+    def search() -> DataFrame:
+        index = DenseIndex(train_vectors.toDF("id", "vector"))
+        return index.nearest(test_vectors.toDF("id", "vector")).withColumnRenamed("id", "photo_id")
+
+    return copy_neighbour_points(train, test, search, "l1_distance")
 
 
 def place_by_svd(space: TagSpace, model: SvdModel) -> DataFrame:

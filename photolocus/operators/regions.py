@@ -44,12 +44,13 @@ class RegionModel:
         """Pool the tags of the photos that share a ``key``. Terms are counted; no long text is ever built."""
         counts = checkpoint(bag_of_words(photos, key))
         worded = points.select(key, *POINT).join(counts.select(key).distinct(), key)
-        regions, terms = together(
+        n_regions, regions, terms = together(
             photos.sparkSession,
+            worded.count,
             lambda: number_rows(worded, [key], "region_no", start=0),
             lambda: Lookup(checkpoint(pooled_frequencies(counts)), "term"),
         )
-        weights = weigh_pooled(counts, regions.select(key, "region_no"), terms, regions.count())
+        weights = weigh_pooled(counts, regions.select(key, "region_no"), terms, n_regions)
         holders = weights.groupBy("term").agg(F.expr("collect_list((region_no, weight AS region_weight)) AS holders"))
         return cls(regions, terms.table, checkpoint(holders))
 
@@ -73,7 +74,9 @@ class RegionModel:
         A photo without a known term is equally far from all regions and goes to the first.
         """
         frequencies = document_frequencies(photos).join(self.terms, "term", "left_semi")
-        n_photos, terms = together(photos.sparkSession, photos.count, lambda: Lookup(checkpoint(frequencies), "term"))
+        n_photos, terms, _ = together(
+            photos.sparkSession, photos.count, lambda: Lookup(checkpoint(frequencies), "term"), lambda: self._measured
+        )
         return self._attach_nearest(photos, weigh_photos(photos, terms, smoothed_idf("doc_freq", n_photos)))
 
     def place_singly(self, photos: DataFrame) -> DataFrame:

@@ -95,14 +95,11 @@ class TagSpace:
     @classmethod
     def fit(cls, train: DataFrame, test: DataFrame) -> "TagSpace":
         """Training photos with null tags are left out; test photos with null tags count as empty."""
-        train = checkpoint(train.where(F.col("photo_tags").isNotNull()))
-        terms = (
-            clean_terms(distinct_terms(test))
-            .join(document_frequencies(train), "term", "left")
-            .join(document_frequencies(test, "test_freq"), "term", "left")
-            .fillna(0)
-            .withColumn("term_id", F.monotonically_increasing_id())
-        )
+        tagged = train.where(F.col("photo_tags").isNotNull())
+        vocabulary = clean_terms(distinct_terms(test)).join(document_frequencies(test, "test_freq"), "term", "left")
+        train, vocabulary = together(train.sparkSession, lambda: checkpoint(tagged), lambda: checkpoint(vocabulary))
+        terms = vocabulary.join(document_frequencies(train), "term", "left").fillna(0)
+        terms = terms.withColumn("term_id", F.monotonically_increasing_id())
         statistics = together(train.sparkSession, lambda: Lookup(checkpoint(terms), "term"), train.count, test.count)
         return cls(train, test, *statistics)
 

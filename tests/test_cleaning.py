@@ -75,9 +75,8 @@ def test_coordinates_are_read_from_the_first_geo_tags(spark, text, decimal, inte
 
 def test_machine_tags_are_told_apart(spark):
     kinds = {"geo:lat=5": "geo", "geo:lon=-5": None, "camera:make=x": "triple", "iso=200": "pair", "x2=1": None}
-    assert list(
-        spark.range(1).select(*[tags.machine_tag_kind(F.lit(tag)) for tag in kinds]).first()
-    ) == list(kinds.values())
+    found = spark.range(1).select(*[tags.machine_tag_kind(F.lit(tag)) for tag in kinds]).first()
+    assert list(found) == list(kinds.values())
 
 
 def test_vocabulary_cleaning_can_leave_geo_words_in(spark):
@@ -115,6 +114,5 @@ def test_bulk_uploads_keep_their_lowest_id_and_nulls_equal_each_other(spark):
     photos = spark.createDataFrame(
         rows, "photo_id long, latitude double, longitude double, user_id string, photo_tags string"
     )
-    assert tuples(
-        dedup.collapse_bulk_uploads(photos).select("photo_id", "latitude")
-    ) == [(2, 1.01), (4, 1.01), (5, 1.02)]
+    kept = dedup.collapse_bulk_uploads(photos).select("photo_id", "latitude")
+    assert tuples(kept) == [(2, 1.01), (4, 1.01), (5, 1.02)]

@@ -54,9 +54,7 @@ def test_a_run_file_is_scored(spark, tmp_path):
         written_records(tmp_path / "out" / "summary" / "file_name=run.txt"), key=lambda row: int(row["radius_km"])
     )
     assert [int(row["n_within"]) for row in summary] == [1, 2, 2, 3, 3, 3]
-    assert [
-        summary[0][count] for count in ("n_matched", "n_submitted", "n_truth", "pct_within")
-    ] == ["4", "5", "5", "25.0"]
+    assert summary[0].items() >= {"n_matched": "4", "n_submitted": "5", "n_truth": "5", "pct_within": "25.0"}.items()
     assert float(summary[0]["median_km"]) == pytest.approx(58.377336)
     errors = {row["photoID"]: float(row["errorInKM"]) for row in written_records(tmp_path / "out" / "details", " ")}
     assert errors == pytest.approx({"1": 0, "2": 5.559746, "3": 111.194927, "4": 20015.086796})

@@ -47,9 +47,8 @@ def records(data_dir) -> tuple[pa.Table, list[str]]:
     for file in read_table(data_dir, "metadata_files").to_pylist():
         if file["file_name"].endswith(".csv"):
             text = file["file_bytes"].decode(file["charset_name"], "replace")
-            for values in [
-                values for values in csv.reader(io.StringIO(text, newline="")) if values
-            ][file["has_header"] :]:
+            rows = [values for values in csv.reader(io.StringIO(text, newline="")) if values]
+            for values in rows[1:] if file["has_header"] else rows:
                 if record := typed(fields.names, values):
                     accepted.append({"file_name": file["file_name"], **record})
                 else:

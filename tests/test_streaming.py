@@ -73,9 +73,8 @@ def test_cleaned_photos_are_appended_once(spark, inbox, folder):
     photos.receive(photo(1), photo(2, photo_tags="the"))
     flows.clean_tags(photos.stream, stop_words, folder)
     photos.receive(photo(3, photo_tags="The Sky"))
-    assert tuples(
-        flows.clean_tags(photos.stream, stop_words, folder).select("photo_id", "photo_tags")
-    ) == [(1, "sea"), (3, "sky")]
+    cleaned = flows.clean_tags(photos.stream, stop_words, folder)
+    assert tuples(cleaned.select("photo_id", "photo_tags")) == [(1, "sea"), (3, "sky")]
 
 
 def test_seen_uploads_are_remembered_across_a_restart(inbox, folder):
