@@ -11,6 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not _is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="photolocus-"))
     return (configured or context.getCheckpointDir()).rstrip("/")
@@ -51,8 +56,13 @@ def core_count(spark: SparkSession) -> int:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The partitions of a shuffle. Naming the number stops adaptive execution from merging small, costly ones."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The partitions for a shuffle that adaptive execution must not merge, since they are small but costly.
+
+    Spark's default of 200 is meant for a cluster, so a local session that has not chosen gets one per core.
+    """
+    if _is_local(spark) and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        return core_count(spark)
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from photolocus.execution import task_lane
+from photolocus.execution import checkpoint, task_lane
 from photolocus.functions.geo import POINT
 from photolocus.functions.tags import machine_tag_kind, split_tags
 from photolocus.operators.ranking import first_rows, number_rows, top_per_group
@@ -32,18 +32,19 @@ def tag_totals(photos: DataFrame, by: str) -> DataFrame:
 
 
 def approx_frequent_tags(photos: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """Every tag with ``min_share`` of all uses, and none with under half of that, from a fixed-size sketch.
+    """Every tag with ``min_share`` of all uses, and none with under half of that, from fixed-size sketches.
 
-    A frequent-items sketch of ``m`` counters is off by at most ``3.5 / m`` of the total. That is kept
-    below a quarter of ``min_share``, so cutting at three quarters of it separates the two groups.
+    Each lane of tasks fills a frequent-items sketch, and their estimates are added up. With ``m`` counters
+    a sketch is off by at most ``3.5 / m`` of its total, or twice that for a tag that it leaves out. That is
+    kept below a quarter of ``min_share``, so cutting at three quarters of it separates the two groups.
     """
-    n_counters, n_reported = math.ceil(16 / min_share), math.ceil(2 / min_share)
+    top = f"approx_top_k(tag, {math.ceil(8 / min_share)}, {math.ceil(28 / min_share)})"
+    lanes = checkpoint(_tags(photos).groupBy(task_lane()).agg(F.expr(f"{top} AS top"), F.count("*").alias("n_total")))
     return (
-        _tags(photos)
-        .groupBy(task_lane())
-        .agg(F.expr(f"approx_top_k_accumulate(tag, {n_counters}) AS sketch"), F.count("*").alias("n_total"))
-        .selectExpr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch", "sum(n_total) AS n_total")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {n_reported})) AS (tag, n_uses)", "n_total")
+        lanes.selectExpr("inline(top) AS (tag, n_uses)")
+        .groupBy("tag")
+        .agg(F.sum("n_uses").alias("n_uses"))
+        .withColumn("n_total", lanes.agg(F.sum("n_total")).scalar())
         .where(F.col("n_uses") >= F.col("n_total") * (0.75 * min_share))
     )
 

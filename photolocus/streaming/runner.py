@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from photolocus.execution import partition_count
+from photolocus.execution import SHUFFLE_SETTING, partition_count, shuffle_width
 from photolocus.sources.folders import exists
 from photolocus.sources.stages import Stages
 from photolocus.sources.tables import Workspace
@@ -49,9 +49,10 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     No row is ever too late for these streams, so their state only grows and would not fit on the heap.
     """
     with _SETTINGS_LOCK:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        defaults = {**_STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_width(spark))}
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:

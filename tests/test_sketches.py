@@ -4,6 +4,7 @@ import bisect
 
 import pytest
 
+from photolocus.operators.tag_statistics import approx_frequent_tags
 from photolocus.plans import profiling, scoring
 from photolocus.plans.common_sql import TAGS
 from photolocus.plans.profiling_sql import DISTINCT_COUNTS
@@ -34,6 +35,13 @@ def test_frequent_tags_are_all_reported_and_rare_ones_are_not(result_of, data_di
         assert n_uses == pytest.approx(exact[tag], abs=0.0005 * total)
 
 
+def test_frequent_tags_stand_out_when_the_sketches_overflow(spark):
+    tags = "CASE WHEN id % 50 = 0 THEN 'frequent' WHEN id % 101 = 1 THEN 'rare' ELSE string(id) END AS photo_tags"
+    ((tag, n_uses, n_total),) = tuples(approx_frequent_tags(spark.range(0, 100_000, 1, 3).selectExpr(tags), 0.02))
+    assert (tag, n_total) == ("frequent", 100_000)
+    assert n_uses == pytest.approx(2000, abs=500)
+
+
 def test_error_quantiles_are_real_errors_of_about_the_right_rank(result_of, data_dir):
     errors = dict(
         tuples(

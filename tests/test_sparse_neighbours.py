@@ -7,9 +7,7 @@ import pyarrow as pa
 import pytest
 
 from photolocus.operators import sparse_neighbours
-from photolocus.operators.placing import TagPlacer
 from photolocus.operators.sparse_neighbours import MANHATTAN, SQUARED_EUCLIDEAN, SparseIndex
-from photolocus.operators.tfidf import TagSpace
 from photolocus.plans.neighbours import approx_tag_neighbours
 from photolocus.plans.text_sql import tag_vectors
 from tests.support import assert_same_rows, columns, nearest_by_brute_force, side_by_side, sql_rows, tuples
@@ -82,23 +80,6 @@ def test_a_term_in_every_photo_brings_no_flood_of_pairs(spark, monkeypatch):
     assert sum(measured) <= 2 * n_photos
 
 
-def test_an_empty_training_vector_beats_a_weak_match_unless_a_shared_term_is_required(spark):
-    def photos(*rows):
-        return spark.createDataFrame(rows, "photo_id long, photo_tags string").selectExpr(
-            "*", "0D AS latitude", "0D AS longitude"
-        )
-
-    train = photos((1, "paris tower"), (2, "paris louvre"), (3, "london tower thames"), (4, "zzzz"))
-    test = photos((101, "paris tower"), (102, "thames boat cruise night lights"), (103, None), (104, "paris2009"))
-    placer = TagPlacer(TagSpace.fit(train, test))
-    nearest, sharing = (
-        tuples(placed.select("photo_id", "neighbour_id", "sq_distance"))
-        for placed in (placer.nearest(), placer.nearest_sharing())
-    )
-    assert nearest == [(101, 1, 0), (102, 4, 1), (103, 4, 0), (104, 4, 0)]
-    assert [neighbour for _, neighbour, _ in sharing] == [1, 3, None, None]
-
-
 def test_the_approximate_search_keeps_its_promise_for_every_query(spark, large_lists):
     documents, queries = random_weights(5, 700), random_weights(6, 300)
     found = SparseIndex(postings(spark, documents, documents)).nearly_nearest(

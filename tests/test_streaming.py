@@ -11,10 +11,10 @@ from pyspark.errors import StreamingQueryException
 from photolocus.operators.dedup import UPLOAD_KEY
 from photolocus.plans.cleaning_sql import BULK_DEDUPLICATED_PHOTOS
 from photolocus.plans.common_sql import snapped
-from photolocus.sources.tables import SCHEMAS
+from photolocus.sources.tables import SCHEMAS, Workspace
 from photolocus.sources.versioned import VersionedTable
 from photolocus.streaming import flows, jobs
-from photolocus.streaming.runner import watch_folder
+from photolocus.streaming.runner import for_each_batch, replay, watch_folder
 from tests.support import assert_same_rows, read_table, sql_rows, tuples
 
 
@@ -61,6 +61,18 @@ def test_the_replayed_table_yields_one_real_photo_per_bulk_upload(result_of, out
     assert len(list((outputs_of(jobs.stream_dedup_bulk_uploads) / "progress" / "commits").glob("[0-9]*"))) == 3
 
 
+def test_a_table_of_many_files_is_replayed_in_place_and_no_setting_is_left_behind(spark, data_dir, tmp_path):
+    photos, table = read_table(data_dir, "train_photos"), tmp_path / "train_photos.parquet"
+    table.mkdir()
+    for number in range(4):
+        pq.write_table(photos[number::4], table / f"{number}.parquet")
+    sizes, settings, folder = [], spark.conf.getAll, tmp_path / "stream"
+    stream = replay(Workspace(spark, str(tmp_path)), "train_photos", str(folder))
+    for_each_batch(stream, str(folder), lambda batch, _: sizes.append(batch.count()))
+    assert len(sizes) == 4 and sum(sizes) == len(photos)
+    assert not (folder / "arrivals").exists() and spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("job", [jobs.stream_place_by_cluster, jobs.stream_image_labels])
 def test_a_finished_replay_is_not_done_again(spark, data_dir, output_dir, result_of, outputs_of, job):
     parts = set(outputs_of(job).rglob("part-*"))
