@@ -15,6 +15,7 @@ from photolocus.sources.csv_files import read_csv
 from photolocus.sources.images import INPUT_FORMATS, OUTPUT_FORMATS
 from photolocus.sources.metadata_files import read_metadata_files
 from photolocus.sources.models import load_onnx_network, read_model_file
+from photolocus.sources.stages import Stages
 from photolocus.sources.tables import SCHEMAS, Workspace
 from photolocus.sources.text_files import read_text_lines
 
@@ -43,12 +44,14 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn raw files into the clean training table; with ground truth, also place and score its photos."""
+    stages = Stages(spark, options.output)
+    stages.claim(options.metadata + options.coordinates + options.truth)
     files = read_metadata_files(spark, options.metadata, options.charset, options.header)
     lines = read_text_lines(spark, options.coordinates, "training")
     if not options.truth:
-        return end_to_end.prepare_raw_files(files, lines, options.output)
+        return end_to_end.prepare_raw_files(files, lines, stages)
     lines = lines.union(read_text_lines(spark, options.truth, "truth"))
-    return end_to_end.evaluate_raw_files(files, lines, options.output)
+    return end_to_end.evaluate_raw_files(files, lines, stages)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -108,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("shards", nargs="+", help="CSV files or folders of them")
     prepare.add_argument("--metadata", nargs="+", required=True, help="folders of metadata CSV files")
     prepare.add_argument("--coordinates", nargs="+", required=True, help="training coordinate files")
-    prepare.add_argument("--truth", nargs="+", help="ground-truth coordinate files")
+    prepare.add_argument("--truth", nargs="+", default=[], help="ground-truth coordinate files")
 
     score = command("score", _score)
     score.add_argument("--runs", nargs="+", required=True, help="files of id;latitude;longitude lines")

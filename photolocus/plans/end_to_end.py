@@ -84,22 +84,19 @@ def _predict(train: DataFrame, test: DataFrame) -> DataFrame:
     return scoring.with_error_deg(TagPlacer(TagSpace.fit(documents, test)).nearest().drop("neighbour_id"))
 
 
-def prepare_raw_files(files: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+def prepare_raw_files(files: DataFrame, lines: DataFrame, stages: Stages) -> DataFrame:
     """Turn metadata files and coordinate lines into the clean training table.
 
-    The stages ``merged``, ``scrubbed`` and ``clean_photos`` are kept in ``folder``, and a restart reuses
-    those that were finished.
+    The stages ``merged``, ``scrubbed`` and ``clean_photos`` are kept, and a restart reuses the finished ones.
     """
-    stages = Stages(files.sparkSession, folder)
     return _clean_training_photos(stages, *_read_raw_files(stages, files, lines))
 
 
-def evaluate_raw_files(files: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+def evaluate_raw_files(files: DataFrame, lines: DataFrame, stages: Stages) -> DataFrame:
     """Go on from :func:`prepare_raw_files` to place the photos of the truth files and report accuracy.
 
     Adds the stages ``test_photos``, ``vocabulary``, ``predictions`` and ``accuracy``.
     """
-    stages = Stages(files.sparkSession, folder)
     metadata, parsed = _read_raw_files(stages, files, lines)
 
     def prepare_test_photos() -> DataFrame:
@@ -115,15 +112,18 @@ def evaluate_raw_files(files: DataFrame, lines: DataFrame, folder: str) -> DataF
     return accuracy
 
 
+def _raw_inputs(data: Workspace, job: str) -> tuple[DataFrame, DataFrame, Stages]:
+    stages = Stages(data.spark, data.resumable_folder(job))
+    if data.output_dir is not None:
+        stages.claim([data.path("metadata_files"), data.path("text_lines")])
+    return data.table("metadata_files"), data.table("text_lines"), stages
+
+
 def raw_files_to_clean_photos(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole preparation, from raw files through merging, scrubbing and deduplication."""
-    data = Workspace(spark, data_dir, output_dir)
-    folder = data.resumable_folder("raw_files_to_clean_photos")
-    return prepare_raw_files(data.table("metadata_files"), data.table("text_lines"), folder)
+    return prepare_raw_files(*_raw_inputs(Workspace(spark, data_dir, output_dir), "raw_files_to_clean_photos"))
 
 
 def raw_files_to_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run everything, from raw files to the share of test photos placed within each radius."""
-    data = Workspace(spark, data_dir, output_dir)
-    folder = data.resumable_folder("raw_files_to_accuracy")
-    return evaluate_raw_files(data.table("metadata_files"), data.table("text_lines"), folder)
+    return evaluate_raw_files(*_raw_inputs(Workspace(spark, data_dir, output_dir), "raw_files_to_accuracy"))

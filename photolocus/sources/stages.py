@@ -10,7 +10,7 @@ from photolocus.sources.folders import is_complete
 
 @dataclass(frozen=True)
 class Stages:
-    """The stages of one job over one set of inputs. New inputs need a new ``folder``."""
+    """The stages of one job over one set of inputs."""
 
     spark: SparkSession
     folder: str
@@ -25,3 +25,10 @@ class Stages:
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stage's rows from Parquet. ``build`` is called only if they have not been stored completely."""
         return self.spark.read.parquet(self.output(name, lambda path: build().write.parquet(path, "overwrite")))
+
+    def claim(self, input_paths: list[str]) -> None:
+        """Record which files the stages are made from, and refuse to go on if they were made from others."""
+        files = self.spark.read.format("binaryFile").load(input_paths, recursiveFileLookup=True)
+        current = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime)) AS fingerprint")
+        if self.table("inputs", lambda: current).first() != current.first():
+            raise ValueError(f"The stages in {self.folder} were made from other inputs; choose a new output folder")

@@ -11,6 +11,7 @@ from photolocus.plans.ingest import upsert_photo_archive
 from photolocus.sources.corpus import read_labelled_corpus
 from photolocus.sources.csv_files import read_csv, store_csv, write_csv
 from photolocus.sources.sequence_files import read_sequence_files, write_sequence_files
+from photolocus.sources.stages import Stages
 from photolocus.sources.tables import Workspace
 from photolocus.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, physical_plan, tuples
@@ -79,6 +80,16 @@ def test_a_versioned_table_shows_only_complete_writes(spark, tmp_path):
     assert all("snapshots" in file for file in table.read().inputFiles())
 
 
+def test_stages_of_other_inputs_are_not_reused(spark, tmp_path):
+    stages, delivery = Stages(spark, str(tmp_path / "stages")), tmp_path / "delivery.csv"
+    delivery.write_text("1")
+    for _ in range(2):
+        stages.claim([str(delivery)])
+    delivery.write_text("1\n2")
+    with pytest.raises(ValueError, match="other inputs"):
+        stages.claim([str(delivery)])
+
+
 def test_applying_a_delivery_twice_leaves_the_same_photos(spark, data_dir, output_dir, result_of):
     first = result_of(upsert_photo_archive)
     second = upsert_photo_archive(spark, data_dir, str(output_dir)).toArrow()
