@@ -1,16 +1,19 @@
 """Where intermediate results are kept, and how work is spread over the cluster."""
 
-import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from photolocus.sources.folders import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 
@@ -19,14 +22,23 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
+    """The folder that every executor can reach: ``spark.checkpoint.dir``, or else one in Spark's warehouse."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not _is_local(spark):
-            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="photolocus-"))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+    folder = configured or f"{spark.conf.get(WAREHOUSE_SETTING).rstrip('/')}/checkpoints"
+    if not configured and folder.startswith("file:") and not _is_local(spark):
+        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared one. It is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/photolocus/scratch-{uuid.uuid4().hex}"
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -35,6 +47,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with(rows: DataFrame, *totals: Column) -> tuple:
+    """The checkpoint, followed by aggregates over its rows that were taken while it was written."""
+    observation = Observation()
+    stored = checkpoint(rows.observe(observation, *[total.alias(f"total_{no}") for no, total in enumerate(totals)]))
+    return stored, *observation.get.values()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: smaller, and later steps read only the columns that they need."""
+    folder = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor memory for the length of a loop."""

@@ -19,7 +19,7 @@ BLOCK_EDGES = 2_000_000
 MAX_PASSES = 100
 
 
-def _lowest_connected(n_nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def lowest_connected(n_nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For nodes ``0 … n_nodes - 1``, the lowest node that the edges connect each with."""
     parents = np.arange(n_nodes)
     while len(sources):
@@ -49,7 +49,7 @@ def _find_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, seen_at, places = np.unique(ends, return_index=True, return_inverse=True)
         priorities = np.concatenate([block["source_priority"], block["target_priority"]])[seen_at]
         order = np.argsort(priorities)
-        leaders = order[_lowest_connected(len(nodes), *np.split(np.argsort(order)[places], 2))]
+        leaders = order[lowest_connected(len(nodes), *np.split(np.argsort(order)[places], 2))]
         yield pa.record_batch({"node": nodes[order], "piece": nodes[leaders], "priority": priorities[leaders]})
 
 

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from photolocus.execution import shuffle_width
+from photolocus.execution import checkpoint_with, shuffle_width
 
 BROADCAST_SETTING = "spark.photolocus.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
@@ -14,10 +14,6 @@ SLICE_SETTING = "spark.photolocus.sliceRows"
 SLICE_ROWS = 500_000
 SLICE_PAIRS = 100_000_000
 
-# The list of hot keys is broadcast, at three numbers per key. A key that does not make a full list
-# holds less than one part in this many of the rows, and is joined without being split.
-MAX_HOT_KEYS = 100_000
-
 SLICE_COLUMNS = ["left_slice", "right_slice"]
 
 
@@ -32,14 +28,35 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
     return "8L"
 
 
+def _total_bytes(table: DataFrame) -> Column:
+    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in table.schema)
+    return F.expr(f"coalesce(sum(16L + {row_bytes}), 0)")
+
+
+def _may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    return n_bytes < limit and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` and tell whether every executor may hold a copy. A session can switch broadcasts off."""
-    settings = table.sparkSession.conf
-    limit = int(settings.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    if limit <= 0 or settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in table.schema)
-    return table.selectExpr(f"coalesce(sum(16L + {row_bytes}), 0)").collect()[0][0] <= limit
+    spark = table.sparkSession
+    return _may_broadcast(spark, 0) and _may_broadcast(spark, table.select(_total_bytes(table)).collect()[0][0])
+
+
+def slice_rows(spark: SparkSession) -> int:
+    """How many rows of one key a task may be given."""
+    return int(spark.conf.get(SLICE_SETTING, str(SLICE_ROWS)))
+
+
+def _with_turns(rows: DataFrame) -> DataFrame:
+    """Number each task's rows from a start of its own, so that even exact copies are dealt out evenly.
+
+    The rows are sorted first, as for Spark's round robin, so a retried task gives out the same numbers.
+    """
+    hashable = [F.to_json(name) if "map<" in kind else name for name, kind in rows.dtypes]
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    return rows.sortWithinPartitions("key_hash", F.xxhash64(*hashable)).withColumn("turn_no", turn)
 
 
 def split_hot_keys(
@@ -55,8 +72,9 @@ def split_hot_keys(
     A key with too many rows on one side is cut into slices of about ``left_rows`` or ``right_rows``, or
     smaller ones if two slices would make more than ``max_pairs``. Its rows on the other side are repeated
     for each slice, so every pair still meets exactly once. With ``right_rows=None`` the right side is
-    never cut, as an outer join requires.
+    never cut, as an outer join requires. The hot keys stay a table, so there may be any number of them.
     """
+    spark = left.sparkSession
     key_hash = F.xxhash64(*[F.col(key).cast(left.schema[key].dataType.simpleString()) for key in keys])
     sides = left.select(key_hash.alias("key_hash"), F.lit(True).alias("is_left"))
     if right_rows:
@@ -71,21 +89,23 @@ def split_hot_keys(
         .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
         .selectExpr("key_hash", n_slices("left", "right", left_rows), n_slices("right", "left", right_rows or 1))
         .where("left_slices > 1 OR right_slices > 1")
-        .orderBy(F.expr("left_slices + right_slices").desc())
-        .limit(MAX_HOT_KEYS)
-        .toArrow()
     )
-    if not len(hot_keys):
+    hot_keys, n_bytes = checkpoint_with(hot_keys, _total_bytes(hot_keys))
+    if not n_bytes:
         return left, right, list(keys)
-    slices = F.broadcast(left.sparkSession.createDataFrame(hot_keys))
+    # A list that is too long to broadcast is repeated in lanes, so that looking a key up is not itself skewed.
+    is_small = _may_broadcast(spark, n_bytes)
+    n_lanes = 1 if is_small else shuffle_width(spark)
+    hot_keys = hot_keys.withColumn("lane_no", F.expr(f"explode(sequence(0L, {n_lanes - 1}L))"))
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            rows.withColumn("key_hash", key_hash)
-            .join(slices, "key_hash", "left")
+            _with_turns(rows.withColumn("key_hash", key_hash))
+            .withColumn("lane_no", F.pmod("turn_no", F.lit(n_lanes)))
+            .join(F.broadcast(hot_keys) if is_small else hot_keys, ["key_hash", "lane_no"], "left")
             .select(
                 *rows.columns,
-                F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"{own}_slices", F.lit(1))).alias(f"{own}_slice"),
+                F.pmod("turn_no", F.coalesce(f"{own}_slices", F.lit(1))).alias(f"{own}_slice"),
                 F.expr(f"explode(sequence(0L, coalesce({other}_slices, 1) - 1)) AS {other}_slice"),
             )
         )
@@ -97,14 +117,19 @@ class Lookup:
     """A table that many rows look things up in, possibly most of them under one key.
 
     The table is measured once. A small one is broadcast, so the rows are not shuffled at all; a large
-    one is joined with its hot keys salted. It is read more than once, so checkpoint a costly table.
-    A salt is a hash of the row, which a retried task reproduces; so collapse exact copies beforehand.
+    one is joined with its hot keys salted. It is read more than once, so use :meth:`stored` for a costly one.
     """
 
-    def __init__(self, table: DataFrame, *keys: str):
+    def __init__(self, table: DataFrame, *keys: str, n_bytes: int | None = None):
         self.table = table
         self.keys = list(keys)
-        self.is_small = fits_broadcast(table)
+        self.is_small = fits_broadcast(table) if n_bytes is None else _may_broadcast(table.sparkSession, n_bytes)
+
+    @classmethod
+    def stored(cls, rows: DataFrame, *keys: str) -> "Lookup":
+        """A lookup in a checkpoint of ``rows``, which is measured while it is written."""
+        table, n_bytes = checkpoint_with(rows, _total_bytes(rows))
+        return cls(table, *keys, n_bytes=n_bytes)
 
     def join(self, rows: DataFrame, how: str = "inner", partitioned_by: str | None = None) -> DataFrame:
         """``rows.join(table, keys, how)`` for an inner, left, semi or anti join.
@@ -113,7 +138,7 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        n_rows = int(rows.sparkSession.conf.get(SLICE_SETTING, str(SLICE_ROWS)))
+        n_rows = slice_rows(rows.sparkSession)
         left, right, keys = split_hot_keys(rows, self.table, self.keys, n_rows, n_rows if how == "inner" else None)
         joined = left.join(right, keys, how).drop(*SLICE_COLUMNS)
         return joined.repartition(shuffle_width(rows.sparkSession), partitioned_by) if partitioned_by else joined

@@ -5,14 +5,15 @@ from pyspark.sql import SparkSession
 _VERSION = "version="
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as Hadoop takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -28,7 +29,7 @@ def version_folder(path: str, version: int) -> str:
 
 def started_versions(spark: SparkSession, path: str) -> list[int]:
     """The numbers of the version folders in ``path``, complete or not, in ascending order."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
     names = [entry.getPath().getName() for entry in entries]
     return sorted(int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION))
