@@ -107,7 +107,11 @@ def test_outputs_default_to_the_shared_folder(spark, data_dir):
     assert Workspace(spark, data_dir).folder("job").startswith(shared_folder(spark))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_a_cluster_must_have_a_shared_folder_or_warehouse():
+    def cluster(warehouse: str) -> SimpleNamespace:
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+
+    assert shared_folder(cluster("hdfs:///warehouse")) == "hdfs:///warehouse/checkpoints"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(cluster("file:/home/warehouse"))
