@@ -23,13 +23,13 @@ def _is_local(spark: SparkSession) -> bool:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``, or else one in Spark's warehouse."""
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    folder = configured or f"{spark.conf.get(WAREHOUSE_SETTING).rstrip('/')}/checkpoints"
-    if not configured and folder.startswith("file:") and not _is_local(spark):
-        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    if context.getCheckpointDir() is None:
+        warehouse = spark.conf.get(WAREHOUSE_SETTING).rstrip("/")
+        if not configured and warehouse.startswith("file:") and not _is_local(spark):
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(configured or f"{warehouse}/checkpoints")
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:

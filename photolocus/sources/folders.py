@@ -1,4 +1,4 @@
-"""Looking at folders on whatever file system Spark writes to. Nothing here changes or removes a file."""
+"""Looking at folders on whatever file system Spark writes to. Nothing here removes a file."""
 
 from pyspark.sql import SparkSession
 
@@ -22,20 +22,34 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def version_folder(path: str, version: int) -> str:
-    """Where one of the successive writes to ``path`` goes."""
-    return f"{path}/{_VERSION}{version}"
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Record that a write to ``path`` has ended, even if the session has switched Spark's own marker off."""
+    file_system, marker = locate(spark, f"{path}/_SUCCESS")
+    if exists(spark, path) and not file_system.exists(marker):
+        file_system.create(marker).close()
+    if not is_complete(spark, path):
+        raise OSError(f"What was just written to {path} cannot be found there")
 
 
-def started_versions(spark: SparkSession, path: str) -> list[int]:
-    """The numbers of the version folders in ``path``, complete or not, in ascending order."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders directly in ``path``; none if it does not exist."""
     file_system, location = locate(spark, path)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
-    names = [entry.getPath().getName() for entry in entries]
-    return sorted(int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION))
+    return [entry.getPath().getName() for entry in entries]
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything below a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def version_folder(path: str, version: int) -> str:
+    """Where one of the successive writes to ``path`` goes."""
+    return f"{path}/{_VERSION}{version}"
 
 
 def complete_versions(spark: SparkSession, path: str, after: int = -1) -> list[int]:
-    """Those of :func:`started_versions` above ``after`` whose write got to its end."""
-    later = [version for version in started_versions(spark, path) if version > after]
-    return [version for version in later if is_complete(spark, version_folder(path, version))]
+    """The numbers above ``after`` of the version folders in ``path`` whose write got to its end, ascending."""
+    started = sorted(int(name.removeprefix(_VERSION)) for name in names_in(spark, path) if name.startswith(_VERSION))
+    return [version for version in started if version > after and is_complete(spark, version_folder(path, version))]

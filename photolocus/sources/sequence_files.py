@@ -1,9 +1,11 @@
 """Hadoop SequenceFiles of text keys to bytes or to text. Spark offers this format only through RDDs."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType
 
-from photolocus.sources.folders import complete_versions, started_versions, version_folder
+from photolocus.sources.folders import locate, mark_complete, names_in
 
 _TEXT = "org.apache.hadoop.io.Text"
 _BYTES = "org.apache.hadoop.io.BytesWritable"
@@ -15,24 +17,39 @@ _BLOCK_COMPRESSION = {
 }
 
 
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in names_in(spark, folder) if name.startswith("part-r-")]
+
+
+def _publish(spark: SparkSession, staging: str, path: str) -> None:
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, own_folder = locate(spark, staging)
+    files = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    for name in _parts(spark, staging):
+        files.rename(hadoop.Path(staging, name), hadoop.Path(path, name), overwrite)
+    file_system.delete(own_folder, True)
+    mark_complete(spark, path)
+
+
 def write_sequence_files(records: DataFrame, path: str) -> None:
-    """Write ``(key, value)`` rows as block-compressed SequenceFiles.
+    """Write ``(key, value)`` rows as block-compressed SequenceFiles directly in ``path``, over an earlier output.
 
-    Hadoop's writer cannot overwrite, so each run goes into a new version folder that supersedes the others.
+    Hadoop's writer needs a new folder, so the parts are put in place once all are written. If an earlier run
+    left more parts, the surplus ones are overwritten with empty ones. No other file in ``path`` is touched.
     """
-    key, value = records.columns
+    spark, (key, value) = records.sparkSession, records.columns
     value_class = _BYTES if records.schema[value].dataType == BinaryType() else _TEXT
-    folder = version_folder(path, max(started_versions(records.sparkSession, path), default=-1) + 1)
     pairs = records.select(records[key].cast("string"), value).rdd.map(tuple)
-    pairs.saveAsNewAPIHadoopFile(folder, _OUTPUT_FORMAT, _TEXT, value_class, conf=_BLOCK_COMPRESSION)
-
-
-def _current_folder(spark: SparkSession, path: str) -> str:
-    versions = complete_versions(spark, path)
-    return version_folder(path, versions[-1]) if versions else path
+    if (n_surplus := len(_parts(spark, path)) - pairs.getNumPartitions()) > 0:
+        pairs = pairs.union(spark.sparkContext.parallelize([], n_surplus))
+    staging = f"{path}/_staging-{uuid.uuid4().hex}"
+    pairs.saveAsNewAPIHadoopFile(staging, _OUTPUT_FORMAT, _TEXT, value_class, conf=_BLOCK_COMPRESSION)
+    _publish(spark, staging, path)
 
 
 def read_sequence_files(spark: SparkSession, folders: list[str], value_type: str = "binary") -> DataFrame:
-    """The part files of the folders, or of their last complete versions, as ``binary`` or ``string`` records."""
-    pairs = spark.sparkContext.sequenceFile(",".join(_current_folder(spark, folder) for folder in folders))
+    """The part files of the folders, as ``binary`` or ``string`` records."""
+    pairs = spark.sparkContext.sequenceFile(",".join(folders))
     return spark.createDataFrame(pairs, f"key string, value {value_type}", verifySchema=False)

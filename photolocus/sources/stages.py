@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from photolocus.sources.folders import is_complete
+from photolocus.sources.folders import is_complete, mark_complete
 
 
 @dataclass(frozen=True)
@@ -20,6 +20,7 @@ class Stages:
         path = f"{self.folder}/{name}"
         if not is_complete(self.spark, path):
             write(path)
+            mark_complete(self.spark, path)
         return path
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

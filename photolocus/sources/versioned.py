@@ -1,6 +1,6 @@
 """A keyed Parquet table that can be updated safely without a table format on the class path.
 
-Every write goes into a new numbered folder and counts only once Spark has marked that folder complete, so
+Every write goes into a new numbered folder and counts only once that folder is marked complete, so
 a stop in mid-write leaves the previous state readable. An upsert writes just its own rows, however large
 the table is; reading lays them over the last snapshot.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from photolocus.operators.dedup import keep_last
-from photolocus.sources.folders import complete_versions, version_folder
+from photolocus.sources.folders import complete_versions, mark_complete, version_folder
 
 SNAPSHOTS, CHANGES = "snapshots", "changes"
 # After this many upserts a new snapshot is written, so that reading stays quick under a long-running stream.
@@ -38,6 +38,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         rows.select(self.schema.names).write.parquet(self._folder(kind, version), "overwrite")
+        mark_complete(self.spark, self._folder(kind, version))
 
     def version(self) -> int:
         """The number of the last complete write, or -1 if there is none."""

@@ -39,11 +39,25 @@ def test_csv_shards_are_read_in_their_character_set(spark, tmp_path):
     assert tuples(shards) == [(1, 'café "x"'), (2, 'café "x"')]
 
 
-def test_sequence_files_are_block_compressed_and_a_rerun_supersedes_them(spark, tmp_path):
-    for rows in ([("old", b"x")], [("1", b""), ("1", bytes(range(256)))]):
-        write_sequence_files(spark.createDataFrame(rows, "key string, value binary"), str(tmp_path))
-    (tmp_path / "version=2").mkdir()
+def test_writes_count_as_complete_when_spark_marks_none(spark, configure, tmp_path):
+    configure("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    rows, stages = spark.range(3), Stages(spark, str(tmp_path / "stages"))
+    table = VersionedTable(spark, str(tmp_path / "table"), rows.schema, ["id"])
+    table.upsert(rows)
+    stages.table("first", lambda: rows)
+    assert table.read().count() == stages.table("first", lambda: spark.range(9)).count() == 3
+    with pytest.raises(OSError, match="cannot be found"):
+        stages.output("lost", lambda path: None)
+
+
+def test_sequence_files_are_block_compressed_and_a_rerun_replaces_them(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("not part of the output")
+    for n_parts, rows in [(3, [("old", b"x")] * 9), (1, [("1", b""), ("1", bytes(range(256)))])]:
+        records = spark.createDataFrame(rows, "key string, value binary")
+        write_sequence_files(records.repartition(n_parts), str(tmp_path))
+    assert sorted(spark.sparkContext.sequenceFile(f"{tmp_path}/part*").collect()) == rows
     assert tuples(read_sequence_files(spark, [str(tmp_path)])) == rows
+    assert sorted(entry.name for entry in tmp_path.glob("_*")) == ["_SUCCESS", "_notes.txt"]
     header = next(tmp_path.rglob("part-r-*")).read_bytes()
     assert header.startswith(b"SEQ") and b"io.Text" in header and b"io.BytesWritable\x01\x01" in header
 
@@ -109,7 +123,8 @@ def test_outputs_default_to_the_shared_folder(spark, data_dir):
 
 def test_a_cluster_must_have_a_shared_folder_or_warehouse():
     def cluster(warehouse: str) -> SimpleNamespace:
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+        folders = [None]
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
         return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
 
     assert shared_folder(cluster("hdfs:///warehouse")) == "hdfs:///warehouse/checkpoints"
