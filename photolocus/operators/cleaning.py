@@ -1,13 +1,12 @@
 """Tag cleaners for photo tables. They give different results and are not versions of one another.
 
-Each rewrites ``photo_tags`` and copies the other columns. None shuffles the photos, so they also
-work on streams; the one exception is a stop list too long to put into the plan.
+Each rewrites ``photo_tags`` and copies the other columns. None shuffles the photos, except that a stop
+list too long to put into the plan is joined, with the same result.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from photolocus.execution import checkpoint
 from photolocus.functions import tags
 from photolocus.operators.joins import Lookup
 
@@ -67,7 +66,7 @@ def _drop_words_by_join(photos: DataFrame, tokens: Column, stop_words: DataFrame
         .groupBy("photo_tags")
         .agg(tags.join_tags(F.sort_array(F.collect_list(F.struct("place", "word")))["word"]).alias("cleaned"))
     )
-    joined = Lookup(checkpoint(cleaned), "photo_tags").join(photos)
+    joined = Lookup.stored(cleaned, "photo_tags").join(photos)
     return joined.withColumn("photo_tags", F.col("cleaned")).select(photos.columns)
 
 

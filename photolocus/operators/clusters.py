@@ -18,7 +18,7 @@ from photolocus.operators.joins import Lookup
 from photolocus.operators.locations import location_counts
 from photolocus.operators.ranking import number_within
 
-# Up to this many centroids (2.4 MB) are sent to every task; more are searched by a join.
+# Up to this many centroids (2.4 MB) are sent to every task; more are searched by a join, with equal results.
 MAX_LOCAL_CENTROIDS = 100_000
 
 
@@ -61,14 +61,12 @@ def assign_nearest_centroid(photos: DataFrame, centroids: DataFrame) -> DataFram
 
 
 def _assign_by_join(photos: DataFrame, centroids: DataFrame) -> DataFrame:
-    if photos.isStreaming:
-        raise ValueError(f"A stream can be assigned to at most {MAX_LOCAL_CENTROIDS} centroids")
     vector = F.array(*POINT).alias("vector")
     places = checkpoint(photos.select(*POINT).distinct().withColumn("id", F.monotonically_increasing_id()))
     index = DenseIndex(centroids.select(F.col("cluster_id").alias("id"), vector), metric=SQUARED_EUCLIDEAN, decimals=22)
     nearest = places.join(index.nearest(places.select("id", vector)), "id")
-    table = checkpoint(nearest.selectExpr(*POINT, "neighbour_id AS cluster_id", "sqrt(distance) AS distance_deg"))
-    return Lookup(table, *POINT).join(photos).select(*photos.columns, "cluster_id", "distance_deg")
+    table = nearest.selectExpr(*POINT, "neighbour_id AS cluster_id", "sqrt(distance) AS distance_deg")
+    return Lookup.stored(table, *POINT).join(photos).select(*photos.columns, "cluster_id", "distance_deg")
 
 
 def cluster_members(photos: DataFrame) -> DataFrame:

@@ -21,11 +21,11 @@ from photolocus.operators.clusters import assign_nearest_centroid
 from photolocus.operators.dedup import UPLOAD_KEY
 from photolocus.operators.images import extract_features
 from photolocus.operators.joins import Lookup
-from photolocus.operators.locations import snap_points
+from photolocus.operators.locations import location_counts, snap_points
 from photolocus.operators.regions import RegionModel
 from photolocus.sources.tables import PHOTO_COLUMNS
 from photolocus.sources.versioned import VersionedTable
-from photolocus.streaming.runner import append_to_table, for_each_batch
+from photolocus.streaming.runner import append_rewritten, append_to_table, for_each_batch
 
 MERGED_DETAILS = ["user_id", "photo_tags", "date_uploaded", "view_count"]
 SCOREBOARD_RADII_KM = (1, 10, 100)
@@ -55,7 +55,7 @@ def _keep_current(updates: DataFrame, keys: Sequence[str], folder: str) -> DataF
 
 def clean_tags(photos: DataFrame, stop_words: DataFrame, folder: str) -> DataFrame:
     """Append each arriving photo with its tags cleaned word by word."""
-    return append_to_table(clean_tokens(photos.select(PHOTO_COLUMNS), stop_words), folder)
+    return append_rewritten(photos.select(PHOTO_COLUMNS), folder, lambda batch: clean_tokens(batch, stop_words))
 
 
 def suppress_bulk_uploads(photos: DataFrame, folder: str) -> DataFrame:
@@ -88,9 +88,16 @@ def count_uploads(photos: DataFrame, centroids: DataFrame, folder: str) -> DataF
     month = F.date_format(F.to_date("date_uploaded"), "yyyy-MM").alias("upload_month")
     dated = photos.where(is_valid_point() & F.col("date_uploaded").isNotNull()).select("photo_id", *POINT, month)
     keys = ["cluster_id", "upload_month"]
-    placed = assign_nearest_centroid(dated, centroids).select("photo_id", *keys)
-    counts = first_occurrences(placed, ["photo_id"]).groupBy(*keys).agg(F.count("*").alias("n_photos"))
-    return _keep_current(counts, keys, folder)
+    schema = StructType.fromDDL("cluster_id long, upload_month string, n_photos long")
+    table = VersionedTable(photos.sparkSession, f"{folder}/table", schema, keys)
+
+    def add(new_photos: DataFrame, batch_id: int) -> None:
+        placed = assign_nearest_centroid(checkpoint(location_counts(new_photos, by=["upload_month"])), centroids)
+        added = placed.groupBy(*keys).agg(F.sum("n_photos").alias("n_added")).join(table.read(), keys, "left")
+        table.upsert(added.withColumn("n_photos", F.expr("n_added + coalesce(n_photos, 0)")), batch_id)
+
+    for_each_batch(first_occurrences(dated, ["photo_id"]), folder, add)
+    return table.read()
 
 
 def keep_scoreboard(guesses: DataFrame, truth: DataFrame, folder: str) -> DataFrame:

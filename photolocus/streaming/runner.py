@@ -1,79 +1,75 @@
 """Feeding streams from folders, and running them so that they can be stopped and resumed."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from photolocus.execution import SHUFFLE_SETTING, partition_count, shuffle_width
-from photolocus.sources.folders import exists
-from photolocus.sources.stages import Stages
-from photolocus.sources.tables import Workspace
+from photolocus.execution import core_count
+from photolocus.sources.folders import exists, size_in_bytes
+from photolocus.sources.tables import SCHEMAS, Workspace
 
+BATCH_SETTING = "spark.photolocus.batchBytes"
+TASK_BYTES = 128 << 20
 REPLAY_BATCHES = 3
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_SETTINGS_LOCK = threading.Lock()
+# Spark would otherwise skip a file that is over a week older than the newest one that it has seen.
+_ANY_AGE = f"{2**62}ms"
 
 
-def watch_folder(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that are in a folder or arrive there, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input makes a batch. By default it is one task's worth for every core."""
+    return int(spark.conf.get(BATCH_SETTING, str(core_count(spark) * TASK_BYTES)))
+
+
+def watch_folder(spark: SparkSession, path: str, schema: StructType | str, n_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that are in a folder or arrive there, however old, in batches of about ``n_bytes``."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    return reader.option("maxBytesPerTrigger", n_bytes or batch_bytes(spark)).parquet(path)
 
 
 def replay(data: Workspace, table: str, folder: str, tasks_per_batch: int = 1) -> DataFrame:
     """A stored table as a stream of several batches, as for a backfill.
 
-    A batch is made of whole files, so a table with too few is first dealt into ``folder``, once.
+    A batch is made of whole files, and a table's files can have any size. So on every run, the files that
+    are new are first dealt into even ones in ``folder``, exactly once, and the stream watches those.
     """
-    rows, path = data.table(table), data.path(table)
-    n_files = len(rows.inputFiles())
-    if n_files < REPLAY_BATCHES:
-        n_files = REPLAY_BATCHES * max(tasks_per_batch, partition_count(rows))
-        dealt = rows.repartition(n_files).write.mode("overwrite")
-        path = Stages(data.spark, folder).output(f"arrivals/{table}", dealt.parquet)
-    return watch_folder(data.spark, path, rows.schema, n_files // REPLAY_BATCHES)
-
+    spark, path, limit = data.spark, data.path(table), batch_bytes(data.spark)
+    n_tasks = max(tasks_per_batch, math.ceil(min(limit, size_in_bytes(spark, path) / REPLAY_BATCHES) / TASK_BYTES))
+    # Spark can watch a single file only through a pattern.
+    new_rows = watch_folder(spark, f"{path[:-1]}[{path[-1]}]", SCHEMAS[table], REPLAY_BATCHES * limit)
+    append_to_table(new_rows.repartition(REPLAY_BATCHES * n_tasks), f"{folder}/arrivals/{table}")
+    dealt = f"{folder}/arrivals/{table}/table"
+    return watch_folder(spark, dealt, SCHEMAS[table], min(limit, size_in_bytes(spark, dealt) // REPLAY_BATCHES))
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have the streams started here keep their state in RocksDB, unless the session has chosen a store.
 
-    No row is ever too late for these streams, so their state only grows and would not fit on the heap.
-    """
-    with _SETTINGS_LOCK:
-        defaults = {**_STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_width(spark))}
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
+def _catch_up(writer: DataStreamWriter, folder: str) -> None:
     """Process all that has arrived since the progress that is recorded in ``folder``."""
-    with _state_on_disk(spark):
-        query = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
-    query.awaitTermination()
+    writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start().awaitTermination()
+
+
+def _stored_rows(stream: DataFrame, path: str) -> DataFrame:
+    reader = stream.sparkSession.read.schema(stream.schema).option("recursiveFileLookup", True)
+    return reader.parquet(*([path] if exists(stream.sparkSession, path) else []))
 
 
 def append_to_table(stream: DataFrame, folder: str) -> DataFrame:
     """Append every new row to the Parquet ``table`` in ``folder`` exactly once, and return that table."""
-    spark, path = stream.sparkSession, f"{folder}/table"
-    _catch_up(spark, stream.writeStream.format("parquet").option("path", path), folder)
-    return spark.read.schema(stream.schema).parquet(*([path] if exists(spark, path) else []))
+    _catch_up(stream.writeStream.format("parquet").option("path", f"{folder}/table"), folder)
+    return _stored_rows(stream, f"{folder}/table")
 
 
 def for_each_batch(stream: DataFrame, folder: str, write: Callable[[DataFrame, int], None]) -> None:
     """Hand each batch's new or changed rows to ``write``, which must tolerate getting a batch twice."""
-    _catch_up(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(write), folder)
+    _catch_up(stream.writeStream.outputMode("update").foreachBatch(write), folder)
+
+
+def append_rewritten(stream: DataFrame, folder: str, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Like :func:`append_to_table`, after any batch operation that keeps the columns.
+
+    Each batch has a folder of its own, so one that is repeated after a stop replaces itself.
+    """
+    for_each_batch(stream, folder, lambda batch, no: rewrite(batch).write.parquet(f"{folder}/table/{no}", "overwrite"))
+    return _stored_rows(stream, f"{folder}/table")

@@ -1,5 +1,7 @@
 """Streams that are stopped, fed more files and resumed."""
 
+import os
+import time
 from datetime import datetime
 from pathlib import Path
 
@@ -14,8 +16,8 @@ from photolocus.plans.common_sql import snapped
 from photolocus.sources.tables import SCHEMAS, Workspace
 from photolocus.sources.versioned import VersionedTable
 from photolocus.streaming import flows, jobs
-from photolocus.streaming.runner import for_each_batch, replay, watch_folder
-from tests.support import assert_same_rows, read_table, sql_rows, tuples
+from photolocus.streaming.runner import BATCH_SETTING, for_each_batch, replay, watch_folder
+from tests.support import assert_same_rows, read_table, side_by_side, sql_rows, tuples
 
 
 class Inbox:
@@ -24,7 +26,7 @@ class Inbox:
     def __init__(self, spark, data_dir: str, parent: Path, table: str):
         self.folder, self.schema = parent / table, read_table(data_dir, table).schema
         self.folder.mkdir()
-        self.stream = watch_folder(spark, str(self.folder), SCHEMAS[table], files_per_batch=1)
+        self.stream = watch_folder(spark, str(self.folder), SCHEMAS[table], n_bytes=1)
 
     def receive(self, *rows: dict) -> None:
         name = f"{len(list(self.folder.iterdir()))}.parquet"
@@ -61,16 +63,53 @@ def test_the_replayed_table_yields_one_real_photo_per_bulk_upload(result_of, out
     assert len(list((outputs_of(jobs.stream_dedup_bulk_uploads) / "progress" / "commits").glob("[0-9]*"))) == 3
 
 
-def test_a_table_of_many_files_is_replayed_in_place_and_no_setting_is_left_behind(spark, data_dir, tmp_path):
+def test_batches_are_bounded_by_bytes_and_no_setting_is_changed(spark, data_dir, configure, folder, tmp_path):
     photos, table = read_table(data_dir, "train_photos"), tmp_path / "train_photos.parquet"
     table.mkdir()
-    for number in range(4):
-        pq.write_table(photos[number::4], table / f"{number}.parquet")
-    sizes, settings, folder = [], spark.conf.getAll, tmp_path / "stream"
-    stream = replay(Workspace(spark, str(tmp_path)), "train_photos", str(folder))
-    for_each_batch(stream, str(folder), lambda batch, _: sizes.append(batch.count()))
-    assert len(sizes) == 4 and sum(sizes) == len(photos)
-    assert not (folder / "arrivals").exists() and spark.conf.getAll == settings
+    for number in range(2):
+        pq.write_table(photos[number::2], table / f"{number}.parquet")
+    configure(BATCH_SETTING, "1000")
+    sizes, settings = [], spark.conf.getAll
+    stream = replay(Workspace(spark, str(tmp_path)), "train_photos", folder)
+    for_each_batch(stream, folder, lambda batch, _: sizes.append(batch.count()))
+    assert len(sizes) == 6 and sum(sizes) == len(photos) and spark.conf.getAll == settings
+
+
+def test_every_stream_takes_in_files_that_arrive_between_runs_however_old(spark, data_dir, result_of, tmp_path):
+    growing = ["train_photos", "test_photos", "photo_coords", "photo_metadata", "run_predictions", "photo_images"]
+
+    def resumed(job) -> pa.Table:
+        tables = tmp_path / job.__name__
+        streamed = ["test_photos"] if job is jobs.stream_place_by_cluster else growing[:1] + growing[2:]
+        for name in SCHEMAS:
+            (tables / f"{name}.parquet").mkdir(parents=True)
+            if name not in streamed:
+                pq.write_table(read_table(data_dir, name), tables / f"{name}.parquet" / "all.parquet")
+        for numbers in ([0], [1], [2, 3]):
+            for name in streamed:
+                for number in numbers:
+                    file = tables / f"{name}.parquet" / f"{number}.parquet"
+                    pq.write_table(read_table(data_dir, name)[number::4], file)
+                    os.utime(file, (0, time.time() - (30 * 86_400 if number == 3 else 0)))
+            result = job(spark, str(tables), str(tables / "out"))
+        return result.toArrow()
+
+    streams = [job for name, job in vars(jobs).items() if name.startswith("stream_")]
+    for job, outcome in side_by_side(resumed, streams).items():
+        # Which photo of a bulk upload comes first depends on the order of arrival.
+        names = UPLOAD_KEY if job is jobs.stream_dedup_bulk_uploads else result_of(job).column_names
+        assert_same_rows(outcome.result().select(names), result_of(job).select(names))
+
+
+def test_streams_take_more_stop_words_and_centroids_than_a_task_may_hold(spark, inbox, tmp_path):
+    photos = inbox("train_photos")
+    photos.receive(photo(1, photo_tags="the Sea"), photo(2, latitude=50.0004))
+    stop_words = spark.range(5001).selectExpr("if(id = 5000, 'the', 'word' || id) AS word")
+    cleaned = flows.clean_tags(photos.stream, stop_words, str(tmp_path / "cleaning"))
+    assert tuples(cleaned.select("photo_id", "photo_tags")) == [(1, "sea"), (2, "sea")]
+    centroids = spark.range(100_001).selectExpr("id AS cluster_id", "id / 1000 - 10 AS latitude", "2D AS longitude")
+    counts = flows.count_uploads(photos.stream, centroids, str(tmp_path / "counting"))
+    assert tuples(counts) == [(11_000, "2010-05", 1), (60_000, "2010-05", 1)]
 
 
 @pytest.mark.parametrize("job", [jobs.stream_place_by_cluster, jobs.stream_image_labels])
