@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from photolocus.execution import cached, checkpoint, core_count, partition_count
 from photolocus.functions.geo import POINT
 from photolocus.kernels.centres import TiledPoints
-from photolocus.operators.clusters import assign_nearest_centroid, cluster_means, collect_centroids
+from photolocus.operators.clusters import assign_nearest_centroid, collect_centroids
 from photolocus.operators.locations import location_counts
 from photolocus.operators.partial_sums import sum_over_batches
 from photolocus.operators.quadtree import assign_cells
-from photolocus.operators.sampling import draw
+from photolocus.operators.sampling import draw, draw_repeatedly
 
 SEED = 42
 UNSCALED = (1.0, 1.0)
@@ -50,6 +50,12 @@ class Locations:
         drawn = draw(self.rows, n, self.rows.count(), POINT, seed, weight="n_photos").select(*POINT).collect()
         return np.array(list(map(tuple, drawn))).reshape(-1, 2) / self.scales
 
+    def samples(self, n: int, n_samples: int, seed: int) -> np.ndarray:
+        """``n_samples`` independent draws as by :meth:`sample`, from one pass."""
+        drawn = draw_repeatedly(self.rows, n, self.rows.count(), POINT, n_samples, seed, weight="n_photos")
+        in_order = sorted(drawn.select("draw_no", "rank_no", *POINT).collect())
+        return np.array([row[2:] for row in in_order]).reshape(n_samples, len(in_order) // n_samples, 2) / self.scales
+
     def step(self, centres: np.ndarray) -> Step:
         """One k-means step for ``(runs, k, 2)`` centres. A centre without photos stays where it is."""
         runs, k, _ = centres.shape
@@ -105,15 +111,17 @@ def refine_centroids(photos: DataFrame, centroids: DataFrame, steps: int = 20) -
     """Take ``steps`` steps from the given centroids. ``n_photos`` counts who joined in the last step."""
     start = collect_centroids(centroids)
     if start is None:
-        return _refine_by_join(checkpoint(photos.select(*POINT)), centroids, steps)
+        return _refine_by_join(checkpoint(location_counts(photos)), centroids, steps)
     with locations_of(photos) as locations:
         centres, sizes = locations.iterate(start.points, steps)
     return _centroid_table(photos.sparkSession, centres, cluster_id=start.ids, n_photos=sizes)
 
 
-def _refine_by_join(points: DataFrame, centroids: DataFrame, steps: int) -> DataFrame:
+def _refine_by_join(locations: DataFrame, centroids: DataFrame, steps: int) -> DataFrame:
+    totals = [F.expr(f"sum({axis} * n_photos) / sum(n_photos) AS mean_{axis}") for axis in POINT]
     for _ in range(steps):
-        means = cluster_means(assign_nearest_centroid(points, centroids))
+        members = assign_nearest_centroid(locations, centroids).groupBy("cluster_id")
+        means = members.agg(*totals, F.sum("n_photos").alias("n_photos"))
         moved = centroids.select("cluster_id", *POINT).join(means, "cluster_id", "left").fillna({"n_photos": 0})
         axes = [F.coalesce(f"mean_{axis}", axis).alias(axis) for axis in POINT]
         centroids = checkpoint(moved.select("cluster_id", *axes, "n_photos"))
@@ -166,11 +174,9 @@ def fit_best_of(
     Distortion is the mean distance from a photo to its centre; a restart ends when a step changes it by at
     most ``tolerance``. All restarts share each pass, so fifty cost no more reading than the longest one.
     """
-    random = np.random.default_rng(seed)
     with locations_of(photos, scales) as locations:
-        sample = locations.sample(k * restarts, seed)
-        k = min(k, len(sample))
-        centres = np.array([sample[random.permutation(len(sample))[:k]] for _ in range(restarts)])
+        centres = locations.samples(k, restarts, seed)
+        k = centres.shape[1]
         sizes, n_steps = np.zeros((restarts, k), np.int64), np.zeros(restarts, np.int64)
         distortions, running = np.full(restarts, np.inf), np.arange(restarts)
         while len(running):

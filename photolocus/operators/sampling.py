@@ -6,6 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from photolocus.operators.ranking import top_per_group
+
+
+def _hopefuls(rows: DataFrame, n: int, n_rows: int, keys: Sequence[str], seed: int, weight: str) -> DataFrame:
+    uniform = (F.shiftrightunsigned(F.xxhash64(*keys, F.lit(seed)), 11) + 1) / 2.0**53
+    waiting = rows.withColumn("_wait", -F.log(uniform) / F.expr(weight))
+    share = (2 * n + 100) / max(n_rows, 1)
+    return waiting.where(F.col("_wait") <= -math.log1p(-share)) if share < 1 else waiting
+
 
 def draw(rows: DataFrame, n: int, n_rows: int, keys: Sequence[str], seed: int = 0, weight: str = "1") -> DataFrame:
     """``n`` of the ``n_rows`` rows without replacement, each as likely as its ``weight`` of at least 1.
@@ -14,8 +23,13 @@ def draw(rows: DataFrame, n: int, n_rows: int, keys: Sequence[str], seed: int =
     partitioning does not matter. All but about twice the wanted number are ruled out beforehand; otherwise
     each of many tasks would hand in ``n`` rows of its own.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(*keys, F.lit(seed)), 11) + 1) / 2.0**53
-    wait = -F.log(uniform) / F.expr(weight)
-    share = (2 * n + 100) / max(n_rows, 1)
-    hopefuls = rows.where(wait <= -math.log1p(-share)) if share < 1 else rows
-    return hopefuls.orderBy(wait, *keys).limit(n)
+    return _hopefuls(rows, n, n_rows, keys, seed, weight).orderBy("_wait", *keys).limit(n).drop("_wait")
+
+
+def draw_repeatedly(
+    rows: DataFrame, n: int, n_rows: int, keys: Sequence[str], n_draws: int, seed: int = 0, weight: str = "1"
+) -> DataFrame:
+    """Independent draws as by :func:`draw`, with each row's ``draw_no`` and its ``rank_no`` in that draw."""
+    entries = rows.withColumn("draw_no", F.explode(F.sequence(F.lit(1), F.lit(n_draws))))
+    hopefuls = _hopefuls(entries, n, n_rows, [*keys, "draw_no"], seed, weight)
+    return top_per_group(hopefuls, ["draw_no"], ["_wait", *keys], n).drop("_wait")

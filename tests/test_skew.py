@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from photolocus.operators import partial_sums, ranking
 from photolocus.operators.joins import BROADCAST_SETTING, Lookup, fits_broadcast, split_hot_keys
-from photolocus.operators.sampling import draw
+from photolocus.operators.sampling import draw, draw_repeatedly
 from photolocus.plans import placing, placing_sql
 from tests.support import assert_same_rows, sql_rows
 
@@ -43,6 +43,21 @@ def test_a_hot_key_is_cut_into_slices_of_about_the_wanted_size(spark, rows):
     assert right.where("key > 0").count() == 30
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "0"])
+def test_exact_copies_on_one_pin_are_spread_over_slices(spark, configure, broadcast_bytes):
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    pins = spark.range(30_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS pin")
+    left, _, keys = split_hot_keys(pins, pins.distinct(), ["pin"], left_rows=100, right_rows=None)
+    assert left.groupBy(keys).count().agg(F.max("count")).first()[0] <= 103
+
+
+def test_repeated_draws_differ_and_each_favours_heavy_rows(rows):
+    weighted = rows.selectExpr("id", "if(id < 100, 1000, 1) AS weight")
+    drawn = draw_repeatedly(weighted, 40, 2000, ["id"], n_draws=3, weight="weight")
+    draws = [frozenset(ids) for _, ids in drawn.groupBy("draw_no").agg(F.collect_list("id")).collect()]
+    assert len(set(draws)) == 3 and all(len(ids) == 40 and len(ids & set(range(100))) > 35 for ids in draws)
+
+
 def test_a_key_that_is_busy_on_both_sides_is_cut_by_its_pairs(rows):
     left, right, keys = split_hot_keys(rows, rows.selectExpr("key", "id AS other"), ["key"], 5000, 5000, 40_000)
     per_slice = left.join(right, keys).where("key = 0").groupBy(keys).count()
