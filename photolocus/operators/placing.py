@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from photolocus.execution import checkpoint, together
+from photolocus.execution import together
 from photolocus.functions.geo import AS_PREDICTION, POINT, PREDICTED_POINT, is_valid_point
 from photolocus.operators.cleaning import extract_tag_coordinates
 from photolocus.operators.dense_neighbours import DenseIndex
@@ -74,7 +74,7 @@ def place_by_vectors(train: DataFrame, test: DataFrame, train_vectors: DataFrame
 def place_by_svd(space: TagSpace, model: SvdModel) -> DataFrame:
     """Project both sides onto the components of the training photos and place by distance there."""
     return place_by_vectors(
-        space.train, space.test, model.project(space.train_vectors), model.project(space.test_vectors())
+        space.train, space.test, model.project(space.train_matrix), model.project(space.test_vectors())
     )
 
 
@@ -83,7 +83,7 @@ def place_by_user(train: DataFrame, test: DataFrame) -> DataFrame:
     votes = location_counts(snap_points(train.where(F.col("user_id").isNotNull())), by=["user_id"])
     homes = top_per_group(votes, ["user_id"], [F.desc("n_photos"), *POINT], 1).drop("rank_no")
     homes = homes.withColumnsRenamed({**AS_PREDICTION, "n_photos": "n_votes"})
-    return Lookup(checkpoint(homes), "user_id").join(test, "left")
+    return Lookup.stored(homes, "user_id").join(test, "left")
 
 
 def place_at_busiest(train: DataFrame, test: DataFrame) -> DataFrame:

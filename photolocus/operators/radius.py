@@ -236,7 +236,7 @@ def count_neighbours(
     probes = photos.withColumn("probe", unit_vector())
     distinct = probes.select("probe").distinct().repartition(shuffle_width(photos.sparkSession), "probe")
     found = CellTree(others, km, leaf_points).neighbourhoods(distinct)
-    return Lookup(checkpoint(found), "probe").join(probes, "left").drop("probe").fillna({"n_neighbours": 0})
+    return Lookup.stored(found, "probe").join(probes, "left").drop("probe").fillna({"n_neighbours": 0})
 
 
 def nearby_locations(locations: DataFrame, km: float = RADIUS_KM) -> DataFrame:

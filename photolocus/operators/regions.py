@@ -48,7 +48,7 @@ class RegionModel:
             photos.sparkSession,
             worded.count,
             lambda: number_rows(worded, [key], "region_no", start=0),
-            lambda: Lookup(checkpoint(pooled_frequencies(counts)), "term"),
+            lambda: Lookup.stored(pooled_frequencies(counts), "term"),
         )
         weights = weigh_pooled(counts, regions.select(key, "region_no"), terms, n_regions)
         holders = weights.groupBy("term").agg(F.expr("collect_list((region_no, weight AS region_weight)) AS holders"))
@@ -75,7 +75,7 @@ class RegionModel:
         """
         frequencies = document_frequencies(photos).join(self.terms, "term", "left_semi")
         n_photos, terms, _ = together(
-            photos.sparkSession, photos.count, lambda: Lookup(checkpoint(frequencies), "term"), lambda: self._measured
+            photos.sparkSession, photos.count, lambda: Lookup.stored(frequencies, "term"), lambda: self._measured
         )
         return self._attach_nearest(photos, weigh_photos(photos, terms, smoothed_idf("doc_freq", n_photos)))
 

@@ -1,12 +1,11 @@
 """Truncated, uncentred SVD of TF-IDF vectors, for any number of photos and any size of vocabulary.
 
-MLlib keeps a vocabulary-by-k matrix in one process. Here the terms are instead folded into a sketch of
-bounded width: the most frequent ones get a column each, and rarer ones share those columns under random
-signs, which barely changes the leading left singular vectors. Subspace iteration on the sketch takes one
-pass per step. The loadings of all terms then follow from one aggregation, and stay a table.
+MLlib keeps a vocabulary-by-k matrix in one process. Here the directions are a table with a row per term, and
+subspace iteration runs on the whole matrix: a pass joins the directions to bounded chunks of photos, multiplies
+there, and adds the products up per term. Only two small square matrices leave the cluster in each pass.
 """
 
-from collections.abc import Iterator
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -15,33 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from photolocus.execution import cached, checkpoint, together
+from photolocus.execution import cached, together
 from photolocus.kernels.arrays import to_lists, to_matrix
 from photolocus.operators.joins import Lookup
 from photolocus.operators.partial_sums import sum_over_batches
-from photolocus.operators.ranking import number_rows
 
-SKETCH_WIDTH = 16_384
-MAX_PASSES = 100
-# Iteration ends when no wanted squared singular value grows by more than this share.
-TOLERANCE = 1e-3
+CHUNK_POSTINGS = 100_000
+MAX_PASSES = 200
+# Iteration ends when the Gram matrix turns no wanted direction by more than this share of its new length.
+TOLERANCE = 0.02
 # A squared singular value below this share of the largest is rounding noise.
 RANK_CUTOFF = 1e-12
-SEED = 42
-
-
-class _Rows:
-    """A batch of photos as a sparse matrix over the sketch's columns."""
-
-    def __init__(self, batch: pa.RecordBatch, width: int):
-        entries = batch["entries"]
-        self.term_nos, signs, self.weights = (field.to_numpy() for field in entries.flatten().flatten())
-        self.rows = entries.value_parent_indices().to_numpy()
-        self.columns, self.values = self.term_nos % width, self.weights * signs
-
-    def scores(self, direction: np.ndarray) -> np.ndarray:
-        """For each entry, its photo's projection on one direction of the sketch."""
-        return np.bincount(self.rows, self.values * direction[self.columns])[self.rows]
 
 
 def _vector_sum(value: str, k: int) -> Column:
@@ -57,76 +40,82 @@ def _rotated(column: str, rotation: np.ndarray) -> Column:
     return F.arrow_udf(rotate, ArrayType(DoubleType()))(column).alias(column)
 
 
-def _gram_times(matrix: DataFrame, directions: np.ndarray) -> np.ndarray:
-    """Each direction multiplied by the sketch's Gram matrix, in one pass."""
-    width = directions.shape[1]
-    shared = matrix.sparkSession.sparkContext.broadcast(np.ascontiguousarray(directions))
-
-    def multiply(batch: pa.RecordBatch) -> np.ndarray:
-        rows = _Rows(batch, width)
-        return np.array([np.bincount(rows.columns, rows.values * rows.scores(line), width) for line in shared.value])
-
-    product = sum_over_batches(matrix, multiply, directions.shape)
-    shared.destroy()
-    return product
-
-
-def _orthonormal_rows(rows: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of the rows' span, from their small Gram matrix. The second pass mends rounding."""
-    for _ in range(2):
-        lengths, mixtures = np.linalg.eigh(rows @ rows.T)
-        real = lengths > RANK_CUTOFF * lengths[-1]
-        rows = (mixtures[:, real] / np.sqrt(lengths[real])).T @ rows
-    return rows
-
-
-def _leading_directions(matrix: DataFrame, width: int, k: int) -> np.ndarray:
-    """Up to ``k`` directions whose photo scores are the sketch's leading left singular vectors."""
-    n_tracked = min(2 * k + 10, width)
-    # Frequent terms are a good first guess; the noise lets every other direction in.
-    guess = np.eye(n_tracked, width) + np.random.default_rng(SEED).normal(size=(n_tracked, width)) / np.sqrt(width)
-    previous = np.zeros(n_tracked)
-    for _ in range(MAX_PASSES):
-        directions = _orthonormal_rows(guess)
-        product = _gram_times(matrix, directions)
-        energies, mixtures = np.linalg.eigh(product @ directions.T)
-        real = energies > RANK_CUTOFF * energies[-1]
-        energies, mixtures = energies[real][::-1], mixtures.T[real][::-1]
-        if np.all((energies - previous[: len(energies)] <= TOLERANCE * energies)[:k]):
-            return mixtures[:k] @ directions / np.sqrt(energies[:k, None])
-        guess, previous = mixtures @ product, energies
-        guess /= np.linalg.norm(guess, axis=1, keepdims=True)
-    raise RuntimeError(f"The singular values did not settle within {MAX_PASSES} passes")
-
-
-def _term_sums(matrix: DataFrame, directions: np.ndarray) -> DataFrame:
-    """Per ``term_no``, its weights times its photos' scores: the right singular vectors before scaling."""
-    k, width = directions.shape
-
-    def sum_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = _Rows(batch, width)
-            term_nos, places = np.unique(rows.term_nos, return_inverse=True)
-            sums = np.column_stack([np.bincount(places, rows.weights * rows.scores(line)) for line in directions])
-            yield pa.record_batch({"term_no": term_nos, "loadings": to_lists(sums)})
-
-    partials = matrix.mapInArrow(sum_per_term, "term_no long, loadings array<double>")
-    return partials.groupBy("term_no").agg(_vector_sum("loadings[{0}]", k).alias("loadings"))
-
-
-def _orthonormal(sums: DataFrame, k: int) -> tuple[np.ndarray, DataFrame]:
-    """The singular values, and loadings whose largest value in each component is positive."""
-
-    def gram(batch: pa.RecordBatch) -> np.ndarray:
-        vectors = to_matrix(batch["loadings"])
-        return vectors.T @ vectors
-
-    energies, rotation = np.linalg.eigh(sum_over_batches(sums, gram, (k, k)))
-    singular_values = np.sqrt(energies[::-1])
-    rotation = rotation[:, ::-1] / singular_values
-    values = sums.select(_rotated("loadings", rotation)).select(F.posexplode("loadings"))
+def _first_guess(terms: DataFrame, frequent: list, n_terms: int) -> Lookup:
+    """One direction along each of the most ``frequent`` terms, with noise that lets every other term in."""
+    own = F.array_position(F.lit(frequent), F.col("term"))
+
+    def value(no: Column) -> Column:
+        return (no == own).cast("double") + F.xxhash64("term", no) / (2.0**63 * math.sqrt(n_terms))
+
+    direction = F.transform(F.sequence(F.lit(1), F.lit(len(frequent))), value)
+    return Lookup.stored(terms.select("term", direction.alias("direction")), "term")
+
+
+def _gram_times(chunks: DataFrame, directions: Lookup, mixing: np.ndarray) -> Lookup:
+    """The matrix's Gram matrix times ``directions @ mixing``, by term.
+
+    The Gram matrix of the photos' scores on those directions comes along, in rows that have a ``gram_row``.
+    """
+    width = mixing.shape[1]
+
+    def multiply(chunk: pa.Table) -> pa.Table:
+        entries = chunk["entries"].combine_chunks()
+        photo_ids, weights = (field.to_numpy() for field in entries.flatten().flatten())
+        terms, photos = entries.value_parent_indices().to_numpy(), np.unique(photo_ids, return_inverse=True)[1]
+        lines = mixing.T @ to_matrix(chunk["direction"]).T
+        scores = np.array([np.bincount(photos, weights * line[terms]) for line in lines])
+        sums = np.column_stack([np.bincount(terms, weights * line[photos]) for line in scores])
+        by_term = pa.table({"term": chunk["term"], "direction": to_lists(sums)})
+        gram = pa.table({"direction": to_lists(scores @ scores.T), "gram_row": np.arange(width)})
+        return pa.concat_tables([by_term, gram], promote_options="default")
+
+    schema = f"term {chunks.schema['term'].dataType.simpleString()}, direction array<double>, gram_row long"
+    products = directions.join(chunks).groupBy("chunk").applyInArrow(multiply, schema)
+    totals = products.groupBy("term", "gram_row").agg(_vector_sum("direction[{0}]", width).alias("direction"))
+    return Lookup.stored(totals, "term")
+
+
+def _grams(products: DataFrame, width: int) -> np.ndarray:
+    """The Gram matrices of the photos' scores and of the products."""
+
+    def summarise(batch: pa.RecordBatch) -> np.ndarray:
+        rows, gram_rows = to_matrix(batch["direction"]), batch["gram_row"].fill_null(-1).to_numpy()
+        by_term = rows[gram_rows < 0]
+        return np.array([(np.arange(width)[:, None] == gram_rows) @ rows, by_term.T @ by_term])
+
+    return sum_over_batches(products.select("direction", "gram_row"), summarise, (2, width, width))
+
+
+def _descending_eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    values, vectors = np.linalg.eigh(matrix)
+    return values[::-1], vectors[:, ::-1]
+
+
+def _iterate(chunks: DataFrame, directions: Lookup, width: int, k: int, min_passes: int) -> tuple:
+    """The leading singular values, and a table of directions with the mixing that makes them singular vectors."""
+    mixing = np.eye(width)
+    for pass_no in range(1, MAX_PASSES + 1):
+        directions = _gram_times(chunks, directions, mixing)
+        of_scores, of_products = _grams(directions.table, mixing.shape[1])
+        energies, mixtures = _descending_eigenpairs(of_scores)
+        rank = np.count_nonzero(energies > RANK_CUTOFF * energies[0])
+        to_unit_scores = mixtures[:, :rank] / np.sqrt(energies[:rank])
+        overlaps = to_unit_scores.T @ of_products @ to_unit_scores
+        squared_residuals = overlaps.diagonal() / energies[:rank] - 1
+        squares, rotation = _descending_eigenpairs(overlaps)
+        singular_values = np.sqrt(np.maximum(squares, RANK_CUTOFF * squares[0]))
+        mixing = to_unit_scores @ rotation / singular_values
+        if pass_no >= min_passes and np.all(squared_residuals[:k] <= TOLERANCE**2):
+            return singular_values[:k], directions.table.where("gram_row IS NULL"), mixing[:, :k]
+    raise RuntimeError(f"The singular vectors did not settle within {MAX_PASSES} passes")
+
+
+def _loadings(directions: DataFrame, mixing: np.ndarray) -> DataFrame:
+    """The mixed directions, turned so that the largest value of each is positive."""
+    unmixed = directions.select("term", F.col("direction").alias("loadings"))
+    values = unmixed.select(_rotated("loadings", mixing)).select(F.posexplode("loadings"))
     signs = sorted(values.groupBy("pos").agg(F.expr("if(max(col) >= -min(col), 1, -1)")).collect())
-    return singular_values, sums.select("term_no", _rotated("loadings", rotation * [sign for _, sign in signs]))
+    return unmixed.select("term", _rotated("loadings", mixing * [sign for _, sign in signs]))
 
 
 class SvdModel(NamedTuple):
@@ -152,23 +141,30 @@ class SvdModel(NamedTuple):
         return self.loadings.table.sparkSession.createDataFrame(pa.table(table))
 
 
-def fit_svd(postings: DataFrame, terms: DataFrame, k: int, sketch_width: int = SKETCH_WIDTH) -> SvdModel:
+def fit_svd(postings: DataFrame, terms: DataFrame, k: int) -> SvdModel:
     """The ``k`` leading components, or fewer if the rank is lower, of ``(photo_id, term, weight)`` postings.
 
     ``terms`` lists the vocabulary with each term's ``doc_freq``. A term that no photo holds loads zero.
+    The postings are read twice, so checkpoint costly ones.
     """
-    used = number_rows(terms.where("doc_freq > 0"), [F.desc("doc_freq"), "term"], "term_no", start=0)
-    used = used.selectExpr("term", "term_no", f"if(term_no < {sketch_width} OR xxhash64(term) > 0, 1D, -1D) AS sign")
-    entries = Lookup(used, "term").join(postings.where("weight IS NOT NULL").select("photo_id", "term", "weight"))
-    photos = entries.groupBy("photo_id").agg(F.collect_list(F.struct("term_no", "sign", "weight")).alias("entries"))
-    with cached(checkpoint(photos.select("entries"))) as matrix:
-        n_photos, n_terms = together(postings.sparkSession, matrix.count, used.count)
-        if not n_photos:
-            nothing = terms.select("term", _vector_sum("", 0).alias("loadings"))
-            return SvdModel(np.zeros(0), Lookup(nothing, "term"), 0)
-        directions = _leading_directions(matrix, min(n_terms, sketch_width), k)
-        sums = checkpoint(_term_sums(matrix, directions))
-    singular_values, loadings = _orthonormal(sums, len(directions))
-    named = terms.select("term").join(used.join(loadings, "term_no"), "term", "left")
-    table = named.select("term", F.coalesce("loadings", F.array_repeat(F.lit(0.0), len(directions))).alias("loadings"))
-    return SvdModel(singular_values, Lookup(checkpoint(table), "term"), n_photos)
+    used, postings = terms.where("doc_freq > 0"), postings.where("weight IS NOT NULL")
+    (n_terms, n_postings), frequent, n_photos = together(
+        postings.sparkSession,
+        used.selectExpr("count(*)", "sum(doc_freq)").first,
+        lambda: [row.term for row in used.orderBy(F.desc("doc_freq"), "term").take(2 * k + 10)],
+        postings.select("photo_id").distinct().count,
+    )
+    if not n_photos:
+        return SvdModel(np.zeros(0), Lookup(terms.select("term", _vector_sum("", 0).alias("loadings")), "term"), 0)
+
+    n_chunks = math.ceil(n_postings / CHUNK_POSTINGS)
+    dealt = postings.withColumn("chunk", F.pmod(F.xxhash64("photo_id"), F.lit(n_chunks))).repartition(n_chunks, "chunk")
+    columns = dealt.groupBy("chunk", "term").agg(F.collect_list(F.struct("photo_id", "weight")).alias("entries"))
+    # A component that the first guess misses starts with one part in n_terms, and needs some passes to show.
+    min_passes = max(2, math.ceil(math.log10(n_terms)))
+    with cached(columns) as chunks:
+        guess = _first_guess(used, frequent, n_terms)
+        singular_values, directions, mixing = _iterate(chunks, guess, len(frequent), k, min_passes)
+    named = terms.select("term").join(_loadings(directions, mixing), "term", "left")
+    loadings = F.coalesce("loadings", F.array_repeat(F.lit(0.0), len(singular_values)))
+    return SvdModel(singular_values, Lookup.stored(named.withColumn("loadings", loadings), "term"), n_photos)

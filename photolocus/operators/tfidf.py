@@ -3,12 +3,12 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from photolocus.execution import checkpoint, spread, spread_by, together
+from photolocus.execution import checkpoint, checkpoint_with, spread, spread_by, together
 from photolocus.functions.terms import smoothed_idf, tokenize
 from photolocus.operators.joins import Lookup
 from photolocus.operators.vocabulary import clean_terms, distinct_terms
@@ -47,11 +47,11 @@ def weigh_photos(photos: DataFrame, terms: Lookup, idf: Column) -> DataFrame:
 
 def tfidf(photos: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     """Weigh the terms of distinct photos by their own frequencies; all terms, unless a vocabulary is given."""
-    photos = checkpoint(photos.select("photo_id", "photo_tags"))
+    photos, n_photos = checkpoint_with(photos.select("photo_id", "photo_tags"), F.count("*"))
     frequencies = document_frequencies(photos)
     if vocabulary is not None:
         frequencies = frequencies.join(vocabulary, "term", "left_semi")
-    weights = weigh_photos(photos, Lookup(checkpoint(frequencies), "term"), smoothed_idf("doc_freq", photos.count()))
+    weights = weigh_photos(photos, Lookup.stored(frequencies, "term"), smoothed_idf("doc_freq", n_photos))
     return weights.where(F.col("weight").isNotNull()).select("photo_id", "term", "term_count", "doc_freq", "weight")
 
 
@@ -74,7 +74,7 @@ def weigh_pooled(counts: DataFrame, documents: DataFrame, terms: Lookup, n_docum
     key = documents.columns[0]
     weights = terms.join(counts).withColumn("tf_idf", F.col("term_count") * smoothed_idf("doc_freq", n_documents))
     lengths = weights.groupBy(key).agg(F.expr("sqrt(sum(tf_idf * tf_idf)) AS length"))
-    scaled = Lookup(checkpoint(documents.join(lengths, key)), key).join(weights)
+    scaled = Lookup.stored(documents.join(lengths, key), key).join(weights)
     return scaled.selectExpr(*documents.columns, "term", "term_count", "doc_freq", "tf_idf / length AS weight")
 
 
@@ -97,11 +97,11 @@ class TagSpace:
         """Training photos with null tags are left out; test photos with null tags count as empty."""
         tagged = train.where(F.col("photo_tags").isNotNull())
         vocabulary = clean_terms(distinct_terms(test)).join(document_frequencies(test, "test_freq"), "term", "left")
-        train, vocabulary = together(train.sparkSession, lambda: checkpoint(tagged), lambda: checkpoint(vocabulary))
+        train, n_train = checkpoint_with(tagged, F.count("*"))
         terms = vocabulary.join(document_frequencies(train), "term", "left").fillna(0)
         terms = terms.withColumn("term_id", F.monotonically_increasing_id())
-        statistics = together(train.sparkSession, lambda: Lookup(checkpoint(terms), "term"), train.count, test.count)
-        return cls(train, test, *statistics)
+        terms, n_test = together(train.sparkSession, partial(Lookup.stored, terms, "term"), test.count)
+        return cls(train, test, terms, n_train, n_test)
 
     @property
     def vocabulary(self) -> DataFrame:
@@ -111,6 +111,11 @@ class TagSpace:
     def train_vectors(self) -> DataFrame:
         return weigh_photos(self.train, self.terms, smoothed_idf("doc_freq", self.n_train))
 
+    @cached_property
+    def train_matrix(self) -> DataFrame:
+        """The weights of :attr:`train_vectors`, stored for jobs that read them several times."""
+        return checkpoint(self.train_vectors.select("photo_id", "term", "weight"))
+
     def test_vectors(self, training_idf: bool = False) -> DataFrame:
         """The test photos' postings, weighed by their own frequencies or by the training photos'."""
         idf = smoothed_idf("doc_freq", self.n_train) if training_idf else smoothed_idf("test_freq", self.n_test)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from photolocus.execution import checkpoint, spread, together
+from photolocus.execution import cached, checkpoint, spread, together
 from photolocus.functions.geo import POINT
 from photolocus.operators import cleaning, dedup
 from photolocus.operators.merging import stack
@@ -127,14 +127,13 @@ def dedup_bulk_uploads(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Keep one photo per user, tag string and map cell; writes the stages ``same_point`` and ``same_cell``."""
     data = Workspace(spark, data_dir, output_dir)
     out = data.folder("dedup_bulk_uploads")
-    same_point = checkpoint(dedup.collapse_same_point(data.table("train_photos").select(PHOTO_COLUMNS)))
-    same_cell = checkpoint(dedup.collapse_bulk_uploads(same_point))
-    together(
-        spark,
-        lambda: write_csv(with_exchange_headers(same_point), f"{out}/same_point"),
-        lambda: write_csv(with_exchange_headers(same_cell), f"{out}/same_cell"),
-    )
-    return same_cell
+    with cached(dedup.collapse_same_point(data.table("train_photos").select(PHOTO_COLUMNS))) as same_point:
+        same_cell, _ = together(
+            spark,
+            lambda: store_csv(with_exchange_headers(dedup.collapse_bulk_uploads(same_point)), f"{out}/same_cell"),
+            lambda: write_csv(with_exchange_headers(same_point), f"{out}/same_point"),
+        )
+    return same_cell.toDF(*same_point.columns)
 
 
 def dedup_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,8 +70,8 @@ def svd_tag_components(spark: SparkSession, data_dir: str, output_dir: str | Non
     data = Workspace(spark, data_dir, output_dir)
     out = data.folder("svd_tag_components")
     space = tag_space(data)
-    model = fit_svd(space.train_vectors, space.terms.table, SVD_COMPONENTS)
-    vectors = stack({"train": model.project(space.train_vectors), "test": model.project(space.test_vectors())}, "side")
+    model = fit_svd(space.train_matrix, space.terms.table, SVD_COMPONENTS)
+    vectors = stack({"train": model.project(space.train_matrix), "test": model.project(space.test_vectors())}, "side")
     together(
         spark,
         lambda: model.loadings.table.write.parquet(f"{out}/loadings", "overwrite"),
