@@ -29,21 +29,21 @@ def box_distances(queries: np.ndarray, lows: np.ndarray, highs: np.ndarray, powe
     return np.vstack([_total(np.clip(part, lows, highs) - part, power) for part in parts])
 
 
-def closest_pivots(vectors: np.ndarray, pivots: np.ndarray, n: int) -> np.ndarray:
-    """The ``n`` pivots nearest to each vector in a straight line, nearest first."""
-    lengths = np.square(pivots).sum(axis=1)
-    scores = (lengths - 2 * vectors[rows] @ pivots.T for rows in chunks(len(vectors), len(pivots)))
-    return np.vstack([score.argmin(axis=1)[:, None] if n == 1 else score.argsort(axis=1)[:, :n] for score in scores])
-
-
-def border_distances(
-    queries: np.ndarray, pivots: np.ndarray, home: np.ndarray, extent: float, power: int
-) -> np.ndarray:
-    """How far each query is from being nearer to each pivot than to ``home``. No vector is longer than ``extent``."""
-    normals = pivots - home
-    excess = np.maximum((normals * (pivots + home)).sum(axis=1) / 2 - queries @ normals.T - MARGIN * extent**2, 0)
-    steepness = np.abs(normals).max(axis=1) if power == 1 else np.linalg.norm(normals, axis=1)
-    return (excess / np.where(steepness > 0, steepness, 1)) ** power
+def split_like(vectors: np.ndarray, sample: np.ndarray, max_rows: float) -> np.ndarray:
+    """The part that each vector falls in, once the sample is cut along its most varied axes to ``max_rows`` a part."""
+    parts, n_parts, pending = np.zeros(len(vectors), np.int64), 0, [(sample, np.arange(len(vectors)))]
+    while pending:
+        known, rows = pending.pop()
+        extent = np.ptp(known, axis=0).max()
+        if len(known) <= max_rows or not extent:
+            parts[rows], n_parts = n_parts, n_parts + 1
+            continue
+        axis = ((known - known[0]) / extent).var(axis=0).argmax()
+        values = known[:, axis]
+        cut = min(np.clip(values.mean(), *np.quantile(values, [1 / 16, 15 / 16])), values[values < values.max()].max())
+        is_low = vectors[rows, axis] <= cut
+        pending += [(known[values <= cut], rows[is_low]), (known[values > cut], rows[~is_low])]
+    return parts
 
 
 def _compact_tiles(vectors: np.ndarray) -> list[np.ndarray]:

@@ -1,40 +1,82 @@
 """Nearest neighbours between dense vectors, such as SVD components or image features.
 
-Candidates are dealt into cells around a bounded sample of pivots. The exact search sends a query to
-its own cell, and then only to the cells whose border and bounding box are within the best distance so far. The
-approximate search sends it to a fixed number of the closest cells. A visit is a cogroup in which both
-sides are cut into bounded slices, and only each query's best ``k`` leave a task.
+Candidates are dealt into a tree of cells. A cell with too many is cut where a sample of its own members varies
+most, level after level, so the leaves have a fixed size however many candidates there are. Each level's bounding
+boxes are a table. A query walks down to its nearest leaf, and then to all leaves whose boxes are within the best
+distance so far. Both sides of a cell are cut into bounded slices, and only each query's best ``k`` leave a task.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from photolocus.execution import checkpoint, shuffle_width, together
+from photolocus.execution import checkpoint, checkpoint_with, shuffle_width
 from photolocus.functions.numbers import DISTANCE_DECIMALS, digest
-from photolocus.kernels.arrays import to_lists, to_matrix
-from photolocus.kernels.neighbours import border_distances, box_distances, chunks, closest_pivots, top_k
+from photolocus.kernels.arrays import to_matrix
+from photolocus.kernels.neighbours import box_distances, chunks, split_like, top_k
 from photolocus.operators.joins import Lookup, split_hot_keys
 from photolocus.operators.ranking import top_per_group
-from photolocus.operators.sampling import draw
 
 MANHATTAN, SQUARED_EUCLIDEAN = 1, 2
 
-# Pivots and boxes go to every task, so both their number and their values are limited.
-MAX_CELLS = 16_384
-MAX_PIVOT_VALUES = 1 << 20
+# A cell is cut by a sample of about this many members, into parts that each hold about this many of the sample.
+SPLIT_SAMPLE, PART_SAMPLE = 8192, 32
 # What one call of the kernel holds in memory.
 MAX_SLICE_CANDIDATES = 65_536
 MAX_SLICE_VALUES = 1 << 21
-MIN_SLICE_QUERIES = 512
-CALIBRATION_QUERIES = 400
+SLICE_QUERIES = 2048
 
-_CELLS = ArrayType(LongType())
+_ROOT = 0
+# A cell's id is its parent's times this odd number plus its own place, wrapping around.
+_ID_STRIDE = 0x2545F4914F6CDD1D
+
+# Takes some rows of one cell and all rows of that cell in another table.
+_Kernel = Callable[[pa.Table, pa.Table], pa.Table]
+
+
+def _extended(rows: DataFrame, added: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(added)])
+
+
+def _in_cells(rows: DataFrame, table: DataFrame, kernel: _Kernel, schema: StructType, *slice_rows) -> DataFrame:
+    """Run ``kernel`` on each slice of each cell that both sides have."""
+    columns, nothing = rows.columns, to_arrow_schema(schema).empty_table()
+
+    def run(some: pa.Table, others: pa.Table) -> pa.Table:
+        return kernel(some.select(columns), others) if len(some) and len(others) else nothing
+
+    *sides, keys = split_hot_keys(rows, table, ["cell"], *slice_rows)
+    left, right = (side.repartition(shuffle_width(side.sparkSession), *keys).groupBy(*keys) for side in sides)
+    return left.cogroup(right).applyInArrow(run, schema)
+
+
+def _at_root(rows: DataFrame, table: DataFrame, kernel: _Kernel, schema: StructType) -> DataFrame:
+    """Like :func:`_in_cells` without a shuffle, as there is just one cell's sample or boxes to send to every task."""
+    others = table.toArrow()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from kernel(pa.table(batch), others).to_batches()
+
+    return rows.mapInArrow(run, schema)
+
+
+def _boxes(members: DataFrame) -> DataFrame:
+    """Each ``child`` of each ``cell``, with its ``n_members`` and their least and greatest values per axis."""
+    values = members.select("cell", "child", F.posexplode("vector").alias("axis", "value"))
+    axes = values.groupBy("cell", "child", "axis").agg(
+        F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    limits = F.sort_array(F.collect_list(F.struct("axis", "low", "high"))).alias("limits")
+    boxes = axes.groupBy("cell", "child").agg(F.max("n").alias("n_members"), limits)
+    return boxes.select("cell", "child", "n_members", "limits.low", "limits.high")
 
 
 class DenseIndex:
@@ -50,147 +92,109 @@ class DenseIndex:
         candidates: DataFrame,
         k: int = 1,
         metric: int = MANHATTAN,
-        cell_size: int = 2048,
+        cell_size: int = 1024,
         decimals: int = DISTANCE_DECIMALS,
     ):
         self.k, self.metric, self.decimals = k, metric, decimals
         vectors = candidates.selectExpr("bigint(id) AS neighbour_id", "cast(vector AS array<double>) AS vector")
-        distinct = checkpoint(top_per_group(vectors, [F.xxhash64("vector"), "vector"], ["neighbour_id"], k))
-        count, self._width = distinct.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
-        n_cells = min(math.ceil(count / cell_size), math.isqrt(count), MAX_CELLS, MAX_PIVOT_VALUES // self._width)
-        drawn = draw(distinct, n_cells, count, ["neighbour_id"]).collect() if n_cells > 1 else []
-        self._pivots = np.unique([row.vector for row in drawn], axis=0)
-        placed = distinct.select("neighbour_id", "vector", self._closest_cells(1)[0].alias("cell"))
-        self._candidates = checkpoint(placed) if self._has_cells else placed
-
-        # Candidates are repeated for every slice of queries, so those slices grow with the cells.
-        n_candidates = max(1, min(MAX_SLICE_CANDIDATES, MAX_SLICE_VALUES // self._width))
-        n_queries = max(MIN_SLICE_QUERIES, min(count // max(n_cells, 1), n_candidates) // 4)
-        self._slice_rows = n_queries, n_candidates
+        distinct = top_per_group(vectors, [F.xxhash64("vector"), "vector"], ["neighbour_id"], k).drop("rank_no")
+        members, count, width = checkpoint_with(distinct, F.count("*"), F.expr("greatest(max(size(vector)), 1)"))
+        self._slice_rows = max(1, min(MAX_SLICE_CANDIDATES, MAX_SLICE_VALUES // width))
+        members = members.selectExpr("*", f"{_ROOT}L AS cell", f"{count}L AS n_members")
+        self._levels, leaves = [], []
+        n_crowded = int(count > 2 * cell_size)
+        while n_crowded:
+            placed = checkpoint(self._split(members, cell_size))
+            boxes = _boxes(placed).withColumn("is_leaf", F.expr(f"n_members <= {2 * cell_size} OR low = high"))
+            boxes, n_crowded = checkpoint_with(boxes, F.expr("count_if(NOT is_leaf)"))
+            self._levels.append(boxes)
+            members = placed.selectExpr("neighbour_id", "vector", "child AS cell")
+            if n_crowded:
+                crowded = Lookup(boxes.where("NOT is_leaf").selectExpr("child AS cell", "n_members"), "cell")
+                leaves.append(crowded.join(members, "left_anti"))
+                members = crowded.join(members)
+        self._candidates = reduce(DataFrame.unionByName, leaves, members.drop("n_members"))
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         """The exact nearest candidates."""
-        return self._search_distinct(queries, self._exact)
-
-    def nearly_nearest(self, queries: DataFrame, factor: float = 1.1, share: float = 0.9) -> DataFrame:
-        """Candidates within ``factor`` times the best distance for at least ``share`` of the queries.
-
-        How many cells that takes depends on the data, so it is measured on a sample that is searched exactly.
-        """
-
-        def approximate(distinct: DataFrame) -> DataFrame:
-            n_visits = self._visits_needed(distinct, factor, share) if self._has_cells else 1
-            return self._rank(self._visit(checkpoint(distinct.withColumn("cells", self._closest_cells(n_visits)))))
-
-        return self._search_distinct(queries, approximate)
-
-    @property
-    def _has_cells(self) -> bool:
-        return len(self._pivots) > 1
-
-    def _search_distinct(self, queries: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
         vector = F.col("vector").cast("array<double>")
         keyed = checkpoint(queries.select("id", vector.alias("vector"), digest(vector).alias("query")))
         distinct = keyed.select("query", "vector").dropDuplicates(["query"]).withColumn("bound", F.lit(math.inf))
-        best = checkpoint(search(distinct).select("query", "rank_no", "neighbour_id", "distance"))
-        return Lookup(best, "query").join(keyed.select("id", "query")).drop("query")
-
-    def _exact(self, queries: DataFrame) -> DataFrame:
-        """Search each query's own cell, and then the cells that could hold something nearer."""
-        at_home = queries.withColumn("cells", self._closest_cells(1))
-        if not self._has_cells:
-            return self._rank(self._visit(at_home))
-        best, other_cells = together(
-            queries.sparkSession,
-            lambda: checkpoint(self._rank(self._visit(checkpoint(at_home), "vector", "cell"))),
-            self._other_cells_in_reach,
-        )
-        kth = F.coalesce(F.max(F.when(F.col("rank_no") == self.k, F.col("distance"))), F.lit(math.inf))
-        bounded = best.groupBy("query", "cell").agg(F.first("vector").alias("vector"), kth.alias("bound"))
-        by_home = bounded.sortWithinPartitions("cell")
-        found = self._visit(checkpoint(by_home.withColumn("cells", other_cells)))
-        return self._rank(found.union(best.select(found.columns)))
-
-    def _visits_needed(self, queries: DataFrame, factor: float, share: float) -> int:
-        """How many of the closest cells give enough sampled queries ``k`` neighbours that are good enough."""
-        sample = draw(queries, CALIBRATION_QUERIES, queries.count(), ["query"])
-        found = self._visit(checkpoint(sample.withColumn("cells", self._closest_cells(len(self._pivots)))), "visit_no")
-        ranked = found.withColumn("rank_no", F.row_number().over(Window.partitionBy("query").orderBy("distance")))
-        kth = F.max(F.when(F.col("rank_no") <= self.k, F.col("distance"))).over(Window.partitionBy("query"))
-        good = ranked.withColumn("kth", kth).where(F.col("distance") <= F.col("kth") * factor)
-        needs = top_per_group(good, ["query"], ["visit_no"], self.k).groupBy("query").agg(F.max("visit_no"))
-        last_visits = [row[1] for row in needs.collect()] or [0]
-        # Four standard errors of headroom carry the share over from the sample to all queries.
-        safe_share = min(1.0, share + 4 * math.sqrt(share * (1 - share) / len(last_visits)))
-        return max(self.k, 1 + int(np.quantile(last_visits, safe_share, method="higher")))
-
-    def _closest_cells(self, n: int) -> Column:
-        if not self._has_cells:
-            return F.expr("array(0L)")
-        pivots = self._pivots
-
-        def closest_cells(vectors: pa.Array) -> pa.Array:
-            return to_lists(closest_pivots(to_matrix(vectors), pivots, n))
-
-        return F.arrow_udf(closest_cells, _CELLS)("vector")
-
-    def _other_cells_in_reach(self) -> Column:
-        """The cells besides a query's own ``cell`` that come within its ``bound``. One box per cell is collected."""
-        values = self._candidates.select("cell", F.posexplode("vector").alias("axis", "value"))
-        limits = values.groupBy("cell", "axis").agg(F.min("value").alias("low"), F.max("value").alias("high"))
-        boxes = limits.toArrow().sort_by([("cell", "ascending"), ("axis", "ascending")])
-        lows, highs = (boxes[name].to_numpy().reshape(-1, self._width) for name in ("low", "high"))
-        cells, extent = boxes["cell"].to_numpy()[:: self._width], np.linalg.norm(np.maximum(-lows, highs), axis=1).max()
-        pivots, metric, decimals = self._pivots, self.metric, self.decimals
-
-        def in_reach(queries: np.ndarray, bounds: np.ndarray, home: int) -> list[np.ndarray]:
-            to_border = border_distances(queries, pivots[cells], pivots[home], extent, metric)
-            at_least = np.round(np.maximum(to_border, box_distances(queries, lows, highs, metric)), decimals)
-            return [cells[near] for near in (at_least <= bounds[:, None]) & (cells != home)]
-
-        def other_cells_in_reach(vectors: pa.Array, bounds: pa.Array, homes: pa.Array) -> pa.Array:
-            queries, bounds, homes, wanted = to_matrix(vectors), bounds.to_numpy(), homes.to_numpy(), []
-            for neighbours in np.split(np.arange(len(homes)), np.flatnonzero(np.diff(homes)) + 1):
-                for rows in (neighbours[chunk] for chunk in chunks(len(neighbours), len(cells))):
-                    wanted += in_reach(queries[rows], bounds[rows], homes[rows[0]])
-            return pa.array(wanted, pa.list_(pa.int64()))
-
-        return F.arrow_udf(other_cells_in_reach, _CELLS)("vector", "bound", "cell")
-
-    def _visit(self, queries: DataFrame, *carried: str) -> DataFrame:
-        """Each query's best ``k`` from every slice of each of its ``cells``, with the ``carried`` columns."""
-        visits = queries.select("query", "vector", "bound", F.posexplode("cells").alias("visit_no", "cell"))
+        best = self._rank(self._scan(self._walk(distinct, nearest_only=True), "vector", "cell"))
+        if self._levels:
+            best = checkpoint(best)
+            kth = F.coalesce(F.max(F.when(F.col("rank_no") == self.k, F.col("distance"))), F.lit(math.inf))
+            homes = best.groupBy("query", F.col("cell").alias("home"))
+            bounded = homes.agg(F.first("vector").alias("vector"), kth.alias("bound"))
+            found = self._scan(self._walk(bounded, nearest_only=False).where("cell <> home"))
+            best = self._rank(found.union(best.select(found.columns)))
+        answers = Lookup.stored(best.select("query", "rank_no", "neighbour_id", "distance"), "query")
+        return answers.join(keyed.select("id", "query")).drop("query")
+
+    def _at_level(self, depth: int, rows: DataFrame, table: DataFrame, kernel: _Kernel, added: str) -> DataFrame:
+        if not depth:
+            return _at_root(rows, table, kernel, _extended(rows, added))
+        return _in_cells(rows, table, kernel, _extended(rows, added), self._slice_rows, None)
+
+    def _split(self, members: DataFrame, cell_size: int) -> DataFrame:
+        """Add each member's ``child`` cell. All slices of a cell see the same sample, and so make the same cuts."""
+        depth, sample_size = len(self._levels), max(min(SPLIT_SAMPLE, self._slice_rows), 4 * PART_SAMPLE)
+        sample = members.where(f"pmod(xxhash64(neighbour_id, {depth}), n_members) < {sample_size}")
+        sample = sample.toDF(*sample.columns)
+
+        def split(some: pa.Table, sample: pa.Table) -> pa.Table:
+            share = len(sample) / some["n_members"][0].as_py()
+            known = to_matrix(sample.sort_by("neighbour_id")["vector"])
+            parts = split_like(to_matrix(some["vector"]), known, max(cell_size * share, min(cell_size, PART_SAMPLE)))
+            return some.append_column("child", [some["cell"].to_numpy() * _ID_STRIDE + parts + 1])
+
+        return self._at_level(depth, members, checkpoint(sample) if depth else sample, split, "child long")
+
+    def _walk(self, queries: DataFrame, nearest_only: bool) -> DataFrame:
+        """A row for each query and leaf ``cell`` whose box is within its ``bound``, or else for one near leaf."""
+        metric, decimals = self.metric, self.decimals
+
+        def step(some: pa.Table, boxes: pa.Table) -> pa.Table:
+            vectors, bounds, boxes = to_matrix(some["vector"]), some["bound"].to_numpy(), boxes.sort_by("child")
+            lows, highs, wanted = to_matrix(boxes["low"]), to_matrix(boxes["high"]), []
+            for rows in chunks(len(vectors), len(boxes)):
+                gaps = np.round(box_distances(vectors[rows], lows, highs, metric), decimals)
+                is_nearest = np.arange(len(boxes)) == gaps.argmin(axis=1, keepdims=True)
+                wanted.append(is_nearest if nearest_only else gaps <= bounds[rows, None])
+            owners, chosen = np.nonzero(np.vstack(wanted))
+            children = boxes.select(["child", "is_leaf"]).to_struct_array().combine_chunks().take(chosen)
+            starts = np.searchsorted(owners, np.arange(len(some) + 1)).astype(np.int32)
+            return some.append_column("next", pa.ListArray.from_arrays(starts, children))
+
+        walking, arrived = queries.selectExpr("*", f"{_ROOT}L AS cell"), []
+        for depth, boxes in enumerate(self._levels):
+            steps = self._at_level(depth, walking, boxes, step, "next array<struct<child: long, is_leaf: boolean>>")
+            moved = checkpoint(steps).select(*queries.columns, F.inline("next").alias("cell", "is_leaf"))
+            arrived.append(moved.where("is_leaf").drop("is_leaf"))
+            walking = moved.where("NOT is_leaf").drop("is_leaf")
+        return reduce(DataFrame.union, arrived) if arrived else walking
+
+    def _scan(self, visits: DataFrame, *carried: str) -> DataFrame:
+        """Each query's best ``k`` from every slice of the leaves that it visits, with the ``carried`` columns."""
         kept, settings = ["query", *carried], (self.k, self.metric, self.decimals)
 
-        def search_slice(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            best, ids = np.empty((0, 0)), np.empty((0, 0), np.int64)
-            if len(visitors) and len(residents):
-                best, ids = top_k(
-                    to_matrix(visitors["vector"]),
-                    visitors["bound"].to_numpy(),
-                    to_matrix(residents["vector"]),
-                    residents["neighbour_id"].to_numpy(),
-                    *settings,
-                )
+        def scan(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+            asked = to_matrix(visitors["vector"]), visitors["bound"].to_numpy()
+            best, ids = top_k(*asked, to_matrix(residents["vector"]), residents["neighbour_id"].to_numpy(), *settings)
             filled = np.nonzero(np.isfinite(best))
             answers = visitors.select(kept).take(filled[0])
             return answers.append_column("neighbour_id", [ids[filled]]).append_column("distance", [best[filled]])
 
-        *sides, keys = split_hot_keys(visits, self._candidates, ["cell"], *self._slice_rows)
-        left, right = (side.repartition(shuffle_width(side.sparkSession), *keys).groupBy(*keys) for side in sides)
-        schema = StructType([visits.schema[name] for name in kept]).add("neighbour_id", LongType())
-        return left.cogroup(right).applyInArrow(search_slice, schema.add("distance", DoubleType()))
+        schema = _extended(visits.select(kept), "neighbour_id long, distance double")
+        return _in_cells(visits, self._candidates, scan, schema, SLICE_QUERIES, self._slice_rows)
 
     def _rank(self, found: DataFrame) -> DataFrame:
         return top_per_group(found, ["query"], ["distance", "neighbour_id"], self.k)
 
 
-def nearest_other(vectors: DataFrame, approximate: bool = False) -> DataFrame:
+def nearest_other(vectors: DataFrame) -> DataFrame:
     """``(id, neighbour_id, distance)``: each vector's nearest other one by Manhattan distance, or nulls."""
-    if approximate:
-        pairs = DenseIndex(vectors, k=2, cell_size=32).nearly_nearest(vectors)
-    else:
-        pairs = DenseIndex(vectors, k=2).nearest(vectors)
+    pairs = DenseIndex(vectors, k=2).nearest(vectors)
     # One of the two nearest is usually the vector itself.
     rank_among_others = F.when(F.col("neighbour_id") != F.col("id"), F.col("rank_no"))
     return pairs.groupBy("id").agg(

@@ -1,11 +1,14 @@
 """Nearest-neighbour searches over tag vectors and dense vectors."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photolocus.functions.geo import PREDICTED_POINT
 from photolocus.functions.numbers import is_finite_vector
 from photolocus.operators.dense_neighbours import nearest_other
+from photolocus.operators.neighbour_graph import nearly_nearest_other
 from photolocus.operators.placing import TagPlacer
 from photolocus.operators.sparse_neighbours import MANHATTAN, SparseIndex
 from photolocus.plans.text import tag_space
@@ -36,17 +39,17 @@ def approx_tag_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.selectExpr("photo_id", "neighbour_id", "1 - sq_distance / 2 AS cosine", *PREDICTED_POINT)
 
 
-def _nearest_embeddings(data: Workspace, approximate: bool) -> DataFrame:
+def _nearest_embeddings(data: Workspace, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
     usable = data.table("embeddings").where((F.size("embedding") == EMBEDDING_WIDTH) & is_finite_vector("embedding"))
     vectors = usable.selectExpr("vec_id AS id", "embedding AS vector")
-    return nearest_other(vectors, approximate).toDF("vec_id", "neighbour_id", "l1_distance")
+    return search(vectors).toDF("vec_id", "neighbour_id", "l1_distance")
 
 
 def knn_dense_manhattan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each complete embedding's exact nearest other one by Manhattan distance."""
-    return _nearest_embeddings(Workspace(spark, data_dir), approximate=False)
+    return _nearest_embeddings(Workspace(spark, data_dir), nearest_other)
 
 
 def approx_dense_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for nine in ten embeddings a neighbour within 1.1 times the best distance, searching few cells."""
-    return _nearest_embeddings(Workspace(spark, data_dir), approximate=True)
+    """Find for nine in ten embeddings a neighbour within 1.1 times the best distance, comparing few pairs."""
+    return _nearest_embeddings(Workspace(spark, data_dir), nearly_nearest_other)

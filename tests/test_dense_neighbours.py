@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from photolocus.kernels.arrays import to_lists
 from photolocus.kernels.neighbours import top_k
-from photolocus.operators import dense_neighbours
+from photolocus.operators import dense_neighbours, neighbour_graph
 from photolocus.operators.dense_neighbours import MANHATTAN, SQUARED_EUCLIDEAN, DenseIndex, nearest_other
 from photolocus.plans.neighbours import approx_dense_neighbours, knn_dense_manhattan
 from tests.support import assert_same_rows, nearest_by_brute_force, read_table, tuples
@@ -36,16 +36,55 @@ def test_one_block_is_searched_exactly(seed, n_candidates, width, k, power):
 
 @pytest.mark.parametrize(("metric", "k"), [(MANHATTAN, 3), (SQUARED_EUCLIDEAN, 1)])
 def test_the_search_over_many_cells_and_slices_is_exact(spark, monkeypatch, metric, k):
-    monkeypatch.setattr(dense_neighbours, "MIN_SLICE_QUERIES", 40)
+    monkeypatch.setattr(dense_neighbours, "SLICE_QUERIES", 40)
     monkeypatch.setattr(dense_neighbours, "MAX_SLICE_CANDIDATES", 50)
     candidates, queries = clumps(1, 1200), clumps(2, 300)
-    found = DenseIndex(table(spark, candidates), k, metric, cell_size=20).nearest(table(spark, queries))
+    index = DenseIndex(table(spark, candidates), k, metric, cell_size=20)
+    found = index.nearest(table(spark, queries))
+    assert len(index._levels) > 1 and index._candidates.groupBy("cell").count().where("count > 40").isEmpty()
     distances = (np.abs(queries[:, None] - candidates) ** metric).sum(axis=2)
     assert_same_rows(found, nearest_by_brute_force(distances, k, "id"))
 
 
-def test_a_lone_vector_has_no_neighbour(spark):
-    assert tuples(nearest_other(table(spark, np.ones((1, 4))))) == [(0, None, None)]
+@pytest.mark.parametrize("search", [nearest_other, neighbour_graph.nearly_nearest_other])
+def test_a_lone_vector_has_no_neighbour_and_copies_have_each_other(spark, search):
+    assert tuples(search(table(spark, np.ones((1, 4))))) == [(0, None, None)]
+    vectors = np.array([[1.0, 1], [1, 1], [4, 0]])
+    assert tuples(search(table(spark, vectors))) == [(0, 1, 0), (1, 0, 0), (2, 0, 4)]
+
+
+def test_exact_work_on_projected_tags_grows_far_slower_than_the_pairs(spark, monkeypatch):
+    n_pairs, scan, random = [], DenseIndex._scan, np.random.default_rng(1)
+
+    def counting(index, visits, *carried):
+        n_pairs[-1] += visits.join(index._candidates.select("cell"), "cell").count()
+        return scan(index, visits, *carried)
+
+    monkeypatch.setattr(DenseIndex, "_scan", counting)
+    weights = (random.random((8000, 300)) < 0.4 / np.arange(1, 301)) * np.log(np.arange(3, 303))
+    weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1)
+    vectors = weights @ np.linalg.eigh(weights.T @ weights)[1][:, -20:]
+    for n_rows in (1000, 8000):
+        n_pairs.append(0)
+        DenseIndex(table(spark, vectors[:n_rows]), k=2, cell_size=32).nearest(table(spark, vectors[:n_rows]))
+    assert n_pairs[1] < 24 * n_pairs[0]
+
+
+def test_approximate_work_on_unstructured_vectors_grows_far_slower_than_the_pairs(spark, monkeypatch):
+    n_pairs, compare = [], neighbour_graph._compare
+
+    def counting(groups, degree):
+        n_pairs[-1] += groups.selectExpr("sum(size(members) * (size(members) - 1) / 2)").first()[0]
+        return compare(groups, degree)
+
+    monkeypatch.setattr(neighbour_graph, "_compare", counting)
+    for n_rows in (1000, 8000):
+        n_pairs.append(0)
+        vectors = np.random.default_rng(n_rows).normal(size=(n_rows, 64))
+        found = tuples(neighbour_graph.nearly_nearest_other(table(spark, vectors)))[:1000]
+        least = [np.partition(np.abs(vectors - vector).sum(axis=1), 1)[1] for vector in vectors[:1000]]
+        assert np.mean([row[2] <= 1.1 * best for row, best in zip(found, least, strict=True)]) >= 0.9
+    assert n_pairs[1] < 24 * n_pairs[0]
 
 
 def test_approximate_neighbours_are_real_and_nine_in_ten_are_close(result_of, data_dir):
