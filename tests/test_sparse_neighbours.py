@@ -39,9 +39,9 @@ def unit(weights: np.ndarray) -> np.ndarray:
 
 @pytest.fixture
 def large_lists(monkeypatch):
-    """Treat these few postings as if there were billions: many bands, and bounds tightened in between."""
+    """Treat these few postings as if there were billions: many bands, read in several rounds."""
     monkeypatch.setattr(sparse_neighbours, "BAND_POSTINGS", 3)
-    monkeypatch.setattr(sparse_neighbours, "SINGLE_PASS_POSTINGS", 0)
+    monkeypatch.setattr(sparse_neighbours, "WIDENING", 8)
 
 
 def test_the_search_is_exact(spark, large_lists):
@@ -80,6 +80,22 @@ def test_a_term_in_every_photo_brings_no_flood_of_pairs(spark, monkeypatch):
     assert sum(measured) <= 2 * n_photos
 
 
+@pytest.mark.parametrize("metric", [SQUARED_EUCLIDEAN, MANHATTAN], ids=["euclidean", "manhattan"])
+def test_bands_stay_small_and_queries_meet_few_of_the_postings_of_their_terms(spark, monkeypatch, metric):
+    n_met, meetings = [], SparseIndex._meetings
+
+    def counting(index, terms, bands):
+        n_met.append((met := meetings(index, terms, bands)).count())
+        return met
+
+    monkeypatch.setattr(SparseIndex, "_meetings", counting)
+    documents, queries = random_weights(7, 3000), random_weights(8, 300)
+    index = SparseIndex(postings(spark, documents, documents), metric=metric)
+    index.nearest(postings(spark, queries, documents))
+    assert index._documents.banded.groupBy("term_id", "band").count().where("count > 16").isEmpty()
+    assert sum(n_met) < 0.1 * (documents > 0).sum(axis=0) @ (queries > 0).sum(axis=0)
+
+
 def test_the_approximate_search_keeps_its_promise_for_every_query(spark, large_lists):
     documents, queries = random_weights(5, 700), random_weights(6, 300)
     found = SparseIndex(postings(spark, documents, documents)).nearly_nearest(
