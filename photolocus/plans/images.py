@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from photolocus.execution import checkpoint, together
+from photolocus.execution import cached, checkpoint, together
 from photolocus.functions.geo import KM_DECIMALS, PREDICTED_POINT
 from photolocus.functions.numbers import is_finite_vector, scientific_text
 from photolocus.kernels.networks import Network
@@ -15,7 +15,7 @@ from photolocus.operators import images
 from photolocus.operators.placing import place_by_vectors
 from photolocus.operators.scoring import with_error_km
 from photolocus.sources.csv_files import write_csv
-from photolocus.sources.images import read_images, write_images
+from photolocus.sources.images import read_images, unpack_pixels, write_images
 from photolocus.sources.models import load_onnx_network, load_tile_network
 from photolocus.sources.sequence_files import read_sequence_files, write_sequence_files
 from photolocus.sources.tables import Workspace
@@ -33,12 +33,23 @@ def supplied_network(data: Workspace) -> Network:
     return load_tile_network(data.table("net_filters"), data.table("net_classes"))
 
 
+def _collection(
+    spark: SparkSession, path: str, input_format: str, decoder: images.Decoder
+) -> tuple[DataFrame, images.Decoder]:
+    """The images at ``path``, and the decoder that their bytes need."""
+    return read_images(spark, path, input_format), unpack_pixels if input_format == "files" else decoder
+
+
 def _store(results: DataFrame, out: str, write: Callable[[DataFrame], None]) -> DataFrame:
-    """Compute the results once, ``write`` and return the good ones, and report the ``counts``."""
-    results = checkpoint(results)
-    good, counts = images.succeeded(results), images.outcome_counts(results)
-    together(results.sparkSession, lambda: write(good), lambda: write_csv(counts, f"{out}/counts"))
-    return good
+    """``write`` the good results and return them without their pictures; report the ``counts``.
+
+    The results are computed once, and a picture is stored only where ``write`` puts it.
+    """
+    with cached(results):
+        write(images.succeeded(results))
+        summaries = checkpoint(results.drop("image_bytes"))
+    write_csv(images.outcome_counts(summaries), f"{out}/counts")
+    return images.succeeded(summaries)
 
 
 def resize_collection(
@@ -55,8 +66,9 @@ def resize_collection(
     Writes the ``pictures``, and the ``counts`` of good and bad images.
     """
     resize = images.fill_images if fill else images.fit_images
-    resized = resize(read_images(spark, path, input_format), decoder=decoder)
-    return _store(resized, out, lambda good: write_images(good, f"{out}/pictures", output_format)).drop("image_bytes")
+    downloads, decoder = _collection(spark, path, input_format, decoder)
+    resized = resize(downloads, decoder=decoder)
+    return _store(resized, out, lambda good: write_images(good, f"{out}/pictures", output_format))
 
 
 def classify_collection(
@@ -72,11 +84,29 @@ def classify_collection(
 
     Writes three text records per image as the SequenceFiles ``features``, and the ``counts``.
     """
-    downloads = read_images(spark, path, input_format)
+    downloads, decoder = _collection(spark, path, input_format, decoder)
     classified = images.extract_features(downloads, network, rescale=rescale, decoder=decoder)
     return _store(classified, out, lambda good: write_sequence_files(images.feature_records(good), f"{out}/features"))
 
 
+def export_collection(
+    spark: SparkSession,
+    path: str,
+    out: str,
+    network: Network,
+    input_format: str = "parquet",
+    rescale: bool = True,
+    decoder: images.Decoder = decode_png,
+) -> DataFrame:
+    """Like :func:`classify_collection`, but writes ``features``, ``scores`` and ten ``labels`` as lines of text."""
+    downloads, decoder = _collection(spark, path, input_format, decoder)
+    classified = images.extract_features(downloads, network, EXPORTED_LABELS, rescale, decoder)
+    classified = checkpoint(images.succeeded(classified))
+    exports = images.feature_lines(classified)
+    together(spark, *[partial(write_lines, lines, f"{out}/{name}") for name, lines in exports.items()])
+    return classified
+
+
 def rescale_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Shrink every downloaded image onto a 224×224 canvas; writes ``pictures`` and ``counts``."""
     data = Workspace(spark, data_dir, output_dir)
@@ -112,22 +142,26 @@ def export_image_labels(spark: SparkSession, data_dir: str, output_dir: str | No
     """Name every image's ten most likely classes; writes ``features``, ``scores`` and ``labels`` as text."""
     data = Workspace(spark, data_dir, output_dir)
     out = data.folder("export_image_labels")
-    classified = images.extract_features(_downloads(data), supplied_network(data), top=EXPORTED_LABELS)
-    classified = checkpoint(images.succeeded(classified))
-    exports = images.feature_lines(classified)
-    together(spark, *[partial(write_lines, lines, f"{out}/{name}") for name, lines in exports.items()])
-    return images.top_classes(classified)
+    return images.top_classes(export_collection(spark, data.path("photo_images"), out, supplied_network(data)))
 
 
-def image_tensors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every image among the ``tensors``, mean-centred and channels first, and return a check of each."""
-    data = Workspace(spark, data_dir, output_dir)
-    path = f"{data.folder('image_tensors')}/tensors"
-    tensors = images.succeeded(images.image_tensors(_downloads(data)))
+def _store_tensors(data: Workspace, job: str, channels_first: bool) -> DataFrame:
+    path = f"{data.folder(job)}/tensors"
+    tensors = images.succeeded(images.image_tensors(_downloads(data), channels_first))
     # Parquet would otherwise buffer a hundred of these very large values before it looks at their size.
     large_values = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
     tensors.write.options(**large_values).parquet(path, "overwrite", compression="zstd")
-    return spark.read.schema(tensors.schema).parquet(path).drop("shape", "tensor")
+    return data.spark.read.schema(tensors.schema).parquet(path).drop("shape", "tensor")
+
+
+def image_tensors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every image among the ``tensors``, mean-centred and channels first, and return a check of each."""
+    return _store_tensors(Workspace(spark, data_dir, output_dir), "image_tensors", channels_first=True)
+
+
+def channels_last_tensors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the same ``tensors`` by row, column and channel, for networks that take their channels last."""
+    return _store_tensors(Workspace(spark, data_dir, output_dir), "channels_last_tensors", channels_first=False)
 
 
 def image_job_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,31 @@
 """Image collections, as tables with a ``photo_id`` and the encoded ``image_bytes``."""
 
-from collections.abc import Iterator
+import struct
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photolocus.execution import spread
-from photolocus.kernels.png import encode_png
+from photolocus.kernels.png import NotAnImage
+from photolocus.operators.joins import Lookup
 from photolocus.sources.sequence_files import read_sequence_files, write_sequence_files
 
 OUTPUT_FORMATS = ("parquet", "sequence")
 INPUT_FORMATS = (*OUTPUT_FORMATS, "files")
 
+# How PNG, JPEG, GIF, BMP and TIFF files start, in hexadecimal.
+_SIGNATURES = "^(89504E470D0A1A0A|FFD8FF|47494638|424D|49492A00|4D4D002A)"
+# What precedes the pixels that the JVM has decoded: height, width and channels, or one of two failures.
+_SHAPE = ">iii"
+_BROKEN, _NOT_AN_IMAGE = -1, -2
+
 
 def read_images(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
-    """Read an image table, SequenceFiles of photo id to image, or a folder of image files named by photo id."""
+    """Read an image table, SequenceFiles of photo id to image, or a folder of image files named by photo id.
+
+    The JVM decodes the files of a folder, so their bytes are pixels already: read them with :func:`unpack_pixels`.
+    """
     if input_format == "parquet":
         return spread(spark.read.parquet(path))
     if input_format == "sequence":
@@ -36,20 +45,33 @@ def write_images(images: DataFrame, path: str, output_format: str = "sequence")
         raise ValueError(f"The image format must be one of {OUTPUT_FORMATS}, not {output_format!r}")
 
 
+def unpack_pixels(data: bytes) -> np.ndarray:
+    """The decoder for a folder of image files. It fails as a decoder of the files' own bytes would."""
+    height, width, n_channels = struct.unpack_from(_SHAPE, data)
+    if height == _NOT_AN_IMAGE:
+        raise NotAnImage
+    if height == _BROKEN:
+        raise ValueError("the image is damaged")
+    pixels = np.frombuffer(data, np.uint8, offset=struct.calcsize(_SHAPE)).reshape(height, width, n_channels)
+    return np.broadcast_to(pixels[:, :, :3], (height, width, 3))
+
+
+def _four_bytes(number: Column) -> Column:
+    return F.unhex(F.format_string("%08x", number))
+
+
 def _read_image_files(spark: SparkSession, path: str) -> DataFrame:
-    """Let the JVM decode JPEG and whatever else it knows. A file that it cannot read has no bytes."""
-
-    def as_png(image: dict) -> bytes | None:
-        if image["height"] < 0:
-            return None
-        pixels = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
-        return encode_png(np.broadcast_to(pixels[:, :, :3], (*pixels.shape[:2], 3)))
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            encoded = pa.array((as_png(image.as_py()) for image in batch["image"]), pa.binary())
-            yield pa.record_batch({"photo_id": batch["photo_id"], "image_bytes": encoded})
-
-    files = spark.read.format("image").load(path, recursiveFileLookup=True)
-    named = files.select(F.regexp_extract("image.origin", r"([^/.]*)[^/]*\z", 1).alias("photo_id"), "image")
-    return named.mapInArrow(convert, "photo_id string, image_bytes binary")
+    """Let the JVM decode JPEG and whatever else it knows. Spark lists no file that is empty."""
+
+    def scan(file_format: str) -> DataFrame:
+        files = spark.read.format(file_format).load(path, recursiveFileLookup=True)
+        return files.select("*", F.input_file_name().alias("uri"))
+
+    strangers = scan("binaryFile").where(~F.hex(F.substring("content", 1, 8)).rlike(_SIGNATURES))
+    failures = Lookup.stored(strangers.select("uri", F.lit(_NOT_AN_IMAGE).alias("failure")), "uri")
+    height = F.when(F.col("image.height") < 0, F.coalesce("failure", F.lit(_BROKEN))).otherwise(F.col("image.height"))
+    shape = map(_four_bytes, [height, F.col("image.width"), F.col("image.nChannels")])
+    return failures.join(scan("image"), "left").select(
+        F.regexp_extract("image.origin", r"([^/.]*)[^/]*\z", 1).alias("photo_id"),
+        F.concat(*shape, "image.data").alias("image_bytes"),
+    )
