@@ -32,11 +32,15 @@ def haversine_km(
 ) -> Column:
     """Great-circle distance; null if a coordinate is null."""
     north_a, north_b = F.radians(latitude_a), F.radians(latitude_b)
-    north = F.sin((north_b - north_a) / 2)
-    east = F.sin((F.radians(longitude_b) - F.radians(longitude_a)) / 2)
-    haversine = north * north + F.cos(north_a) * F.cos(north_b) * east * east
-    # Antipodes can come out a hair above 1. ``least`` would also turn a null into 1.
-    return F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine))) * (2 * radius_km)
+    half_east = (F.radians(longitude_b) - F.radians(longitude_a)) / 2
+
+    def half_chord(north: Column, east: Column) -> Column:
+        return F.sqrt(north * north + F.cos(north_a) * F.cos(north_b) * east * east)
+
+    direct = half_chord(F.sin((north_b - north_a) / 2), F.sin(half_east))
+    # Close to 1 the arc sine loses half its digits, so a far point is measured from its antipode.
+    to_antipode = half_chord(F.sin((north_b + north_a) / 2), F.cos(half_east))
+    return F.when(direct > 0.9, F.acos(to_antipode)).otherwise(F.asin(direct)) * (2 * radius_km)
 
 
 def degree_distance(

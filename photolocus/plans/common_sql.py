@@ -22,9 +22,10 @@ def snapped(scale: int = 100) -> str:
 
 
 def haversine(lat_a: str, lon_a: str, lat_b: str, lon_b: str, radius: float) -> str:
-    north, east = f"sin(radians({lat_b} - {lat_a}) / 2)", f"sin(radians({lon_b} - {lon_a}) / 2)"
-    value = f"{north} ** 2 + cos(radians({lat_a})) * cos(radians({lat_b})) * {east} ** 2"
-    return f"(CASE WHEN {lat_a} + {lat_b} IS NOT NULL THEN 2 * {radius} * asin(sqrt(least({value}, 1))) END)"
+    cosines, half_east = f"cos(radians({lat_a})) * cos(radians({lat_b}))", f"radians({lon_b} - {lon_a}) / 2"
+    value = f"sin(radians({lat_b} - {lat_a}) / 2) ** 2 + {cosines} * sin({half_east}) ** 2"
+    complement = f"sin(radians({lat_b} + {lat_a}) / 2) ** 2 + {cosines} * cos({half_east}) ** 2"
+    return f"(2 * {radius} * atan2(sqrt({value}), sqrt({complement})))"
 
 
 def lower(text: str) -> str:
