@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from photolocus.catalog import JOBS, writes_outputs
 from photolocus.kernels.png import decode_png
 from photolocus.operators.images import decode_with_pillow
-from photolocus.plans import end_to_end, images, scoring
+from photolocus.operators.merging import stack
+from photolocus.plans import end_to_end, images, placing, scoring
 from photolocus.session import build_session
-from photolocus.sources.csv_files import read_csv
+from photolocus.sources.csv_files import store_csv, write_csv
+from photolocus.sources.csv_records import field_types, parse_records, read_csv_blocks
 from photolocus.sources.images import INPUT_FORMATS, OUTPUT_FORMATS
-from photolocus.sources.metadata_files import read_metadata_files
 from photolocus.sources.models import load_onnx_network, read_model_file
 from photolocus.sources.stages import Stages
 from photolocus.sources.tables import SCHEMAS, Workspace
@@ -35,18 +36,30 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Combine CSV shards, whose columns are in the declared order, into a new input table."""
-    data = Workspace(spark, options.output)
-    shards = read_csv(spark, options.shards, SCHEMAS[options.table], options.header, options.charset, line_end=None)
-    shards.write.parquet(data.path(options.table))
-    return data.table(options.table)
+    """Combine CSV shards into a new input table, setting damaged records aside, and count both kinds.
+
+    The columns must be in the declared order. The first one, and any photo id, must be filled.
+    """
+    types = field_types(SCHEMAS[options.table])
+    blocks = read_csv_blocks(spark, options.shards, options.charset, options.header)
+    accepted, rejected = parse_records(blocks, types, required=[next(iter(types)), "photo_id"])
+    accepted.select(*types).write.parquet(Workspace(spark, options.output).path(options.table))
+    write_csv(rejected, f"{options.output}/quarantine/{options.table}")
+    return stack({"accepted": accepted.select(), "rejected": rejected.select()}, "status").groupBy("status").count()
+
+
+def _place(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Place the photos of one test set by their tags, without regard to the other sets."""
+    data = Workspace(spark, options.data)
+    placed = placing.place_one_test_set(data.located_photos("photo_tags"), data.table("test_photos"), options.test_set)
+    return store_csv(placed, f"{options.output}/predictions")
 
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn raw files into the clean training table; with ground truth, also place and score its photos."""
     stages = Stages(spark, options.output)
     stages.claim(options.metadata + options.coordinates + options.truth)
-    files = read_metadata_files(spark, options.metadata, options.charset, options.header)
+    files = read_csv_blocks(spark, options.metadata, options.charset, options.header)
     lines = read_text_lines(spark, options.coordinates, "training")
     if not options.truth:
         return end_to_end.prepare_raw_files(files, lines, stages)
@@ -74,9 +87,8 @@ def _classify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         network = load_onnx_network(spark, read_model_file(spark, model_path), class_names)
     else:
         network = images.supplied_network(Workspace(spark, options.tables))
-    return images.classify_collection(
-        spark, options.input, options.output, network, options.format, options.rescale, options.decoder
-    )
+    classify = images.export_collection if options.text else images.classify_collection
+    return classify(spark, options.input, options.output, network, options.format, options.rescale, options.decoder)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -103,6 +115,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'photolocus list'")
     run.add_argument("--data", required=True, help="the folder of input tables")
 
+    place = command("place", _place)
+    place.add_argument("test_set", type=int)
+    place.add_argument("--data", required=True, help="the folder of input tables")
+
     load, prepare = command("load", _load), command("prepare", _prepare)
     for csv_command in (load, prepare):
         csv_command.add_argument("--charset", default="UTF-8", help="of the CSV files, such as ISO-8859-1")
@@ -133,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     resize.add_argument("--to", choices=OUTPUT_FORMATS, default="sequence", help="the format to write")
     resize.add_argument("--fill", action="store_true", help="crop instead of padding")
     classify.add_argument("--rescale", action=argparse.BooleanOptionalAction, default=True)
+    classify.add_argument("--text", action="store_true", help="write features, scores and labels as lines of text")
     network = classify.add_mutually_exclusive_group(required=True)
     network.add_argument("--tables", help="a folder with the tables net_filters and net_classes")
     network.add_argument("--onnx", nargs=2, metavar=("MODEL", "NAMES"), help="a model and a file of its class names")

@@ -1,5 +1,6 @@
 """Scoring submitted runs against the ground truth."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,8 @@ def _write_estimate_pairs(pairs: DataFrame, path: str, run: str) -> None:
     text_files.write_lines(pairs.select(run, F.concat_ws(" ", "est_error", "error_km")), path, partition_by=[run])
 
 
-def score_lines(lines: DataFrame, out: str, with_estimates: bool = False) -> DataFrame:
-    """Score the run files in a table of text lines against its truth files.
+def score_lines(lines: DataFrame, runs: DataFrame, out: str, with_estimates: bool = False) -> DataFrame:
+    """Score each ``file_name`` in ``runs``, with or without lines, against the truth files of a table of text lines.
 
     Writes, per run, the ``details`` of each matched photo and a ``summary``, and on request the
     ``estimates``: pairs of estimated and true error.
@@ -38,7 +39,6 @@ def score_lines(lines: DataFrame, out: str, with_estimates: bool = False) -> Dat
     details = scored.where("error_km IS NOT NULL").select("file_name", *DETAIL_HEADERS).withColumnsRenamed(
         DETAIL_HEADERS
     )
-    runs = parsed.where("file_kind = 'run'").select("file_name")
     summary = checkpoint(
         scoring.accuracy_km(scoring.including(scored, runs), ["file_name"]).selectExpr(
             "file_name",
@@ -67,17 +67,13 @@ def score_files(
     """Read run files and ground-truth files as text, and score them as :func:`score_lines` does."""
     if not (run_paths and truth_paths and out):
         raise ValueError("Scoring needs run files, ground-truth files and an output folder")
-    runs = text_files.read_text_lines(spark, run_paths, "run")
-    return score_lines(runs.union(text_files.read_text_lines(spark, truth_paths, "truth")), out, with_estimates)
-
-
-def score_run_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Report each run file's coverage, accuracy within six distances and median error.
-
-    This scores the files that are kept in the table of text lines; :func:`score_files` takes paths.
-    """
-    data = Workspace(spark, data_dir, output_dir)
-    return score_lines(data.table("text_lines"), data.folder("score_run_files"), with_estimates=True)
+    names = pa.table({"file_name": pa.array(text_files.text_file_names(spark, run_paths), pa.string())})
+    runs, truth = together(
+        spark,
+        lambda: text_files.read_text_lines(spark, run_paths, "run"),
+        lambda: text_files.read_text_lines(spark, truth_paths, "truth"),
+    )
+    return score_lines(runs.union(truth), spark.createDataFrame(names), out, with_estimates)
 
 
 def _matched_guesses(data: Workspace) -> DataFrame:

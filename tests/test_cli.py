@@ -39,10 +39,23 @@ def test_a_job_stores_its_result(spark, data_dir, tmp_path):
     assert tuples(stored) == [("latitude", -90, 90, 0, 180), ("longitude", -180, 180, 0, 360)]
 
 
-def test_csv_shards_become_a_table(spark, tmp_path):
-    shards = [write(tmp_path / f"{number}.csv", "id,lat,lon", f"{number},1.5,-2") for number in (1, 2)]
+def test_csv_shards_become_a_table_and_damaged_records_are_set_aside(spark, tmp_path):
+    damaged = [",2.0,3.0", "3,2.0", "4,2.0,3.0,4.0", "5,north,3.0", "x,2.0,3.0"]
+    shards = [write(tmp_path / f"{no}.csv", "id,lat,lon", f"{no},1.5,-2", *damaged[no - 1 :: 2]) for no in (1, 2)]
     main(["load", "map_centroids", *shards, "--output", str(tmp_path / "tables")])
     assert tuples(Workspace(spark, str(tmp_path / "tables")).table("map_centroids")) == [(1, 1.5, -2), (2, 1.5, -2)]
+    assert sorted(row["record"] for row in written_records(tmp_path / "tables" / "quarantine")) == damaged
+
+
+def test_an_empty_run_file_gets_its_rows(spark, tmp_path):
+    runs = [write(tmp_path / "an empty+one.txt"), write(tmp_path / "full.txt", "1;0;0")]
+    scores = score_files(spark, runs, [write(tmp_path / "truth.txt", "1 0 0")], str(tmp_path / "out"))
+    assert tuples(scores.groupBy("file_name", "n_submitted", "n_truth", "median_km").count()) == [
+        ("an empty+one.txt", 0, 1, None, 6),
+        ("full.txt", 1, 1, 0, 6),
+    ]
+    headers = {part.read_text().split("\n")[0] for part in (tmp_path / "out" / "details").rglob("part-*")}
+    assert headers == {"photoID estimatedLat estimatedLng groundTruthLat groundTruthLng errorInKM"}
 
 
 def test_a_run_file_is_scored(spark, tmp_path):
@@ -83,3 +96,6 @@ def test_images_are_resized_classified_and_exported(spark, data_dir, tmp_path):
     (counts,) = written_records(resized / "counts")
     assert sum(map(int, counts.values())) == len(read_table(data_dir, "photo_images"))
     assert len(written_lines(exported)) == 3 * int(counts["n_succeeded"])
+    main(["classify", str(resized / "pictures"), *options[:-1], str(tmp_path / "text"), "--text"])
+    for name in ("features", "scores", "labels"):
+        assert len(written_lines(tmp_path / "text" / name)) == int(counts["n_succeeded"])

@@ -30,13 +30,11 @@ HEADERS = [
     (cleaning.dedup_bulk_uploads, ".", "photoID,latitude,longitude,userID,photoLink,photoTags,DateTaken"),
     (text.build_vocabulary, "vocabulary", "words,id"),
     (placing.place_by_tags, "vocabulary", "words,id"),
-    (scoring.score_run_files, "details", "photoID estimatedLat estimatedLng groundTruthLat groundTruthLng errorInKM"),
 ]
 FOLDER_PER_VALUE = [
     (ingest.merge_training_shards, "photos", "shard"),
     (ingest.build_test_sets, "photos", "test_set"),
     (clustering.cluster_members, "members", "cluster_id"),
-    (scoring.score_run_files, "summary", "file_name"),
 ]
 
 

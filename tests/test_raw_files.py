@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 from datetime import datetime, timedelta
 
@@ -9,7 +10,8 @@ import pyarrow as pa
 import pytest
 
 from photolocus.operators import cleaning
-from photolocus.plans import end_to_end, end_to_end_sql, ingest
+from photolocus.plans import end_to_end, end_to_end_sql, ingest, scoring, scoring_sql
+from photolocus.sources import csv_records
 from photolocus.sources.csv_files import read_csv
 from photolocus.sources.metadata_files import parse_metadata
 from photolocus.sources.tables import METADATA_SCHEMA, SCHEMAS
@@ -75,6 +77,34 @@ def test_neither_a_stray_quote_nor_a_huge_field_disturbs_other_records(spark):
     assert rejected.count() == 2
 
 
+def test_a_file_read_in_small_blocks_parses_as_it_does_whole(spark, configure, monkeypatch, tmp_path):
+    # Made-up tags: plain, on several lines, and with stray quotes.
+    tags = ["café", '"a,b"', '"two\nlines"', '"\n\n""x"",\n1,2\n\n\n\n\nend"', '"never closed', '12" single', '",\n"']
+    chosen = random.Random(1).choices(tags, k=600)
+    text = "\n" * 9 + "header\r\n" + "".join(f"{no},1,u,l,{tag},d,1,1,1\r\n" for no, tag in enumerate(chosen))
+    (tmp_path / "a.csv").write_bytes(text.encode("latin-1"))
+    configure("spark.sql.files.maxPartitionBytes", "5000")
+    monkeypatch.setattr(csv_records, "PIECE_LINES", 3)
+    blocks = csv_records.read_csv_blocks(spark, str(tmp_path), "ISO-8859-1")
+    whole = spark.createDataFrame([(1, "a.csv", "UTF-8", True, text.encode())], SCHEMAS["metadata_files"])
+    assert blocks.where("length(file_bytes) > 1000").isEmpty()
+    for in_blocks, at_once in zip(parse_metadata(blocks), parse_metadata(whole), strict=True):
+        assert_same_rows(in_blocks.drop("file_name"), at_once.drop("file_name"))
+
+
+def test_scores_from_text_files_match_their_statement(spark, data_dir, tmp_path):
+    files = {"run": {}, "truth": {}, "training": {}}
+    for line in read_table(data_dir, "text_lines").sort_by("line_id").to_pylist():
+        files[line["file_kind"]].setdefault(line["file_name"], []).append(f"{line['line_text']}\n")
+    for kind, named in files.items():
+        for name, lines in named.items():
+            (tmp_path / kind / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / kind / name).write_bytes("".join(lines).encode())
+    scores = scoring.score_files(spark, [f"{tmp_path}/run"], [f"{tmp_path}/truth"], f"{tmp_path}/out")
+    assert_same_rows(scores, sql_rows(data_dir, scoring_sql.RUN_FILE_SCORES))
+    assert len(list((tmp_path / "out" / "summary").glob("file_name=*"))) == len(files["run"])
+
+
 def test_upload_times_do_not_depend_on_the_session_time_zone(spark, configure):
     configure("spark.sql.session.timeZone", "Asia/Tokyo")
     files = spark.createDataFrame([(1, "a.csv", "UTF-8", False, b"1,,,,,,4102444800,,")], SCHEMAS["metadata_files"])
