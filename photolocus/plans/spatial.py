@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photolocus.execution import checkpoint
-from photolocus.functions.geo import POINT, is_valid_point
+from photolocus.functions.geo import POINT, format_coordinate, is_valid_point
 from photolocus.operators import locations, quadtree, radius
 from photolocus.operators.cleaning import clean_tokens, drop_incomplete
 from photolocus.operators.joins import Lookup
@@ -54,10 +54,16 @@ def landmark_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(hotspots, [F.desc("n_photos"), *POINT], "rank_no").select("rank_no", *hotspots.columns)
 
 
+def hotspot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the hotspots with their points as six-decimal ``latitude,longitude`` text, to paste into a map."""
+    point_text = F.concat_ws(",", *map(format_coordinate, POINT))
+    return landmark_hotspots(spark, data_dir).select("rank_no", point_text.alias("point_text"), "n_photos")
+
+
 def hotspot_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each hotspot by the three cleaned tags that most of its photographers used."""
     data = Workspace(spark, data_dir)
-    hotspots = Lookup(checkpoint(locations.hotspots(data.located_photos()).select(*POINT)), *POINT)
+    hotspots = Lookup.stored(locations.hotspots(data.located_photos()).select(*POINT), *POINT)
     complete = drop_incomplete(data.table("train_photos"), *PHOTO_COLUMNS)
     photos = complete.select("photo_id", *POINT, "user_id", "photo_tags").distinct()
     at_hotspots = hotspots.join(locations.snap_points(photos, locations.PIN_DECIMALS))
