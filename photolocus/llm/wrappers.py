@@ -8,6 +8,7 @@ slots hold the most varying text, on average, so a short article is found where
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from operator import itemgetter
 
 from photolocus.llm.outlines import Node
@@ -15,11 +16,13 @@ from photolocus.llm.outlines import Node
 # A text is template if this share of the pages with its slot have it there, and at least two.
 CONSTANT_SHARE = 0.8
 # It takes this many pages to tell template within an article from a passage that two articles share.
-MIN_PAGES_WITHIN_ARTICLE = 3
+MIN_PAGES_WITHIN_ARTICLE = 5
 # Template text counts this much towards being the article, which decides among pages that are all alike.
 TEMPLATE_WEIGHT = 0.02
 # Text counts this much more within <article> or <main>, or beside the title.
 LANDMARK_WEIGHT = 4
+# A slot with this share of its text in links is a menu, unless it holds paragraphs or headings.
+MENU_LINK_SHARE = 0.8
 # Longer rows of siblings are matched half by half, which keeps the time about linear in the page.
 MAX_ROW = 16
 
@@ -33,7 +36,7 @@ class Slot:
 
     def __init__(self, label: str, parent: "Slot | None"):
         self.label, self.tag, self.parent = label, _TAG.match(label)[0], parent
-        self.children, self.n_pages, self.texts, self.n_linked = [], 0, Counter(), 0
+        self.children, self.n_pages, self.texts, self.n_chars, self.n_linked = [], 0, Counter(), 0, 0
 
     def lineage(self) -> Iterator["Slot"]:
         slot = self
@@ -44,11 +47,16 @@ class Slot:
     def is_constant(self, text: str) -> bool:
         return self.texts[text] >= max(2, CONSTANT_SHARE * self.n_pages)
 
+    def is_title(self) -> bool:
+        return self.tag == "h1" and not any(map(self.is_constant, self.texts))
+
+    def is_menu(self) -> bool:
+        return self.n_linked >= MENU_LINK_SHARE * self.n_chars and not re.fullmatch("p|h[1-6]", self.tag)
+
     def prose(self) -> float:
         """The varying characters outside links that all pages put here."""
-        n_all = sum(len(text) * n for text, n in self.texts.items())
         n_varying = sum(len(text) * n for text, n in self.texts.items() if not self.is_constant(text))
-        return (n_varying + TEMPLATE_WEIGHT * n_all) * (1 - self.n_linked / (n_all + 1))
+        return (n_varying + TEMPLATE_WEIGHT * self.n_chars) * (1 - self.n_linked / (self.n_chars + 1))
 
 
 def match(slots: Sequence[Slot], nodes: Sequence[Node]) -> tuple[int, tuple]:
@@ -76,8 +84,10 @@ def match(slots: Sequence[Slot], nodes: Sequence[Node]) -> tuple[int, tuple]:
 def _merge(slot: Slot, node: Node, pairs: tuple, placed: list[tuple[Slot, str]]) -> None:
     """Count a node into its slot, open slots for its unmatched children, and note where each text went."""
     slot.n_pages += 1
-    slot.texts.update({text for text, _ in node.blocks})
-    slot.n_linked += sum(dict(node.blocks).values())
+    for text, n_linked in dict(node.blocks).items():
+        slot.texts[text] += 1
+        slot.n_chars += len(text)
+        slot.n_linked += n_linked
     placed += [(slot, text) for text, _ in node.blocks]
     matched = {id(child): (child_slot, below) for child_slot, child, below in pairs}
     place = 0
@@ -89,11 +99,25 @@ def _merge(slot: Slot, node: Node, pairs: tuple, placed: list[tuple[Slot, str]])
         _merge(child_slot, child, below, placed)
 
 
-def _weight(container: Slot) -> float:
-    has_title = any(child.tag == "h1" and not any(map(child.is_constant, child.texts)) for child in container.children)
-    is_marked = any(slot.tag in ("article", "main") for slot in container.lineage())
-    prose = sum(child.prose() for child in container.children) / container.n_pages
-    return prose * LANDMARK_WEIGHT ** (has_title + is_marked)
+def _weights(leaves: set[Slot]) -> dict[Slot, float]:
+    """The prose in each of the slots, and how much each of their containers looks like the article."""
+    weights = {slot: slot.prose() for slot in leaves}
+    containers = {slot.parent for slot in leaves}
+    titled = {slot.parent for slot in leaves if slot.is_title()}
+    titled |= {after for parent in titled for slot, after in pairwise(parent.children) if slot.is_title()}
+    for container in containers:
+        is_marked = any(slot.tag in ("article", "main") for slot in container.lineage())
+        prose = sum(weights[child] for child in container.children if child in leaves) / container.n_pages
+        weights[container] = prose * LANDMARK_WEIGHT ** ((container in titled) + is_marked)
+    return weights
+
+
+def _is_one_of_several(part: Slot) -> bool:
+    """Whether a container has a sibling of its own kind. A bare tag says too little, unless a title heads them."""
+    siblings, labels = part.parent.children, {child.label for child in part.children}
+    twins = (other for other in siblings if other.label == part.label and other is not part)
+    is_alike = any(child.label in labels for twin in twins for child in twin.children)
+    return is_alike and (part.label != part.tag or any(map(Slot.is_title, siblings)))
 
 
 def _whole_article(core: Slot) -> Slot:
@@ -101,34 +125,37 @@ def _whole_article(core: Slot) -> Slot:
     for slot in core.lineage():
         if slot.tag == "article":
             return slot
-    for slot in core.lineage():
-        siblings = slot.parent.children if slot.parent else []
-        has_twin = slot.label != slot.tag and sum(other.label == slot.label for other in siblings) > 1
-        has_title = any(child.tag == "h1" for child in slot.children)
-        if has_title or not (slot.tag in _PARTS or has_twin):
-            return slot
+    while core.parent and not any(map(Slot.is_title, core.children)):
+        if core.tag not in _PARTS and not _is_one_of_several(core):
+            break
+        core = core.parent
     return core
 
 
+def _opening(before: list[tuple[Slot, str]]) -> list[tuple[Slot, str]]:
+    """Of the blocks ahead of an untitled article, its title, and any lead in the same container after that."""
+    for no, (title, text) in reversed(list(enumerate(before))):
+        if title.tag == "h1" and not title.is_constant(text):
+            lead = [block for block in before[no + 1 :] if title.parent.parent and title.parent in block[0].lineage()]
+            return [(title, text), *lead]
+    return []
+
+
 def _article(placed: list[tuple[Slot, str]], weights: dict[Slot, float]) -> list[str]:
-    if not placed:
-        return []
     region = _whole_article(max((slot.parent for slot, _ in placed), key=weights.get))
     inside = [no for no, (slot, _) in enumerate(placed) if region in slot.lineage()]
     blocks = [placed[no] for no in inside]
-    if region.parent is None:
-        blocks = [(slot, text) for slot, text in blocks if 2 * slot.n_linked <= slot.prose() or slot.tag == "p"]
     if all(slot.tag != "h1" for slot, _ in blocks):
-        titles = [(slot, text) for slot, text in placed[: inside[0]] if slot.tag == "h1" and not slot.is_constant(text)]
-        blocks = titles[-1:] + blocks
+        blocks = _opening(placed[: inside[0]]) + blocks
+    blocks = [(slot, text) for slot, text in blocks if not slot.is_menu()]
 
     n_constant = max(MIN_PAGES_WITHIN_ARTICLE, CONSTANT_SHARE * region.n_pages)
-    varying = [text for slot, text in blocks if slot.texts[text] < n_constant]
-    # Pages that agree on most of their running text are copies of one article, not fillings of one template.
-    main_slot = max((slot for slot, _ in blocks), key=weights.get, default=None)
-    shared = [len(text) * (1 if slot.texts[text] >= n_constant else -1) for slot, text in blocks if slot is main_slot]
-    titles_vary = any(slot.tag == "h1" and slot.texts[text] < n_constant for slot, text in blocks)
-    return varying if titles_vary or sum(shared) < 0 else [text for _, text in blocks]
+    varying = [(slot, text) for slot, text in blocks if slot.texts[text] < n_constant]
+    # Pages with one title and mostly the same running text are copies of an article, not fillings of a template.
+    running = max((slot for slot, _ in blocks), key=weights.get, default=None)
+    n_running, n_varying = (sum(len(text) for slot, text in some if slot is running) for some in (blocks, varying))
+    is_copy = 2 * n_varying <= n_running and all(slot.tag != "h1" for slot, _ in varying)
+    return [text for _, text in (blocks if is_copy else varying)]
 
 
 def articles(pages: Sequence[Node]) -> list[str]:
@@ -136,6 +163,5 @@ def articles(pages: Sequence[Node]) -> list[str]:
     wrapper, placements = Slot("body", None), [[] for _ in pages]
     for page, placed in zip(pages, placements, strict=True):
         _merge(wrapper, page, match(wrapper.children, page.children)[1], placed)
-    leaves = {slot for placed in placements for slot, _ in placed}
-    weights = {slot: slot.prose() for slot in leaves} | {slot: _weight(slot) for slot in {s.parent for s in leaves}}
-    return ["\n\n".join(_article(placed, weights)) for placed in placements]
+    weights = _weights({slot for placed in placements for slot, _ in placed})
+    return ["\n\n".join(_article(placed, weights)) if placed else "" for placed in placements]

@@ -47,6 +47,8 @@ def extracted(*pages: str) -> list[str]:
         ("<div><p>a<ul><li>item<li>b<ol><li>c</ol></ul><table><tr><td>d<td>e", "a\n\nitem\n\nb\n\nc\n\nd\n\ne"),
         ("<h1>T</h1><div><section><p>longer</section><section><p>two</section></div>", "T\n\nlonger\n\ntwo"),
         ("<article><p>same<p>same<p><a href=x>only a link</a>", "same\n\nsame\n\nonly a link"),
+        ("<div><h1>T</h1><div><p>the first part</div><div><p>more</div></div>", "T\n\nthe first part\n\nmore"),
+        ("<div><h1>T</h1><div id=a><p>x</div><div id=b><p>the body<ul><li><a>next</a></div>", "T\n\nx\n\nthe body"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deeply nested"),
     ],
 )
