@@ -99,3 +99,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of its exact copies stays."""
     return exact_dedup.mark_copies(read_table(spark, data_dir, "documents"))
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training example, with its token ids and loss mask."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"), tokenizer_file(BYTE_TOKENIZER))

@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from photolocus.llm import chat, jobs
+from photolocus.llm.__main__ import main
 from photolocus.llm.tokenizing import read_definition, tokenizer_file
-from tests.llm.corpus import frame, in_order, prose, sample_rows, sha256
+from tests.llm.corpus import frame, in_order, prose, sample_dir, sample_rows, sha256
 
 TURNS = "conv_id long, turn long, role string, text string"
 ODD_TURNS = [
@@ -70,5 +71,11 @@ def test_overlong_conversations_are_cut_between_turns(spark):
     assert in_order(chat.audit(examples).drop("formatted_chars")) == expected_audit(rows)
 
 
+def test_the_command_line_writes_an_example_per_conversation(spark, tmp_path):
+    main(["chat_examples", "--data", sample_dir(), "--output", f"{tmp_path}/examples"])
+    examples = spark.read.parquet(f"{tmp_path}/examples").where("size(input_ids) = size(loss_mask)")
+    assert in_order(examples.select("conv_id")) == in_order(set(sample_rows("conversations", "conv_id")))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jobs.audit_formatting(frame(spark, [], TURNS)).count() == 0
