@@ -25,22 +25,39 @@ from photolocus.llm.tables import DOCUMENT_KEY, keyed
 from photolocus.operators.joins import Lookup, slice_rows
 
 THRESHOLD = 0.8
-# Words are counted in this many hash buckets. The order that they give only steers the work, never the result.
-RARITY_BUCKETS = 1 << 19
+# Words are counted in this many hash buckets, a power of two. Their order steers the work, never the result.
+RARITY_BUCKETS = 1 << 18
 # A line needs the second half of its bitmap only if it has more words than this.
-WIDE_BITMAP_WORDS = 48
+WIDE_BITMAP_WORDS = 72
+# A token is a word's level of frequency, followed by this many bits of its hash.
+_HASH_BITS = 25
 
 
-def _words(line: str) -> str:
-    return rf"array_remove(split(regexp_replace({line}, '[\\x09-\\x0D]', ' '), ' '), '')"
+def _spaced(text: str) -> Column:
+    """The text with spaces for all white space but line feeds. Looking first is far cheaper than replacing."""
+    has_other = " OR ".join(f"contains({text}, char({code}))" for code in b"\t\v\f\r")
+    return F.expr(rf"if({has_other}, regexp_replace({text}, '[\\x09\\x0B-\\x0D]', ' '), {text})")
+
+
+def _distinct_words(line: str) -> str:
+    words = f"array_distinct(split(trim({line}), ' '))"
+    return f"if(contains({line}, '  '), array_remove({words}, ''), {words})"
+
+
+def _level(count: Column) -> Column:
+    return (2 * F.log(count)).cast("int")
 
 
 def _rarity_table(texts: DataFrame, n_buckets: int) -> Column:
-    """An array with twice the binary logarithm of each bucket's count of words in the whole corpus."""
-    words = texts.selectExpr(f"explode({_words('text')}) AS word")
-    buckets = words.selectExpr(f"pmod(xxhash64(word), {n_buckets}) AS id").union(texts.sparkSession.range(n_buckets))
-    levels = buckets.groupBy("id").agg(F.expr("id * 128 + int(2 * log2(count(*))) AS entry"))
-    return levels.agg(F.expr("transform(sort_array(collect_list(entry)), entry -> tinyint(entry % 128))")).scalar()
+    """An array with the level of each bucket's count of words in the whole corpus, shifted as in a token.
+
+    A row counts several buckets, which keeps the aggregate's hash table in the processor's cache.
+    """
+    words = texts.select(F.explode(F.split("text", "\n")).alias("line")).selectExpr("explode(split(line, ' ')) AS word")
+    buckets = words.selectExpr(f"hash(word) & {n_buckets - 1} AS id").union(texts.sparkSession.range(n_buckets))
+    levels = [F.shiftleft(_level(F.expr(f"sum(int(id & 15 = {no}))")), _HASH_BITS) for no in range(16)]
+    rows = buckets.groupBy(F.shiftright("id", 4).alias("row_no")).agg(F.array(*levels).alias("levels"))
+    return rows.agg(F.expr("flatten(sort_array(collect_list(struct(row_no, levels))).levels)")).scalar()
 
 
 class _Filters:
@@ -62,41 +79,44 @@ class _Filters:
         """Whether two sets whose ``sizes`` add up so are similar if they have this ``overlap``."""
         return f"({overlap}) * ({self.whole} + {self.part}) >= ({sizes}) * {self.part}"
 
-    def may_match(self) -> Column:
-        """The bitmap, length and positional filters, for a posting and an ``other_`` one of the same word.
+    def may_match(self, one: str, other: str) -> str:
+        """The bitmap, length and positional filters, for two postings of a word whose columns start so.
 
         Each word flips one bit of a bitmap, so two lines differ in at least as many words as bits.
         """
-        folded, half = "(bitmap ^ other_bitmap)", "(half_bitmap ^ other_half_bitmap)"
+        folded, half = f"({one}bitmap ^ {other}bitmap)", f"({one}half_bitmap ^ {other}half_bitmap)"
         differing = f"coalesce(bit_count({half}) + bit_count({folded} ^ {half}), bit_count({folded}))"
-        smaller, sizes = "least(size, other_size)", "size + other_size"
-        words_left = "least(size - position, other_size - other_position)"
-        return F.expr(
+        smaller, sizes = f"least({one}size, {other}size)", f"{one}size + {other}size"
+        words_left = f"least({one}size - {one}position, {other}size - {other}position)"
+        return (
             f"{differing} * ({self.whole} + {self.part}) <= ({sizes}) * ({self.whole} - {self.part})"
-            f" AND {smaller} * {self.whole} >= greatest(size, other_size) * {self.part}"
+            f" AND {smaller} * {self.whole} >= greatest({one}size, {other}size) * {self.part}"
             f" AND {self.enough(f'{words_left} + {self.extra_words(smaller)}', sizes)}"
         )
 
 
 def _signatures(texts: DataFrame, filters: _Filters, n_buckets: int) -> DataFrame:
-    """Each non-blank line's ``place``, ``digest``, number of distinct words, ``prefix`` and bitmaps."""
+    """Each non-blank line's ``place``, ``digest``, number of distinct words, ``prefix`` and bitmaps.
+
+    Two words may get one token. That can only make lines look more alike, which verification corrects.
+    """
     lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashed = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(
+    # A lambda may not hold a subquery, but it may name a column that Catalyst then replaces by one.
+    lines = lines.where("trim(line) <> ''").withColumn("rarity", _rarity_table(texts, n_buckets))
+    token = f"coalesce(rarity[hash(word) & {n_buckets - 1}] | shiftrightunsigned(hash(word), {32 - _HASH_BITS}), 0)"
+    ordered = lines.select(
         F.struct(*DOCUMENT_KEY, "line_no").alias("place"),
         F.expr("unhex(left(sha2(line, 256), 32)) AS digest"),
-        F.expr(f"array_distinct(transform({_words('line')}, word -> xxhash64(word))) AS hashes"),
+        F.expr(f"sort_array(transform({_distinct_words('line')}, word -> {token})) AS tokens"),
     )
-    # A lambda may not hold a subquery, but it may name a column that Catalyst then replaces by one.
-    token = f"shiftleft(bigint(coalesce(rarity[int(pmod(h, {n_buckets}))], 0Y)), 32) | shiftrightunsigned(h, 32)"
-    in_order = f"sort_array(transform(hashes, h -> {token}))"
-    half_bitmap = "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(shiftrightunsigned(h, 63), int(h & 63)))"
-    return hashed.withColumn("rarity", _rarity_table(texts, n_buckets)).selectExpr(
+    half_bitmap = "aggregate(tokens, 0L, (bits, token) -> if(token & 64 = 0, bits, bits ^ shiftleft(1L, token)))"
+    return ordered.selectExpr(
         "place",
         "digest",
-        "size(hashes) AS size",
-        f"slice({in_order}, 1, {filters.prefix_length('size(hashes)')}) AS prefix",
-        "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(1L, int(h & 63))) AS bitmap",
-        f"if(size(hashes) > {WIDE_BITMAP_WORDS}, {half_bitmap}, NULL) AS half_bitmap",
+        "size(tokens) AS size",
+        f"slice(tokens, 1, {filters.prefix_length('size(tokens)')}) AS prefix",
+        "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, token)) AS bitmap",
+        f"if(size(tokens) > {WIDE_BITMAP_WORDS}, {half_bitmap}, NULL) AS half_bitmap",
     )
 
 
@@ -104,14 +124,25 @@ def _as_other(postings: DataFrame) -> DataFrame:
     return postings.withColumnsRenamed({name: f"other_{name}" for name in postings.columns if name != "token"})
 
 
+def _postings(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("line_id", "size", "bitmap", "half_bitmap", "posexplode(prefix) AS (position, token)")
+
+
 def _contested_postings(lines: DataFrame, filters: _Filters) -> DataFrame:
     """The postings that may have a partner. Those of a word too frequent for one task are all taken to."""
-    postings = lines.selectExpr("line_id", "size", "bitmap", "half_bitmap", "posexplode(prefix) AS (position, token)")
-    is_hot = F.shiftright("token", 32) >= 2 * F.log2(F.lit(slice_rows(lines.sparkSession)))
-    others = _as_other(postings.where(~is_hot)).withColumnRenamed("token", "other_token")
-    paired = F.expr("token = other_token") & filters.may_match() & F.expr("line_id <> other_line_id")
-    contested = postings.where(~is_hot).join(others, paired, "left_semi").union(postings.where(is_hot))
-    return checkpoint(Lookup.stored(contested, "line_id").join(lines.select("line_id", "place")).drop("line_id"))
+    first_hot = F.shiftleft(_level(F.lit(slice_rows(lines.sparkSession))), _HASH_BITS)
+    one, other = (_postings(lines).where(F.col("token") < first_hot).alias(side) for side in ("one", "other"))
+    # Without the coalesce, Catalyst infers other null checks for each side, and they no longer share a shuffle.
+    is_partner = f"coalesce({filters.may_match('one.', 'other.')} AND one.line_id <> other.line_id, false)"
+    hot = _postings(lines.where(F.array_max("prefix") >= first_hot)).where(F.col("token") >= first_hot)
+    return one.join(other, F.expr(f"one.token = other.token AND {is_partner}"), "left_semi").union(hot)
+
+
+def _repeats(lines: DataFrame) -> DataFrame:
+    """The ``line_id`` of all but the first of equal lines, with its ``place`` unless it is of a repeated row."""
+    groups = lines.groupBy("digest").agg(F.min(F.struct("place", "line_id")).alias("first"), F.count("*").alias("n"))
+    copies = Lookup.stored(groups.where("n > 1").drop("n"), "digest").join(lines).where("line_id <> first.line_id")
+    return checkpoint(copies.selectExpr("line_id", "nullif(place, first.place) AS place"))
 
 
 def _candidates(probes: DataFrame, index: DataFrame, filters: _Filters) -> DataFrame:
@@ -119,7 +150,7 @@ def _candidates(probes: DataFrame, index: DataFrame, filters: _Filters) -> DataF
     return (
         Lookup(_as_other(index), "token")
         .join(probes)
-        .where(filters.may_match() & F.expr("other_place < place"))
+        .where(f"{filters.may_match('', 'other_')} AND other_place < place")
         .groupBy("place", "other_place", F.expr("least(size, other_size) AS smaller"))
         .agg(F.count("*").alias("n_shared"))
         .where(f"n_shared > {filters.extra_words('smaller')}")
@@ -135,10 +166,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, filters: _Filters) -> DataFram
     # The outer lambda names the split text, so that it is split once and not for each line.
     picked = "transform(array(split(text, '\n')), lines -> transform(line_nos, no -> struct(no, lines[no])))[0]"
     found = found.select(*DOCUMENT_KEY, F.inline(F.expr(picked)).alias("line_no", "line"))
-    lines = Lookup.stored(found.select(F.struct(*DOCUMENT_KEY, "line_no").alias("place"), "line"), "place")
+    found = found.select(F.struct(*DOCUMENT_KEY, "line_no"), F.expr(_distinct_words("line")))
+    lines = Lookup.stored(found.toDF("place", "words").dropDuplicates(["place"]), "place")
     both = Lookup(_as_other(lines.table), "other_place").join(lines.join(pairs))
-    words, other_words = (f"array_distinct({_words(line)})" for line in ("line", "other_line"))
-    similar = filters.enough(f"size(array_intersect({words}, {other_words}))", f"size({words}) + size({other_words})")
+    similar = filters.enough("size(array_intersect(words, other_words))", "size(words) + size(other_words)")
     return both.where(similar).select("place")
 
 
@@ -146,11 +177,13 @@ def later_matches(
     documents: DataFrame, threshold: float = THRESHOLD, rarity_buckets: int = RARITY_BUCKETS
 ) -> DataFrame:
     """The key of each document that has lines to lose, with their numbers from 0 as ``removed``."""
-    filters, texts = _Filters(threshold), keyed(documents).select(*DOCUMENT_KEY, "document.text")
+    filters = _Filters(threshold)
+    texts = keyed(documents).select(*DOCUMENT_KEY, _spaced("document.text").alias("text"))
     lines = store(_signatures(texts, filters, rarity_buckets).withColumn("line_id", F.monotonically_increasing_id()))
-    groups = lines.groupBy("digest").agg(F.min(F.struct("place", "line_id")).alias("first"), F.count("*").alias("n"))
-    lines = Lookup.stored(groups.where("n > 1").drop("n"), "digest").join(lines, "left")
-    postings = _contested_postings(lines.where("first IS NULL OR line_id = first.line_id"), filters)
+    repeats = _repeats(lines)
+    distinct = Lookup(repeats.select("line_id"), "line_id").join(lines.drop("place", "digest"), "left_anti")
+    contested = Lookup.stored(_contested_postings(distinct, filters), "line_id")
+    postings = checkpoint(contested.join(lines.select("line_id", "place")).drop("line_id"))
 
     earliest = checkpoint(postings.groupBy("token").agg(F.min_by(F.struct("*"), "place").alias("row")).select("row.*"))
     likeliest = F.max_by("other_place", F.struct("n_shared", "other_place")).alias("other_place")
@@ -158,7 +191,7 @@ def later_matches(
     settled = Lookup.stored(_verified(first_tries, texts, filters), "place")
     others = _verified(_candidates(settled.join(postings, "left_anti"), postings, filters), texts, filters)
 
-    removed = lines.where("place > first.place").select("place").union(settled.table).union(others)
+    removed = repeats.select("place").dropna().union(settled.table).union(others)
     return removed.select("place.*").groupBy(DOCUMENT_KEY).agg(F.collect_set("line_no").alias("removed"))
 
 

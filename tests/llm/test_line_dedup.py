@@ -6,6 +6,7 @@ from fractions import Fraction
 import pytest
 
 from photolocus.llm import jobs, line_dedup
+from photolocus.operators.joins import Lookup
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order, prose, sample_dir, sample_rows
 from tests.support import physical_plan
 
@@ -85,5 +86,16 @@ def test_a_crowd_of_near_copies_is_not_paired_up(spark, monkeypatch):
     assert sum(n_pairs) < 2000
 
 
+def test_the_rarity_table_is_not_copied_into_rows_and_postings_are_shuffled_once(spark, monkeypatch, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    configure("spark.sql.adaptive.enabled", "false")
+    plans, store, stored = [], line_dedup.store, Lookup.stored
+    monkeypatch.setattr(line_dedup, "store", lambda rows: plans.append(physical_plan(rows)) or store(rows))
+    monkeypatch.setattr(Lookup, "stored", lambda *given: plans.append(physical_plan(given[0])) or stored(*given))
+    line_dedup.later_matches(documents(spark, edited_lines(3)), 0.8, BUCKETS)
+    (screening,) = [plan for plan in plans if "LeftSemi" in plan]
+    assert "AS rarity" not in plans[0] and screening.count("hashpartitioning(") == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert line_dedup.line_report(documents(spark, []), 0.8, BUCKETS).count() == 0
