@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from photolocus.execution import store
 from photolocus.llm.batches import expand, per_worker, text_slices
-from photolocus.llm.tokenizing import ChunkEncoder, load_tokenizer, read_definition
+from photolocus.llm.tokenizing import library_encoder, read_definition
 from photolocus.operators.ranking import number_within
 
 CAPACITY = 2048
@@ -90,11 +90,6 @@ def best_fit_steps(histogram: Mapping[int, int], capacity: int) -> Iterator[Step
             n_placed += per_bin * len(filled)
 
 
-def _library_encoder(definition: str) -> ChunkEncoder:
-    encode = load_tokenizer(definition).encode_batch_fast
-    return ChunkEncoder(lambda chunks: [encoding.ids for encoding in encode(chunks, add_special_tokens=False)])
-
-
 def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Tokenize each text, add ``end_id``, and cut it into ``(doc_id, piece, start, length, ids)``.
 
@@ -102,7 +97,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACI
     numbers. A null or empty text is just ``end_id``. Every row is a document, whether its id is null or
     repeated; other columns are left out.
     """
-    encoder = per_worker(documents.sparkSession, _library_encoder, read_definition(tokenizer_path))
+    encoder = per_worker(documents.sparkSession, library_encoder, read_definition(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

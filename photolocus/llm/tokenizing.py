@@ -4,19 +4,26 @@ A text is cut wherever white space begins. The tokenizers that are accepted neve
 such a place, so a text's ids are those of its chunks end to end, and few chunks of a corpus are new.
 """
 
+import json
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 ID_LISTS = pa.list_(pa.int32())
 # How much chunk text a worker remembers the ids of. Chunks beyond that are just encoded again.
 REMEMBERED_BYTES = 16 << 20
 CHUNKS_PER_CALL = 50_000
 
+# How byte-level tokenizers find words, and the Latin characters that all versions of Unicode class alike.
+_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_LATIN = r"\t\n\r\x20-\x7e\xa1-ɏ"
 _PROBE = "One two,  three's \t4 56\n\n Seven  é \nend "
 
 
@@ -94,3 +101,31 @@ class ChunkEncoder:
             self._chunks, self._ids = distinct, distinct_ids
         ids = distinct_ids.take(coded.indices[n_known:])
         return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+
+
+def _quick_twin(definition: dict) -> tiktoken.Encoding | None:
+    """The same tokenizer in ``tiktoken``, if it is plain byte-level BPE whose ids follow its merges."""
+    model, splitter, alphabet = definition["model"], definition["pre_tokenizer"] or {}, sorted(ByteLevel.alphabet())
+    if definition["normalizer"] or model["type"] != "BPE" or not splitter.get("use_regex"):
+        return None
+    tokens, merged = sorted(model["vocab"], key=model["vocab"].get), ["".join(merge) for merge in model["merges"]]
+    if tokens != alphabet + merged:
+        return None
+    # A printable byte is its own symbol, and the other bytes get the remaining symbols in order.
+    byte_of = dict(zip(alphabet, sorted(range(256), key=lambda byte: chr(byte) not in alphabet), strict=True))
+    ranks = {bytes(map(byte_of.get, token)): no for token, no in model["vocab"].items()}
+    return tiktoken.Encoding("twin", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
+def library_encoder(definition: str) -> ChunkEncoder:
+    """Gives the ids of the ``tokenizers`` library. Where it can, ``tiktoken`` does the short Latin chunks faster."""
+    tokenizer, twin = load_tokenizer(definition), _quick_twin(json.loads(definition))
+    specials = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    is_unusual = re.compile("|".join([f"[^{_LATIN}]", *specials])).search
+
+    def encode(chunk: str) -> list[int]:
+        if twin is None or len(chunk) > 100 or is_unusual(chunk):
+            return tokenizer.encode(chunk, add_special_tokens=False).ids
+        return twin.encode_ordinary(chunk)
+
+    return ChunkEncoder(lambda chunks: list(map(encode, chunks)))

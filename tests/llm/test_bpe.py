@@ -50,6 +50,15 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(name, texts):
     assert list(ours) == [library_round_trip(name, text) for text in texts]
 
 
+def test_the_quick_encoder_agrees_with_the_library_on_every_latin_character_and_on_the_samples():
+    texts = [f"a{c}b {c}{c} 1{c}. {c}'s\n{c}  {c}<|endoftext|>" for c in map(chr, range(0x260))]
+    texts += [text for (text,) in sample_rows("documents", "text", scale="sf0.01")]
+    for name in TOKENIZERS:
+        encoder = tokenizing.library_encoder(tokenizing.read_definition(tokenizing.tokenizer_file(name)))
+        expected = library(name).encode_batch_fast(texts, add_special_tokens=False)
+        assert encoder.encode(pa.array(texts)).to_pylist() == [encoding.ids for encoding in expected]
+
+
 @settings(deadline=None)
 @given(st.randoms(), st.lists(st.text("ab", min_size=1, max_size=14)))
 def test_any_merges_give_the_tokens_of_merging_in_rank_order(rng, words):
