@@ -105,10 +105,11 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     if not overlong.table.isEmpty():
         numbered = number_within(overlong.join(rows), ["conversation"], ["turn"], "part", start=0)
         dealt = dealt.unionByName(numbered.withColumn("part", F.expr(f"part DIV {part_turns}")))
+    # Catalyst drops a constant ``part`` from the grouping, so dealing by that column would shuffle twice.
     return (
-        dealt.select("conversation.conv_id", "part", "n_parts", "turn")
-        .repartition(shuffle_width(turns.sparkSession), *_PART)
-        .groupBy(*_PART)
+        dealt.select("conversation.conv_id", "part", "n_parts", "turn", F.hash("conversation", "part").alias("lot"))
+        .repartition(shuffle_width(turns.sparkSession), "lot")
+        .groupBy("lot", *_PART)
         .agg(F.expr("sort_array(collect_list(turn)) AS turns"), F.expr("sum(octet_length(turn.text) + 16) AS size"))
     )
 
