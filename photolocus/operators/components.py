@@ -2,7 +2,7 @@
 
 Edges are sorted by node, and every task merges whatever is connected within a bounded block of them.
 What remains is a much smaller graph that says which of those pieces share a node, and the same is done
-to it until no edge is left. Long chains shrink by a large factor per pass, not by one hop.
+to it until one block holds it. Long chains shrink by a large factor per pass, not by one hop.
 """
 
 from collections.abc import Iterator
@@ -12,12 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from photolocus.execution import checkpoint
+from photolocus.execution import checkpoint, checkpoint_with
 from photolocus.operators.joins import Lookup
 
 BLOCK_EDGES = 2_000_000
 MAX_PASSES = 100
 
+_PIECES = "node long, piece long, priority long"
+
 
 def lowest_connected(n_nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For nodes ``0 … n_nodes - 1``, the lowest node that the edges connect each with."""
@@ -59,22 +61,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     It takes fewest passes when neighbours have similar ids. Hashed priorities keep the number of passes
     logarithmic when they do not.
     """
-    edges, passes = checkpoint(edges.select("source", "target")), []
+    passes = []
     for pass_no in range(MAX_PASSES):
-        both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+        edges, n_edges = checkpoint_with(edges.select("source", "target"), F.count("*"))
         priorities = {f"{end}_priority": F.xxhash64(end, F.lit(pass_no)) for end in ("source", "target")}
+        # Spread over many tasks, the last block's worth of edges would take many more passes.
+        if n_edges <= BLOCK_EDGES:
+            pieces = edges.withColumns(priorities).coalesce(1).mapInArrow(_find_pieces, _PIECES)
+            return _compose([*passes, checkpoint(pieces.selectExpr("node", "piece AS component"))])
+        both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
         pieces = checkpoint(
             both_ways.orderBy("source", "target")
             .withColumns(priorities)
-            .mapInArrow(_find_pieces, "node long, piece long, priority long")
+            .mapInArrow(_find_pieces, _PIECES)
             .withColumn("component", F.min_by("piece", "priority").over(Window.partitionBy("node")))
             .distinct()
         )
         passes.append(pieces.where("piece = component").select("node", "component"))
-        overlaps = pieces.where("piece <> component")
-        if overlaps.isEmpty():
-            return _compose(passes)
-        edges = overlaps.selectExpr("piece AS source", "component AS target").distinct()
+        edges = pieces.where("piece <> component").selectExpr("piece AS source", "component AS target").distinct()
     raise RuntimeError(f"The components did not settle within {MAX_PASSES} passes")
 
 
