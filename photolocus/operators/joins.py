@@ -113,6 +113,13 @@ def split_hot_keys(
     return salted(left, "left", "right"), salted(right, "right", "left"), [*keys, *SLICE_COLUMNS]
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join of two large tables, with hot keys split. Each side is read twice."""
+    n_rows = slice_rows(rows.sparkSession)
+    left, right, keys = split_hot_keys(rows, table, keys, n_rows, n_rows if how == "inner" else None)
+    return left.join(right, keys, how).drop(*SLICE_COLUMNS)
+
+
 class Lookup:
     """A table that many rows look things up in, possibly most of them under one key.
 
@@ -138,7 +145,5 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        n_rows = slice_rows(rows.sparkSession)
-        left, right, keys = split_hot_keys(rows, self.table, self.keys, n_rows, n_rows if how == "inner" else None)
-        joined = left.join(right, keys, how).drop(*SLICE_COLUMNS)
+        joined = salted_join(rows, self.table, self.keys, how)
         return joined.repartition(shuffle_width(rows.sparkSession), partitioned_by) if partitioned_by else joined
