@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from photolocus.execution import checkpoint, store
 from photolocus.llm.tables import DOCUMENT_KEY, keyed
-from photolocus.operators.joins import Lookup, slice_rows
+from photolocus.operators.joins import Lookup, salted_join, slice_rows
 
 THRESHOLD = 0.8
 # Words are counted in this many hash buckets, a power of two. Their order steers the work, never the result.
@@ -148,8 +148,7 @@ def _repeats(lines: DataFrame) -> DataFrame:
 def _candidates(probes: DataFrame, index: DataFrame, filters: _Filters) -> DataFrame:
     """The pairs of a ``place`` and an earlier ``other_place`` that pass all filters."""
     return (
-        Lookup(_as_other(index), "token")
-        .join(probes)
+        salted_join(probes, _as_other(index), ["token"])
         .where(f"{filters.may_match('', 'other_')} AND other_place < place")
         .groupBy("place", "other_place", F.expr("least(size, other_size) AS smaller"))
         .agg(F.count("*").alias("n_shared"))
@@ -166,11 +165,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, filters: _Filters) -> DataFram
     # The outer lambda names the split text, so that it is split once and not for each line.
     picked = "transform(array(split(text, '\n')), lines -> transform(line_nos, no -> struct(no, lines[no])))[0]"
     found = found.select(*DOCUMENT_KEY, F.inline(F.expr(picked)).alias("line_no", "line"))
-    found = found.select(F.struct(*DOCUMENT_KEY, "line_no"), F.expr(_distinct_words("line")))
-    lines = Lookup.stored(found.toDF("place", "words").dropDuplicates(["place"]), "place")
-    both = Lookup(_as_other(lines.table), "other_place").join(lines.join(pairs))
+    lines = checkpoint(found.select(F.struct(*DOCUMENT_KEY, "line_no").alias("end"), "line"))
+    ends = salted_join(pairs.selectExpr("*", "explode(array(place, other_place)) AS end"), lines, ["end"])
+    words = [F.expr(_distinct_words(line)).alias(name) for line, name in [("one", "words"), ("other", "other_words")]]
+    both = ends.groupBy(pairs.columns).agg(F.min("line").alias("one"), F.max("line").alias("other"))
     similar = filters.enough("size(array_intersect(words, other_words))", "size(words) + size(other_words)")
-    return both.where(similar).select("place")
+    # The generator keeps the filter from being pushed down into further copies of the splitting.
+    return both.select("place", F.inline(F.array(F.struct(*words)))).where(similar).select("place")
 
 
 def later_matches(
@@ -182,8 +183,8 @@ def later_matches(
     lines = store(_signatures(texts, filters, rarity_buckets).withColumn("line_id", F.monotonically_increasing_id()))
     repeats = _repeats(lines)
     distinct = Lookup(repeats.select("line_id"), "line_id").join(lines.drop("place", "digest"), "left_anti")
-    contested = Lookup.stored(_contested_postings(distinct, filters), "line_id")
-    postings = checkpoint(contested.join(lines.select("line_id", "place")).drop("line_id"))
+    contested = checkpoint(_contested_postings(distinct, filters))
+    postings = checkpoint(contested.join(lines.select("line_id", "place"), "line_id").drop("line_id"))
 
     earliest = checkpoint(postings.groupBy("token").agg(F.min_by(F.struct("*"), "place").alias("row")).select("row.*"))
     likeliest = F.max_by("other_place", F.struct("n_shared", "other_place")).alias("other_place")

@@ -6,9 +6,8 @@ from fractions import Fraction
 import pytest
 
 from photolocus.llm import jobs, line_dedup
-from photolocus.operators.joins import Lookup
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order, prose, sample_dir, sample_rows
-from tests.support import physical_plan
+from tests.support import physical_plan, side_by_side
 
 BUCKETS = 256
 
@@ -41,17 +40,32 @@ def brute_force(rows: list[tuple], threshold: str = "0.8") -> list[tuple]:
     return [results[row] for row in rows]
 
 
+CASES = {
+    "loose": (edited_lines(120) + ODD_DOCUMENTS, "0.5"),
+    "usual": (edited_lines(120) + ODD_DOCUMENTS, "0.8"),
+    "equal sets": (edited_lines(120), "1"),
+    "empty table": ([], "0.8"),
+}
+
+
+@pytest.fixture(scope="module")
+def reports(spark) -> dict:
+    def report(case: str) -> list[tuple]:
+        rows, threshold = CASES[case]
+        return in_order(line_dedup.line_report(documents(spark, rows), float(threshold), BUCKETS))
+
+    return side_by_side(report, CASES)
+
+
 def test_the_job_equals_brute_force_without_running_python(spark):
     result = jobs.deduplicated_lines(spark, sample_dir())
     assert in_order(result) == in_order(brute_force(sample_rows("documents", "doc_id", "text")))
     assert "Python" not in physical_plan(result)
 
 
-@pytest.mark.parametrize("threshold", ["0.5", "0.8"])
-def test_edited_lines_and_odd_rows_equal_brute_force(spark, threshold):
-    rows = edited_lines(120) + ODD_DOCUMENTS
-    found = line_dedup.line_report(documents(spark, rows), float(threshold), BUCKETS)
-    assert in_order(found) == in_order(brute_force(rows, threshold))
+@pytest.mark.parametrize("case", CASES)
+def test_edited_lines_and_odd_rows_equal_brute_force(reports, case):
+    assert reports[case].result() == in_order(brute_force(*CASES[case]))
 
 
 def test_the_result_is_the_same_when_words_are_hot_and_nothing_is_broadcast(spark, nothing_fits):
@@ -89,13 +103,9 @@ def test_a_crowd_of_near_copies_is_not_paired_up(spark, monkeypatch):
 def test_the_rarity_table_is_not_copied_into_rows_and_postings_are_shuffled_once(spark, monkeypatch, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "1")
     configure("spark.sql.adaptive.enabled", "false")
-    plans, store, stored = [], line_dedup.store, Lookup.stored
-    monkeypatch.setattr(line_dedup, "store", lambda rows: plans.append(physical_plan(rows)) or store(rows))
-    monkeypatch.setattr(Lookup, "stored", lambda *given: plans.append(physical_plan(given[0])) or stored(*given))
+    plans, store = [], line_dedup.store
+    for name in ("store", "checkpoint"):
+        monkeypatch.setattr(line_dedup, name, lambda rows: plans.append(physical_plan(rows)) or store(rows))
     line_dedup.later_matches(documents(spark, edited_lines(3)), 0.8, BUCKETS)
     (screening,) = [plan for plan in plans if "LeftSemi" in plan]
-    assert "AS rarity" not in plans[0] and screening.count("hashpartitioning(") == 1
-
-
-def test_an_empty_table_gives_no_rows(spark):
-    assert line_dedup.line_report(documents(spark, []), 0.8, BUCKETS).count() == 0
+    assert "AS rarity" not in plans[0] and screening.count("hashpartitioning(token") == 1
