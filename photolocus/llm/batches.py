@@ -26,6 +26,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = 8 << 20) -> It
     """The batches cut so that a task works on about ``n_bytes`` of their ``text`` at a time."""
     for batch in batches:
         yield from slices(batch, pc.binary_length(batch["text"]), n_bytes)
+        # Workers are reused, and Arrow would keep their largest buffers through later jobs.
+        pa.default_memory_pool().release_unused()
 
 
 def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:

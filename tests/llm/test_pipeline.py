@@ -2,8 +2,6 @@
 
 import textwrap
 
-import pytest
-
 import corpus_pipeline
 from photolocus.execution import store
 from photolocus.llm.tables import read_table
@@ -41,7 +39,10 @@ def test_each_stage_removes_its_cases_and_keeps_the_columns(spark, tmp_path):
     assert in_order(placed.where("piece = 0").select("doc_id")) == in_order(docs.select("doc_id"))
 
 
-@pytest.mark.parametrize("rows", [[], CLEAN[:3]], ids=["empty", "clean"])
-def test_a_whole_run_packs_all_clean_documents(spark, tmp_path, rows):
-    placed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows))
-    assert in_order(placed.select("doc_id", "sequence_id")) == [(doc_id, 0) for doc_id, _ in rows]
+def test_a_whole_run_packs_all_clean_documents_and_takes_an_empty_table(spark, tmp_path):
+    def placed(n_rows: int) -> list[tuple]:
+        folder = write_tables(spark, tmp_path / str(n_rows), CLEAN[:n_rows])
+        return in_order(corpus_pipeline.run(spark, folder).select("doc_id", "sequence_id"))
+
+    for n_rows, outcome in side_by_side(placed, [0, 3]).items():
+        assert outcome.result() == [(doc_id, 0) for doc_id, _ in CLEAN[:n_rows]]
