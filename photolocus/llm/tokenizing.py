@@ -1,7 +1,8 @@
 """Loading tokenizers, and tokenizing many texts without doing the same word twice.
 
-A text is cut wherever white space begins. The tokenizers that are accepted never let a token run across
-such a place, so a text's ids are those of its chunks end to end, and few chunks of a corpus are new.
+A text is cut wherever white space begins, and between a word and its comma or full stop. The tokenizers that
+are accepted never let a token run across such a place, so a text's ids are those of its chunks end to end, and
+few chunks of a corpus are new.
 """
 
 import json
@@ -23,8 +24,8 @@ CHUNKS_PER_CALL = 50_000
 
 # How byte-level tokenizers find words, and the Latin characters that all versions of Unicode class alike.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_LATIN = r"\t\n\r\x20-\x7e\xa1-ɏ"
-_PROBE = "One two,  three's \t4 56\n\n Seven  é \nend "
+_LATIN = r"\t\n\r\x20-\x7e\xa1-\u024f"
+_PROBE = "One two,  three's \t4 56\n\n Seven\u00a0 é \nexample.com,the end. "
 
 
 def _white_space_endings() -> np.ndarray:
@@ -37,6 +38,7 @@ def _white_space_endings() -> np.ndarray:
 
 
 _WHITE_SPACE_ENDINGS = _white_space_endings()
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -48,6 +50,8 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     is_start = np.zeros(len(data) + 1, bool)
     is_start[blanks] = ~_WHITE_SPACE_ENDINGS[data.take(blanks - 2, mode="clip"), data.take(blanks - 1, mode="clip")]
+    stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    is_start[stops] = _IS_ASCII_LETTER[data.take(stops - 1, mode="clip")]
     is_start[offsets - offsets[0]] = True
     starts = np.flatnonzero(is_start)
     chunks = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
@@ -71,10 +75,12 @@ def load_tokenizer(definition: str) -> Tokenizer:
 def read_definition(path: str) -> str:
     """The JSON of a tokenizer, after a trial that it encodes chunks as it encodes a whole text."""
     definition = Path(path).read_text(encoding="utf-8")
-    chunks, _ = split_chunks(pa.array([_PROBE]))
-    whole, *parts = load_tokenizer(definition).encode_batch([_PROBE, *chunks.to_pylist()], add_special_tokens=False)
+    tokenizer = load_tokenizer(definition)
+    probe = _PROBE + "".join(f"{token.content} and " for token in tokenizer.get_added_tokens_decoder().values())
+    chunks, _ = split_chunks(pa.array([probe]))
+    whole, *parts = tokenizer.encode_batch([probe, *chunks.to_pylist()], add_special_tokens=False)
     if whole.ids != [token for part in parts for token in part.ids]:
-        raise ValueError(f"The tokens of {path} depend on what lies beyond white space")
+        raise ValueError(f"The tokens of {path} depend on what lies beyond white space or punctuation")
     return definition
 
 

@@ -15,7 +15,7 @@ from photolocus.llm import bpe, jobs, tokenizing
 from tests.llm.corpus import ODD_DOCUMENTS, documents, frame, in_order, sample_dir, sample_rows, sha256
 
 TOKENIZERS = [jobs.WORD_TOKENIZER, jobs.BYTE_TOKENIZER]
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "'s", "'", "aaa", "é", "\u0301", "7", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\xa0\u2003\x85',.7é\u0301", "  ", "'s", "aaa", "<|endoftext|>"]
 
 
 @cache
