@@ -57,6 +57,11 @@ EXPECTED = {
         (3, 1, 0, 0, 11, 0, 0, None),
     ],
     cleaning.dedup_stage_counts: [("ann", 7, 6, 2, 1), ("bob", 4, 4, 4, 4), ("cy", 1, 1, 1, 1), (None, 1, 1, 1, 1)],
+    cleaning.compare_tag_cleaners: [
+        *[("blacklist", 10, 18, 5), ("noise", 11, 15, 8), ("none", 11, 21, 9), ("scrub", 11, 21, 8)],
+        *[("words", 10, 12, 4), ("words_and_geo", 9, 11, 3)],
+    ],
+    cleaning.geo_tag_accuracy: [(radius_km, 1, 1, 1, 100, 0) for radius_km in (1, 10, 100, 500, 1000, 20000)],
     text.cluster_bag_of_words: [
         *[(1, "bridge", 1), (1, "river", 3), (1, "the", 6), (1, "tower", 7)],
         *[(2, "50", 1), (2, "60", 1), (2, "alps", 1), (2, "geo", 2), (2, "lat", 1), (2, "lon", 1)],
@@ -64,6 +69,8 @@ EXPECTED = {
     scoring.run_hit_rate_by_test_set: [("a", 1, 1, 1, 1, 1, 0), ("a", 2, 2, 1, 0, 0, DEGREE_KM)],
     # "river" is not in the second set's vocabulary, so photo 8 matches "bridge" exactly.
     placing.place_each_test_set: [(1, 101, 6, 0, 10, 20, 0), (2, 102, 10, 0, 50, 60, 0), (2, 103, 8, 0, 10, 20, 1)],
+    # Photo 1 stands for its whole town, so no river and no bridge is left.
+    placing.place_by_reduced_set: [(101, *[None] * 5), (102, 10, 0, 50, 60, 0), (103, *[None] * 5)],
     placing.compare_placing_methods: [
         *[
             row
@@ -95,6 +102,18 @@ def test_a_job_gives_the_rows_worked_out_by_hand(results, job):
     assert results[job].result() == EXPECTED[job]
 
 
+def test_cluster_terms_leave_out_words_that_many_clusters_share(spark, tmp_path):
+    tags = ["alps alps alps lake lake lake lake city", "city English", "city", "city", "city of42 Rome"]
+    points = {"latitude": [10.0 * no for no in range(5)], "longitude": [0.0] * 5}
+    pq.write_table(pa.table({"cluster_id": range(5), **points}), tmp_path / "map_centroids.parquet")
+    pq.write_table(pa.table({"photo_id": range(5), "photo_tags": tags, **points}), tmp_path / "train_photos.parquet")
+    assert tuples(text.cluster_corpus_terms(spark, str(tmp_path))) == [
+        (0, "alps", 3, 1, pytest.approx(0.6)),
+        (0, "lake", 4, 1, pytest.approx(0.8)),
+        (4, "rome", 1, 1, 1),
+    ]
+
+
 def test_one_test_set_is_placed_from_the_command_line(spark, small_dir, tmp_path):
     main(["place", "2", "--data", small_dir, "--output", str(tmp_path)])
     assert {row["photo_id"]: row["neighbour_id"] for row in written_records(tmp_path)} == {"102": "10", "103": "8"}
