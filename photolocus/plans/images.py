@@ -45,11 +45,14 @@ def _store(results: DataFrame, out: str, write: Callable[[DataFrame], None]) ->
 
     The results are computed once, and a picture is stored only where ``write`` puts it.
     """
-    with cached(results):
-        write(images.succeeded(results))
+
+    def summarise() -> DataFrame:
         summaries = checkpoint(results.drop("image_bytes"))
-    write_csv(images.outcome_counts(summaries), f"{out}/counts")
-    return images.succeeded(summaries)
+        write_csv(images.outcome_counts(summaries), f"{out}/counts")
+        return images.succeeded(summaries)
+
+    with cached(results):
+        return together(results.sparkSession, summarise, lambda: write(images.succeeded(results)))[0]
 
 
 def resize_collection(

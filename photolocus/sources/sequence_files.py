@@ -27,8 +27,12 @@ def _publish(spark: SparkSession, staging: str, path: str) -> None:
     files = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
     overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    earlier = set(_parts(spark, path))
     for name in _parts(spark, staging):
-        files.rename(hadoop.Path(staging, name), hadoop.Path(path, name), overwrite)
+        source, target = hadoop.Path(staging, name), hadoop.Path(path, name)
+        # A plain rename is much quicker, but cannot replace a file on every file system.
+        if name in earlier or not file_system.rename(source, target):
+            files.rename(source, target, overwrite)
     file_system.delete(own_folder, True)
     mark_complete(spark, path)
 
