@@ -6,6 +6,7 @@ import corpus_pipeline
 from photolocus.execution import store
 from photolocus.llm.tables import read_table
 from tests.llm.corpus import ODD_DOCUMENTS, frame, in_order, prose
+from tests.support import side_by_side
 
 DOCUMENTS = "doc_id long, text string, source string, n_chars long"
 CLEAN = [(no, f"{prose(40, seed=no)}\nthe same footer on every page") for no in range(100, 160)]
