@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from photolocus.functions.numbers import ColumnOrName, as_column, round_to
+from photolocus.functions.numbers import ColumnOrName, as_column, round_exactly
 
 # Earth radii in km: the conventional one for scoring, and the mean one for clustering.
 SCORING_RADIUS_KM = 6371.0
@@ -76,5 +76,5 @@ def unit_vector(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "
 
 
 def format_coordinate(value: ColumnOrName, decimals: int = 6) -> Column:
-    """A coordinate as text with a fixed number of decimals, halves going to the even digit."""
-    return F.when(as_column(value).isNotNull(), F.format_string(f"%.{decimals}f", round_to(value, decimals)))
+    """A coordinate as C's ``%.6f`` writes it. A negative one keeps its minus even if it rounds to zero."""
+    return F.when(as_column(value).isNotNull(), F.format_string(f"%.{decimals}f", round_exactly(value, decimals)))

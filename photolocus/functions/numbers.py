@@ -33,6 +33,19 @@ def round_to(value: ColumnOrName, decimals: int) -> Column:
     return F.rint(as_column(value) * scale) / scale + 0.0
 
 
+def round_exactly(value: ColumnOrName, decimals: int) -> Column:
+    """Round a double's exact binary value to at most 11 decimals, halves to even, keeping the sign of a zero.
+
+    Scaling can turn a near half into an exact one. What it lost, found by Dekker's product, then decides.
+    """
+    value, scale = as_column(value), 10.0**decimals
+    scaled, widened = value * scale, value * (2.0**27 + 1)
+    high = widened - (widened - value)
+    lost = (high * scale - scaled) + (value - high) * scale
+    is_half = F.abs(scaled - F.rint(scaled)) == 0.5
+    return F.rint(F.when(is_half, scaled + F.signum(lost) / 4).otherwise(scaled)) / scale
+
+
 def parse_number(text: Column, pattern: str, data_type: str = "double") -> Column:
     """The value of ``text`` if all of it matches ``pattern`` and fits ``data_type``, else null."""
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from photolocus.functions.geo import POINT
+from photolocus.functions.geo import POINT, format_coordinate
 from photolocus.functions.numbers import round_to
-from photolocus.operators.ranking import number_rows
+from photolocus.operators.ranking import number_rows, number_within
 
 # Photos that agree to this many decimals were dropped on the same map pin.
 PIN_DECIMALS = 6
+HOTSPOT_PHOTOS = 8
 
 
 def snap_points(rows: DataFrame, decimals: int = 2) -> DataFrame:
@@ -23,11 +24,19 @@ def location_counts(photos: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return photos.groupBy(*by, *POINT).agg(F.count("*").alias("n_photos"))
 
 
-def hotspots(photos: DataFrame, min_photos: int = 8) -> DataFrame:
+def hotspots(photos: DataFrame, min_photos: int = HOTSPOT_PHOTOS) -> DataFrame:
     """The map pins that hold at least ``min_photos``."""
     return location_counts(snap_points(photos, PIN_DECIMALS)).where(F.col("n_photos") >= min_photos)
 
 
+def rank_written_points(lines: DataFrame, min_lines: int = HOTSPOT_PHOTOS) -> DataFrame:
+    """Each file's points as six-decimal text, ranked by their ``n_lines``; the first to appear wins a tie."""
+    texts = [format_coordinate(axis, PIN_DECIMALS).alias(f"{axis}_text") for axis in POINT]
+    pins = lines.groupBy("file_name", *texts).agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line"))
+    ranked = number_within(pins, ["file_name"], [F.desc("n_lines"), "first_line"], "rank_no")
+    return ranked.drop("first_line").withColumn("is_hotspot", F.col("n_lines") >= min_lines)
+
+
 def density_grid(photos: DataFrame, cell_degrees: float = 1.0, by: Sequence[str] = ()) -> DataFrame:
     """``n_photos`` per occupied map cell. A cell is named by its south-west corner, counted in cells."""
     cells = [F.floor(F.col(axis) / cell_degrees).cast("int").alias(f"cell_{axis}") for axis in POINT]

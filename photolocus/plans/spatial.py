@@ -12,6 +12,7 @@ from photolocus.operators.merging import stack
 from photolocus.operators.ranking import number_rows
 from photolocus.operators.tag_statistics import top_tags_per_point
 from photolocus.sources.tables import PHOTO_COLUMNS, Workspace
+from photolocus.sources.text_files import coordinates, parse_lines
 
 WORLD_DEPTH = 7
 FITTED_DEPTH = 3
@@ -60,6 +61,12 @@ def hotspot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return landmark_hotspots(spark, data_dir).select("rank_no", point_text.alias("point_text"), "n_photos")
 
 
+def truth_file_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the points of each ground-truth file, as six-decimal text, by their lines, and mark the hotspots."""
+    parsed = parse_lines(Workspace(spark, data_dir).table("text_lines"))
+    return locations.rank_written_points(coordinates(parsed, "truth"))
+
+
 def hotspot_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each hotspot by the three cleaned tags that most of its photographers used."""
     data = Workspace(spark, data_dir)
