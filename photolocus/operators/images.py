@@ -5,6 +5,7 @@ the task, and each also works on a stream. A bad image gets an ``outcome`` that
 """
 
 import io
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from photolocus.functions.numbers import plain_text, scientific_text
+from photolocus.functions.numbers import plain_text
 from photolocus.kernels.networks import Network
-from photolocus.kernels.pixels import CANVAS, crop, fill_placement, fit_placement, pad, shrink, to_tensor
+from photolocus.kernels.pixels import CANVAS, crop, fill_placement, fit_placement, from_tensor, pad, shrink, to_tensor
 from photolocus.kernels.png import NotAnImage, decode_png, encode_png
 
 # Turns encoded bytes into BGR pixels, and raises if it cannot.
@@ -108,13 +109,16 @@ def _channel_means(pixels: np.ndarray) -> np.ndarray:
     return pixels.sum(axis=0, dtype=np.uint32).sum(axis=0) / (pixels.size // 3)
 
 
-def fit_images(images: DataFrame, size: int = CANVAS, decoder: Decoder = decode_png) -> DataFrame:
-    """Shrink each image onto a black square, stored as a PNG. The means leave out the padding."""
+def fit_images(images: DataFrame, size: int = CANVAS, decoder: Decoder = decode_png, smooth: bool = True) -> DataFrame:
+    """Shrink each image onto a black square, stored as a PNG. The means leave out the padding.
+
+    Without ``smooth`` pixels are picked, not averaged, which gives the picture that :func:`extract_features` sees.
+    """
 
     def fit(pixels: np.ndarray) -> tuple:
         height, width, _ = pixels.shape
         placement = fit_placement(width, height, size)
-        picture = shrink(pixels, placement)
+        picture = shrink(pixels, placement, smooth)
         return width, height, *placement, *_channel_means(picture), encode_png(pad(picture, placement, size))
 
     layout = "width int, height int, scaled_width int, scaled_height int, pad_left int, pad_top int"
@@ -134,8 +138,10 @@ def fill_images(images: DataFrame, size: int = CANVAS, decoder: Decoder = decode
     return map_images(images, fill, f"{layout}, {_MEANS}, image_bytes binary", decoder)
 
 
-def image_tensors(images: DataFrame, channels_first: bool = True, decoder: Decoder = decode_png) -> DataFrame:
-    """Each image as a mean-centred BGR ``tensor`` of little-endian 32-bit floats, with its ``shape``.
+def image_tensors(
+    images: DataFrame, channels_first: bool = True, decoder: Decoder = decode_png, value_bytes: int = 4
+) -> DataFrame:
+    """Each image as a mean-centred BGR ``tensor`` of little-endian floats of ``value_bytes``, with its ``shape``.
 
     The other columns let a consumer check its copy. ``layout_sum`` adds up each pixel value times its
     position in the tensor, counted from 1, so it also changes when only the order is wrong.
@@ -146,13 +152,34 @@ def image_tensors(images: DataFrame, channels_first: bool = True, decoder: Decod
         values = tensor.ravel()
         in_order = (pixels.transpose(2, 0, 1) if channels_first else pixels).ravel()
         checks = values.min(), values.max(), values @ values / values.size, np.arange(1, values.size + 1) @ in_order
-        return *pixels.shape[:2], values.size, *checks, tensor.shape, values.astype("<f4").tobytes()
+        return *pixels.shape[:2], values.size, *checks, tensor.shape, values.astype(f"<f{value_bytes}").tobytes()
 
     checks = "min_value double, max_value double, mean_square double, layout_sum long"
     results = f"height int, width int, n_values long, {checks}, shape array<int>, tensor binary"
     return map_images(images, convert, results, decoder)
 
 
+def restore_pixels(tensors: DataFrame, channels_first: bool = True) -> DataFrame:
+    """Replace each ``shape`` and ``tensor`` by the image's BGR ``pixels``, a byte each by row, column and channel.
+
+    ``first_pixel`` holds the tensor's values for the top left pixel, and ``mean_square`` is over all its values.
+    """
+    results = StructType.fromDDL("height int, width int, first_pixel array<double>, mean_square double, pixels binary")
+    row_type = pa.struct(to_arrow_schema(results))
+
+    def restore(shape: list[int], data: pa.Buffer) -> tuple:
+        values = np.frombuffer(data, f"<f{len(data) // math.prod(shape)}").astype(float, copy=False)
+        tensor = values.reshape(shape).transpose(1, 2, 0) if channels_first else values.reshape(shape)
+        pixels = from_tensor(tensor, channels_first=False)
+        return *pixels.shape[:2], tensor[0, 0].tolist(), np.square(values).mean(), pixels.tobytes()
+
+    def restore_batch(shapes: pa.Array, stored: pa.Array) -> pa.Array:
+        return pa.array(map(restore, shapes.to_pylist(), (data.as_buffer() for data in stored)), row_type)
+
+    restored = F.arrow_udf(restore_batch, results)("shape", "tensor")
+    return tensors.withColumn("restored", restored).select(*tensors.drop("shape", "tensor").columns, "restored.*")
+
+
 def extract_features(
     images: DataFrame, network: Network, top: int = 5, rescale: bool = True, decoder: Decoder = decode_png
 ) -> DataFrame:
@@ -200,6 +227,18 @@ def photo_vectors(classified: DataFrame) -> DataFrame:
     return succeeded(classified).groupBy("photo_id").agg(F.min_by("features", "image_id").alias("vector"))
 
 
+def photo_labels(classified: DataFrame) -> DataFrame:
+    """Each photo's ``image_labels``: the best class names of its decodable image with the lowest id."""
+    return succeeded(classified).groupBy("photo_id").agg(F.min_by("top_names", "image_id").alias("image_labels"))
+
+
+def add_labels(photos: DataFrame, labels: DataFrame) -> DataFrame:
+    """Append each photo's ``image_labels`` to its tags. A photo without labels keeps its tags, even null ones."""
+    labelled = F.concat_ws(" ", F.coalesce("photo_tags", F.lit("")), "image_labels")
+    tags = F.when(F.size("image_labels") > 0, labelled).otherwise(F.col("photo_tags"))
+    return photos.join(labels, "photo_id", "left").withColumn("photo_tags", tags).select(photos.columns)
+
+
 def feature_records(classified: DataFrame) -> DataFrame:
     """Three ``(key, value)`` text records per image: its features, class scores and best class names."""
     values = {FEATURES_SUFFIX: "features", SCORES_SUFFIX: "scores", CLASSES_SUFFIX: "top_names"}
@@ -210,13 +249,3 @@ def feature_records(classified: DataFrame) -> DataFrame:
         for suffix, name in values.items()
     ]
     return classified.select(F.inline(F.array(*records)))
-
-
-def feature_lines(classified: DataFrame) -> dict[str, DataFrame]:
-    """The lines of the ``features``, ``scores`` and ``labels`` exports, each starting with the photo id."""
-    labels = F.zip_with(
-        "top_names", F.split(scientific_text("top_scores"), ","), lambda name, score: F.concat_ws(":", name, score)
-    )
-    texts = {"features": scientific_text("features"), "scores": scientific_text("scores"), "labels": labels}
-    photo_id = F.col("photo_id").cast("string")
-    return {name: classified.select(F.concat_ws(",", photo_id, text)) for name, text in texts.items()}

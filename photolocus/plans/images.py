@@ -1,7 +1,6 @@
 """Resizing downloaded images, running a network over them, and placing photos by what they show."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from photolocus.operators import images
 from photolocus.operators.placing import place_by_vectors
 from photolocus.operators.scoring import with_error_km
 from photolocus.sources.csv_files import write_csv
+from photolocus.sources.feature_files import read_feature_files, write_feature_files
 from photolocus.sources.images import read_images, unpack_pixels, write_images
 from photolocus.sources.models import load_onnx_network, load_tile_network
 from photolocus.sources.sequence_files import read_sequence_files, write_sequence_files
@@ -23,6 +23,13 @@ from photolocus.sources.text_files import write_lines
 
 EXPORTED_LABELS = 10
 
+# Parquet would otherwise buffer a hundred tensors before it looks at their size, and a reader thousands.
+_LARGE_VALUES = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.block.row.count.limit": "8",
+    "parquet.enable.dictionary": "false",
+}
+
 
 def _downloads(data: Workspace) -> DataFrame:
     return read_images(data.spark, data.path("photo_images"))
@@ -34,10 +41,10 @@ def supplied_network(data: Workspace) -> Network:
 
 
 def _collection(
-    spark: SparkSession, path: str, input_format: str, decoder: images.Decoder
+    spark: SparkSession, paths: str | list[str], input_format: str, decoder: images.Decoder
 ) -> tuple[DataFrame, images.Decoder]:
-    """The images at ``path``, and the decoder that their bytes need."""
-    return read_images(spark, path, input_format), unpack_pixels if input_format == "files" else decoder
+    """The images at ``paths``, and the decoder that their bytes need."""
+    return read_images(spark, paths, input_format), unpack_pixels if input_format == "files" else decoder
 
 
 def _store(results: DataFrame, out: str, write: Callable[[DataFrame], None]) -> DataFrame:
@@ -57,44 +64,44 @@ def _store(results: DataFrame, out: str, write: Callable[[DataFrame], None]) ->
 
 def resize_collection(
     spark: SparkSession,
-    path: str,
+    paths: str | list[str],
     out: str,
     input_format: str = "parquet",
     output_format: str = "sequence",
     fill: bool = False,
     decoder: images.Decoder = decode_png,
 ) -> DataFrame:
-    """Bring the images at ``path`` to 224×224, by padding or with ``fill`` by cropping.
+    """Bring the images at ``paths`` to 224×224, by padding or with ``fill`` by cropping.
 
     Writes the ``pictures``, and the ``counts`` of good and bad images.
     """
     resize = images.fill_images if fill else images.fit_images
-    downloads, decoder = _collection(spark, path, input_format, decoder)
+    downloads, decoder = _collection(spark, paths, input_format, decoder)
     resized = resize(downloads, decoder=decoder)
     return _store(resized, out, lambda good: write_images(good, f"{out}/pictures", output_format))
 
 
 def classify_collection(
     spark: SparkSession,
-    path: str,
+    paths: str | list[str],
     out: str,
     network: Network,
     input_format: str = "parquet",
     rescale: bool = True,
     decoder: images.Decoder = decode_png,
 ) -> DataFrame:
-    """Run a network over the images at ``path``. Switch ``rescale`` off for images that are 224×224 already.
+    """Run a network over the images at ``paths``. Switch ``rescale`` off for images that are 224×224 already.
 
     Writes three text records per image as the SequenceFiles ``features``, and the ``counts``.
     """
-    downloads, decoder = _collection(spark, path, input_format, decoder)
+    downloads, decoder = _collection(spark, paths, input_format, decoder)
     classified = images.extract_features(downloads, network, rescale=rescale, decoder=decoder)
     return _store(classified, out, lambda good: write_sequence_files(images.feature_records(good), f"{out}/features"))
 
 
 def export_collection(
     spark: SparkSession,
-    path: str,
+    paths: str | list[str],
     out: str,
     network: Network,
     input_format: str = "parquet",
@@ -102,14 +109,41 @@ def export_collection(
     decoder: images.Decoder = decode_png,
 ) -> DataFrame:
     """Like :func:`classify_collection`, but writes ``features``, ``scores`` and ten ``labels`` as lines of text."""
-    downloads, decoder = _collection(spark, path, input_format, decoder)
+    downloads, decoder = _collection(spark, paths, input_format, decoder)
     classified = images.extract_features(downloads, network, EXPORTED_LABELS, rescale, decoder)
     classified = checkpoint(images.succeeded(classified))
-    exports = images.feature_lines(classified)
-    together(spark, *[partial(write_lines, lines, f"{out}/{name}") for name, lines in exports.items()])
+    write_feature_files(classified, out)
     return classified
 
 
+def rescale_and_export(
+    spark: SparkSession,
+    paths: str | list[str],
+    out: str,
+    network: Network,
+    input_format: str = "sequence",
+    decoder: images.Decoder = decode_png,
+) -> DataFrame:
+    """Take downloads from files to files, and return the exported lines as they read back.
+
+    Writes the 224×224 ``pictures`` as SequenceFiles and the ``counts`` of good and bad images, and from the stored
+    pictures the text outputs ``features``, ``scores`` and ``labels``. A rerun replaces them all.
+    """
+    downloads, decoder = _collection(spark, paths, input_format, decoder)
+    fitted = images.fit_images(downloads, decoder=decoder, smooth=False)
+    _store(fitted, out, lambda good: write_images(good, f"{out}/pictures"))
+    export_collection(spark, f"{out}/pictures", out, network, "sequence", rescale=False)
+    return read_feature_files(spark, out)
+
+
+def label_photos(data: Workspace, out: str) -> DataFrame:
+    """The ``image_labels`` of each photo that has a good image; writes the ``counts`` of good and bad ones."""
+    classified = images.extract_features(_downloads(data), supplied_network(data))
+    classified = checkpoint(classified.select("image_id", "photo_id", "outcome", "top_names"))
+    write_csv(images.outcome_counts(classified), f"{out}/counts")
+    return images.photo_labels(classified)
+
+
 def rescale_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Shrink every downloaded image onto a 224×224 canvas; writes ``pictures`` and ``counts``."""
     data = Workspace(spark, data_dir, output_dir)
@@ -148,23 +182,31 @@ def export_image_labels(spark: SparkSession, data_dir: str, output_dir: str | No
     return images.top_classes(export_collection(spark, data.path("photo_images"), out, supplied_network(data)))
 
 
-def _store_tensors(data: Workspace, job: str, channels_first: bool) -> DataFrame:
+def _store_tensors(data: Workspace, job: str, channels_first: bool, value_bytes: int = 4) -> DataFrame:
     path = f"{data.folder(job)}/tensors"
-    tensors = images.succeeded(images.image_tensors(_downloads(data), channels_first))
-    # Parquet would otherwise buffer a hundred of these very large values before it looks at their size.
-    large_values = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
-    tensors.write.options(**large_values).parquet(path, "overwrite", compression="zstd")
-    return data.spark.read.schema(tensors.schema).parquet(path).drop("shape", "tensor")
+    tensors = images.succeeded(images.image_tensors(_downloads(data), channels_first, value_bytes=value_bytes))
+    tensors.write.options(**_LARGE_VALUES).parquet(path, "overwrite", compression="zstd")
+    return data.spark.read.schema(tensors.schema).parquet(path)
 
 
 def image_tensors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every image among the ``tensors``, mean-centred and channels first, and return a check of each."""
-    return _store_tensors(Workspace(spark, data_dir, output_dir), "image_tensors", channels_first=True)
+    data = Workspace(spark, data_dir, output_dir)
+    return _store_tensors(data, "image_tensors", channels_first=True).drop("shape", "tensor")
 
 
 def channels_last_tensors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the same ``tensors`` by row, column and channel, for networks that take their channels last."""
-    return _store_tensors(Workspace(spark, data_dir, output_dir), "channels_last_tensors", channels_first=False)
+    data = Workspace(spark, data_dir, output_dir)
+    return _store_tensors(data, "channels_last_tensors", channels_first=False).drop("shape", "tensor")
+
+
+def restore_images_from_tensors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store channels-last ``tensors`` in double precision, turn them back into pixels, and digest those."""
+    data = Workspace(spark, data_dir, output_dir)
+    stored = _store_tensors(data, "restore_images_from_tensors", channels_first=False, value_bytes=8)
+    restored = images.restore_pixels(stored.select("image_id", "photo_id", "shape", "tensor"), channels_first=False)
+    return restored.withColumn("restored_sha256", F.sha2("pixels", 256)).drop("pixels")
 
 
 def image_job_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,17 +21,18 @@ _SHAPE = ">iii"
 _BROKEN, _NOT_AN_IMAGE = -1, -2
 
 
-def read_images(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
-    """Read an image table, SequenceFiles of photo id to image, or a folder of image files named by photo id.
+def read_images(spark: SparkSession, paths: str | list[str], input_format: str = "parquet") -> DataFrame:
+    """Read image tables, SequenceFiles of photo id to image, or folders of image files named by photo id.
 
     The JVM decodes the files of a folder, so their bytes are pixels already: read them with :func:`unpack_pixels`.
     """
+    paths = [paths] if isinstance(paths, str) else paths
     if input_format == "parquet":
-        return spread(spark.read.parquet(path))
+        return spread(spark.read.parquet(*paths))
     if input_format == "sequence":
-        return spread(read_sequence_files(spark, [path]).toDF("photo_id", "image_bytes"))
+        return spread(read_sequence_files(spark, paths).toDF("photo_id", "image_bytes"))
     if input_format == "files":
-        return _read_image_files(spark, path)
+        return _read_image_files(spark, paths)
     raise ValueError(f"The image format must be one of {INPUT_FORMATS}, not {input_format!r}")
 
 
@@ -60,11 +61,11 @@ def _four_bytes(number: Column) -> Column:
     return F.unhex(F.format_string("%08x", number))
 
 
-def _read_image_files(spark: SparkSession, path: str) -> DataFrame:
+def _read_image_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Let the JVM decode JPEG and whatever else it knows. Spark lists no file that is empty."""
 
     def scan(file_format: str) -> DataFrame:
-        files = spark.read.format(file_format).load(path, recursiveFileLookup=True)
+        files = spark.read.format(file_format).load(paths, recursiveFileLookup=True)
         return files.select("*", F.input_file_name().alias("uri"))
 
     strangers = scan("binaryFile").where(~F.hex(F.substring("content", 1, 8)).rlike(_SIGNATURES))
