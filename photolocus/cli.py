@@ -10,9 +10,9 @@ from photolocus.catalog import JOBS, writes_outputs
 from photolocus.kernels.png import decode_png
 from photolocus.operators.images import decode_with_pillow
 from photolocus.operators.merging import stack
-from photolocus.plans import end_to_end, images, placing, scoring
+from photolocus.plans import end_to_end, images, ingest, placing, scoring
 from photolocus.session import build_session
-from photolocus.sources.csv_files import store_csv, write_csv
+from photolocus.sources.csv_files import write_csv
 from photolocus.sources.csv_records import field_types, parse_records, read_csv_blocks
 from photolocus.sources.images import INPUT_FORMATS, OUTPUT_FORMATS
 from photolocus.sources.models import load_onnx_network, read_model_file
@@ -48,11 +48,16 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return stack({"accepted": accepted.select(), "rejected": rejected.select()}, "status").groupBy("status").count()
 
 
+def _metadata(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load raw metadata CSV shards into one typed table, and account for every record of each."""
+    return ingest.load_metadata_shards(spark, options.shards, options.output, options.charset, options.header)
+
+
 def _place(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Place the photos of one test set by their tags, without regard to the other sets."""
+    """Place and score test sets by their tags, each without regard to the others."""
     data = Workspace(spark, options.data)
-    placed = placing.place_one_test_set(data.located_photos("photo_tags"), data.table("test_photos"), options.test_set)
-    return store_csv(placed, f"{options.output}/predictions")
+    train, test = data.located_photos("photo_tags"), data.table("test_photos")
+    return placing.place_test_sets(train, test, options.output, options.test_sets)
 
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -87,6 +92,8 @@ def _classify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         network = load_onnx_network(spark, read_model_file(spark, model_path), class_names)
     else:
         network = images.supplied_network(Workspace(spark, options.tables))
+    if options.pictures:
+        return images.rescale_and_export(spark, options.input, options.output, network, options.format, options.decoder)
     classify = images.export_collection if options.text else images.classify_collection
     return classify(spark, options.input, options.output, network, options.format, options.rescale, options.decoder)
 
@@ -116,15 +123,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder of input tables")
 
     place = command("place", _place)
-    place.add_argument("test_set", type=int)
+    place.add_argument("test_sets", type=int, nargs="*", help="all, if none is named")
     place.add_argument("--data", required=True, help="the folder of input tables")
 
-    load, prepare = command("load", _load), command("prepare", _prepare)
-    for csv_command in (load, prepare):
+    load, metadata, prepare = command("load", _load), command("metadata", _metadata), command("prepare", _prepare)
+    for csv_command in (load, metadata, prepare):
         csv_command.add_argument("--charset", default="UTF-8", help="of the CSV files, such as ISO-8859-1")
         csv_command.add_argument("--header", action=argparse.BooleanOptionalAction, default=True)
     load.add_argument("table", choices=[name for name in SCHEMAS if name not in _BINARY_TABLES])
-    load.add_argument("shards", nargs="+", help="CSV files or folders of them")
+    for shard_command in (load, metadata):
+        shard_command.add_argument("shards", nargs="+", help="CSV files or folders of them")
     prepare.add_argument("--metadata", nargs="+", required=True, help="folders of metadata CSV files")
     prepare.add_argument("--coordinates", nargs="+", required=True, help="training coordinate files")
     prepare.add_argument("--truth", nargs="+", default=[], help="ground-truth coordinate files")
@@ -136,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
 
     resize, classify = command("resize", _resize), command("classify", _classify)
     for image_command in (resize, classify):
-        image_command.add_argument("input", help="the image collection")
+        image_command.add_argument("input", nargs="+", help="the paths of the image collection")
         image_command.add_argument("--format", choices=INPUT_FORMATS, default="parquet")
         image_command.add_argument(
             "--pillow",
@@ -150,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     resize.add_argument("--fill", action="store_true", help="crop instead of padding")
     classify.add_argument("--rescale", action=argparse.BooleanOptionalAction, default=True)
     classify.add_argument("--text", action="store_true", help="write features, scores and labels as lines of text")
+    classify.add_argument("--pictures", action="store_true", help="store the rescaled pictures, then go on as --text")
     network = classify.add_mutually_exclusive_group(required=True)
     network.add_argument("--tables", help="a folder with the tables net_filters and net_classes")
     network.add_argument("--onnx", nargs=2, metavar=("MODEL", "NAMES"), help="a model and a file of its class names")

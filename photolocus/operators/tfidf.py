@@ -78,6 +78,10 @@ def weigh_pooled(counts: DataFrame, documents: DataFrame, terms: Lookup, n_docum
     return scaled.selectExpr(*documents.columns, "term", "term_count", "doc_freq", "tf_idf / length AS weight")
 
 
+def _test_vocabulary(test: DataFrame) -> DataFrame:
+    return clean_terms(distinct_terms(test)).join(document_frequencies(test, "test_freq"), "term", "left")
+
+
 @dataclass
 class TagSpace:
     """Training and test photos as vectors over the cleaned vocabulary of the test photos.
@@ -96,13 +100,20 @@ class TagSpace:
     def fit(cls, train: DataFrame, test: DataFrame) -> "TagSpace":
         """Training photos with null tags are left out; test photos with null tags count as empty."""
         tagged = train.where(F.col("photo_tags").isNotNull())
-        vocabulary = clean_terms(distinct_terms(test)).join(document_frequencies(test, "test_freq"), "term", "left")
         train, n_train = checkpoint_with(tagged, F.count("*"))
-        terms = vocabulary.join(document_frequencies(train), "term", "left").fillna(0)
+        terms = _test_vocabulary(test).join(document_frequencies(train), "term", "left").fillna(0)
         terms = terms.withColumn("term_id", F.monotonically_increasing_id())
         terms, n_test = together(train.sparkSession, partial(Lookup.stored, terms, "term"), test.count)
         return cls(train, test, terms, n_train, n_test)
 
+    def narrowed(self, condition: Column) -> "TagSpace":
+        """What :meth:`fit` would give for only some of the test photos, without reading the training photos again."""
+        test = self.test.where(condition)
+        terms = self.terms.join(_test_vocabulary(test).withColumnRenamed("test_freq", "own_freq"))
+        terms = terms.withColumn("test_freq", F.coalesce("own_freq", F.lit(0))).select(self.terms.table.columns)
+        terms, n_test = together(test.sparkSession, partial(Lookup.stored, terms, "term"), test.count)
+        return TagSpace(self.train, test, terms, self.n_train, n_test)
+
     @property
     def vocabulary(self) -> DataFrame:
         return self.terms.table.select("term")

@@ -68,7 +68,7 @@ EXPECTED = {
     ],
     scoring.run_hit_rate_by_test_set: [("a", 1, 1, 1, 1, 1, 0), ("a", 2, 2, 1, 0, 0, DEGREE_KM)],
     # "river" is not in the second set's vocabulary, so photo 8 matches "bridge" exactly.
-    placing.place_each_test_set: [(1, 101, 6, 0, 10, 20, 0), (2, 102, 10, 0, 50, 60, 0), (2, 103, 8, 0, 10, 20, 1)],
+    placing.place_each_test_set: [(101, 1, 6, 0, 10, 20, 0), (102, 2, 10, 0, 50, 60, 0), (103, 2, 8, 0, 10, 20, 1)],
     # Photo 1 stands for its whole town, so no river and no bridge is left.
     placing.place_by_reduced_set: [(101, *[None] * 5), (102, 10, 0, 50, 60, 0), (103, *[None] * 5)],
     placing.compare_placing_methods: [
