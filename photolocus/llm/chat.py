@@ -9,7 +9,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
-from operator import itemgetter
+from operator import itemgetter, or_
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from photolocus.execution import shuffle_width
 from photolocus.llm.batches import per_worker, slices
-from photolocus.llm.tokenizing import ID_LISTS, load_tokenizer, read_definition
+from photolocus.llm.tokenizing import ID_LISTS, OffsetEncoder, load_tokenizer, read_definition
 from photolocus.operators.joins import Lookup
 from photolocus.operators.ranking import number_within
 
@@ -64,6 +64,7 @@ class ChatEncoder:
     def __init__(self, definition: str):
         self.tokenizer = load_tokenizer(definition)
         self.tokenizer.add_special_tokens(list(CONTROL_STRINGS))
+        self._encoder = OffsetEncoder(self.tokenizer.to_str())
         specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values() if token.special]
         openings = [f"{re.escape(special[0])}(?={re.escape(special[1:])})" for special in specials if special[1:]]
         self._unsafe = re.compile("|".join([r"\\", *openings]))
@@ -83,15 +84,16 @@ class ChatEncoder:
             length += len(pieces[-1])
         return "".join(pieces), np.array(spans, np.int64).reshape(-1, 2)
 
-    def example(self, turns: Iterable[tuple[str, str]]) -> dict:
-        text, spans = self.render(turns)
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        starts, ends = np.array(encoding.offsets, np.int32).T
-        mask = np.zeros(len(starts), bool)
-        for first, end in zip(ends.searchsorted(spans[:, 0], "right"), starts.searchsorted(spans[:, 1]), strict=True):
-            mask[first:end] = True
-        ids = np.array(encoding.ids, np.int32)
-        return {"text": text, "input_ids": ids, "starts": starts, "ends": ends, "loss_mask": mask}
+    def examples(self, conversations: Iterable[Iterable[tuple[str, str]]]) -> Iterator[dict]:
+        """Each conversation's ``text``, and its tokens' ``input_ids``, ``starts``, ``ends`` and ``loss_mask``."""
+        rendered = [self.render(turns) for turns in conversations]
+        encoded = self._encoder.encode([text for text, _ in rendered])
+        for (text, spans), (ids, starts, ends) in zip(rendered, encoded, strict=True):
+            firsts, stops = ends.searchsorted(spans[:, 0], "right"), starts.searchsorted(spans[:, 1])
+            mask = np.zeros(len(ids), bool)
+            for first, stop in zip(firsts, stops, strict=True):
+                mask[first:stop] = True
+            yield {"text": text, "input_ids": ids, "starts": starts, "ends": ends, "loss_mask": mask}
 
 
 def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
@@ -128,8 +130,8 @@ def format_conversations(turns: DataFrame, tokenizer_path: str, part_turns: int
         for batch in batches:
             for some in slices(batch, batch["size"], 1 << 20):
                 rows = some.to_pylist()
-                examples = [row | encoder().example(map(itemgetter("role", "text"), row["turns"])) for row in rows]
-                yield pa.RecordBatch.from_pylist(examples, _EXAMPLES)
+                examples = encoder().examples(map(itemgetter("role", "text"), row["turns"]) for row in rows)
+                yield pa.RecordBatch.from_pylist(list(map(or_, rows, examples)), _EXAMPLES)
 
     return _in_parts(turns, part_turns).mapInArrow(format_parts, from_arrow_schema(_EXAMPLES))
 

@@ -8,7 +8,7 @@ few chunks of a corpus are new.
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +26,8 @@ CHUNKS_PER_CALL = 50_000
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _LATIN = r"\t\n\r\x20-\x7e\xa1-\u024f"
 _PROBE = "One two,  three's \t4 56\n\n Seven\u00a0 é \nexample.com,the end. "
+# The bytes of UTF-8 that begin no character.
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
 def _white_space_endings() -> np.ndarray:
@@ -123,9 +125,7 @@ def _quick_twin(definition: dict) -> tiktoken.Encoding | None:
     return tiktoken.Encoding("twin", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
 
 
-def library_encoder(definition: str) -> ChunkEncoder:
-    """Gives the ids of the ``tokenizers`` library. Where it can, ``tiktoken`` does the short Latin chunks faster."""
-    tokenizer, twin = load_tokenizer(definition), _quick_twin(json.loads(definition))
+def _chunk_encoder(tokenizer: Tokenizer, twin: tiktoken.Encoding | None) -> ChunkEncoder:
     specials = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
     is_unusual = re.compile("|".join([f"[^{_LATIN}]", *specials])).search
 
@@ -135,3 +135,38 @@ def library_encoder(definition: str) -> ChunkEncoder:
         return twin.encode_ordinary(chunk)
 
     return ChunkEncoder(lambda chunks: list(map(encode, chunks)))
+
+
+def library_encoder(definition: str) -> ChunkEncoder:
+    """Gives the ids of the ``tokenizers`` library. Where it can, ``tiktoken`` does the short Latin chunks faster."""
+    return _chunk_encoder(load_tokenizer(definition), _quick_twin(json.loads(definition)))
+
+
+class OffsetEncoder:
+    """Encodes texts with the start and end of each token, in code points.
+
+    Byte-level tokens tile their text, so their offsets are running sums of their widths. Any other tokenizer
+    is asked for its offsets, which takes several times as long.
+    """
+
+    def __init__(self, definition: str):
+        self._tokenizer, twin = load_tokenizer(definition), _quick_twin(json.loads(definition))
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._tiles = twin is not None and not any(token.lstrip or token.rstrip for token in added.values())
+        if self._tiles:
+            self._encoder = _chunk_encoder(self._tokenizer, twin)
+            ids = range(self._tokenizer.get_vocab_size())
+            tokens = [added[no].content.encode() if no in added else twin.decode_single_token_bytes(no) for no in ids]
+            self._n_begun = np.array([len(token.translate(None, _CONTINUATION_BYTES)) for token in tokens], np.int32)
+            self._n_touched = self._n_begun + [token[0] in _CONTINUATION_BYTES for token in tokens]
+
+    def encode(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The ids, starts and ends of each text. Tokens that share a character each span all of it."""
+        if self._tiles:
+            for ids in self._encoder.encode(pa.array(texts, pa.large_string())).to_numpy(zero_copy_only=False):
+                ends = self._n_begun[ids].cumsum(dtype=np.int32)
+                yield ids, ends - self._n_touched[ids], ends
+        else:
+            for text in texts:
+                encoding = self._tokenizer.encode(text, add_special_tokens=False)
+                yield np.array(encoding.ids, np.int32), *np.array(encoding.offsets, np.int32).reshape(-1, 2).T

@@ -28,8 +28,8 @@ TRICKY_TEXTS = st.lists(st.sampled_from([*chat.CONTROL_STRINGS, "<|endoftext|>",
 
 
 @cache
-def encoder() -> chat.ChatEncoder:
-    return chat.ChatEncoder(read_definition(tokenizer_file(jobs.BYTE_TOKENIZER)))
+def encoder(name: str = jobs.BYTE_TOKENIZER) -> chat.ChatEncoder:
+    return chat.ChatEncoder(read_definition(tokenizer_file(name)))
 
 
 def expected_audit(rows: list[tuple]) -> list[tuple]:
@@ -53,12 +53,21 @@ def test_the_template_by_hand():
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(list(chat.MARKERS)) | TRICKY_TEXTS, TRICKY_TEXTS), max_size=5))
 def test_any_turns_come_back_and_the_mask_covers_just_the_replies(turns):
-    example, decode = encoder().example(turns), encoder().tokenizer.decode
+    (example,), decode = encoder().examples([turns]), encoder().tokenizer.decode
     assert chat.parse(decode(example["input_ids"].tolist(), skip_special_tokens=False)) == turns
     learned = decode(example["input_ids"][example["loss_mask"]].tolist(), skip_special_tokens=True)
     assert chat.unescape(learned) == "".join(text for role, text in turns if role == "assistant")
 
 
+@settings(deadline=None, max_examples=400)
+@given(st.sampled_from([jobs.BYTE_TOKENIZER, jobs.WORD_TOKENIZER]), st.lists(TRICKY_TEXTS, max_size=3))
+def test_ids_and_offsets_are_those_of_the_tokenizer(name, texts):
+    for example in encoder(name).examples([("user", text), ("assistant", f" {text}. é🙂  ")] for text in texts):
+        expected = encoder(name).tokenizer.encode(example["text"], add_special_tokens=False)
+        assert example["input_ids"].tolist() == expected.ids
+        assert list(zip(example["starts"], example["ends"], strict=True)) == expected.offsets
+
+
 def test_sample_and_odd_conversations_are_read_back(spark):
     rows = sample_rows("conversations", "conv_id", "turn", "role", "text") + ODD_TURNS
     assert in_order(jobs.audit_formatting(frame(spark, rows, TURNS)).drop("formatted_chars")) == expected_audit(rows)
