@@ -116,4 +116,6 @@ def test_cluster_terms_leave_out_words_that_many_clusters_share(spark, tmp_path)
 
 def test_one_test_set_is_placed_from_the_command_line(spark, small_dir, tmp_path):
     main(["place", "2", "--data", small_dir, "--output", str(tmp_path)])
-    assert {row["photo_id"]: row["neighbour_id"] for row in written_records(tmp_path)} == {"102": "10", "103": "8"}
+    predictions = written_records(tmp_path / "test_set=2/predictions")
+    assert [folder.name for folder in tmp_path.iterdir()] == ["test_set=2"]
+    assert {row["photo_id"]: row["neighbour_id"] for row in predictions} == {"102": "10", "103": "8"}
