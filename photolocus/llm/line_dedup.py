@@ -55,8 +55,9 @@ def _rarity_table(texts: DataFrame, n_buckets: int) -> Column:
     """
     words = texts.select(F.explode(F.split("text", "\n")).alias("line")).selectExpr("explode(split(line, ' ')) AS word")
     buckets = words.selectExpr(f"hash(word) & {n_buckets - 1} AS id").union(texts.sparkSession.range(n_buckets))
-    levels = [F.shiftleft(_level(F.expr(f"sum(int(id & 15 = {no}))")), _HASH_BITS) for no in range(16)]
-    rows = buckets.groupBy(F.shiftright("id", 4).alias("row_no")).agg(F.array(*levels).alias("levels"))
+    buckets = buckets.selectExpr("shiftright(id, 4) AS row_no", "id & 15 AS slot")
+    levels = [F.shiftleft(_level(F.expr(f"count(*) FILTER (WHERE slot = {no})")), _HASH_BITS) for no in range(16)]
+    rows = buckets.groupBy("row_no").agg(F.array(*levels).alias("levels"))
     return rows.agg(F.expr("flatten(sort_array(collect_list(struct(row_no, levels))).levels)")).scalar()
 
 
