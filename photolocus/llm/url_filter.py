@@ -4,15 +4,15 @@ The tree is grown from the root, for all hosts at once. At each node, segments t
 the wildcard ``*``, and branches whose shares of bad URLs cannot be told apart are merged, so that their subtrees
 pool their labels. A template is rejected if its labelled URLs are almost purely bad, after smoothing.
 
-URLs are counted per path shape before anything is shuffled, and a node has a bounded number of branches, so a
-host with a third of all URLs needs no more of a task than any other.
+URLs are counted per path shape before anything is shuffled, and a node's totals are aggregated and joined back, so
+a host with a third of all URLs needs no more of a task than any other, however many branches it has.
 """
 
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photolocus.execution import checkpoint, checkpoint_with
@@ -71,18 +71,27 @@ def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return urls.withColumn("best", F.array_max(F.array(*best))).select("*", "best.rule", "best.blocks")
 
 
+def _family_name() -> Column:
+    """What a group of merged segments is called in a template."""
+    first, last = F.min("segment"), F.max("segment")
+    return (
+        F.when(F.bool_or(F.col("segment") == "*"), "*")
+        .when(first == last, first)
+        .otherwise(F.format_string("[%s..%s]", first, last))
+    )
+
+
 @dataclass(frozen=True)
 class TemplateTree:
     """How path templates are learned and judged.
 
-    A segment stays literal if at least ``min_support`` URLs have it, and one in ``max_branches`` of those under
+    A segment stays literal if at least ``min_support`` URLs have it, however many others there are under
     its parent. A path's tail from ``max_depth`` on is the wildcard ``**``. Branches within ``z_score`` standard
     errors of their parent's bad share are merged, and so are deviating ones in the same tenth of the scale.
     Purity is the bad share after adding ``prior_weight`` labels at the bad share of the whole corpus.
     """
 
     min_support: int = 5
-    max_branches: int = 1000
     max_depth: int = 8
     z_score: float = 2.58
     prior_weight: float = 4.0
@@ -95,36 +104,28 @@ class TemplateTree:
         cut_short = F.array_append(F.slice(parts, 1, self.max_depth - 1), "**")
         return F.when(F.size(parts) > self.max_depth, cut_short).otherwise(parts)
 
-    def _edges(self, shapes: DataFrame) -> DataFrame:
-        """For each literal ``segment`` below a node, the ``branch`` that it joins and that branch's URLs."""
-        node = ["host", "template"]
-        is_literal = F.col("n_urls") >= F.greatest(F.lit(self.min_support), F.col("n_node") / self.max_branches)
-        segments = shapes.where("segment IS NOT NULL").groupBy(*node, "n_node", "segment").agg(*_sums())
-        branches = segments.groupBy(*node, F.when(is_literal, F.col("segment")).otherwise("*").alias("segment"))
+    def _branches(self, steps: DataFrame, node: list[str]) -> DataFrame:
+        """Each literal ``segment`` below a node and its wildcard, with the ``kin`` of those that it merges with."""
+        or_wildcard = F.when(F.col("n_urls") >= self.min_support, F.col("segment")).otherwise("*")
+        segments = steps.groupBy(*node, "segment").agg(*_sums())
+        branches = checkpoint(segments.groupBy(*node, or_wildcard.alias("segment")).agg(*_sums()))
 
-        siblings, family = Window.partitionBy(*node), Window.partitionBy(*node, "kin")
-        n, n_bad = F.col("n_labelled"), F.col("n_bad")
-        usual = F.try_divide(F.sum(n_bad).over(siblings), F.sum(n).over(siblings))
+        n, n_bad, usual = F.col("n_labelled"), F.col("n_bad"), F.col("usual")
+        parents = branches.groupBy(*node).agg(F.try_divide(F.sum(n_bad), F.sum(n)).alias("usual"))
         is_usual = F.abs(n_bad - n * usual) <= self.z_score * F.sqrt(n * usual * (1 - usual))
         # A branch without labels resembles only others without labels.
         kin = F.when(n == 0, -2).when(is_usual, -1).otherwise(F.floor(10 * n_bad / n))
-        first, last = F.min("segment").over(family), F.max("segment").over(family)
-        name = (
-            F.when(F.bool_or(F.col("segment") == "*").over(family), "*")
-            .when(first == last, first)
-            .otherwise(F.format_string("[%s..%s]", first, last))
-        )
-        grouped = branches.agg(*_sums()).withColumn("kin", kin)
-        return grouped.select(*node, "segment", name.alias("branch"), F.sum("n_urls").over(family).alias("n_branch"))
+        return Lookup.stored(parents, *node).join(branches).select(*node, "segment", kin.alias("kin"))
 
     def _descend(self, shapes: DataFrame, depth: int) -> DataFrame:
         """Extend the ``template`` of each shape that has a segment at ``depth``."""
+        node = ["host", "template"]
         shapes = shapes.withColumn("segment", F.get("segments", depth))
-        edges = Lookup.stored(self._edges(shapes), "host", "template", "segment")
-        or_wildcard = F.expr("if(segment IS NOT NULL AND branch IS NULL, '*', segment)")
-        shapes = edges.join(shapes, "left").withColumn("segment", or_wildcard).drop("branch", "n_branch")
-        moved = {"template": F.concat_ws("/", "template", "branch"), "n_node": F.col("n_branch")}
-        return checkpoint(edges.join(shapes, "left").withColumns(moved).drop("segment", "branch", "n_branch"))
+        branches = self._branches(shapes.where("segment IS NOT NULL"), node)
+        families = Lookup.stored(branches.groupBy(*node, "kin").agg(_family_name().alias("branch")), *node, "kin")
+        edges = Lookup.stored(families.join(branches).where("branch <> '*'").drop("kin"), *node, "segment")
+        template = F.expr("concat_ws('/', template, if(segment IS NULL, NULL, coalesce(branch, '*')))")
+        return checkpoint(edges.join(shapes, "left").withColumn("template", template).drop("segment", "branch"))
 
     def fit(self, urls: DataFrame) -> DataFrame:
         """``(host, segments, template, purity, rejected)`` for each shape among ``(host, segments, bad)``.
@@ -137,8 +138,7 @@ class TemplateTree:
             F.max(F.size("segments")),
             F.expr("(coalesce(sum(n_bad), 0) + 1) / (coalesce(sum(n_labelled), 0) + 2)"),
         )
-        hosts = Lookup.stored(shapes.groupBy("host").agg(F.sum("n_urls").alias("n_node")), "host")
-        shapes = hosts.join(shapes).withColumn("template", F.lit(""))
+        shapes = shapes.withColumn("template", F.lit(""))
         for level in range(depth or 0):
             shapes = self._descend(shapes, level)
 

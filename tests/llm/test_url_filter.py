@@ -75,3 +75,12 @@ def test_the_job_judges_every_page_without_running_python(spark):
 
 def test_empty_tables_give_no_rows(spark, rules):
     assert url_filter.judge_urls(frame(spark, [], PAGES), rules.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("is_bad", [True, False])
+def test_a_small_section_of_a_huge_host_is_judged_by_its_own_labels(spark, rules, is_bad):
+    section = "if(id < 900, 'corner', translate(string(id % 5000), '0123456789', 'ghijklmnop'))"
+    pages = spark.range(1_000_900).selectExpr("id AS page_id", f"concat('http://big.io/', {section}, '/', id) AS url")
+    judged = url_filter.judge_urls(pages, rules, (F.col("page_id") < 900) == is_bad)
+    verdicts = judged.groupBy(F.col("page_id") < 900, F.col("verdict") == "block").count()
+    assert in_order(verdicts) == [(False, not is_bad, 1_000_000), (True, is_bad, 900)]
