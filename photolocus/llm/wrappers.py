@@ -5,12 +5,15 @@ all pages put there. Text that is the same on nearly all of them is template. Th
 slots hold the most varying text, on average, so a short article is found where its longer neighbours are.
 """
 
+import math
 import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections import Counter, defaultdict
+from collections.abc import Callable, Container, Iterator, Sequence
+from itertools import accumulate, batched, islice, pairwise
 from operator import itemgetter
 
+import numpy as np
+
 from photolocus.llm.outlines import Node
 
 # A text is template if this share of the pages with its slot have it there, and at least two.
@@ -23,8 +26,8 @@ TEMPLATE_WEIGHT = 0.02
 LANDMARK_WEIGHT = 4
 # A slot with this share of its text in links is a menu, unless it holds paragraphs or headings.
 MENU_LINK_SHARE = 0.8
-# Longer rows of siblings are matched half by half, which keeps the time about linear in the page.
-MAX_ROW = 16
+# Longer rows of siblings are matched faster with arrays. The matching is the same either way.
+SHORT_ROW = 16
 
 _TAG = re.compile("[a-z0-9]*")
 # Elements that are part of an article, never a whole one.
@@ -64,23 +67,87 @@ def match(slots: Sequence[Slot], nodes: Sequence[Node]) -> tuple[int, tuple]:
 
     A pair is a slot, a node of the same label and the pairs below them. It weighs one, or two if they share a text.
     """
-    if len(slots) > MAX_ROW and len(nodes) > MAX_ROW:
-        cut, node_cut = len(slots) // 2, len(nodes) // 2
-        first, second = match(slots[:cut], nodes[:node_cut]), match(slots[cut:], nodes[node_cut:])
-        return first[0] + second[0], first[1] + second[1]
+    if len(slots) > SHORT_ROW and len(nodes) > SHORT_ROW:
+        return _match_long(slots, nodes)
     row = [(0, ())] * (len(nodes) + 1)
     for slot in slots:
         above, row = row, [(0, ())]
         for no, node in enumerate(nodes):
             options = [above[no + 1], row[no]]
             if slot.label == node.label:
-                weight, below = match(slot.children, node.children)
-                weight += 1 + any(text in slot.texts for text, _ in node.blocks)
+                weight, below = _pair(slot, node)
                 options.append((above[no][0] + weight, (*above[no][1], (slot, node, below))))
             row.append(max(options, key=itemgetter(0)))
     return row[-1]
 
 
+def _pair(slot: Slot, node: Node) -> tuple[int, tuple]:
+    """The weight of a slot and a node of the same label with all that is below them, and the pairs below them."""
+    weight, below = match(slot.children, node.children)
+    return weight + 1 + any(text in slot.texts for text, _ in node.blocks), below
+
+
+def _slot_texts(slot: Slot) -> set[str]:
+    return set(slot.texts).union(*map(_slot_texts, slot.children))
+
+
+def _node_texts(node: Node) -> set[str]:
+    return {text for text, _ in node.blocks}.union(*map(_node_texts, node.children))
+
+
+def _reduced(node: Node, texts: Container[str]) -> Node:
+    """A hashable copy of a node that has no texts but these."""
+    children = tuple(_reduced(child, texts) for child in node.children)
+    return Node(node.label, children, tuple((text, 0) for text, _ in node.blocks if text in texts))
+
+
+def _distinct(nodes: Sequence[Node], texts: Container[str]) -> tuple[list[Node], np.ndarray]:
+    """The nodes that differ in shape or in these texts, and which of them each node is."""
+    numbers = {}
+    places = [numbers.setdefault(_reduced(node, texts), len(numbers)) for node in nodes]
+    return list(numbers), np.array(places)
+
+
+def _weigher(slots: Sequence[Slot], nodes: Sequence[Node]) -> Callable[[Slot], np.ndarray]:
+    """What a slot weighs with each node. Nodes that it cannot tell apart are weighed once."""
+    kinds, kind_of = _distinct(nodes, set().union(*map(_slot_texts, slots)))
+    shapes, shape_of = _distinct(kinds, ())
+    holders = defaultdict(list)
+    for no, kind in enumerate(kinds):
+        for text in _node_texts(kind):
+            holders[kind.label, text].append(no)
+
+    def weigh(slot: Slot) -> np.ndarray:
+        weights = np.array([_pair(slot, shape)[0] if slot.label == shape.label else 0 for shape in shapes])[shape_of]
+        for no in {no for text in _slot_texts(slot) for no in holders.get((slot.label, text), ())}:
+            weights[no] = _pair(slot, kinds[no])[0]
+        return weights[kind_of]
+
+    return weigh
+
+
+def _match_long(slots: Sequence[Slot], nodes: Sequence[Node]) -> tuple[int, tuple]:
+    """:func:`match`, a row of its table at a time. To save memory, bands of rows are filled again on the way back."""
+    weigh, n_rows = _weigher(slots, nodes), math.isqrt(len(slots))
+
+    def next_row(above: np.ndarray, slot: Slot) -> np.ndarray:
+        row = above.copy()
+        row[1:] = np.maximum.accumulate(np.maximum(above[1:], above[:-1] + weigh(slot)))
+        return row
+
+    tops = islice(accumulate(slots, next_row, initial=np.zeros(len(nodes) + 1, np.int32)), 0, len(slots), n_rows)
+    total, pairs, end = 0, [], len(nodes)
+    for band, top in reversed(list(zip(batched(slots, n_rows), tops, strict=True))):
+        rows = pairwise(accumulate(band, next_row, initial=top))
+        for slot, (above, row) in reversed(list(zip(band, rows, strict=True))):
+            if row[end] > above[end]:
+                end = row.searchsorted(row[end]) - 1
+                weight, below = _pair(slot, nodes[end])
+                total += weight
+                pairs.append((slot, nodes[end], below))
+    return total, tuple(reversed(pairs))
+
+
 def _merge(slot: Slot, node: Node, pairs: tuple, placed: list[tuple[Slot, str]]) -> None:
     """Count a node into its slot, open slots for its unmatched children, and note where each text went."""
     slot.n_pages += 1

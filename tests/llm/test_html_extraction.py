@@ -1,13 +1,15 @@
 """Main-text extraction, on made-up pages whose articles are known."""
 
 import html
+import math
+import random
 import re
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from photolocus.llm import jobs
+from photolocus.llm import jobs, wrappers
 from photolocus.llm.html_extraction import extract_articles
 from photolocus.llm.outlines import outline
 from photolocus.llm.wrappers import articles
@@ -73,6 +75,28 @@ def test_very_wide_pages_lose_nothing():
     assert extracted(*marked_up) == ["\n\n".join(page) for page in pages]
 
 
+def test_template_text_is_removed_from_wide_pages_of_unequal_length():
+    texts = [[prose(8, seed=100 * page + no) for no in range(39 if page % 2 else 17)] for page in range(10)]
+    rows = [[f"<p>{text}</p>" if no % 2 else f"<h2>{text}</h2>" for no, text in enumerate(page)] for page in texts]
+    pages = ["".join(["<article>", *row[:9], "<div>Tell a friend.</div>", *row[9:]]) for row in rows]
+    found = extracted(*pages)
+    assert sum("Tell a friend." in text for text in found) == 0
+    assert found == ["\n\n".join(page) for page in texts]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_long_rows_are_matched_as_by_the_plain_table(seed, monkeypatch):
+    rng, wrapper = random.Random(seed), wrappers.Slot("body", None)
+    forms = ["<p>{}</p>", "<h2>{}</h2>", "<div><p>{}</p></div>", "<div><h3>{}</h3><p>{}</p></div>"]
+    rows = [rng.choices(forms, k=rng.randrange(30, 90)) for _ in range(4)]
+    *earlier, last = [outline("".join(form.format(*rng.sample(range(150), 2)) for form in row)) for row in rows]
+    for page in earlier:
+        wrappers._merge(wrapper, page, wrappers.match(wrapper.children, page.children)[1], [])
+    found = wrappers.match(wrapper.children, last.children)
+    monkeypatch.setattr(wrappers, "SHORT_ROW", math.inf)
+    assert found == wrappers.match(wrapper.children, last.children)
+
+
 @given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <li> <h1> <![ <!-- < &# <nav/> x y".split()))))
 def test_broken_markup_never_fails(pages):
     assert len(extracted(*["".join(page) for page in pages])) == len(pages)
