@@ -11,6 +11,7 @@ a host with a third of all URLs needs no more of a task than any other, however
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,18 +82,28 @@ def _family_name() -> Column:
     )
 
 
+def _trunks(families: DataFrame) -> DataFrame:
+    """For each node its ``trunk``: the only branch of each level below it, until a level has several."""
+    return (
+        families.groupBy("host", "template", "depth")
+        .agg(F.min("branch").alias("branch"), F.expr("if(count(*) > 1, depth, NULL) AS fork"))
+        .groupBy("host", "template")
+        .agg(F.expr("sort_array(collect_list(struct(depth, branch))) AS levels"), F.min("fork").alias("fork"))
+        .selectExpr("host", "template", "slice(levels.branch, 1, coalesce(fork, size(levels))) AS trunk")
+    )
+
+
 @dataclass(frozen=True)
 class TemplateTree:
     """How path templates are learned and judged.
 
-    A segment stays literal if at least ``min_support`` URLs have it, however many others there are under
-    its parent. A path's tail from ``max_depth`` on is the wildcard ``**``. Branches within ``z_score`` standard
-    errors of their parent's bad share are merged, and so are deviating ones in the same tenth of the scale.
+    A segment stays literal if at least ``min_support`` URLs have it, at any depth and beside any number of others.
+    Branches within ``z_score`` standard errors of their parent's bad share are merged, and so are deviating ones
+    in the same tenth of the scale.
     Purity is the bad share after adding ``prior_weight`` labels at the bad share of the whole corpus.
     """
 
     min_support: int = 5
-    max_depth: int = 8
     z_score: float = 2.58
     prior_weight: float = 4.0
     min_purity: float = 0.8
@@ -100,9 +111,7 @@ class TemplateTree:
     def segments(self, path: str) -> Column:
         """The shape of a path: its non-empty segments, with identifiers and numbers as wildcards."""
         masked = F.regexp_replace(F.regexp_replace(path, _HEX_ID, "{id}"), "[0-9]+", "{n}")
-        parts = F.array_remove(F.split(masked, "/"), "")
-        cut_short = F.array_append(F.slice(parts, 1, self.max_depth - 1), "**")
-        return F.when(F.size(parts) > self.max_depth, cut_short).otherwise(parts)
+        return F.array_remove(F.split(masked, "/"), "")
 
     def _branches(self, steps: DataFrame, node: list[str]) -> DataFrame:
         """Each literal ``segment`` below a node and its wildcard, with the ``kin`` of those that it merges with."""
@@ -117,15 +126,27 @@ class TemplateTree:
         kin = F.when(n == 0, -2).when(is_usual, -1).otherwise(F.floor(10 * n_bad / n))
         return Lookup.stored(parents, *node).join(branches).select(*node, "segment", kin.alias("kin"))
 
-    def _descend(self, shapes: DataFrame, depth: int) -> DataFrame:
-        """Extend the ``template`` of each shape that has a segment at ``depth``."""
-        node = ["host", "template"]
-        shapes = shapes.withColumn("segment", F.get("segments", depth))
-        branches = self._branches(shapes.where("segment IS NOT NULL"), node)
-        families = Lookup.stored(branches.groupBy(*node, "kin").agg(_family_name().alias("branch")), *node, "kin")
-        edges = Lookup.stored(families.join(branches).where("branch <> '*'").drop("kin"), *node, "segment")
-        template = F.expr("concat_ws('/', template, if(segment IS NULL, NULL, coalesce(branch, '*')))")
-        return checkpoint(edges.join(shapes, "left").withColumn("template", template).drop("segment", "branch"))
+    def _descend(self, shapes: DataFrame) -> DataFrame:
+        """Move segments from the ``rest`` of each shape to its ``template``, down to and past its node's next fork.
+
+        Shapes stay together while all their branches merge, so the levels down to a fork can be judged at once.
+        A path thus takes a pass per fork, not per segment.
+        """
+        node, level = ["host", "template"], ["host", "template", "depth"]
+        branches = self._branches(shapes.select(*node, *_COUNTS, F.posexplode("rest").alias("depth", "segment")), level)
+        families = Lookup.stored(branches.groupBy(*level, "kin").agg(_family_name().alias("branch")), *level, "kin")
+        edges = Lookup.stored(families.join(branches).where("branch <> '*'").drop("kin"), *level, "segment")
+
+        shapes = Lookup.stored(_trunks(families.table), *node).join(shapes)
+        shapes = shapes.withColumns({"depth": F.size("trunk"), "segment": F.get("rest", F.size("trunk"))})
+        branch = "if(segment IS NULL, NULL, coalesce(branch, '*'))"
+        return edges.join(shapes, "left").selectExpr(
+            "host",
+            "segments",
+            *_COUNTS,
+            f"concat_ws('/', template, slice(trunk, 1, size(rest)), {branch}) AS template",
+            "slice(rest, depth + 2, size(rest)) AS rest",
+        )
 
     def fit(self, urls: DataFrame) -> DataFrame:
         """``(host, segments, template, purity, rejected)`` for each shape among ``(host, segments, bad)``.
@@ -133,14 +154,16 @@ class TemplateTree:
         A template without a labelled URL is never rejected.
         """
         counts = F.count("*").alias("n_urls"), F.count("bad").alias("n_labelled"), F.count_if("bad").alias("n_bad")
-        shapes, depth, usual = checkpoint_with(
+        shapes, n_open, usual = checkpoint_with(
             urls.groupBy("host", "segments").agg(*counts),
-            F.max(F.size("segments")),
+            F.count_if(F.size("segments") > 0),
             F.expr("(coalesce(sum(n_bad), 0) + 1) / (coalesce(sum(n_labelled), 0) + 2)"),
         )
-        shapes = shapes.withColumn("template", F.lit(""))
-        for level in range(depth or 0):
-            shapes = self._descend(shapes, level)
+        passes, is_open = [shapes.withColumns({"template": F.lit(""), "rest": F.col("segments")})], F.size("rest") > 0
+        while n_open:
+            shapes, n_open = checkpoint_with(self._descend(passes[-1].where(is_open)), F.count_if(is_open))
+            passes.append(shapes)
+        shapes = reduce(DataFrame.unionByName, passes).where(~is_open)
 
         purity = (F.sum("n_bad") + self.prior_weight * usual) / (F.sum("n_labelled") + self.prior_weight)
         rejected = (purity >= self.min_purity) & (F.sum("n_labelled") > 0)

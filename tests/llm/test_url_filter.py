@@ -84,3 +84,18 @@ def test_a_small_section_of_a_huge_host_is_judged_by_its_own_labels(spark, rules
     judged = url_filter.judge_urls(pages, rules, (F.col("page_id") < 900) == is_bad)
     verdicts = judged.groupBy(F.col("page_id") < 900, F.col("verdict") == "block").count()
     assert in_order(verdicts) == [(False, not is_bad, 1_000_000), (True, is_bad, 900)]
+
+
+def test_paths_are_told_apart_at_any_depth(spark, rules):
+    stems, sections = ["/a/b/c/d/e/f/g", "/x" * 2000], {"casino": "block", "news": "allow"}
+    cases = [
+        (f"http://{name(host)}.io{stem}/{section}/{no}", f"{stem}/{section}/{{n}}", verdict)
+        for host, stem in enumerate(stems)
+        for section, verdict in sections.items()
+        for no in range(30)
+    ]
+    cases += [(f"http://{name(1)}.io{'/x' * depth}", "/x" * depth, "allow") for depth in range(50)]
+    pages = frame(spark, [(no, url, verdict == "block") for no, (url, _, verdict) in enumerate(cases)], PAGES)
+    judged = sorted(url_filter.judge_urls(pages, rules, F.col("is_bad")).collect())
+    assert sum(row.verdict == "block" for row in judged) == 60
+    assert [(row.template, row.verdict) for row in judged] == [case[1:] for case in cases]
