@@ -1,8 +1,8 @@
 """The main text of web pages, by wrappers that are induced from the other pages of their hosts.
 
-A page is parsed once, where it is read, and only its compressed outline is shuffled. The pages of a host are
-dealt into cohorts of a bounded size, so a host with a third of all pages spreads over the whole cluster. Every
-page is aligned with, and counts towards, the wrapper of its cohort.
+A page is parsed once, where it is read, and only its compressed outline is stored and shuffled. The pages of a host
+are dealt by layout into cohorts of a bounded size, so a host with a third of all pages spreads over the whole cluster
+and pages of a rare layout still meet. Every page is aligned with, and counts towards, the wrapper of its cohort.
 """
 
 import json
@@ -14,37 +14,91 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from photolocus.execution import shuffle_width
-from photolocus.llm.outlines import Node, outline
+from photolocus.execution import checkpoint, shuffle_width, store
+from photolocus.llm.outlines import Node, layout, outline
 from photolocus.llm.url_filter import host_and_path
 from photolocus.llm.wrappers import articles
 from photolocus.operators.joins import Lookup
 
 COHORT_PAGES = 48
 
+_PACKED = pa.struct({"layout": pa.int64(), "outline": pa.binary()})
 _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
 
 def _pack_outlines(pages: pa.Array) -> pa.Array:
-    as_json = (json.dumps(outline(html.as_py()), ensure_ascii=False, separators=(",", ":")) for html in pages)
-    return pa.array([zlib.compress(text.encode(), 1) for text in as_json], pa.binary())
+    packed = []
+    for html in pages:
+        body = outline(html.as_py())
+        as_json = json.dumps(body, ensure_ascii=False, separators=(",", ":"))
+        packed.append((layout(body), zlib.compress(as_json.encode(), 1)))
+    return pa.array(packed, _PACKED)
 
 
 def _node(label: str, children: list, blocks: list) -> Node:
     return Node(label, [_node(*child) for child in children], blocks)
 
 
+def _portions(cohort: Iterator[dict], cohort_pages: int) -> Iterator[list[dict]]:
+    """Cut up a cohort that is far too large, without parting a rare layout or leaving a few pages on their own."""
+    full, rest = [], []
+    for _, alike in groupby(cohort, itemgetter("layout")):
+        for pages in batched(alike, cohort_pages):
+            rest += pages
+            if len(rest) >= 2 * cohort_pages:
+                if full:
+                    yield full
+                full, rest = rest, []
+    yield full + rest
+
+
 def _with_texts(rows: Iterator[dict], cohort_pages: int) -> Iterator[dict]:
     for _, cohort in groupby(rows, itemgetter("host", "cohort")):
         # Hashing leaves some cohorts larger than planned, and cannot part repeated rows.
-        for pages in batched(cohort, 2 * cohort_pages):
+        for pages in _portions(cohort, cohort_pages):
             distinct = list(dict.fromkeys(page["outline"] for page in pages))
             nodes = [_node(*json.loads(zlib.decompress(packed))) for packed in distinct]
             texts = dict(zip(distinct, articles(nodes), strict=True))
             yield from ({**page, "text": texts[page["outline"]]} for page in pages)
 
 
+def _with_cohorts(outlines: DataFrame, cohort_pages: int) -> DataFrame:
+    """Give each page a ``cohort`` within its host. A small host is one cohort.
+
+    A layout with enough distinct pages for half a cohort has cohorts of its own. A rarer one may be a mere variant
+    of the host's usual layout, so its pages join a cohort of that, all the same one unless they are much copied.
+    """
+    is_large, is_common = (2 * F.col(name) >= cohort_pages for name in ("n_pages", "n_distinct"))
+    counts = F.count("*").alias("n_pages"), F.count_distinct("digest").alias("n_distinct")
+    layouts = checkpoint(outlines.groupBy("host", "layout").agg(*counts).withColumn("is_common", is_common))
+    n_sharing = F.expr("n_rare + if(usual.is_common, usual.n_pages, 0)")
+    hosts = (
+        layouts.groupBy("host")
+        .agg(
+            F.expr("max(struct(n_distinct, layout, is_common, n_pages)) AS usual"),
+            F.expr("sum(if(is_common, 0, n_pages)) AS n_rare"),
+            F.expr("sum(n_pages) AS n_host"),
+        )
+        .where(F.col("n_host") > cohort_pages)
+        .select("host", F.col("usual.layout").alias("usual"), F.ceil(n_sharing / cohort_pages).alias("n_shared"))
+    )
+    n_own = F.ceil(F.col("n_pages") / cohort_pages).alias("n_own")
+    large = Lookup(layouts.where(is_large).select("host", "layout", "is_common", n_own), "host", "layout")
+
+    lot = F.xxhash64("page_id", "url")
+    cohort = (
+        F.when(F.col("host") == "", lot)
+        .when(F.col("n_shared").isNull(), 0)
+        .when(F.expr("is_common AND layout <> usual"), F.xxhash64("layout", F.pmod(lot, "n_own")))
+        .when(F.col("n_own").isNull(), F.pmod(F.xxhash64("layout"), "n_shared"))
+        .otherwise(F.pmod(lot, "n_shared"))
+    )
+    sized = large.join(Lookup.stored(hosts, "host").join(outlines, "left"), "left")
+    return sized.select("host", cohort.alias("cohort"), "layout", "page_id", "url", "outline")
+
+
 def extract_articles(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``(page_id, url, html)``; other columns are left out.
 
@@ -53,15 +107,10 @@ def extract_articles(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Data
     Repeated rows each get their text, but count once towards a wrapper. Of equally likely articles the first wins.
     """
     host, _ = host_and_path(F.col("url"))
-    pages = pages.select(F.col("page_id").cast("long"), "url", "html", host)
-    sizes = pages.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("n_cohorts"))
-    lot = F.xxhash64("page_id", "url")
-    cohort = F.when(F.col("host") == "", lot).otherwise(F.pmod(lot, F.coalesce("n_cohorts", F.lit(1))))
-    outlines = (
-        Lookup.stored(sizes.where("n_cohorts > 1"), "host")
-        .join(pages.withColumn("outline", F.arrow_udf(_pack_outlines, "binary")("html")).drop("html"), "left")
-        .select("host", cohort.alias("cohort"), "page_id", "url", "outline")
-    )
+    packed = F.arrow_udf(_pack_outlines, from_arrow_type(_PACKED))("html").alias("packed")
+    parsed = pages.select(F.col("page_id").cast("long"), "url", host, packed)
+    stored = store(parsed.selectExpr("page_id", "url", "host", "packed.*", "xxhash64(packed.outline) AS digest"))
+    outlines = _with_cohorts(stored, cohort_pages)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())

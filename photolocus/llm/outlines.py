@@ -1,7 +1,9 @@
 """A web page as a small tree of text blocks, without what its own markup declares to be no part of an article."""
 
 import re
+import zlib
 from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -36,6 +38,7 @@ _FURNITURE = set(
 _STATES = {"category", "has", "is", "no", "tag", "with"}
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_LAYOUT_LABEL = re.compile(r"(article|div|form|main|section|table)\b")
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -174,3 +177,17 @@ def outline(html: str | None) -> Node:
     page = _Page()
     page.feed(_OVERLONG_REFERENCE.sub("\ufffd", html or "").removeprefix("\ufeff"))
     return page.outline()
+
+
+def _layout_paths(node: Node, above: int) -> Iterator[int]:
+    path, tag = zlib.crc32(f"/{node.label}".encode(), above), _LAYOUT_LABEL.match(node.label)
+    if tag:
+        yield path
+    if not tag or tag[0] != "article":
+        for child in node.children:
+            yield from _layout_paths(child, path)
+
+
+def layout(body: Node) -> int:
+    """A number that pages share if they nest the same kinds of containers, however often, outside their <article>."""
+    return sum(set(_layout_paths(body, 0)))

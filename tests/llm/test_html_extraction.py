@@ -110,6 +110,14 @@ def test_hosts_are_split_into_cohorts_and_odd_rows_get_a_text(spark):
     assert extract_articles(frame(spark, [], PAGES)).count() == 0
 
 
+def test_rare_layouts_of_a_large_host_are_read_with_their_like(spark):
+    forms = ["<div class=gallery>{}</div>"] * 40 + ["<div class=recipe>{}</div>"] * 8
+    forms += ["{}<div class=once><a href=x>More</a></div>"] + ["{}"] * 1951
+    rows = [(no, f"http://big.example/{no}", form.format(unmarked_page(no))) for no, form in enumerate(forms)]
+    found = extract_articles(frame(spark, rows, PAGES)).collect()
+    assert sum(row.text == "\n\n".join(blocks(row.page_id)) for row in found) == len(found) == 2000
+
+
 def test_the_job_returns_the_text_of_each_article_element(spark):
     expected = []
     for page_id, url, page in sample_rows("pages", "page_id", "url", "html", scale="sf0.1"):
