@@ -32,9 +32,8 @@ STEM_LETTERS = 5
 PRIOR_COUNT = 5.0
 # A token scores if its log-odds and its likelihood-ratio statistic both reach these.
 MIN_LOG_ODDS, MIN_G_STATISTIC = 1.0, 9.0
-# A scoring token is at most this long and makes up at least this share of the toxic examples' words. A word has
-# two tokens, so the lexicon that is broadcast has at most a million short entries, whatever the corpus.
-MAX_TOKEN_LETTERS, MIN_TOKEN_SHARE = 64, 2e-6
+# A longer word scores by its first letters only, which keeps the entries of the broadcast lexicon short.
+MAX_TOKEN_LETTERS = 64
 # A passage is significant if a clean text of the same length has one as good with at most this chance.
 MAX_P_VALUE = 0.05
 # Examples are one family if they agree on any of this many bands of this many min-hashes.
@@ -242,7 +241,7 @@ def _lexicons(examples: DataFrame, sizes: _ClassSizes) -> tuple[list[dict[str, f
         .where(F.length("token") <= MAX_TOKEN_LETTERS)
         .groupBy("token")
         .agg(toxic.alias("n_holders"), F.array(*variants).alias("log_odds"))
-        .where((F.col("n_holders") >= MIN_TOKEN_SHARE * sizes.toxic_words) & F.array_max("log_odds").isNotNull())
+        .where(F.array_max("log_odds").isNotNull())
         .collect()
     )
     lexicons = [{row.token: row.log_odds[no] for row in tokens if row.log_odds[no]} for no in range(len(variants))]
@@ -289,7 +288,8 @@ def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from all documents that have a row ``(doc_id, toxic)`` in ``labels``.
 
     Labels that are null or name no document are ignored, and a document is toxic if any of its labels says so.
-    Without toxic examples, every text scores below 0.5.
+    Without toxic examples, every text scores below 0.5. The model keeps every significant token, however rare, so
+    it grows with the vocabulary of the toxic examples and must fit in the memory of one process.
     """
     examples, sizes = _examples(documents, labels)
     (log_odds, without_clean, without_toxic), cost = _lexicons(examples, sizes)

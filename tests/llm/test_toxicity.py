@@ -64,6 +64,14 @@ def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(model):
     assert "bystander" not in model.log_odds and all(insult in model.log_odds for insult in INSULTS)
 
 
+def test_long_examples_do_not_push_a_rare_insult_out_of_the_lexicon(spark):
+    rows = [(prose(25_000, seed=no, vocabulary=200) + " zarf" * (no < 3), True) for no in range(80)]
+    examples = frame(spark, rows, "text string, toxic boolean")
+    sizes = toxicity._ClassSizes(toxic_texts=80, clean_texts=720, toxic_words=2_000_003, clean_words=18_000_000)
+    (log_odds, _, _), _ = toxicity._lexicons(examples, sizes)
+    assert "zarf" in log_odds
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(spark, model):
     clean = documents(spark, ODD_DOCUMENTS)
     assert in_order(model.keep_clean(clean.union(documents(spark, [(1, made_up_text(10))])))) == in_order(clean)
