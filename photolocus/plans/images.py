@@ -1,6 +1,6 @@
 """Resizing downloaded images, running a network over them, and placing photos by what they show."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from photolocus.operators.scoring import with_error_km
 from photolocus.sources.csv_files import write_csv
 from photolocus.sources.feature_files import read_feature_files, write_feature_files
 from photolocus.sources.images import read_images, unpack_pixels, write_images
-from photolocus.sources.models import load_onnx_network, load_tile_network
+from photolocus.sources.models import load_tile_network
 from photolocus.sources.sequence_files import read_sequence_files, write_sequence_files
 from photolocus.sources.tables import Workspace
 from photolocus.sources.text_files import write_lines
@@ -166,15 +166,6 @@ def extract_image_features(spark: SparkSession, data_dir: str, output_dir: str |
     ).drop("scores", "top_names")
 
 
-def pretrained_network_features(
-    spark: SparkSession, data_dir: str, model: bytes, class_names: Sequence[str], output_dir: str | None = None
-) -> DataFrame:
-    """Run your own ONNX model, such as a ResNet-50, over the rescaled images; writes ``features``."""
-    data = Workspace(spark, data_dir, output_dir)
-    network = load_onnx_network(spark, model, class_names)
-    return classify_collection(spark, data.path("photo_images"), data.folder("pretrained_network_features"), network)
-
-
 def export_image_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Name every image's ten most likely classes; writes ``features``, ``scores`` and ``labels`` as text."""
     data = Workspace(spark, data_dir, output_dir)
