@@ -1,6 +1,6 @@
 """Helpers for tasks that work on Arrow batches."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +30,22 @@ def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = 8 << 20) -> It
         pa.default_memory_pool().release_unused()
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows that are sorted by their non-null ``keys``, as tables that split no group, with each group's first row."""
+
+    def with_starts(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        values = np.array([rows[key] for key in keys])
+        return rows.combine_chunks(), np.flatnonzero(np.append(True, (values[:, 1:] != values[:, :-1]).any(axis=0)))
+
+    unfinished = []
+    for batch in filter(len, batches):
+        rows, starts = with_starts(pa.concat_tables([*unfinished, pa.table(batch)]))
+        unfinished = [rows[starts[-1] :]]
+        if len(starts) > 1:
+            yield rows[: starts[-1]], starts[:-1]
+    yield from map(with_starts, unfinished)
+
+
 def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:
     """Broadcast ``arguments`` of a bounded size. The getter builds from them once in each Python worker."""
     shared = spark.sparkContext.broadcast({"arguments": arguments})

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from photolocus.execution import spread
-from photolocus.llm import bpe, chat, exact_dedup, line_dedup, packing, simhash, toxicity, url_filter
+from photolocus.execution import spread, store
+from photolocus.llm import bpe, chat, exact_dedup, line_dedup, packing, simhash, spelling, toxicity, url_filter
 from photolocus.llm.hash_search import HashIndex
 from photolocus.llm.html_extraction import extract_articles
+from photolocus.llm.minhash import MinHash
 from photolocus.llm.tables import read_table
 from photolocus.llm.tokenizing import tokenizer_file
+from photolocus.llm.vector_codes import ProductQuantizer
+from photolocus.operators.joins import Lookup
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 N_NEIGHBOURS, QUERY_EVERY = 20, 20
@@ -104,3 +107,25 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a training example, with its token ids and loss mask."""
     return chat.format_conversations(read_table(spark, data_dir, "conversations"), tokenizer_file(BYTE_TOKENIZER))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every long word of the documents, with the far more frequent word that it seems to be a misspelling of."""
+    return spelling.group_variants(spelling.letter_runs(spread(read_table(spark, data_dir, "documents"))))
+
+
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, which share four fifths of their pairs of words."""
+    return MinHash(shingle_words=2).groups(spread(read_table(spark, data_dir, "documents")))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of eight bytes, with what that loses for it and for all embeddings of its label."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    quantizer = ProductQuantizer.fit(embeddings)
+    # Within a struct, null labels equal each other.
+    codes = store(quantizer.encode(embeddings).select("vec_id", "code", "error", F.struct("label").alias("label")))
+    by_label = Lookup.stored(codes.groupBy("label").agg(F.sum("error").alias("label_error")), "label")
+    return by_label.join(codes).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{quantizer.sha256()}' AS codebooks_sha256"
+    )
