@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from photolocus.execution import checkpoint_with, shuffle_width
+from photolocus.execution import checkpoint, checkpoint_with, shuffle_width
 
 BROADCAST_SETTING = "spark.photolocus.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
@@ -130,6 +130,7 @@ class Lookup:
     def __init__(self, table: DataFrame, *keys: str, n_bytes: int | None = None):
         self.table = table
         self.keys = list(keys)
+        self.n_bytes = n_bytes
         self.is_small = fits_broadcast(table) if n_bytes is None else _may_broadcast(table.sparkSession, n_bytes)
 
     @classmethod
@@ -147,3 +148,18 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.keys, how)
         joined = salted_join(rows, self.table, self.keys, how)
         return joined.repartition(shuffle_width(rows.sparkSession), partitioned_by) if partitioned_by else joined
+
+
+def join_in_place(rows: DataFrame, table: DataFrame, key: str, most_per_key: int) -> DataFrame:
+    """An inner join that sends ``rows`` to a ``table`` which is bucketed by ``key``, with few rows under each.
+
+    Adaptive execution cannot split a bucket. So unless ``most_per_key``, a bound on the ``rows`` of one key, rules
+    out hot keys, those are joined apart with a copy of their part of the table.
+    """
+    limit = slice_rows(rows.sparkSession)
+    if most_per_key <= limit:
+        return rows.join(table, key)
+    rows = checkpoint(rows)
+    hot = Lookup.stored(rows.groupBy(key).count().where(F.col("count") > limit).select(key), key)
+    wanted = Lookup.stored(table.join(hot.table, key, "left_semi"), key)
+    return hot.join(rows, "left_anti").join(table, key).unionByName(wanted.join(rows))

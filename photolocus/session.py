@@ -12,8 +12,12 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes the whole plan anew after every stage, whether or not anything listens.
+    "spark.sql.ui.explainMode": "simple",
     # The longer jobs generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every sort and aggregate of a task clears a page before it starts, and Spark's own choice is up to 64 MiB.
+    "spark.buffer.pageSize": "2m",
     # No row is ever too late for the streams, so their state only grows and would not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,5 +1,9 @@
 """Looking at folders on whatever file system Spark writes to. Nothing here removes a file."""
 
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _VERSION = "version="
@@ -31,6 +35,26 @@ def mark_complete(spark: SparkSession, path: str) -> None:
         raise OSError(f"What was just written to {path} cannot be found there")
 
 
+def write_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Write a few settings or names as a JSON file, without a Spark job."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(json.dumps(record).encode())
+    finally:
+        stream.close()
+
+
+def read_record(spark: SparkSession, path: str) -> dict:
+    """Read what :func:`write_record` wrote."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """The files and folders directly in ``path``; none if it does not exist."""
     file_system, location = locate(spark, path)
@@ -49,7 +73,26 @@ def version_folder(path: str, version: int) -> str:
     return f"{path}/{_VERSION}{version}"
 
 
+def _started_versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(name.removeprefix(_VERSION)) for name in names_in(spark, path) if name.startswith(_VERSION))
+
+
 def complete_versions(spark: SparkSession, path: str, after: int = -1) -> list[int]:
     """The numbers above ``after`` of the version folders in ``path`` whose write got to its end, ascending."""
-    started = sorted(int(name.removeprefix(_VERSION)) for name in names_in(spark, path) if name.startswith(_VERSION))
+    started = _started_versions(spark, path)
     return [version for version in started if version > after and is_complete(spark, version_folder(path, version))]
+
+
+@contextmanager
+def new_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """An unused version folder in ``path``. Readers see it only once the block has ended without an error."""
+    folder = version_folder(path, max(_started_versions(spark, path), default=-1) + 1)
+    yield folder
+    mark_complete(spark, folder)
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The last version folder in ``path`` that is complete."""
+    if not (versions := complete_versions(spark, path)):
+        raise FileNotFoundError(f"Nothing has been stored completely in {path}")
+    return version_folder(path, versions[-1])

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from photolocus.sources.tables import SCHEMAS
 
@@ -53,6 +54,12 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*[column.to_pylist() for column in table.columns], strict=True), key=order)
 
 
+def _up_to_noise(value):
+    if isinstance(value, list):
+        return list(map(_up_to_noise, value))
+    return pytest.approx(value, rel=1e-9, abs=2e-9, nan_ok=True) if isinstance(value, float) else value
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and the same rows in any order, with floats equal up to rounding noise."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
@@ -61,11 +68,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(tuples(actual), tuples(expected), strict=True):
         if got != wanted:
-            close = [
-                pytest.approx(value, rel=1e-9, abs=2e-9, nan_ok=True) if isinstance(value, float) else value
-                for value in wanted
-            ]
-            assert list(got) == close, f"{got} instead of {wanted}"
+            assert list(got) == list(map(_up_to_noise, wanted)), f"{got} instead of {wanted}"
 
 
 def written_lines(folder: Path) -> list[str]:
@@ -113,3 +116,24 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], Any], folder: Path) -> int:
+    """What the tasks of ``action`` write to shuffles, by an event log that is kept in a new ``folder`` meanwhile."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "events").open() as lines:
+        tasks = [json.loads(line)["Task Metrics"] for line in lines if '"Task Metrics"' in line]
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
