@@ -8,10 +8,12 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from photolocus.execution import checkpoint, checkpoint_with, spread, spread_by, together
+from photolocus.execution import checkpoint_with, spread, spread_by, together
 from photolocus.functions.terms import smoothed_idf, tokenize
 from photolocus.operators.joins import Lookup
-from photolocus.operators.vocabulary import clean_terms, distinct_terms
+from photolocus.operators.merging import stack
+from photolocus.operators.vocabulary import strip_terms
+from photolocus.sources.buckets import bucket_count, write_bucketed
 
 
 def bag_of_words(rows: DataFrame, key: str = "photo_id", terms: Column | None = None) -> DataFrame:
@@ -26,25 +28,51 @@ def document_frequencies(photos: DataFrame, name: str = "doc_freq") -> DataFrame
     return terms.groupBy("term").agg(F.count("*").alias(name))
 
 
-def weigh_photos(photos: DataFrame, terms: Lookup, idf: Column) -> DataFrame:
+def with_term_counts(photos: DataFrame, terms: Column | None = None) -> DataFrame:
+    """Replace ``photo_tags`` with ``term_counts``: each distinct ``term`` in order, with its ``term_count``."""
+    in_order = F.coalesce(F.sort_array(tokenize() if terms is None else terms), F.array())
+    starts = "filter(sequence(0, size(photo_tags)), no -> NOT get(photo_tags, no) <=> get(photo_tags, no - 1))"
+    counted = "(term, no) -> struct(term AS term, bigint(term_counts[no + 1] - term_counts[no]) AS term_count)"
+    return (
+        photos.withColumn("photo_tags", in_order)
+        .withColumn("term_counts", F.expr(starts))
+        .withColumn("term_counts", F.expr(f"transform(array_distinct(photo_tags), {counted})"))
+        .drop("photo_tags")
+    )
+
+
+def store_term_counts(photos: DataFrame, terms: Column | None = None, path: str | None = None) -> DataFrame:
+    """Tokenise photos once, into a table that is bucketed by ``photo_id``, so that no later step shuffles by photo.
+
+    Photos with null tags are left out, and copies of a row are merged.
+    """
+    n_buckets = bucket_count(photos.sparkSession)
+    dealt = photos.where("photo_tags IS NOT NULL").repartition(n_buckets, "photo_id").distinct()
+    return write_bucketed(with_term_counts(dealt, terms), "photo_id", n_buckets, path)
+
+
+def weigh_counts(counted: DataFrame, terms: Lookup, idf: Column) -> DataFrame:
     """Each photo's ``tf_idf`` over ``terms``, whose columns ``idf`` is computed from, and its unit-length ``weight``.
 
     A photo may have one more row whose weights are null; it keeps photos with an empty vector in sight.
     """
-    photos = photos.select("photo_id", "photo_tags")
-    photos = spread_by(photos, "photo_id") if terms.is_small else spread(photos)
-    occurrences = photos.select("photo_id", F.posexplode_outer(tokenize()).alias("place", "term"))
+    counts = counted.selectExpr("photo_id", "posexplode_outer(term_counts)").select("photo_id", "pos", "col.*")
     # Summing in term order gives equal bags of words equal weights, down to the last bit.
     photo = "PARTITION BY photo_id ORDER BY term ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return (
-        terms.join(occurrences, "left", partitioned_by="photo_id")
-        .where("doc_freq IS NOT NULL OR coalesce(place, 0) = 0")
-        .groupBy("photo_id", *terms.table.columns)
-        .agg(F.count("*").alias("term_count"), (F.count("*") * idf).alias("tf_idf"))
+        terms.join(counts, "left", partitioned_by="photo_id")
+        .where("doc_freq IS NOT NULL OR coalesce(pos, 0) = 0")
+        .select("photo_id", *terms.table.columns, "term_count", (F.col("term_count") * idf).alias("tf_idf"))
         .selectExpr("*", f"tf_idf / sqrt(sum(tf_idf * tf_idf) OVER ({photo})) AS weight")
     )
 
 
+def weigh_photos(photos: DataFrame, terms: Lookup, idf: Column) -> DataFrame:
+    """Like :func:`weigh_counts`, from the photos' tags."""
+    photos = photos.select("photo_id", "photo_tags")
+    return weigh_counts(with_term_counts(spread_by(photos, "photo_id") if terms.is_small else spread(photos)), terms, idf)
+
+
 def tfidf(photos: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     """Weigh the terms of distinct photos by their own frequencies; all terms, unless a vocabulary is given."""
     photos, n_photos = checkpoint_with(photos.select("photo_id", "photo_tags"), F.count("*"))
@@ -78,16 +106,31 @@ def weigh_pooled(counts: DataFrame, documents: DataFrame, terms: Lookup, n_docum
     return scaled.selectExpr(*documents.columns, "term", "term_count", "doc_freq", "tf_idf / length AS weight")
 
 
-def _test_vocabulary(test: DataFrame) -> DataFrame:
-    return clean_terms(distinct_terms(test)).join(document_frequencies(test, "test_freq"), "term", "left")
+def held_terms(counted: DataFrame) -> DataFrame:
+    """A row with a ``doc_freq`` of 1 for each term of each photo's ``term_counts``."""
+    return counted.selectExpr("explode(term_counts.term) AS term", "1L AS doc_freq")
+
+
+def _test_vocabulary(test: DataFrame, frequencies: DataFrame) -> Lookup:
+    """The cleaned terms of the test photos with both sides' frequencies, all from one aggregate."""
+    held = test.select(F.explode(F.array_distinct(tokenize())).alias("term"))
+    mentions = stack({"train": frequencies, "test": held, "vocabulary": strip_terms(held)}, "source")
+    terms = mentions.groupBy("term").agg(
+        F.expr("coalesce(sum(doc_freq), 0) AS doc_freq"),
+        F.expr("count_if(source = 'test') AS test_freq"),
+        F.expr("bool_or(source = 'vocabulary') AS is_kept"),
+    )
+    numbered = terms.where("is_kept").drop("is_kept").withColumn("term_id", F.monotonically_increasing_id())
+    return Lookup.stored(numbered, "term")
 
 
 @dataclass
 class TagSpace:
     """Training and test photos as vectors over the cleaned vocabulary of the test photos.
 
-    ``terms`` holds each vocabulary term with a ``term_id``, its ``doc_freq`` among the training photos and
-    its ``test_freq`` among the test photos. Both sides need one row per ``photo_id``.
+    ``train`` holds the stored ``term_counts`` of the training photos in place of their tags. ``terms`` holds each
+    vocabulary term with a ``term_id``, its ``doc_freq`` among the training photos and its ``test_freq`` among the
+    test photos. Test photos need unique ids, and training rows with one id must be copies.
     """
 
     train: DataFrame
@@ -99,19 +142,15 @@ class TagSpace:
     @classmethod
     def fit(cls, train: DataFrame, test: DataFrame) -> "TagSpace":
         """Training photos with null tags are left out; test photos with null tags count as empty."""
-        tagged = train.where(F.col("photo_tags").isNotNull())
-        train, n_train = checkpoint_with(tagged, F.count("*"))
-        terms = _test_vocabulary(test).join(document_frequencies(train), "term", "left").fillna(0)
-        terms = terms.withColumn("term_id", F.monotonically_increasing_id())
-        terms, n_test = together(train.sparkSession, partial(Lookup.stored, terms, "term"), test.count)
-        return cls(train, test, terms, n_train, n_test)
+        train = store_term_counts(train)
+        vocabulary = partial(_test_vocabulary, test, held_terms(train))
+        return cls(train, test, *together(train.sparkSession, vocabulary, train.count, test.count))
 
     def narrowed(self, condition: Column) -> "TagSpace":
-        """What :meth:`fit` would give for only some of the test photos, without reading the training photos again."""
+        """What :meth:`fit` would give for only some of the test photos, from the same stored term counts."""
         test = self.test.where(condition)
-        terms = self.terms.join(_test_vocabulary(test).withColumnRenamed("test_freq", "own_freq"))
-        terms = terms.withColumn("test_freq", F.coalesce("own_freq", F.lit(0))).select(self.terms.table.columns)
-        terms, n_test = together(test.sparkSession, partial(Lookup.stored, terms, "term"), test.count)
+        vocabulary = partial(_test_vocabulary, test, self.terms.table.select("term", "doc_freq"))
+        terms, n_test = together(test.sparkSession, vocabulary, test.count)
         return TagSpace(self.train, test, terms, self.n_train, n_test)
 
     @property
@@ -120,12 +159,13 @@ class TagSpace:
 
     @cached_property
     def train_vectors(self) -> DataFrame:
-        return weigh_photos(self.train, self.terms, smoothed_idf("doc_freq", self.n_train))
+        return weigh_counts(self.train, self.terms, smoothed_idf("doc_freq", self.n_train))
 
     @cached_property
     def train_matrix(self) -> DataFrame:
-        """The weights of :attr:`train_vectors`, stored for jobs that read them several times."""
-        return checkpoint(self.train_vectors.select("photo_id", "term", "weight"))
+        """The weights of :attr:`train_vectors`, stored by photo for jobs that read them several times."""
+        weights = self.train_vectors.select("photo_id", "term", "weight")
+        return write_bucketed(weights, "photo_id", bucket_count(weights.sparkSession))
 
     def test_vectors(self, training_idf: bool = False) -> DataFrame:
         """The test photos' postings, weighed by their own frequencies or by the training photos'."""

@@ -14,11 +14,16 @@ def distinct_terms(photos: DataFrame) -> DataFrame:
     return photos.select(F.explode(tokenize()).alias("term")).distinct()
 
 
-def clean_terms(terms: DataFrame, drop_geo: bool = True) -> DataFrame:
-    """The terms without digits and noise strings, merged where they become equal; short ones go."""
+def strip_terms(terms: DataFrame, drop_geo: bool = True) -> DataFrame:
+    """Each ``term`` without digits and noise strings, unless that leaves it too short."""
     term = strip_exposure_noise("term")
     cleaned = terms.select((strip_geo_noise(term) if drop_geo else term).alias("term"))
-    return cleaned.where(F.length("term") >= MIN_DENOISED_LENGTH).distinct()
+    return cleaned.where(F.length("term") >= MIN_DENOISED_LENGTH)
+
+
+def clean_terms(terms: DataFrame, drop_geo: bool = True) -> DataFrame:
+    """The terms without digits and noise strings, merged where they become equal; short ones go."""
+    return strip_terms(terms, drop_geo).distinct()
 
 
 def number_terms(terms: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ SVD_COMPONENTS = 30
 
 def tag_space(data: Workspace) -> tfidf.TagSpace:
     """The located training photos and all test photos over the cleaned test vocabulary."""
-    return tfidf.TagSpace.fit(data.located_photos("photo_tags"), data.table("test_photos"))
+    return tfidf.TagSpace.fit(data.located_rows("photo_tags"), data.table("test_photos"))
 
 
 def _saved(terms: DataFrame, path: str) -> DataFrame:

@@ -56,9 +56,13 @@ class Workspace:
         """The id and ``columns`` of each training photo, once. Stored rows with one id are copies."""
         return self.table("train_photos").select("photo_id", *columns).distinct()
 
+    def located_rows(self, *columns: str) -> DataFrame:
+        """The id, point and ``columns`` of each stored training row that has a valid point, copies included."""
+        return self.table("train_photos").select("photo_id", *POINT, *columns).where(is_valid_point())
+
     def located_photos(self, *columns: str) -> DataFrame:
         """The id, point and ``columns`` of each training photo that has a valid point."""
-        return self.training_photos(*POINT, *columns).where(is_valid_point())
+        return self.located_rows(*columns).distinct()
 
     def folder(self, job: str) -> str:
         """Where a job writes. Without ``output_dir``, it is in the shared folder, per application and data set."""
