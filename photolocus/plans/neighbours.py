@@ -10,7 +10,8 @@ from photolocus.functions.numbers import is_finite_vector
 from photolocus.operators.dense_neighbours import nearest_other
 from photolocus.operators.neighbour_graph import nearly_nearest_other
 from photolocus.operators.placing import TagPlacer
-from photolocus.operators.sparse_neighbours import MANHATTAN, SparseIndex
+from photolocus.operators.skip_index import MANHATTAN
+from photolocus.operators.sparse_neighbours import SparseIndex
 from photolocus.plans.text import tag_space
 from photolocus.sources.tables import Workspace
 

@@ -1,16 +1,28 @@
 """The pruned search over tag vectors, against comparing every query with every document."""
 
+import os
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from photolocus.operators import sparse_neighbours
-from photolocus.operators.sparse_neighbours import MANHATTAN, SQUARED_EUCLIDEAN, SparseIndex
+from photolocus.operators import skip_index, sparse_neighbours
+from photolocus.operators.skip_index import MANHATTAN, SQUARED_EUCLIDEAN
+from photolocus.operators.sparse_neighbours import SparseIndex
 from photolocus.plans.neighbours import approx_tag_neighbours
+from photolocus.plans.text import tag_space
 from photolocus.plans.text_sql import tag_vectors
-from tests.support import assert_same_rows, columns, nearest_by_brute_force, side_by_side, sql_rows, tuples
+from photolocus.sources.tables import Workspace
+from tests.support import (
+    assert_same_rows,
+    columns,
+    nearest_by_brute_force,
+    shuffled_bytes,
+    side_by_side,
+    sql_rows,
+    tuples,
+)
 
 N_TERMS = 40
 
@@ -39,9 +51,30 @@ def unit(weights: np.ndarray) -> np.ndarray:
 
 @pytest.fixture
 def large_lists(monkeypatch):
-    """Treat these few postings as if there were billions: many bands, read in several rounds."""
-    monkeypatch.setattr(sparse_neighbours, "BAND_POSTINGS", 3)
-    monkeypatch.setattr(sparse_neighbours, "WIDENING", 8)
+    """Treat these few postings as if there were billions: many bands, read in several rounds, and long tails."""
+    monkeypatch.setattr(skip_index, "BAND_POSTINGS", 3)
+    monkeypatch.setattr(skip_index, "BLOCK_BANDS", 2)
+    monkeypatch.setattr(skip_index, "LISTED_TERMS", 2)
+    monkeypatch.setattr(sparse_neighbours, "LISTED_QUERY_TERMS", 3)
+    monkeypatch.setattr(sparse_neighbours, "WIDENING", 4)
+
+
+@pytest.fixture
+def postings_met(monkeypatch):
+    """Run a search, and count the pairs of a query and a posting that it joins."""
+    counts, meetings = [], SparseIndex._meetings
+
+    def counting(index, bands, horizon):
+        counts.append((met := meetings(index, bands, horizon)).count())
+        return met
+
+    def run(search, queries) -> int:
+        counts.clear()
+        search(queries)
+        return sum(counts)
+
+    monkeypatch.setattr(SparseIndex, "_meetings", counting)
+    return run
 
 
 def test_the_search_is_exact(spark, large_lists):
@@ -70,9 +103,9 @@ def test_a_term_in_every_photo_brings_no_flood_of_pairs(spark, monkeypatch):
     n_photos, measured, measure = 400, [], SparseIndex._measure
     weights = np.hstack([np.linspace(1, 2, n_photos)[:, None], 6 * np.eye(n_photos)])
 
-    def counting(index, pairs, terms):
+    def counting(index, pairs, *queries):
         measured.append(pairs.count())
-        return measure(index, pairs, terms)
+        return measure(index, pairs, *queries)
 
     monkeypatch.setattr(SparseIndex, "_measure", counting)
     found = SparseIndex(postings(spark, weights, weights)).nearest(postings(spark, weights, weights))
@@ -81,19 +114,45 @@ def test_a_term_in_every_photo_brings_no_flood_of_pairs(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("metric", [SQUARED_EUCLIDEAN, MANHATTAN], ids=["euclidean", "manhattan"])
-def test_bands_stay_small_and_queries_meet_few_of_the_postings_of_their_terms(spark, monkeypatch, metric):
-    n_met, meetings = [], SparseIndex._meetings
-
-    def counting(index, terms, bands):
-        n_met.append((met := meetings(index, terms, bands)).count())
-        return met
-
-    monkeypatch.setattr(SparseIndex, "_meetings", counting)
+def test_bands_stay_small_and_queries_meet_few_of_the_postings_of_their_terms(spark, postings_met, metric):
     documents, queries = random_weights(7, 3000), random_weights(8, 300)
     index = SparseIndex(postings(spark, documents, documents), metric=metric)
-    index.nearest(postings(spark, queries, documents))
-    assert index._documents.banded.groupBy("term_id", "band").count().where("count > 16").isEmpty()
-    assert sum(n_met) < 0.1 * (documents > 0).sum(axis=0) @ (queries > 0).sum(axis=0)
+    n_met = postings_met(index.nearest, postings(spark, queries, documents))
+    assert index._tables.bands.where("size(members) > 8").isEmpty()
+    assert n_met < 0.03 * (documents > 0).sum(axis=0) @ (queries > 0).sum(axis=0)
+
+
+def test_ten_times_the_photos_meet_less_than_twenty_times_the_postings(spark, postings_met):
+    n_met = []
+    for scale in ("sf0.01", "sf0.1"):
+        space = tag_space(Workspace(spark, f"{os.environ['TEST_DATA_DIR']}/{scale}"))
+        n_met.append(postings_met(SparseIndex(space.train_vectors).nearest_sharing, space.test_vectors(True)))
+    print("FIGURE met", n_met)
+    assert n_met[1] < 20 * n_met[0] and n_met[1] < 10 * space.n_test
+
+
+def test_lists_by_size_spare_a_manhattan_search_many_postings(spark, postings_met, monkeypatch):
+    documents, queries, n_met = random_weights(9, 6000), random_weights(10, 300), []
+    for n_classes in (skip_index.SIZE_CLASSES_PER_DOUBLING, 0):
+        monkeypatch.setattr(skip_index, "SIZE_CLASSES_PER_DOUBLING", n_classes)
+        index = SparseIndex(postings(spark, documents, documents), metric=MANHATTAN)
+        n_met.append(postings_met(index.nearest, postings(spark, queries, documents)))
+    print("FIGURE size", n_met)
+    assert n_met[0] < 0.8 * n_met[1]
+
+
+def test_a_stored_index_is_searched_where_it_lies(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    documents, queries = random_weights(11, 20_000), random_weights(12, 5)
+    index = SparseIndex(postings(spark, documents, documents), k=2)
+    to_build = shuffled_bytes(spark, lambda: index.save(f"{tmp_path}/it's here"), tmp_path / "building")
+
+    def search() -> None:
+        found = SparseIndex.load(spark.newSession(), f"{tmp_path}/it's here").nearest(postings(spark, queries, documents))
+        distances = np.square(unit(queries)[:, None] - unit(documents)).sum(axis=2)
+        assert_same_rows(found, nearest_by_brute_force(distances, 2, "photo_id"))
+
+    assert shuffled_bytes(spark, search, tmp_path / "searching") < 0.02 * to_build
 
 
 def test_the_approximate_search_keeps_its_promise_for_every_query(spark, large_lists):
