@@ -84,7 +84,7 @@ def test_a_file_read_in_small_blocks_parses_as_it_does_whole(spark, configure, m
     text = "\n" * 9 + "header\r\n" + "".join(f"{no},1,u,l,{tag},d,1,1,1\r\n" for no, tag in enumerate(chosen))
     (tmp_path / "a.csv").write_bytes(text.encode("latin-1"))
     configure("spark.sql.files.maxPartitionBytes", "5000")
-    monkeypatch.setattr(csv_records, "PIECE_LINES", 3)
+    monkeypatch.setattr(csv_records, "PIECE_BYTES", 40)
     blocks = csv_records.read_csv_blocks(spark, str(tmp_path), "ISO-8859-1")
     whole = spark.createDataFrame([(1, "a.csv", "UTF-8", True, text.encode())], SCHEMAS["metadata_files"])
     assert blocks.where("length(file_bytes) > 1000").isEmpty()
