@@ -1,8 +1,11 @@
 """Truncated, uncentred SVD of TF-IDF vectors, for any number of photos and any size of vocabulary.
 
-MLlib keeps a vocabulary-by-k matrix in one process. Here the directions are a table with a row per term, and
-subspace iteration runs on the whole matrix: a pass joins the directions to bounded chunks of photos, multiplies
-there, and adds the products up per term. Only two small square matrices leave the cluster in each pass.
+MLlib keeps a vocabulary-by-k matrix in one process. Here all directions are columns of a table with a row per term,
+and a block Lanczos iteration with thick restarts runs on the whole matrix. A pass joins one block of new directions
+to bounded chunks of photos, multiplies there, and adds the products up per term. The best approximations are then
+sought in all the directions so far, a Krylov space, and what they still lack is the next block. On a flat spectrum
+that saves a third to a half of the passes of subspace iteration. Only one small square matrix leaves the cluster
+in each pass.
 """
 
 import math
@@ -14,17 +17,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from photolocus.execution import cached, together
+from photolocus.execution import cached, checkpoint, core_count, together
 from photolocus.kernels.arrays import to_lists, to_matrix
 from photolocus.operators.joins import Lookup
 from photolocus.operators.partial_sums import sum_over_batches
 
-CHUNK_POSTINGS = 100_000
+# A term's directions travel once per chunk, so chunks are large, but not so large that cores stay idle.
+MIN_CHUNK_POSTINGS, CHUNK_POSTINGS = 50_000, 1_000_000
 MAX_PASSES = 200
+# A block has this many more directions than are wanted, and a restart keeps this many blocks' worth of the best.
+SPARE_DIRECTIONS, KEPT_BLOCKS = 8, 3
 # Iteration ends when the Gram matrix turns no wanted direction by more than this share of its new length.
 TOLERANCE = 0.02
 # A squared singular value below this share of the largest is rounding noise.
 RANK_CUTOFF = 1e-12
+# A direction adds nothing to the others if less than this of its squared length is its own.
+MIN_NOVELTY = 1e-8
 
 
 def _vector_sum(value: str, k: int) -> Column:
@@ -51,39 +59,28 @@ def _first_guess(terms: DataFrame, frequent: list, n_terms: int) -> Lookup:
     return Lookup.stored(terms.select("term", direction.alias("direction")), "term")
 
 
-def _gram_times(chunks: DataFrame, directions: Lookup, mixing: np.ndarray) -> Lookup:
-    """The matrix's Gram matrix times ``directions @ mixing``, by term.
-
-    The Gram matrix of the photos' scores on those directions comes along, in rows that have a ``gram_row``.
-    """
-    width = mixing.shape[1]
+def _gram_times(chunks: DataFrame, directions: Lookup, width: int) -> DataFrame:
+    """The ``image`` of the directions under the matrix's Gram matrix, by term. This is the pass over the photos."""
 
     def multiply(chunk: pa.Table) -> pa.Table:
         entries = chunk["entries"].combine_chunks()
         photo_ids, weights = (field.to_numpy() for field in entries.flatten().flatten())
         terms, photos = entries.value_parent_indices().to_numpy(), np.unique(photo_ids, return_inverse=True)[1]
-        lines = mixing.T @ to_matrix(chunk["direction"]).T
-        scores = np.array([np.bincount(photos, weights * line[terms]) for line in lines])
+        scores = (np.bincount(photos, weights * line[terms]) for line in to_matrix(chunk["direction"]).T)
         sums = np.column_stack([np.bincount(terms, weights * line[photos]) for line in scores])
-        by_term = pa.table({"term": chunk["term"], "direction": to_lists(sums)})
-        gram = pa.table({"direction": to_lists(scores @ scores.T), "gram_row": np.arange(width)})
-        return pa.concat_tables([by_term, gram], promote_options="default")
+        return pa.table({"term": chunk["term"], "image": to_lists(sums)})
 
-    schema = f"term {chunks.schema['term'].dataType.simpleString()}, direction array<double>, gram_row long"
+    schema = f"term {chunks.schema['term'].dataType.simpleString()}, image array<double>"
     products = directions.join(chunks).groupBy("chunk").applyInArrow(multiply, schema)
-    totals = products.groupBy("term", "gram_row").agg(_vector_sum("direction[{0}]", width).alias("direction"))
-    return Lookup.stored(totals, "term")
-
+    return products.groupBy("term").agg(_vector_sum("image[{0}]", width).alias("image"))
 
-def _grams(products: DataFrame, width: int) -> np.ndarray:
-    """The Gram matrices of the photos' scores and of the products."""
 
+def _inner_products(columns: DataFrame, width: int) -> np.ndarray:
     def summarise(batch: pa.RecordBatch) -> np.ndarray:
-        rows, gram_rows = to_matrix(batch["direction"]), batch["gram_row"].fill_null(-1).to_numpy()
-        by_term = rows[gram_rows < 0]
-        return np.array([(np.arange(width)[:, None] == gram_rows) @ rows, by_term.T @ by_term])
+        rows = to_matrix(batch["columns"])
+        return rows.T @ rows
 
-    return sum_over_batches(products.select("direction", "gram_row"), summarise, (2, width, width))
+    return sum_over_batches(columns.select("columns"), summarise, (width, width))
 
 
 def _descending_eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,28 +88,83 @@ def _descending_eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[::-1], vectors[:, ::-1]
 
 
-def _iterate(chunks: DataFrame, directions: Lookup, width: int, k: int, min_passes: int) -> tuple:
-    """The leading singular values, and a table of directions with the mixing that makes them singular vectors."""
-    mixing = np.eye(width)
+class _RitzPairs(NamedTuple):
+    """The best approximations to the leading eigenpairs within a space.
+
+    ``vectors`` and their ``images`` are given as mixtures of the table's columns, whose inner ``products`` are known.
+    """
+
+    values: np.ndarray
+    vectors: np.ndarray
+    images: np.ndarray
+    products: np.ndarray
+
+    @classmethod
+    def within(cls, images: np.ndarray, products: np.ndarray, n_pairs: int) -> "_RitzPairs":
+        """The space is that of the table's first columns, one for each of the ``images``."""
+        size = images.shape[1]
+        lengths, axes = np.linalg.eigh(products[:size, :size])
+        to_unit = axes[:, lengths > MIN_NOVELTY] / np.sqrt(lengths[lengths > MIN_NOVELTY])
+        values, mixtures = _descending_eigenpairs(to_unit.T @ products[:size] @ images @ to_unit)
+        n_pairs = min(n_pairs, np.count_nonzero(values > RANK_CUTOFF * values[0]))
+        mixing = to_unit @ mixtures[:, :n_pairs]
+        return cls(values[:n_pairs], np.eye(len(products), size) @ mixing, images @ mixing, products)
+
+    def _overlaps(self, mixing: np.ndarray) -> np.ndarray:
+        return mixing.T @ self.products @ mixing
+
+    def _residuals(self, scales: np.ndarray) -> np.ndarray:
+        return (self.images - self.vectors * self.values) / scales
+
+    def have_settled(self, k: int) -> bool:
+        return np.all(self._overlaps(self._residuals(self.values)).diagonal()[:k] <= TOLERANCE**2)
+
+    def next_block(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Orthonormal directions that span the residuals, and the images of the vectors and of those directions.
+
+        In a Krylov space, all residuals lie within one block. The images are mixtures of the next table's columns:
+        the vectors, the directions, and what a pass makes of the directions. The vectors need no pass, since their
+        images lie in the span of the first two.
+        """
+        n, scales = len(self.values), np.maximum(self.values, self.values[width - 1])
+        squares, axes = _descending_eigenpairs(self._overlaps(self._residuals(scales)))
+        lengths, axes = np.sqrt(np.abs(squares[:width]) + RANK_CUTOFF), axes[:, :width]
+        images = np.eye(n + 2 * width, n + width, -width)
+        images[: n + width, :n] = np.vstack([np.diag(self.values), (axes * lengths).T * scales])
+        return self._residuals(scales) @ axes / lengths, images
+
+    def singular_pairs(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Singular values and orthonormal vectors from the images, which are one free step better than the vectors."""
+        scaled = self.images / np.sqrt(self.values)
+        squares, rotation = _descending_eigenpairs(self._overlaps(scaled))
+        singular_values = np.sqrt(np.maximum(squares, RANK_CUTOFF * squares[0]))[:k]
+        return singular_values, scaled @ rotation[:, :k] / singular_values
+
+
+def _iterate(chunks: DataFrame, guess: Lookup, width: int, k: int, n_terms: int) -> tuple:
+    """A table of ``columns`` by term, the leading singular values, and the mixing that makes singular vectors."""
+    # A component that the guess misses starts at 1 / sqrt(n_terms); if it is strong, it grows tenfold in each pass.
+    min_passes = 1 if width == n_terms else max(2, math.ceil(math.log10(2 * math.sqrt(n_terms))))
+    step, images = guess.table.withColumn("columns", F.col("direction")), np.eye(2 * width, width, -width)
     for pass_no in range(1, MAX_PASSES + 1):
-        directions = _gram_times(chunks, directions, mixing)
-        of_scores, of_products = _grams(directions.table, mixing.shape[1])
-        energies, mixtures = _descending_eigenpairs(of_scores)
-        rank = np.count_nonzero(energies > RANK_CUTOFF * energies[0])
-        to_unit_scores = mixtures[:, :rank] / np.sqrt(energies[:rank])
-        overlaps = to_unit_scores.T @ of_products @ to_unit_scores
-        squared_residuals = overlaps.diagonal() / energies[:rank] - 1
-        squares, rotation = _descending_eigenpairs(overlaps)
-        singular_values = np.sqrt(np.maximum(squares, RANK_CUTOFF * squares[0]))
-        mixing = to_unit_scores @ rotation / singular_values
-        if pass_no >= min_passes and np.all(squared_residuals[:k] <= TOLERANCE**2):
-            return singular_values[:k], directions.table.where("gram_row IS NULL"), mixing[:, :k]
+        # No later block is wider than the guess, which was measured.
+        directions = Lookup(step.select("term", "direction"), "term", n_bytes=guess.n_bytes)
+        multiplied = step.join(_gram_times(chunks, directions, width), "term")
+        table = checkpoint(multiplied.select("term", F.concat("columns", "image").alias("columns")))
+        n_kept = (k + SPARE_DIRECTIONS) * min(pass_no, KEPT_BLOCKS)
+        pairs = _RitzPairs.within(images, _inner_products(table, len(images)), n_kept)
+        if pass_no >= min_passes and pairs.have_settled(k):
+            return table, *pairs.singular_pairs(k)
+        width = min(k + SPARE_DIRECTIONS, len(pairs.values))
+        block, images = pairs.next_block(width)
+        step = table.select("term", _rotated("columns", np.hstack([pairs.vectors, block])))
+        step = step.withColumn("direction", F.slice("columns", -width, width))
     raise RuntimeError(f"The singular vectors did not settle within {MAX_PASSES} passes")
 
 
-def _loadings(directions: DataFrame, mixing: np.ndarray) -> DataFrame:
-    """The mixed directions, turned so that the largest value of each is positive."""
-    unmixed = directions.select("term", F.col("direction").alias("loadings"))
+def _loadings(table: DataFrame, mixing: np.ndarray) -> DataFrame:
+    """The mixed columns, turned so that the largest value of each is positive."""
+    unmixed = table.select("term", F.col("columns").alias("loadings"))
     values = unmixed.select(_rotated("loadings", mixing)).select(F.posexplode("loadings"))
     signs = sorted(values.groupBy("pos").agg(F.expr("if(max(col) >= -min(col), 1, -1)")).collect())
     return unmixed.select("term", _rotated("loadings", mixing * [sign for _, sign in signs]))
@@ -125,11 +177,11 @@ class SvdModel(NamedTuple):
     loadings: Lookup
     n_photos: int
 
-    def project(self, postings: DataFrame) -> DataFrame:
-        """Each photo's dense ``vector``; zeros if it has no known term."""
+    def project(self, postings: DataFrame, *totals: Column) -> DataFrame:
+        """Each photo's dense ``vector``, zeros if it has no known term, after any other ``totals`` of its postings."""
         weighted = self.loadings.join(postings.select("photo_id", "term", "weight"), "left")
         vector = _vector_sum("weight * loadings[{0}]", len(self.singular_values))
-        return weighted.groupBy("photo_id").agg(vector.alias("vector"))
+        return weighted.groupBy("photo_id").agg(*totals, vector.alias("vector"))
 
     def components(self) -> DataFrame:
         """Each component's singular value and its share of the squared length of the non-empty photos."""
@@ -157,14 +209,13 @@ def fit_svd(postings: DataFrame, terms: DataFrame, k: int) -> SvdModel:
     if not n_photos:
         return SvdModel(np.zeros(0), Lookup(terms.select("term", _vector_sum("", 0).alias("loadings")), "term"), 0)
 
-    n_chunks = math.ceil(n_postings / CHUNK_POSTINGS)
+    n_busy = min(core_count(postings.sparkSession), n_postings // MIN_CHUNK_POSTINGS)
+    n_chunks = max(math.ceil(n_postings / CHUNK_POSTINGS), n_busy)
     dealt = postings.withColumn("chunk", F.pmod(F.xxhash64("photo_id"), F.lit(n_chunks))).repartition(n_chunks, "chunk")
     columns = dealt.groupBy("chunk", "term").agg(F.collect_list(F.struct("photo_id", "weight")).alias("entries"))
-    # A component that the first guess misses starts with one part in n_terms, and needs some passes to show.
-    min_passes = max(2, math.ceil(math.log10(n_terms)))
     with cached(columns) as chunks:
         guess = _first_guess(used, frequent, n_terms)
-        singular_values, directions, mixing = _iterate(chunks, guess, len(frequent), k, min_passes)
-    named = terms.select("term").join(_loadings(directions, mixing), "term", "left")
+        table, singular_values, mixing = _iterate(chunks, guess, len(frequent), k, n_terms)
+    named = terms.select("term").join(_loadings(table, mixing), "term", "left")
     loadings = F.coalesce("loadings", F.array_repeat(F.lit(0.0), len(singular_values)))
     return SvdModel(singular_values, Lookup.stored(named.withColumn("loadings", loadings), "term"), n_photos)
