@@ -9,8 +9,6 @@ import numpy as np
 
 TILE_VECTORS = 256
 CHUNK_VALUES = 1 << 17
-# Bounds are loosened by this share, so that rounding never hides a neighbour.
-MARGIN = 1e-12
 
 
 def chunks(n_rows: int, values_per_row: int) -> Iterator[slice]:
@@ -46,7 +44,7 @@ def split_like(vectors: np.ndarray, sample: np.ndarray, max_rows: float) -> np.n
     return parts
 
 
-def _compact_tiles(vectors: np.ndarray) -> list[np.ndarray]:
+def compact_tiles(vectors: np.ndarray) -> list[np.ndarray]:
     """Row numbers in small groups of nearby vectors, made by cutting at the mean of the most varied axis."""
     pending, tiles = [np.arange(len(vectors))], []
     while pending:
@@ -87,7 +85,7 @@ def top_k(
 
     Tiles beyond a query's bound, or beyond the best found so far, are skipped. Unfilled places are infinite.
     """
-    tiles = sorted(_compact_tiles(candidates), key=lambda tile: ids[tile].min())
+    tiles = sorted(compact_tiles(candidates), key=lambda tile: ids[tile].min())
     lows, highs = (np.array([limit(candidates[tile], axis=0) for tile in tiles]) for limit in (np.min, np.max))
     at_least = np.round(box_distances(queries, lows, highs, power), decimals)
     best, best_ids = np.full((len(queries), k), np.inf), np.zeros((len(queries), k), np.int64)

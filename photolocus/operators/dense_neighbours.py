@@ -3,7 +3,11 @@
 Candidates are dealt into a tree of cells. A cell with too many is cut where a sample of its own members varies
 most, level after level, so the leaves have a fixed size however many candidates there are. Each level's bounding
 boxes are a table. A query walks down to its nearest leaf, and then to all leaves whose boxes are within the best
-distance so far. Both sides of a cell are cut into bounded slices, and only each query's best ``k`` leave a task.
+distance so far.
+
+A leaf is searched in a vector-approximation file, which holds a byte for each value. Leaves can therefore be large,
+and a query is copied to few of them even where no box can be skipped. The bytes bound every distance from both
+sides, and floats are fetched only for the few candidates that the bounds cannot rule out.
 """
 
 import math
@@ -17,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from photolocus.execution import checkpoint, checkpoint_with, shuffle_width
-from photolocus.functions.numbers import DISTANCE_DECIMALS, digest
+from photolocus.execution import checkpoint, checkpoint_with, shuffle_width, spread
+from photolocus.functions.numbers import DISTANCE_DECIMALS, digest, round_to
+from photolocus.kernels import approximations
 from photolocus.kernels.arrays import to_matrix
-from photolocus.kernels.neighbours import box_distances, chunks, split_like, top_k
+from photolocus.kernels.neighbours import box_distances, chunks, split_like
 from photolocus.operators.joins import Lookup, split_hot_keys
 from photolocus.operators.ranking import top_per_group
 
@@ -30,8 +35,8 @@ MANHATTAN, SQUARED_EUCLIDEAN = 1, 2
 SPLIT_SAMPLE, PART_SAMPLE = 8192, 32
 # What one call of the kernel holds in memory.
 MAX_SLICE_CANDIDATES = 65_536
-MAX_SLICE_VALUES = 1 << 21
-SLICE_QUERIES = 2048
+MAX_SLICE_VALUES = 1 << 22
+SLICE_QUERIES = 4096
 
 _ROOT = 0
 # A cell's id is its parent's times this odd number plus its own place, wrapping around.
@@ -58,7 +63,7 @@ def _in_cells(rows: DataFrame, table: DataFrame, kernel: _Kernel, schema: Struct
 
 
 def _at_root(rows: DataFrame, table: DataFrame, kernel: _Kernel, schema: StructType) -> DataFrame:
-    """Like :func:`_in_cells` without a shuffle, as there is just one cell's sample or boxes to send to every task."""
+    """Like :func:`_in_cells` without a shuffle, as there is just one cell's bounded table to send to every task."""
     others = table.toArrow()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,12 +84,23 @@ def _boxes(members: DataFrame) -> DataFrame:
     return boxes.select("cell", "child", "n_members", "limits.low", "limits.high")
 
 
+def _approximate(candidates: DataFrame, metric: int) -> DataFrame:
+    """The tiles of bytes of each leaf ``cell``."""
+
+    def approximate(leaf: pa.Table) -> pa.Table:
+        tiles = approximations.approximate(to_matrix(leaf["vector"]), leaf["neighbour_id"].to_numpy(), metric)
+        return tiles.append_column("cell", leaf["cell"][: len(tiles)])
+
+    return candidates.groupBy("cell").applyInArrow(approximate, f"{approximations.TILE_SCHEMA}, cell long")
+
+
 class DenseIndex:
     """Candidates prepared for finding each query's ``k`` nearest.
 
     Candidates and queries are ``(id, vector)`` rows with unique ids and finite vectors of one length.
     Results are ``(id, rank_no, neighbour_id, distance)``. Distances are rounded to ``decimals``, and
-    ties go to the lowest candidate id.
+    ties go to the lowest candidate id. A leaf has up to twice ``cell_size`` candidates; by default as many as a task
+    can hold.
     """
 
     def __init__(
@@ -92,7 +108,7 @@ class DenseIndex:
         candidates: DataFrame,
         k: int = 1,
         metric: int = MANHATTAN,
-        cell_size: int = 1024,
+        cell_size: int | None = None,
         decimals: int = DISTANCE_DECIMALS,
     ):
         self.k, self.metric, self.decimals = k, metric, decimals
@@ -100,6 +116,7 @@ class DenseIndex:
         distinct = top_per_group(vectors, [F.xxhash64("vector"), "vector"], ["neighbour_id"], k).drop("rank_no")
         members, count, width = checkpoint_with(distinct, F.count("*"), F.expr("greatest(max(size(vector)), 1)"))
         self._slice_rows = max(1, min(MAX_SLICE_CANDIDATES, MAX_SLICE_VALUES // width))
+        cell_size = cell_size or max(k, self._slice_rows // 2)
         members = members.selectExpr("*", f"{_ROOT}L AS cell", f"{count}L AS n_members")
         self._levels, leaves = [], []
         n_crowded = int(count > 2 * cell_size)
@@ -114,20 +131,20 @@ class DenseIndex:
                 leaves.append(crowded.join(members, "left_anti"))
                 members = crowded.join(members)
         self._candidates = reduce(DataFrame.unionByName, leaves, members.drop("n_members"))
+        self._tiles = checkpoint(_approximate(self._candidates, metric))
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         """The exact nearest candidates."""
         vector = F.col("vector").cast("array<double>")
         keyed = checkpoint(queries.select("id", vector.alias("vector"), digest(vector).alias("query")))
-        distinct = keyed.select("query", "vector").dropDuplicates(["query"]).withColumn("bound", F.lit(math.inf))
-        best = self._rank(self._scan(self._walk(distinct, nearest_only=True), "vector", "cell"))
+        distinct = checkpoint(top_per_group(keyed, ["query"], ["id"], 1).select("query", "vector"))
+        survivors = self._scan(self._walk(spread(distinct).withColumn("bound", F.lit(math.inf)), nearest_only=True))
         if self._levels:
-            best = checkpoint(best)
-            kth = F.coalesce(F.max(F.when(F.col("rank_no") == self.k, F.col("distance"))), F.lit(math.inf))
-            homes = best.groupBy("query", F.col("cell").alias("home"))
-            bounded = homes.agg(F.first("vector").alias("vector"), kth.alias("bound"))
-            found = self._scan(self._walk(bounded, nearest_only=False).where("cell <> home"))
-            best = self._rank(found.union(best.select(found.columns)))
+            at_home = checkpoint(self._sift(survivors))
+            homes = at_home.select("query", "bound", F.col("cell").alias("home")).distinct()
+            visits = self._walk(distinct.join(homes, "query"), nearest_only=False).where("cell <> home").drop("home")
+            survivors = self._sift(self._scan(visits).union(at_home.drop("bound")))
+        best = top_per_group(self._measure(survivors, distinct), ["query"], ["distance", "neighbour_id"], self.k)
         answers = Lookup.stored(best.select("query", "rank_no", "neighbour_id", "distance"), "query")
         return answers.join(keyed.select("id", "query")).drop("query")
 
@@ -174,22 +191,33 @@ class DenseIndex:
             walking = moved.where("NOT is_leaf").drop("is_leaf")
         return reduce(DataFrame.union, arrived) if arrived else walking
 
-    def _scan(self, visits: DataFrame, *carried: str) -> DataFrame:
-        """Each query's best ``k`` from every slice of the leaves that it visits, with the ``carried`` columns."""
-        kept, settings = ["query", *carried], (self.k, self.metric, self.decimals)
+    def _scan(self, visits: DataFrame) -> DataFrame:
+        """The candidates of each visited leaf that their bytes do not rule out, ``at_least`` and ``at_most`` so far."""
+        settings = self.k, self.metric, self.decimals
 
-        def scan(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        def scan(visitors: pa.Table, tiles: pa.Table) -> pa.Table:
             asked = to_matrix(visitors["vector"]), visitors["bound"].to_numpy()
-            best, ids = top_k(*asked, to_matrix(residents["vector"]), residents["neighbour_id"].to_numpy(), *settings)
-            filled = np.nonzero(np.isfinite(best))
-            answers = visitors.select(kept).take(filled[0])
-            return answers.append_column("neighbour_id", [ids[filled]]).append_column("distance", [best[filled]])
-
-        schema = _extended(visits.select(kept), "neighbour_id long, distance double")
-        return _in_cells(visits, self._candidates, scan, schema, SLICE_QUERIES, self._slice_rows)
-
-    def _rank(self, found: DataFrame) -> DataFrame:
-        return top_per_group(found, ["query"], ["distance", "neighbour_id"], self.k)
+            rows, *found = approximations.survivors(*asked, tiles, *settings)
+            return pa.table([*visitors.select(["query", "cell"]).take(rows).columns, *found], schema.names)
+
+        schema = _extended(visits.select("query", "cell"), "neighbour_id long, at_least double, at_most double")
+        if not self._levels:
+            return _at_root(visits, self._tiles, scan, schema)
+        return _in_cells(visits, self._tiles, scan, schema, min(SLICE_QUERIES, self._slice_rows), None)
+
+    def _sift(self, survivors: DataFrame) -> DataFrame:
+        """Add the ``bound`` within which each query is sure of ``k`` candidates, and keep those that may lie in it."""
+        everyone = "PARTITION BY query ORDER BY at_most ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        bound = F.coalesce(F.expr(f"nth_value(at_most, {self.k}) OVER ({everyone})"), F.lit(math.inf))
+        return survivors.withColumn("bound", bound).where("at_least <= bound")
+
+    def _measure(self, survivors: DataFrame, queries: DataFrame) -> DataFrame:
+        """Fetch the floats of the surviving pairs, and take their true distances."""
+        wanted = Lookup.stored(survivors.select("query", "neighbour_id"), "neighbour_id")
+        pairs = wanted.join(self._candidates.selectExpr("neighbour_id", "vector AS candidate")).join(queries, "query")
+        gaps = f"zip_with(vector, candidate, (a, b) -> pow(abs(a - b), {self.metric}))"
+        distance = round_to(F.expr(f"aggregate({gaps}, 0D, (total, gap) -> total + gap)"), self.decimals)
+        return pairs.select("query", "neighbour_id", distance.alias("distance"))
 
 
 def nearest_other(vectors: DataFrame) -> DataFrame:

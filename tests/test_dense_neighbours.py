@@ -6,12 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from photolocus.kernels.approximations import approximate, survivors
 from photolocus.kernels.arrays import to_lists
 from photolocus.kernels.neighbours import top_k
 from photolocus.operators import dense_neighbours, neighbour_graph
 from photolocus.operators.dense_neighbours import MANHATTAN, SQUARED_EUCLIDEAN, DenseIndex, nearest_other
 from photolocus.plans.neighbours import approx_dense_neighbours, knn_dense_manhattan
-from tests.support import assert_same_rows, nearest_by_brute_force, read_table, tuples
+from tests.support import assert_same_rows, nearest_by_brute_force, read_table, shuffled_bytes, tuples
 
 
 def clumps(seed: int, n_rows: int, width: int = 6) -> np.ndarray:
@@ -34,6 +35,39 @@ def test_one_block_is_searched_exactly(seed, n_candidates, width, k, power):
     assert np.array_equal(best[:, :n_candidates], np.sort(distances)[:, :k])
 
 
+@settings(max_examples=150, deadline=None, database=None)
+@given(st.integers(0, 10**6), st.integers(1, 900), st.integers(1, 300), st.integers(1, 3), st.sampled_from([1, 2]))
+def test_bytes_bound_the_distances_and_never_rule_out_a_neighbour(seed, n_candidates, width, k, power):
+    queries, candidates = clumps(seed, 20, width), clumps(seed + 1, n_candidates, width)
+    distances = (np.abs(queries[:, None] - candidates) ** power).sum(axis=2).round(9)
+    nearest = distances.argsort(axis=1, kind="stable")[:, :k]
+    bounds = np.where(np.arange(20) % 2, np.inf, distances[np.arange(20), nearest[:, -1]])
+    file = approximate(candidates, np.arange(n_candidates), power)
+    rows, ids, at_least, at_most = survivors(queries, bounds, file, k, power, 9)
+    assert ((at_least <= distances[rows, ids]) & (distances[rows, ids] <= at_most)).all()
+    assert all(set(wanted) <= set(ids[rows == row]) for row, wanted in enumerate(nearest))
+
+
+@pytest.mark.parametrize(("scale", "most_survivors"), [(1, 4), (1e-13, 1)])
+def test_few_candidates_survive_even_if_all_round_to_one_distance(scale, most_survivors):
+    vectors = scale * np.random.default_rng(0).normal(size=(5200, 64))
+    file = approximate(vectors[200:], np.arange(5000), MANHATTAN)
+    assert len(survivors(vectors[:200], np.full(200, np.inf), file, 1, MANHATTAN, 9)[0]) <= 200 * most_survivors
+
+
+def test_shuffled_bytes_grow_in_proportion_even_where_no_box_can_be_skipped(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    vectors, per_vector = np.random.default_rng(1).normal(size=(16_000, 64)), []
+    for n_rows in (2000, 16_000):
+        rows, found = table(spark, vectors[:n_rows]), []
+        n_bytes = shuffled_bytes(spark, lambda: found.extend(tuples(nearest_other(rows))), tmp_path / str(n_rows))
+        per_vector.append(n_bytes / vectors[:n_rows].nbytes)
+        nearest = [np.abs(vectors[:n_rows] - vector).sum(axis=1).argsort()[1] for vector in vectors[:200]]
+        assert [neighbour_id for _, neighbour_id, _ in found[:200]] == nearest
+    print("FIGURE dense", per_vector)
+    assert per_vector[1] < 1.2 * per_vector[0] < 12
+
+
 @pytest.mark.parametrize(("metric", "k"), [(MANHATTAN, 3), (SQUARED_EUCLIDEAN, 1)])
 def test_the_search_over_many_cells_and_slices_is_exact(spark, monkeypatch, metric, k):
     monkeypatch.setattr(dense_neighbours, "SLICE_QUERIES", 40)
@@ -56,9 +90,9 @@ def test_a_lone_vector_has_no_neighbour_and_copies_have_each_other(spark, search
 def test_exact_work_on_projected_tags_grows_far_slower_than_the_pairs(spark, monkeypatch):
     n_pairs, scan, random = [], DenseIndex._scan, np.random.default_rng(1)
 
-    def counting(index, visits, *carried):
+    def counting(index, visits):
         n_pairs[-1] += visits.join(index._candidates.select("cell"), "cell").count()
-        return scan(index, visits, *carried)
+        return scan(index, visits)
 
     monkeypatch.setattr(DenseIndex, "_scan", counting)
     weights = (random.random((8000, 300)) < 0.4 / np.arange(1, 301)) * np.log(np.arange(3, 303))
