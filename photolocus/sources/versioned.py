@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from photolocus.operators.dedup import keep_last
@@ -68,6 +69,12 @@ class VersionedTable:
         if len(changes) >= min_changes:
             self._write(self.read(), SNAPSHOTS, changes[-1])
 
+    def entries(self) -> DataFrame:
+        """The rows of the last snapshot and of every change since, as they were written. Filters reach the files."""
+        snapshot, changes = self._state()
+        folders = [self._folder(SNAPSHOTS, snapshot)] if snapshot >= 0 else []
+        return self.spark.read.schema(self.schema).parquet(*folders, *[self._folder(CHANGES, no) for no in changes])
+
     def read(self) -> DataFrame:
         """The content as of now. Later writes do not change the result."""
         snapshot, changes = self._state()
@@ -82,3 +89,22 @@ class VersionedTable:
         if snapshot < 0:
             return changed
         return changed.unionByName(kept.join(changed.select(*self.keys), list(self.keys), "left_anti"))
+
+
+class CountTable(VersionedTable):
+    """A table whose other columns are counts. An upsert adds to them, so a negative count retracts.
+
+    Keys may be null. Files are sorted by the keys, so that a filter on the first one skips most of each.
+    """
+
+    def net(self, entries: DataFrame) -> DataFrame:
+        """The sums per key of some entries, without the keys whose counts all cancel."""
+        counts = [name for name in self.schema.names if name not in self.keys]
+        sums = entries.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in counts])
+        return sums.where(" OR ".join(f"{name} <> 0" for name in counts))
+
+    def read(self) -> DataFrame:
+        return self.net(self.entries())
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        super()._write(rows.sortWithinPartitions(*self.keys), kind, version)

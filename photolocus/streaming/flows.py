@@ -103,22 +103,19 @@ def count_uploads(photos: DataFrame, centroids: DataFrame, folder: str) -> DataF
 def keep_scoreboard(guesses: DataFrame, truth: DataFrame, folder: str) -> DataFrame:
     """Keep each run's coverage, hits and exact median error, counting only its latest guess per photo.
 
-    A batch scores just the guesses that it changed and upserts them into the table ``errors``. The runs
-    that it touched are then summed up again from that table, since a median cannot be updated in place.
+    A batch scores just the guesses that it changed. It adds their errors to a stored histogram and retracts those
+    that they replace, and for each run that it touched it sorts only the errors in the median's bucket.
     """
-    spark = guesses.sparkSession
-    counts = [F.count("*").alias("n_submitted"), F.count("error_km").alias("n_matched")]
-    counts += scoring.within_km(SCOREBOARD_RADII_KM)
-    error_schema = StructType.fromDDL("run_name string, photo_id long, error_km double")
-    errors = VersionedTable(spark, f"{folder}/errors", error_schema, ["run_name", "photo_id"])
-    board_schema = errors.read().groupBy("run_name").agg(*counts).schema.add("median_km", "double")
-    board = VersionedTable(spark, f"{folder}/table", board_schema, ["run_name"])
+    spark, error = guesses.sparkSession, F.col("error_km")
+    tallies = {"n_submitted": F.lit(True), "n_matched": error.isNotNull()}
+    tallies |= {f"n_within_{radius}km": error <= radius for radius in SCOREBOARD_RADII_KM}
+    errors = RunningMedians(spark, f"{folder}/errors", "run_name string, photo_id long, error_km double", tallies)
+    columns = ", ".join(["run_name string", *[f"{name} long" for name in tallies], "median_km double"])
+    board = VersionedTable(spark, f"{folder}/table", StructType.fromDDL(columns), ["run_name"])
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        scored = checkpoint(scoring.with_error_km(scoring.match_truth(changed, truth, "left")))
-        errors.upsert(scored, batch_id)
-        touched = Lookup(scored.select("run_name").distinct(), "run_name").join(errors.read())
-        board.upsert(scoring.summarise(touched, ["run_name"], *counts), batch_id)
+        runs = errors.update(scoring.with_error_km(scoring.match_truth(changed, truth, "left")), batch_id)
+        board.upsert(errors.summary(runs, "median_km"), batch_id)
 
     for_each_batch(scoring.final_guesses(guesses.drop("est_error")), folder, update)
     return board.read()
