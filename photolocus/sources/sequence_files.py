@@ -1,12 +1,24 @@
-"""Hadoop SequenceFiles of text keys to bytes or to text. Spark offers this format only through RDDs."""
+"""Hadoop SequenceFiles of text keys to bytes or to text. Spark offers this format only through RDDs.
+
+Hadoop's writer needs a new folder, so a run writes its parts to a staging folder and then moves them over the
+earlier ones. Before the first move it puts a commit record in place, which names that staging folder, and withdraws
+the ``_SUCCESS`` marker. A stop before the record leaves the earlier output whole. After it, the new output is whole
+too, just partly still staged: readers here follow the record, other tools see no marker, and the next writer or
+:func:`finish_publishing` completes the moves.
+"""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType
 
-from photolocus.sources.folders import locate, mark_complete, names_in
+from photolocus.sources.folders import exists, locate, names_in, read_record, write_record
+
+COMMIT_RECORD = "_PUBLISHING"
+MOVES_AT_ONCE = 16
 
+_MARKER, _WITHDRAWN_MARKER = "_SUCCESS", "_WITHDRAWN"
 _TEXT = "org.apache.hadoop.io.Text"
 _BYTES = "org.apache.hadoop.io.BytesWritable"
 _OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
@@ -21,39 +33,69 @@ def _parts(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names_in(spark, folder) if name.startswith("part-r-")]
 
 
-def _publish(spark: SparkSession, staging: str, path: str) -> None:
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    file_system, own_folder = locate(spark, staging)
-    files = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
-    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    overwrite[0] = hadoop.Options.Rename.OVERWRITE
-    earlier = set(_parts(spark, path))
-    for name in _parts(spark, staging):
-        source, target = hadoop.Path(staging, name), hadoop.Path(path, name)
-        # A plain rename is much quicker, but cannot replace a file on every file system.
-        if name in earlier or not file_system.rename(source, target):
-            files.rename(source, target, overwrite)
-    file_system.delete(own_folder, True)
-    mark_complete(spark, path)
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (file_system, source), (_, target) = locate(spark, source), locate(spark, target)
+    # A plain rename is much quicker, but cannot replace a file on every file system.
+    if file_system.exists(target) or not file_system.rename(source, target):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        files = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+        files.rename(source, target, overwrite)
+
+
+def _committed_staging(spark: SparkSession, path: str) -> str | None:
+    """The staging folder of a run that was committed but is not published completely."""
+    record = f"{path}/{COMMIT_RECORD}"
+    return f"{path}/{read_record(spark, record)['staging']}" if exists(spark, record) else None
+
+
+def finish_publishing(spark: SparkSession, path: str) -> bool:
+    """Move the rest of a committed run's parts into place, and tell if there was one. It may stop and be repeated."""
+    if (staging := _committed_staging(spark, path)) is None:
+        return False
+
+    def rename_if_there(name: str, new_name: str) -> None:
+        if exists(spark, f"{path}/{name}"):
+            _move(spark, f"{path}/{name}", f"{path}/{new_name}")
+
+    rename_if_there(_MARKER, _WITHDRAWN_MARKER)
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        list(pool.map(lambda name: _move(spark, f"{staging}/{name}", f"{path}/{name}"), _parts(spark, staging)))
+    rename_if_there(_WITHDRAWN_MARKER, _MARKER)
+    rename_if_there(COMMIT_RECORD, _MARKER)
+    return True
 
 
 def write_sequence_files(records: DataFrame, path: str) -> None:
     """Write ``(key, value)`` rows as block-compressed SequenceFiles directly in ``path``, over an earlier output.
 
-    Hadoop's writer needs a new folder, so the parts are put in place once all are written. If an earlier run
-    left more parts, the surplus ones are overwritten with empty ones. No other file in ``path`` is touched.
+    If an earlier run left more parts, the surplus ones are overwritten with empty ones. No other file in ``path``
+    is touched. A folder takes one writer at a time.
     """
     spark, (key, value) = records.sparkSession, records.columns
+    finish_publishing(spark, path)
     value_class = _BYTES if records.schema[value].dataType == BinaryType() else _TEXT
     pairs = records.select(records[key].cast("string"), value).rdd.map(tuple)
     if (n_surplus := len(_parts(spark, path)) - pairs.getNumPartitions()) > 0:
         pairs = pairs.union(spark.sparkContext.parallelize([], n_surplus))
-    staging = f"{path}/_staging-{uuid.uuid4().hex}"
-    pairs.saveAsNewAPIHadoopFile(staging, _OUTPUT_FORMAT, _TEXT, value_class, conf=_BLOCK_COMPRESSION)
-    _publish(spark, staging, path)
+    staging = f"_staging-{uuid.uuid4().hex}"
+    pairs.saveAsNewAPIHadoopFile(f"{path}/{staging}", _OUTPUT_FORMAT, _TEXT, value_class, conf=_BLOCK_COMPRESSION)
+    write_record(spark, f"{path}/{staging}/{COMMIT_RECORD}", {"staging": staging})
+    _move(spark, f"{path}/{staging}/{COMMIT_RECORD}", f"{path}/{COMMIT_RECORD}")
+    finish_publishing(spark, path)
+    file_system, own_folder = locate(spark, f"{path}/{staging}")
+    file_system.delete(own_folder, True)
+
+
+def _committed_paths(spark: SparkSession, folder: str) -> list[str]:
+    if (staging := _committed_staging(spark, folder)) is None:
+        return [folder]
+    newest = {name: f"{place}/{name}" for place in (folder, staging) for name in _parts(spark, place)}
+    return list(newest.values())
 
 
 def read_sequence_files(spark: SparkSession, folders: list[str], value_type: str = "binary") -> DataFrame:
-    """The part files of the folders, as ``binary`` or ``string`` records."""
-    pairs = spark.sparkContext.sequenceFile(",".join(folders))
+    """The part files of the folders, as ``binary`` or ``string`` records: those of one run, even after a stop."""
+    pairs = spark.sparkContext.sequenceFile(",".join(path for at in folders for path in _committed_paths(spark, at)))
     return spark.createDataFrame(pairs, f"key string, value {value_type}", verifySchema=False)

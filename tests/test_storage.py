@@ -1,6 +1,6 @@
 """What is written reads back equal, and a stop in mid-write harms nothing."""
 
-from itertools import product
+from itertools import count, product
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -8,6 +8,7 @@ import pytest
 
 from photolocus.execution import shared_folder
 from photolocus.plans.ingest import upsert_photo_archive
+from photolocus.sources import sequence_files
 from photolocus.sources.corpus import read_labelled_corpus
 from photolocus.sources.csv_files import read_csv, store_csv, write_csv
 from photolocus.sources.sequence_files import read_sequence_files, write_sequence_files
@@ -62,6 +63,33 @@ def test_sequence_files_are_block_compressed_and_a_rerun_replaces_them(spark, tm
     assert header.startswith(b"SEQ") and b"io.Text" in header and b"io.BytesWritable\x01\x01" in header
 
 
+@pytest.mark.parametrize("n_moves", range(7))
+def test_a_stop_between_two_moves_leaves_one_whole_run_of_sequence_files(spark, tmp_path, monkeypatch, n_moves):
+    def write(run: str) -> None:
+        write_sequence_files(spark.range(0, 6, 1, 3).selectExpr("id", f"'{run}'"), str(tmp_path))
+
+    def runs_read() -> list[str]:
+        return [run for _, run in tuples(read_sequence_files(spark, [str(tmp_path)], "string"))]
+
+    def move_until_stopped(*arguments, move=sequence_files._move, moves=count()) -> None:
+        if next(moves) >= n_moves:
+            raise InterruptedError
+        move(*arguments)
+
+    write("old")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(sequence_files, "_move", move_until_stopped)
+        write("new")
+    survivor = ["new" if n_moves else "old"] * 6
+    assert runs_read() == survivor
+    in_place = spark.sparkContext.sequenceFile(f"{tmp_path}/part*").values().collect()
+    assert len(set(in_place)) == 1 or not (tmp_path / "_SUCCESS").exists()
+
+    assert sequence_files.finish_publishing(spark, str(tmp_path)) == (n_moves > 0)
+    assert spark.sparkContext.sequenceFile(f"{tmp_path}/part*").values().collect() == survivor
+    assert [entry.name for entry in tmp_path.glob("_*") if entry.is_file()] == ["_SUCCESS"]
+
+
 def test_a_corpus_is_labelled_by_folders_of_either_style(spark, tmp_path):
     for folder in ("7", "cluster_id=8"):
         (tmp_path / folder).mkdir()
