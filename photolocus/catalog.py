@@ -16,6 +16,7 @@ from photolocus.plans import (
     profiling,
     scoring,
     spatial,
+    stored_models,
     text,
 )
 from photolocus.streaming import jobs as streams
@@ -29,6 +30,7 @@ _MODULES = [
     clustering,
     neighbours,
     placing,
+    stored_models,
     scoring,
     images,
     end_to_end,

@@ -10,7 +10,8 @@ from photolocus.catalog import JOBS, writes_outputs
 from photolocus.kernels.png import decode_png
 from photolocus.operators.images import decode_with_pillow
 from photolocus.operators.merging import stack
-from photolocus.plans import end_to_end, images, ingest, placing, scoring
+from photolocus.operators.tag_index import TagIndex
+from photolocus.plans import end_to_end, images, ingest, placing, scoring, stored_models
 from photolocus.session import build_session
 from photolocus.sources.csv_files import write_csv
 from photolocus.sources.csv_records import field_types, parse_records, read_csv_blocks
@@ -56,10 +57,38 @@ def _metadata(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _place(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Place and score test sets by their tags, each without regard to the others."""
     data = Workspace(spark, options.data)
-    train, test = data.located_photos("photo_tags"), data.table("test_photos")
+    train, test = data.located_rows("photo_tags"), data.table("test_photos")
     return placing.place_test_sets(train, test, options.output, options.test_sets)
 
 
+def _index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Index the tags of the training photos, for placing any photos later."""
+    return TagIndex.build(Workspace(spark, options.data).table("train_photos"), options.output).documents
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Bring a stored tag index up to date with delivered metadata and coordinates."""
+    data = Workspace(spark, options.data)
+    return stored_models.refresh_index(options.index, data.table("photo_coords"), data.table("photo_metadata")).documents
+
+
+def _locate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Place photos from a stored tag index."""
+    photos = stored_models.newest_rows(spark.read.parquet(*options.photos))
+    return stored_models.place_from_index(options.index, photos, options.output)
+
+
+def _svd(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fit and store an SVD of the training photos' tags."""
+    return stored_models.store_svd(Workspace(spark, options.data), options.output, options.components).svd.components()
+
+
+def _project(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Turn the tags of photos into dense vectors with a stored SVD."""
+    photos = stored_models.newest_rows(spark.read.parquet(*options.photos))
+    return stored_models.project_from_model(options.model, photos, options.output)
+
+
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn raw files into the clean training table; with ground truth, also place and score its photos."""
     stages = Stages(spark, options.output)
@@ -124,7 +153,19 @@ def _parser() -> argparse.ArgumentParser:
 
     place = command("place", _place)
     place.add_argument("test_sets", type=int, nargs="*", help="all, if none is named")
-    place.add_argument("--data", required=True, help="the folder of input tables")
+    index, svd = command("index", _index), command("svd", _svd)
+    svd.add_argument("--components", type=int, default=placing.SVD_COMPONENTS)
+    refresh = commands.add_parser("refresh", help=_summary(_refresh), description=_summary(_refresh))
+    refresh.add_argument("index", help="the folder that 'photolocus index' wrote")
+    refresh.set_defaults(action=_refresh)
+    for table_command in (place, index, svd, refresh):
+        table_command.add_argument("--data", required=True, help="the folder of input tables")
+
+    locate, project = command("locate", _locate), command("project", _project)
+    locate.add_argument("--index", required=True, help="the folder that 'photolocus index' wrote")
+    project.add_argument("--model", required=True, help="the folder that 'photolocus svd' wrote")
+    for photo_command in (locate, project):
+        photo_command.add_argument("photos", nargs="+", help="Parquet files or folders with photo_id and photo_tags")
 
     load, metadata, prepare = command("load", _load), command("metadata", _metadata), command("prepare", _prepare)
     for csv_command in (load, metadata, prepare):

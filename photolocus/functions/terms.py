@@ -4,10 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from photolocus.functions.numbers import ColumnOrName, as_column
+from photolocus.functions.tags import EXPOSURE_NOISE, GEO_NOISE
 
-# What counts as a term: two or more word characters of any script, or three or more ASCII letters.
+# What counts as a term: two or more word characters of any script, three ASCII letters, or four word characters.
 WORD_TERM = r"[\p{L}\p{N}_]{2,}"
 ASCII_TERM = r"[a-z]{3,}"
+LONG_TERM = r"[\p{L}\p{N}_]{4,}"
 
 
 def tokenize(text: ColumnOrName = "photo_tags", pattern: str = WORD_TERM) -> Column:
@@ -15,6 +17,12 @@ def tokenize(text: ColumnOrName = "photo_tags", pattern: str = WORD_TERM) -> Col
     return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
 
 
+def noiseless_terms(text: ColumnOrName = "photo_tags") -> Column:
+    """The terms of four or more characters that hold neither a digit nor an exposure or geo string."""
+    noise = "|".join([r"\p{Nd}", *EXPOSURE_NOISE, *GEO_NOISE])
+    return F.filter(tokenize(text, LONG_TERM), lambda term: ~term.rlike(noise))
+
+
 def smoothed_idf(doc_freq: ColumnOrName, n_documents: int) -> Column:
     """``ln((1 + n) / (1 + df)) + 1``. Unlike MLlib's, it leaves a term of every document some weight."""
     return F.log((1.0 + n_documents) / (1.0 + as_column(doc_freq))) + 1.0

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from photolocus.execution import cached, checkpoint, spread, together
+from photolocus.execution import cached, checkpoint, spread, store, together
 from photolocus.functions.geo import POINT
 from photolocus.operators import cleaning, dedup
+from photolocus.operators.containment import drop_covered
 from photolocus.operators.merging import stack
 from photolocus.operators.placing import place_by_geo_tags
 from photolocus.operators.profiling import profile_columns
@@ -136,6 +137,20 @@ def dedup_bulk_uploads(spark: SparkSession, data_dir: str, output_dir: str | Non
     return same_cell.toDF(*same_point.columns)
 
 
+def drop_covered_photos(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """After bulk uploads, drop each photo whose tags are all on another of its uploader's at the same place.
+
+    Writes the kept ``photos``, and their ``counts`` before and after.
+    """
+    data = Workspace(spark, data_dir, output_dir)
+    out = data.folder("drop_covered_photos")
+    before = store(dedup.collapse_bulk_uploads(data.table("train_photos").select(PHOTO_COLUMNS)))
+    after = store_csv(drop_covered(before), f"{out}/photos")
+    counts = before.selectExpr("count(*) AS n_before").withColumn("n_after", after.groupBy().count().scalar())
+    write_csv(counts, f"{out}/counts")
+    return after
+
+
 def dedup_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per uploader how many rows survive each deduplication stage, to find the bulk uploaders."""
     return dedup.stage_counts(Workspace(spark, data_dir).table("train_photos"))

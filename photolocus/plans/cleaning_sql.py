@@ -142,6 +142,13 @@ GROUP BY radius_km"""
 
 BULK_DEDUPLICATED_PHOTOS = bulk_deduplicated("train_photos")
 
+UNCOVERED_PHOTOS = f"""
+WITH photos AS MATERIALIZED (SELECT *, list_distinct(coalesce({TAGS}, [])) AS tags FROM ({BULK_DEDUPLICATED_PHOTOS}))
+SELECT * EXCLUDE (tags) FROM photos p ANTI JOIN photos other
+ON p.latitude IS NOT DISTINCT FROM other.latitude AND p.longitude IS NOT DISTINCT FROM other.longitude
+    AND p.user_id IS NOT DISTINCT FROM other.user_id AND list_has_all(other.tags, p.tags)
+    AND (len(other.tags) > len(p.tags) OR other.photo_id < p.photo_id)"""
+
 DEDUP_STAGE_COUNTS = f"""
 SELECT user_id, count(*) AS n_rows, count(DISTINCT whole) AS n_distinct,
     count(DISTINCT (whole.latitude, whole.longitude, photo_tags)) AS n_same_point,
