@@ -9,7 +9,6 @@ dealt again by further counts. Tasks search the lower levels and report one summ
 import string
 import zlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ LETTER = "[A-Za-zÀ-ÿ]"
 MIN_LENGTH, MIN_COUNT = 7, 2
 # A word is a variant only of one that is at least this many times as frequent.
 MIN_RATIO = 10
-TRIE_WORDS = 20_000
+TRIE_WORDS = 4096
 # How many more counts a full shard is dealt by.
 SHARD_LEVELS = 5
 
@@ -61,38 +60,34 @@ def _vector(word: str) -> Column:
 
 
 def _descend(members: DataFrame, levels: range) -> DataFrame:
-    """Deal words by more counts. Those that have not ``lowered`` a count yet also go on with each one lowered."""
+    """Deal the words of full shards by more counts. One that has ``lowered`` none yet also goes on with each lowered."""
     choices = ["lowered"]
     for shift in (shift_at(level + 1) for level in levels):
         count = f"(shiftright(vector, {shift}) & {COUNT_MASK})"
-        may_lower = f"lowered = vector AND ({count} > 0 OR octet_length(word) > {COUNT_MASK})"
+        may_lower = f"n_slices > 1 AND lowered = vector AND ({count} > 0 OR octet_length(word) > {COUNT_MASK})"
         choices.append(f"if({may_lower}, vector ^ shiftleft({count} ^ (({count} - 1) & {COUNT_MASK}), {shift}), NULL)")
-    moved = members.selectExpr("word", "n", "vector", f"explode(array({', '.join(choices)})) AS lowered")
-    return moved.where("lowered IS NOT NULL").withColumn("shard", F.shiftright("lowered", shift_at(levels.stop)))
-
-
-def _slice_anagrams(members: DataFrame, trie_words: int) -> DataFrame:
-    """Split shards that no count tells apart: near words become equal when each loses at most one letter."""
-    sizes = members.groupBy("shard").agg(F.ceil(F.sum(F.length("word") + 1) / trie_words).alias("n_slices"))
-    remainder = "concat(left(word, place), substr(word, place + 2))"
-    slices = f"array_distinct(transform(sequence(0, length(word)), place -> crc32({remainder}) % n_slices))"
-    return Lookup.stored(sizes, "shard").join(members).withColumn("slice", F.explode(F.expr(slices)))
+    moved = members.withColumn("lowered", F.expr(f"explode(array({', '.join(choices)}))")).where("lowered IS NOT NULL")
+    return moved.withColumn("shard", F.expr(f"if(n_slices > 1, shiftright(lowered, {shift_at(levels.stop)}), shard)"))
 
 
 def shards(words: DataFrame, trie_words: int = TRIE_WORDS) -> DataFrame:
-    """The ``(word, n)`` rows dealt into a ``slice`` of a ``shard``, each with about ``trie_words`` at most."""
-    crowded = store(words.select("word", F.col("n").cast("long"), _vector("word").alias("vector")))
-    crowded, settled = crowded.withColumn("lowered", F.col("vector")), []
+    """The ``(word, n)`` rows dealt into a ``slice`` of a ``shard``, each with about ``trie_words`` at most.
+
+    Only a shard of anagrams, which no count tells apart, has more than one of ``n_slices``. Near words become equal
+    when each loses at most one letter, so there a word goes to the slice of each such remainder.
+    """
+    members = store(words.select("word", F.col("n").cast("long"), _vector("word").alias("vector")))
+    members = members.selectExpr("*", "vector AS lowered", "0L AS shard", "2L AS n_slices")
+    n_slices = F.expr(f"if(count(*) > {trie_words}, ceil(sum(length(word) + 1) / {trie_words}), 1) AS n_slices")
     for depth in range(0, N_GROUPS, SHARD_LEVELS):
-        members = _descend(crowded, range(depth, min(depth + SHARD_LEVELS, N_GROUPS)))
-        overfull = Lookup.stored(members.groupBy("shard").count().where(F.col("count") > trie_words), "shard")
-        settled.append(overfull.join(members, "left_anti").selectExpr("*", "1L AS n_slices", "0L AS slice"))
-        if overfull.table.isEmpty():
-            break
-        crowded = overfull.join(members, "left_semi")
-    else:
-        settled.append(_slice_anagrams(crowded, trie_words))
-    return reduce(DataFrame.unionByName, settled)
+        members = _descend(members, range(depth, min(depth + SHARD_LEVELS, N_GROUPS))).drop("n_slices")
+        full = Lookup.stored(members.groupBy("shard").agg(n_slices).where("n_slices > 1"), "shard")
+        if full.table.isEmpty():
+            return members.selectExpr("*", "1L AS n_slices", "0L AS slice")
+        members = full.join(members, "left").fillna({"n_slices": 1})
+    remainder = "concat(left(word, place), substr(word, place + 2))"
+    slices = f"array_distinct(transform(sequence(0, length(word)), place -> crc32({remainder}) % n_slices))"
+    return members.withColumn("slice", F.expr(f"explode(if(n_slices > 1, {slices}, array(0L)))"))
 
 
 def _near_pairs(members: pa.Table, trie_starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
