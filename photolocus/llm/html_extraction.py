@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from photolocus.execution import checkpoint, shuffle_width, store
-from photolocus.llm.outlines import Node, layout, outline
+from photolocus.llm.outlines import flatten, layout, outline, unflatten
 from photolocus.llm.url_filter import host_and_path
 from photolocus.llm.wrappers import articles
 from photolocus.operators.joins import Lookup
@@ -32,15 +32,11 @@ def _pack_outlines(pages: pa.Array) -> pa.Array:
     packed = []
     for html in pages:
         body = outline(html.as_py())
-        as_json = json.dumps(body, ensure_ascii=False, separators=(",", ":"))
-        packed.append((layout(body), zlib.compress(as_json.encode(), 1)))
+        as_json = json.dumps(flatten(body), ensure_ascii=False, separators=(",", ":"))
+        packed.append((layout(body), zlib.compress(as_json.encode())))
     return pa.array(packed, _PACKED)
 
 
-def _node(label: str, children: list, blocks: list) -> Node:
-    return Node(label, [_node(*child) for child in children], blocks)
-
-
 def _portions(cohort: Iterator[dict], cohort_pages: int) -> Iterator[list[dict]]:
     """Cut up a cohort that is far too large, without parting a rare layout or leaving a few pages on their own."""
     full, rest = [], []
@@ -59,7 +55,7 @@ def _with_texts(rows: Iterator[dict], cohort_pages: int) -> Iterator[dict]:
         # Hashing leaves some cohorts larger than planned, and cannot part repeated rows.
         for pages in _portions(cohort, cohort_pages):
             distinct = list(dict.fromkeys(page["outline"] for page in pages))
-            nodes = [_node(*json.loads(zlib.decompress(packed))) for packed in distinct]
+            nodes = [unflatten(json.loads(zlib.decompress(packed))) for packed in distinct]
             texts = dict(zip(distinct, articles(nodes), strict=True))
             yield from ({**page, "text": texts[page["outline"]]} for page in pages)
 
@@ -105,6 +101,7 @@ def extract_articles(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Data
     The text is the article's blocks in page order, with an empty line between them. It is empty if the page
     is null or has no article. A page that has no host, or is alone on it, is judged by its own markup and text.
     Repeated rows each get their text, but count once towards a wrapper. Of equally likely articles the first wins.
+    Pages of any size and depth are read whole, and an empty table gives an empty result.
     """
     host, _ = host_and_path(F.col("url"))
     packed = F.arrow_udf(_pack_outlines, from_arrow_type(_PACKED))("html").alias("packed")

@@ -1,19 +1,24 @@
-"""A web page as a small tree of text blocks, without what its own markup declares to be no part of an article."""
+"""A web page as a tree of text blocks, without what its tags declare to be no part of an article.
+
+Class names and ids delete nothing here. One that suggests page furniture only marks its node's label, and the wrapper
+weighs that against what the node holds. Pages may nest to any depth, so nothing here recurses.
+"""
 
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Deeper elements become siblings, as they do in browsers. No text is lost.
-MAX_DEPTH = 150
+# What a label ends in if the node's name says that it is furniture, or merely mentions some.
+NAMED, HINTED = "!", "?"
 
 # HTML elements by their role: without content, starting a block, never read, and framing an article.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_BLOCKS = _HEADINGS | set(
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_BLOCKS = HEADINGS | set(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
@@ -27,7 +32,7 @@ _ENDED_BY = {
     **dict.fromkeys(["dd", "dt"], {"dd", "dt"}),
     **dict.fromkeys(["td", "th"], {"td", "th"}),
     "tr": {"td", "th", "tr"},
-    **dict.fromkeys(_HEADINGS, _HEADINGS),
+    **dict.fromkeys(HEADINGS, HEADINGS),
 }
 # Words in class names, ids and ARIA roles that mark page furniture, and first words that only describe a state.
 _FURNITURE = set(
@@ -36,6 +41,12 @@ _FURNITURE = set(
     "promo related share sidebar social sponsor sponsored subscribe".split()
 )
 _STATES = {"category", "has", "is", "no", "tag", "with"}
+# Words that can follow those without changing what is named, and first words that name the frame of a whole page.
+_FILLERS = set(
+    "area articles bar block bottom box buttons container form inner item items left link links list outer panel posts "
+    "right section slot stories thread top unit widget wrap wrapper".split()
+)
+_FRAMES = {"container", "content", "layout"}
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _LAYOUT_LABEL = re.compile(r"(article|div|form|main|section|table)\b")
@@ -51,125 +62,107 @@ class Node(NamedTuple):
     blocks: list[tuple[str, int]]
 
 
-class _Element:
-    def __init__(self, tag: str, attributes: dict[str, str | None]):
-        self.tag, self.attributes, self.content = tag, attributes, []
-        self.n_chars, self.landmarks = 0, {tag} & {"article", "h1", "main"}
+@lru_cache(4096)
+def _mark(names: str) -> str:
+    """A name is about its last telling word: ``top-ad`` and ``related-posts`` are furniture, ``related-work`` may be."""
+    mark = ""
+    for name in names.split():
+        words = [word for word in map(str.lower, _NAME_WORD.findall(name)) if word not in _FILLERS]
+        if _FURNITURE.intersection(words) and words[0] not in _STATES:
+            if words[-1] in _FURNITURE and not (words[0] in _FRAMES and words[-1] == "sidebar"):
+                return NAMED
+            mark = HINTED
+    return mark
+
+
+class _Box:
+    """An open element that gathers ``nodes``, and the ``run`` of inline text that is not yet a block."""
 
-    def label(self) -> str:
-        """The tag and first name, without the digits that tell one page's elements from another's."""
-        names = (self.attributes.get("class") or self.attributes.get("id") or "").split()
-        return ".".join([self.tag, *_NAME_WORD.findall(names[0])]) if names else self.tag
+    def __init__(self, tag: str, label: str | None):
+        self.tag, self.label, self.nodes, self.run, self.holds_main = tag, label, [], [], tag == "main"
 
-    def is_unread(self) -> bool:
-        style = self.attributes.get("style")
-        return self.tag in _UNREAD or "hidden" in self.attributes or bool(style and _INVISIBLE.search(style))
+    def append(self, node: Node) -> None:
+        if node.blocks and self.nodes and self.nodes[-1].label == node.label:
+            self.nodes[-1].blocks.extend(node.blocks)
+        elif node.blocks or node.children:
+            self.nodes.append(node)
 
-    def is_named_furniture(self) -> bool:
-        names = " ".join(self.attributes.get(attribute) or "" for attribute in ("class", "id", "role")).split()
-        worded = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-        return any(_FURNITURE.intersection(words) and words[0] not in _STATES for words in worded)
+    def end_block(self) -> None:
+        if self.run and (text := " ".join("".join([piece for piece, _ in self.run]).split())):
+            n_linked = sum(len(piece.strip()) + 1 for piece, is_link in self.run if is_link)
+            self.append(Node("#", [], [(text, min(n_linked, len(text)))]))
+        self.run.clear()
+
+    def node(self) -> Node:
+        self.end_block()
+        if len(self.nodes) == 1 and self.nodes[0].label == "#" and self.tag not in ("article", "body", "main"):
+            return Node(f"{self.label}#", [], self.nodes[0].blocks)
+        return Node(self.label, self.nodes, [])
 
 
 class _Page(HTMLParser):
-    """Builds elements from any markup, however broken."""
+    """Builds nodes from any markup, however broken, as their elements close. A box without a label is never read."""
 
     def __init__(self):
         super().__init__()
-        self._open, self._n_articles = [_Element("body", {})], 0
+        self._open, self._inside, self._boxes = ["body"], Counter(), [(0, _Box("body", "body"))]
 
     def _close_down_to(self, depth: int) -> None:
         while len(self._open) > depth:
-            element = self._open.pop()
-            self._open[-1].n_chars += 0 if element.tag in _UNREAD else element.n_chars
-            self._open[-1].landmarks |= element.landmarks
+            self._inside[self._open.pop()] -= 1
+            if self._boxes[-1][0] == len(self._open):
+                (_, box), (_, parent) = self._boxes.pop(), self._boxes[-1]
+                is_framing = box.tag in _FRAMING and not (box.tag == "header" and self._inside["article"])
+                if box.label and (box.holds_main or not is_framing):
+                    parent.append(box.node())
+                    parent.holds_main |= box.holds_main
+
+    def _label(self, tag: str, attributes: dict[str, str | None]) -> str:
+        """The tag, the first name without the digits that tell one page's elements from another's, and any mark."""
+        names = (attributes.get("class") or attributes.get("id") or "").split()
+        label = ".".join([tag, *_NAME_WORD.findall(names[0])]) if names else tag
+        if tag == "form":
+            return label + NAMED
+        if not attributes or tag in HEADINGS or self._inside["pre"] or self._inside["code"]:
+            return label
+        return label + _mark(" ".join(attributes.get(attribute) or "" for attribute in ("class", "id", "role")))
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if tag in ("html", "head", "body"):
             return
         if tag in _BLOCKS:
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth].tag == "p" or self._open[depth].tag in _ENDED_BY.get(tag, ()):
-                    self._close_down_to(depth)
-                elif self._open[depth].tag in _BLOCKS or self._open[depth].tag in _UNREAD:
-                    break
-        self._close_down_to(MAX_DEPTH)
-        element = _Element(tag, dict(attributes))
-        self._open[-1].content.append(element)
-        self._n_articles += tag == "article"
-        if tag not in _VOID:
-            self._open.append(element)
+            while (innermost := self._boxes[-1][1]).tag == "p" or innermost.tag in _ENDED_BY.get(tag, ()):
+                self._close_down_to(self._boxes[-1][0])
+            innermost.end_block()
+        elif tag == "br":
+            self._boxes[-1][1].run.append((" ", False))
+        if tag in _VOID:
+            return
+        given = dict(attributes)
+        is_unread = tag in _UNREAD or "hidden" in given or _INVISIBLE.search(given.get("style") or "")
+        if is_unread or tag in _BLOCKS:
+            self._boxes.append((len(self._open), _Box(tag, None if is_unread else self._label(tag, given))))
+        self._open.append(tag)
+        self._inside[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
+        for depth in range(len(self._open) - 1, 0, -1) if self._inside[tag] else ():
+            if self._open[depth] == tag:
                 return self._close_down_to(depth)
-            if self._open[depth].tag in _BLOCKS and tag not in _BLOCKS and tag not in _UNREAD:
+            if self._open[depth] in _BLOCKS and tag not in _BLOCKS and tag not in _UNREAD:
                 return
 
     def handle_data(self, data: str) -> None:
-        self._open[-1].content.append(data)
-        self._open[-1].n_chars += len(data)
+        self._boxes[-1][1].run.append((data, self._inside["a"] > 0))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers skip ``<![…>`` as a comment, where the base class would raise."""
         return self.parse_bogus_comment(i)
 
-    def _is_furniture(self, element: _Element, inside: Counter) -> bool:
-        """A layout wrapper may be a form or be named after its sidebar; it holds most text and the title."""
-        if element.tag in _FRAMING:
-            return not (element.tag == "header" and inside["article"]) and "main" not in element.landmarks
-        is_prose = element.tag in _HEADINGS or element.tag == "a" or inside["pre"] or inside["code"]
-        if element.tag == "form" or (element.attributes and not is_prose and element.is_named_furniture()):
-            landmarks = element.landmarks - ({"article"} if self._n_articles > 1 else set())
-            return not (landmarks and 2 * element.n_chars > self._open[0].n_chars)
-        return False
-
-    def _flatten(self, element: _Element, inside: Counter, nodes: list[Node], run: list[tuple[str, bool]]) -> None:
-        """Add an element's blocks to ``nodes``, and its inline text to the ``run`` that is not yet a block."""
-        inside[element.tag] += 1
-        for item in element.content:
-            if isinstance(item, str):
-                run.append((item, inside["a"] > 0))
-                continue
-            if item.tag in _BLOCKS:
-                _end_block(nodes, run)
-            if item.tag == "br":
-                run.append((" ", False))
-            elif item.is_unread() or self._is_furniture(item, inside):
-                continue
-            elif item.tag in _BLOCKS:
-                _append(nodes, self._node(item, inside))
-            else:
-                self._flatten(item, inside, nodes, run)
-        inside[element.tag] -= 1
-
-    def _node(self, element: _Element, inside: Counter) -> Node:
-        nodes, run = [], []
-        self._flatten(element, inside, nodes, run)
-        _end_block(nodes, run)
-        if [node.label for node in nodes] == ["#"] and element.tag not in ("article", "body", "main"):
-            return Node(f"{element.label()}#", [], nodes[0].blocks)
-        return Node(element.label(), nodes, [])
-
     def outline(self) -> Node:
         self.close()
         self._close_down_to(1)
-        return self._node(self._open[0], Counter())
-
-
-def _append(nodes: list[Node], node: Node) -> None:
-    if node.blocks and nodes and nodes[-1].label == node.label:
-        nodes[-1].blocks.extend(node.blocks)
-    elif node.blocks or node.children:
-        nodes.append(node)
-
-
-def _end_block(nodes: list[Node], run: list[tuple[str, bool]]) -> None:
-    if run and (text := " ".join("".join([piece for piece, _ in run]).split())):
-        n_linked = sum(len(piece.strip()) + 1 for piece, is_link in run if is_link)
-        _append(nodes, Node("#", [], [(text, min(n_linked, len(text)))]))
-    run.clear()
+        return self._boxes[0][1].node()
 
 
 def outline(html: str | None) -> Node:
@@ -179,15 +172,34 @@ def outline(html: str | None) -> Node:
     return page.outline()
 
 
-def _layout_paths(node: Node, above: int) -> Iterator[int]:
-    path, tag = zlib.crc32(f"/{node.label}".encode(), above), _LAYOUT_LABEL.match(node.label)
-    if tag:
-        yield path
-    if not tag or tag[0] != "article":
-        for child in node.children:
-            yield from _layout_paths(child, path)
+def descendants[T](root: T) -> Iterator[T]:
+    """A node or slot and all below it, in page order."""
+    pending = [root]
+    while pending:
+        yield (node := pending.pop())
+        pending += reversed(node.children)
+
+
+def flatten(body: Node) -> list[tuple]:
+    """The label, number of children and blocks of each node in page order: a tree in a form that is never deep."""
+    return [(node.label, len(node.children), node.blocks) for node in descendants(body)]
+
+
+def unflatten(rows: Sequence) -> Node:
+    """The inverse of :func:`flatten`."""
+    built = []
+    for label, n_children, blocks in reversed(rows):
+        built.append(Node(label, [built.pop() for _ in range(n_children)], blocks))
+    return built[0]
 
 
 def layout(body: Node) -> int:
     """A number that pages share if they nest the same kinds of containers, however often, outside their <article>."""
-    return sum(set(_layout_paths(body, 0)))
+    paths, pending = set(), [(body, 0)]
+    while pending:
+        node, above = pending.pop()
+        path, tag = zlib.crc32(f"/{node.label}".encode(), above), _LAYOUT_LABEL.match(node.label)
+        if NAMED not in node.label:
+            paths |= {path} if tag else set()
+            pending += [] if tag and tag[0] == "article" else [(child, path) for child in node.children]
+    return sum(paths)

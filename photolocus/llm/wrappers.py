@@ -3,18 +3,21 @@
 Each page is aligned with the wrapper so far and merged into it, so every node of the wrapper, a slot, knows what
 all pages put there. Text that is the same on nearly all of them is template. The article is the container whose
 slots hold the most varying text, on average, so a short article is found where its longer neighbours are.
+
+A name that suggests furniture is one more piece of evidence, beside a slot's place, its prose and its links. Pages
+may nest to any depth, so the matching keeps its own stack: a step yields the step that it needs the result of.
 """
 
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Container, Iterator, Sequence
-from itertools import accumulate, batched, islice, pairwise
+from collections.abc import Callable, Container, Generator, Iterator, Sequence
+from itertools import batched, pairwise
 from operator import itemgetter
 
 import numpy as np
 
-from photolocus.llm.outlines import Node
+from photolocus.llm.outlines import HEADINGS, HINTED, NAMED, Node, descendants, flatten, unflatten
 
 # A text is template if this share of the pages with its slot have it there, and at least two.
 CONSTANT_SHARE = 0.8
@@ -22,7 +25,8 @@ CONSTANT_SHARE = 0.8
 MIN_PAGES_WITHIN_ARTICLE = 5
 # Template text counts this much towards being the article, which decides among pages that are all alike.
 TEMPLATE_WEIGHT = 0.02
-# Text counts this much more within <article> or <main>, or beside the title.
+# Text counts this much more within <article> or <main>, or beside the title, and this much less under a
+# name that suggests furniture.
 LANDMARK_WEIGHT = 4
 # A slot with this share of its text in links is a menu, unless it holds paragraphs or headings.
 MENU_LINK_SHARE = 0.8
@@ -32,14 +36,26 @@ SHORT_ROW = 16
 _TAG = re.compile("[a-z0-9]*")
 # Elements that are part of an article, never a whole one.
 _PARTS = set("blockquote dd dl figure li ol section table tbody tr ul".split())
+# Elements that lead the blocks after them, by rank.
+_LEADS = {**{tag: int(tag[1]) for tag in HEADINGS}, "caption": 7, "dt": 8, "summary": 8, "th": 8}
+
+type _Step[T] = Generator[_Step, object, T]
 
 
 class Slot:
-    """A node of the wrapper."""
+    """A node of the wrapper. It knows its nearest ``suspect``, itself included, whose name suggests furniture."""
 
     def __init__(self, label: str, parent: "Slot | None"):
         self.label, self.tag, self.parent = label, _TAG.match(label)[0], parent
         self.children, self.n_pages, self.texts, self.n_chars, self.n_linked = [], 0, Counter(), 0, 0
+        self.suspect = self if NAMED in label or HINTED in label else parent and parent.suspect
+        self.is_marked = self.tag in ("article", "main") or bool(parent and parent.is_marked)
+
+    def suspects(self) -> Iterator["Slot"]:
+        slot = self.suspect
+        while slot:
+            yield slot
+            slot = slot.parent.suspect
 
     def lineage(self) -> Iterator["Slot"]:
         slot = self
@@ -67,118 +83,159 @@ def match(slots: Sequence[Slot], nodes: Sequence[Node]) -> tuple[int, tuple]:
 
     A pair is a slot, a node of the same label and the pairs below them. It weighs one, or two if they share a text.
     """
+    stack, result = [_match(slots, nodes)], None
+    while stack:
+        try:
+            stack.append(stack[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            stack.pop()
+            result = finished.value
+    return result
+
+
+def _match(slots: Sequence[Slot], nodes: Sequence[Node]) -> _Step[tuple[int, tuple]]:
     if len(slots) > SHORT_ROW and len(nodes) > SHORT_ROW:
-        return _match_long(slots, nodes)
+        return (yield _match_long(slots, nodes))
     row = [(0, ())] * (len(nodes) + 1)
     for slot in slots:
         above, row = row, [(0, ())]
         for no, node in enumerate(nodes):
             options = [above[no + 1], row[no]]
             if slot.label == node.label:
-                weight, below = _pair(slot, node)
+                weight, below = yield from _pair(slot, node)
                 options.append((above[no][0] + weight, (*above[no][1], (slot, node, below))))
             row.append(max(options, key=itemgetter(0)))
     return row[-1]
 
 
-def _pair(slot: Slot, node: Node) -> tuple[int, tuple]:
+def _pair(slot: Slot, node: Node) -> _Step[tuple[int, tuple]]:
     """The weight of a slot and a node of the same label with all that is below them, and the pairs below them."""
-    weight, below = match(slot.children, node.children)
+    weight, below = (yield _match(slot.children, node.children)) if node.children else (0, ())
     return weight + 1 + any(text in slot.texts for text, _ in node.blocks), below
 
 
-def _slot_texts(slot: Slot) -> set[str]:
-    return set(slot.texts).union(*map(_slot_texts, slot.children))
+def _slot_texts(root: Slot) -> set[str]:
+    return {text for slot in descendants(root) for text in slot.texts}
 
 
-def _node_texts(node: Node) -> set[str]:
-    return {text for text, _ in node.blocks}.union(*map(_node_texts, node.children))
-
-
-def _reduced(node: Node, texts: Container[str]) -> Node:
-    """A hashable copy of a node that has no texts but these."""
-    children = tuple(_reduced(child, texts) for child in node.children)
-    return Node(node.label, children, tuple((text, 0) for text, _ in node.blocks if text in texts))
+def _distinct(nodes: Sequence[Node], texts: Container[str]) -> tuple[list[Node], np.ndarray]:
+    """The nodes that differ in shape or in these texts, with no other texts, and which of them each node is."""
 
+    def reduced(node: Node) -> tuple:
+        return tuple((*shape, tuple((text, 0) for text, _ in blocks if text in texts)) for *shape, blocks in flatten(node))
 
-def _distinct(nodes: Sequence[Node], texts: Container[str]) -> tuple[list[Node], np.ndarray]:
-    """The nodes that differ in shape or in these texts, and which of them each node is."""
     numbers = {}
-    places = [numbers.setdefault(_reduced(node, texts), len(numbers)) for node in nodes]
-    return list(numbers), np.array(places)
+    places = [numbers.setdefault(reduced(node), len(numbers)) for node in nodes]
+    return list(map(unflatten, numbers)), np.array(places)
 
 
-def _weigher(slots: Sequence[Slot], nodes: Sequence[Node]) -> Callable[[Slot], np.ndarray]:
+def _weigher(slots: Sequence[Slot], nodes: Sequence[Node]) -> Callable[[Slot], _Step[np.ndarray]]:
     """What a slot weighs with each node. Nodes that it cannot tell apart are weighed once."""
     kinds, kind_of = _distinct(nodes, set().union(*map(_slot_texts, slots)))
     shapes, shape_of = _distinct(kinds, ())
     holders = defaultdict(list)
     for no, kind in enumerate(kinds):
-        for text in _node_texts(kind):
+        for text in {text for node in descendants(kind) for text, _ in node.blocks}:
             holders[kind.label, text].append(no)
 
-    def weigh(slot: Slot) -> np.ndarray:
-        weights = np.array([_pair(slot, shape)[0] if slot.label == shape.label else 0 for shape in shapes])[shape_of]
+    def weigh(slot: Slot) -> _Step[np.ndarray]:
+        weights = np.zeros(len(shapes), int)
+        for no, shape in enumerate(shapes):
+            if slot.label == shape.label:
+                weights[no], _ = yield from _pair(slot, shape)
+        weights = weights[shape_of]
         for no in {no for text in _slot_texts(slot) for no in holders.get((slot.label, text), ())}:
-            weights[no] = _pair(slot, kinds[no])[0]
+            weights[no], _ = yield from _pair(slot, kinds[no])
         return weights[kind_of]
 
     return weigh
 
 
-def _match_long(slots: Sequence[Slot], nodes: Sequence[Node]) -> tuple[int, tuple]:
+def _match_long(slots: Sequence[Slot], nodes: Sequence[Node]) -> _Step[tuple[int, tuple]]:
     """:func:`match`, a row of its table at a time. To save memory, bands of rows are filled again on the way back."""
-    weigh, n_rows = _weigher(slots, nodes), math.isqrt(len(slots))
-
-    def next_row(above: np.ndarray, slot: Slot) -> np.ndarray:
-        row = above.copy()
-        row[1:] = np.maximum.accumulate(np.maximum(above[1:], above[:-1] + weigh(slot)))
-        return row
-
-    tops = islice(accumulate(slots, next_row, initial=np.zeros(len(nodes) + 1, np.int32)), 0, len(slots), n_rows)
+    weigh, bands = _weigher(slots, nodes), list(batched(slots, math.isqrt(len(slots))))
+
+    def filled(band: Sequence[Slot], top: np.ndarray) -> _Step[list[np.ndarray]]:
+        rows = [top]
+        for slot in band:
+            paired = rows[-1][:-1] + (yield from weigh(slot))
+            rows.append(np.append(0, np.maximum.accumulate(np.maximum(rows[-1][1:], paired))))
+        return rows
+
+    tops = [np.zeros(len(nodes) + 1, int)]
+    for band in bands[:-1]:
+        tops.append((yield from filled(band, tops[-1]))[-1])
     total, pairs, end = 0, [], len(nodes)
-    for band, top in reversed(list(zip(batched(slots, n_rows), tops, strict=True))):
-        rows = pairwise(accumulate(band, next_row, initial=top))
+    for band, top in reversed(list(zip(bands, tops, strict=True))):
+        rows = pairwise((yield from filled(band, top)))
         for slot, (above, row) in reversed(list(zip(band, rows, strict=True))):
             if row[end] > above[end]:
                 end = row.searchsorted(row[end]) - 1
-                weight, below = _pair(slot, nodes[end])
+                weight, below = yield from _pair(slot, nodes[end])
                 total += weight
                 pairs.append((slot, nodes[end], below))
     return total, tuple(reversed(pairs))
 
 
-def _merge(slot: Slot, node: Node, pairs: tuple, placed: list[tuple[Slot, str]]) -> None:
-    """Count a node into its slot, open slots for its unmatched children, and note where each text went."""
-    slot.n_pages += 1
-    for text, n_linked in dict(node.blocks).items():
-        slot.texts[text] += 1
-        slot.n_chars += len(text)
-        slot.n_linked += n_linked
-    placed += [(slot, text) for text, _ in node.blocks]
-    matched = {id(child): (child_slot, below) for child_slot, child, below in pairs}
-    place = 0
-    for child in node.children:
-        child_slot, below = matched.get(id(child)) or (Slot(child.label, slot), ())
-        if not child_slot.n_pages:
-            slot.children.insert(place, child_slot)
-        place = slot.children.index(child_slot, place) + 1
-        _merge(child_slot, child, below, placed)
+def _merge(wrapper: Slot, page: Node, pairs: tuple, placed: list[tuple[Slot, str]]) -> None:
+    """Count each node into its slot, open slots for unmatched ones, and note where each text went."""
+    pending = [(wrapper, page, pairs)]
+    while pending:
+        slot, node, pairs = pending.pop()
+        slot.n_pages += 1
+        for text, n_linked in dict(node.blocks).items():
+            slot.texts[text] += 1
+            slot.n_chars += len(text)
+            slot.n_linked += n_linked
+        placed += [(slot, text) for text, _ in node.blocks]
+        matched = {id(child): (child_slot, below) for child_slot, child, below in pairs}
+        place, children = 0, []
+        for child in node.children:
+            child_slot, below = matched.get(id(child)) or (Slot(child.label, slot), ())
+            if not child_slot.n_pages:
+                slot.children.insert(place, child_slot)
+            place = slot.children.index(child_slot, place) + 1
+            children.append((child_slot, child, below))
+        pending += reversed(children)
 
 
 def _weights(leaves: set[Slot]) -> dict[Slot, float]:
     """The prose in each of the slots, and how much each of their containers looks like the article."""
-    weights = {slot: slot.prose() for slot in leaves}
+    weights = {slot: slot.prose() * (NAMED not in slot.label) for slot in leaves}
     containers = {slot.parent for slot in leaves}
     titled = {slot.parent for slot in leaves if slot.is_title()}
     titled |= {after for parent in titled for slot, after in pairwise(parent.children) if slot.is_title()}
     for container in containers:
-        is_marked = any(slot.tag in ("article", "main") for slot in container.lineage())
         prose = sum(weights[child] for child in container.children if child in leaves) / container.n_pages
-        weights[container] = prose * LANDMARK_WEIGHT ** ((container in titled) + is_marked)
+        evidence = (container in titled) + container.is_marked - len(list(container.suspects()))
+        weights[container] = prose * LANDMARK_WEIGHT**evidence
     return weights
 
 
+def _without_furniture(placed: list[tuple[Slot, str]]) -> list[tuple[Slot, str]]:
+    """The blocks outside of what is named as furniture, unless its place shows that it frames the page's own text.
+
+    It does if it holds the <main> element or the title, or the heading that opens all prose, or if it is a form
+    around everything.
+    """
+    varying = [slot for slot, text in placed if not slot.is_constant(text) and not slot.is_menu()]
+    titles = [slot for slot in varying if slot.tag == "h1"]
+    openers = [slot for slot in varying if slot.tag in HEADINGS or not slot.suspect]
+    frames = {frame for slot in (titles or openers)[:1] for frame in slot.suspects()}
+    frames |= {frame for frame in placed[0][0].suspects() if frame.tag == "form" and frame in placed[-1][0].suspects()}
+    named = {suspect for slot, _ in placed for suspect in slot.suspects() if NAMED in suspect.label} - frames
+    furniture = {suspect for suspect in named if all(slot.tag != "main" for slot in descendants(suspect))}
+    return [(slot, text) for slot, text in placed if furniture.isdisjoint(slot.suspects())]
+
+
+def _reads_as_article(suspect: Slot) -> bool:
+    """Whether a slot that only mentions furniture is built like a part of an article, mostly of varying prose."""
+    slots = list(descendants(suspect))
+    is_part = suspect.tag != "div" or any(slot.tag in HEADINGS for slot in slots)
+    return HINTED in suspect.label and is_part and 2 * sum(map(Slot.prose, slots)) > sum(slot.n_chars for slot in slots)
+
+
 def _is_one_of_several(part: Slot) -> bool:
     """Whether a container has a sibling of its own kind. A bare tag says too little, unless a title heads them."""
     siblings, labels = part.parent.children, {child.label for child in part.children}
@@ -208,13 +265,30 @@ def _opening(before: list[tuple[Slot, str]]) -> list[tuple[Slot, str]]:
     return []
 
 
+def _with_leads(blocks: list[tuple[Slot, str]], varying: Container[tuple[Slot, str]]) -> list[tuple[Slot, str]]:
+    """The varying blocks, and the headings that lead any of them, even if all articles have those."""
+    kept, open_rank = [], 0
+    for slot, text in reversed(blocks):
+        rank = _LEADS.get(slot.tag, math.inf)
+        if (slot, text) in varying or (slot.tag in _LEADS and rank <= open_rank):
+            kept.append((slot, text))
+            open_rank = rank - (slot.tag in HEADINGS)
+    return kept[::-1]
+
+
 def _article(placed: list[tuple[Slot, str]], weights: dict[Slot, float]) -> list[str]:
-    region = _whole_article(max((slot.parent for slot, _ in placed), key=weights.get))
-    inside = [no for no, (slot, _) in enumerate(placed) if region in slot.lineage()]
+    if not (placed := placed and _without_furniture(placed)):
+        return []
+    core = max((slot.parent for slot, _ in placed), key=weights.get)
+    region = _whole_article(core)
+    members = set(descendants(region))
+    inside = [no for no, (slot, _) in enumerate(placed) if slot in members]
     blocks = [placed[no] for no in inside]
     if all(slot.tag != "h1" for slot, _ in blocks):
         blocks = _opening(placed[: inside[0]]) + blocks
-    blocks = [(slot, text) for slot, text in blocks if not slot.is_menu()]
+    suspects = {suspect for slot, _ in blocks for suspect in slot.suspects()}.difference(core.suspects())
+    strays = {suspect for suspect in suspects if not _reads_as_article(suspect)}
+    blocks = [(slot, text) for slot, text in blocks if not slot.is_menu() and strays.isdisjoint(slot.suspects())]
 
     n_constant = max(MIN_PAGES_WITHIN_ARTICLE, CONSTANT_SHARE * region.n_pages)
     varying = [(slot, text) for slot, text in blocks if slot.texts[text] < n_constant]
@@ -222,7 +296,7 @@ def _article(placed: list[tuple[Slot, str]], weights: dict[Slot, float]) -> list
     running = max((slot for slot, _ in blocks), key=weights.get, default=None)
     n_running, n_varying = (sum(len(text) for slot, text in some if slot is running) for some in (blocks, varying))
     is_copy = 2 * n_varying <= n_running and all(slot.tag != "h1" for slot, _ in varying)
-    return [text for _, text in (blocks if is_copy else varying)]
+    return [text for _, text in (blocks if is_copy else _with_leads(blocks, set(varying)))]
 
 
 def articles(pages: Sequence[Node]) -> list[str]:
@@ -231,4 +305,4 @@ def articles(pages: Sequence[Node]) -> list[str]:
     for page, placed in zip(pages, placements, strict=True):
         _merge(wrapper, page, match(wrapper.children, page.children)[1], placed)
     weights = _weights({slot for placed in placements for slot, _ in placed})
-    return ["\n\n".join(_article(placed, weights)) if placed else "" for placed in placements]
+    return ["\n\n".join(_article(placed, weights)) for placed in placements]

@@ -4,6 +4,7 @@ import html
 import math
 import random
 import re
+from itertools import combinations
 
 import pytest
 from hypothesis import given
@@ -63,6 +64,77 @@ def test_only_the_other_pages_reveal_an_unmarked_template():
     assert extracted(*map(unmarked_page, range(6))) == ["\n\n".join(blocks(no)) for no in range(6)]
 
 
+# Pages, and the blocks of their articles. {t} is a title, {a} to {c} are prose, and {long} outweighs them all.
+FURNISHED = "<nav>{b}</nav><article><h1>{t}</h1><p>{a}</p></article><div class=comments><p>{long}</div><footer>{c}"
+ARTICLES = {
+    "a frame named after its sidebar": (
+        "<div class=content-sidebar-wrap><div class=post><h2>{t}</h2><p>{a}</div><div class=sidebar><p>{long}</div>",
+        "{t}|{a}",
+    ),
+    "a frame named as furniture": ("<div id=page-sidebar><h2>{t}</h2><p>{a}<p>{b}</div><p>No. {no}", "{t}|{a}|{b}"),
+    "an article that mentions comments": (
+        "<article class='post comments-open'><h1>{t}</h1><p>{a}</article><div id=comments><p>{long}</div>",
+        "{t}|{a}",
+    ),
+    "sections that mention furniture": (
+        "<article><h1>{t}</h1><p>{a}<section id=social-history><p>{b}</section>"
+        "<section id=related-work><h2>Related work</h2><p>{c}</section>"
+        "<section class=related-posts><h2>More</h2><p>{long}</section><div class=ad-leaderboard>{long}</div></article>",
+        "{t}|{a}|{b}|Related work|{c}",
+    ),
+    "words in a sentence": (
+        "<article><h1>{t}</h1><p>{a} closed at <span class=share-price>40 dollars</span> today.</article>",
+        "{t}|{a} closed at 40 dollars today.",
+    ),
+    "subheadings of every article": (
+        "<article><h1>{t}</h1><h2>Ingredients</h2><p>{a}<h2>Follow us</h2><div>Like and share.</div>"
+        "<h2>Method</h2><h3>First</h3><p>{b}<table><tr><th>Serves<th>Time<tr><td>{no}<td>{no}0</table></article>",
+        "{t}|Ingredients|{a}|Method|First|{b}|Serves|Time|{no}|{no}0",
+    ),
+    "a comment that is an article": (
+        "<div class=post><p>{a}</div><div id=comments><h2>{no} replies</h2><article><p>{long}</article></div>",
+        "{a}",
+    ),
+    "unclosed inline tags": ("<font>" * 5000 + FURNISHED, "{t}|{a}"),
+    "unclosed blocks": ("<div>" * 5000 + FURNISHED, "{t}|{a}"),
+}
+
+
+@pytest.mark.parametrize("n_pages", [5, 8])
+@pytest.mark.parametrize("case", ARTICLES)
+def test_names_and_depth_neither_cost_article_text_nor_let_furniture_in(case, n_pages):
+    page, article = ARTICLES[case]
+    fillings = [
+        {"no": no, "t": f"Title {no}", "long": prose(900, seed=no)}
+        | {name: prose(20, seed=100 * ord(name) + no) for name in "abc"}
+        for no in range(1, n_pages + 1)
+    ]
+    expected = [article.format(**filling).replace("|", "\n\n") for filling in fillings]
+    assert extracted(*[page.format(**filling) for filling in fillings]) == expected
+
+
+def heaviest_by_trying_all(slots: list, nodes: list) -> int:
+    def weight(slot, node) -> int:
+        shares_text = any(text in slot.texts for text, _ in node.blocks)
+        return 1 + shares_text + heaviest_by_trying_all(slot.children, node.children)
+
+    return max(
+        sum(map(weight, some, others))
+        for size in range(min(len(slots), len(nodes)) + 1)
+        for some in combinations(slots, size)
+        for others in combinations(nodes, size)
+        if [slot.label for slot in some] == [node.label for node in others]
+    )
+
+
+@given(st.lists(st.lists(st.sampled_from("<p>x <p>y <h2>x</h2> <div> <div> </div>".split()), max_size=9), min_size=2))
+def test_the_matching_is_the_heaviest_of_all_that_keep_order(markups):
+    wrapper, (first, second, *_) = wrappers.Slot("body", None), [outline("".join(markup)) for markup in markups]
+    wrappers._merge(wrapper, first, (), [])
+    weight, _ = wrappers.match(wrapper.children, second.children)
+    assert weight == heaviest_by_trying_all(wrapper.children, second.children)
+
+
 def test_near_copies_keep_what_they_share():
     shared = ["Same title", prose(50, seed=1), prose(50, seed=2)]
     pages = ["<article><h1>{}</h1><p>{}<p>{}".format(*shared) + f"<p>edit {no}</article>" for no in range(5)]
