@@ -3,6 +3,9 @@
 A conversation is rendered whole and encoded once, with the offsets of its tokens. The spans of the assistant's
 texts are then found among those offsets by binary search. The template's markers are special tokens, so no token
 straddles the edge of a turn, and they are escaped within texts, so no text can pass for a marker.
+
+For the same reason, a conversation that is too long for one row can be worked on in parts that end between turns.
+Laid end to end, the parts are exactly the text, ids, offsets and mask of the whole.
 """
 
 import hashlib
@@ -13,11 +16,11 @@ from operator import itemgetter, or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from photolocus.execution import shuffle_width
+from photolocus.execution import shuffle_width, store
 from photolocus.llm.batches import per_worker, slices
 from photolocus.llm.tokenizing import ID_LISTS, OffsetEncoder, load_tokenizer, read_definition
 from photolocus.operators.joins import Lookup
@@ -29,12 +32,13 @@ MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assist
 NAMED_ROLE = ("[ROLE]", "[TEXT]", "[/TEXT]")
 CONTROL_STRINGS = (BEGIN, *[marker for pair in MARKERS.values() for marker in pair], *NAMED_ROLE)
 LEARNED_ROLE = "assistant"
-PART_TURNS = 2048
+PART_TURNS = 16_384
 
 _CONTROL = re.compile(f"({'|'.join(map(re.escape, CONTROL_STRINGS))})")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _PART = {"conv_id": pa.int64(), "part": pa.int64(), "n_parts": pa.int64()}
-_TOKENS = {"input_ids": ID_LISTS, "starts": ID_LISTS, "ends": ID_LISTS, "loss_mask": pa.list_(pa.bool_())}
+_OFFSETS = dict.fromkeys(["starts", "ends"], pa.list_(pa.int64()))
+_TOKENS = {"input_ids": ID_LISTS, **_OFFSETS, "loss_mask": pa.list_(pa.bool_())}
 _EXAMPLES = pa.schema({**_PART, "text": pa.string(), **_TOKENS})
 _COUNTS = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars"], pa.int64())
 _READINGS = pa.schema({**_PART, **_COUNTS, "turns": pa.string(), "loss": pa.string()})
@@ -73,9 +77,9 @@ class ChatEncoder:
         """Put a backslash after each backslash, and after the first character of each special token."""
         return self._unsafe.sub(r"\g<0>\\", text)
 
-    def render(self, turns: Iterable[tuple[str, str]]) -> tuple[str, np.ndarray]:
+    def render(self, turns: Iterable[tuple[str, str]], begin: str = BEGIN) -> tuple[str, np.ndarray]:
         """The conversation as one text, and the start and end of each text to learn in it."""
-        pieces, spans, length = [BEGIN], [], len(BEGIN)
+        pieces, spans, length = [begin], [], len(begin)
         for role, text in turns:
             opening, closing = MARKERS.get(role) or (NAMED_ROLE[0] + self.escape(role) + NAMED_ROLE[1], NAMED_ROLE[2])
             pieces.append(opening + self.escape(text) + closing)
@@ -86,7 +90,10 @@ class ChatEncoder:
 
     def examples(self, conversations: Iterable[Iterable[tuple[str, str]]]) -> Iterator[dict]:
         """Each conversation's ``text``, and its tokens' ``input_ids``, ``starts``, ``ends`` and ``loss_mask``."""
-        rendered = [self.render(turns) for turns in conversations]
+        return self.encode([self.render(turns) for turns in conversations])
+
+    def encode(self, rendered: list[tuple[str, np.ndarray]]) -> Iterator[dict]:
+        """Like :meth:`examples`, for texts and spans from :meth:`render`."""
         encoded = self._encoder.encode([text for text, _ in rendered])
         for (text, spans), (ids, starts, ends) in zip(rendered, encoded, strict=True):
             firsts, stops = ends.searchsorted(spans[:, 0], "right"), starts.searchsorted(spans[:, 1])
@@ -96,44 +103,60 @@ class ChatEncoder:
             yield {"text": text, "input_ids": ids, "starts": starts, "ends": ends, "loss_mask": mask}
 
 
-def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """A row per part with its ``turns`` in order. Only overlong conversations are sorted across the cluster."""
-    turn = "struct(turn IS NULL AS unnumbered, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
-    # Within a struct, a null id joins like any other.
-    rows = turns.selectExpr("struct(bigint(conv_id) AS conv_id) AS conversation", f"{turn} AS turn")
-    sizes = rows.groupBy("conversation").agg(F.ceil(F.count("*") / part_turns).alias("n_parts"))
-    overlong = Lookup.stored(sizes.where("n_parts > 1"), "conversation")
-    dealt = overlong.join(rows, "left_anti").selectExpr("*", "1L AS n_parts", "0L AS part")
-    if not overlong.table.isEmpty():
-        numbered = number_within(overlong.join(rows), ["conversation"], ["turn"], "part", start=0)
-        dealt = dealt.unionByName(numbered.withColumn("part", F.expr(f"part DIV {part_turns}")))
+def _gather_parts(dealt: DataFrame) -> DataFrame:
+    """A row per part with its ``turns`` in order."""
     # Catalyst drops a constant ``part`` from the grouping, so dealing by that column would shuffle twice.
     return (
         dealt.select("conversation.conv_id", "part", "n_parts", "turn", F.hash("conversation", "part").alias("lot"))
-        .repartition(shuffle_width(turns.sparkSession), "lot")
+        .repartition(shuffle_width(dealt.sparkSession), "lot")
         .groupBy("lot", *_PART)
         .agg(F.expr("sort_array(collect_list(turn)) AS turns"), F.expr("sum(octet_length(turn.text) + 16) AS size"))
     )
 
 
+def _with_whole_offsets(parts: DataFrame) -> DataFrame:
+    """Count each part's offsets from the start of its conversation."""
+    parts = store(parts.withColumns({"key": F.struct("conv_id", "part"), "n_chars": F.length("text")}))
+    before = F.sum("n_chars").over(Window.partitionBy("conv_id").orderBy("part")) - F.col("n_chars")
+    moved = {name: F.expr(f"transform({name}, offset -> offset + shift)") for name in _OFFSETS}
+    return Lookup.stored(parts.select("key", before.alias("shift")), "key").join(parts).withColumns(moved)
+
+
 def format_conversations(turns: DataFrame, tokenizer_path: str, part_turns: int = PART_TURNS) -> DataFrame:
-    """Rows ``(conv_id, turn, role, text)`` as examples; other columns are left out.
+    """Rows ``(conv_id, turn, role, text)`` as one example per conversation; other columns are left out.
 
     An example has ``conv_id``, the rendered ``text``, and per token ``input_ids``, ``starts``, ``ends`` and
-    ``loss_mask``. A conversation of over ``part_turns`` turns becomes ``n_parts`` examples numbered by ``part``,
-    so that none outgrows a task. Null texts and roles are empty, and rows without an id are one conversation.
-    Every row is a turn, a repeated one too; they go by ``turn``, nulls last, then by role and text.
+    ``loss_mask``. One of over ``part_turns`` turns comes in ``n_parts`` rows, so that none outgrows a task; joined in
+    the order of ``part``, each column is that of the whole example. Null texts and roles are empty, texts of any
+    length are kept whole, and rows without an id are one conversation. Every row is a turn, a repeated one too; they
+    go by ``turn``, nulls last, then by role and text. An empty table gives no examples.
     """
     encoder = per_worker(turns.sparkSession, ChatEncoder, read_definition(tokenizer_path))
 
+    def render(part: dict) -> tuple[str, np.ndarray]:
+        return encoder().render(map(itemgetter("role", "text"), part["turns"]), "" if part["part"] else BEGIN)
+
     def format_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in slices(batch, batch["size"], 1 << 20):
                 rows = some.to_pylist()
-                examples = encoder().examples(map(itemgetter("role", "text"), row["turns"]) for row in rows)
+                examples = encoder().encode(list(map(render, rows)))
                 yield pa.RecordBatch.from_pylist(list(map(or_, rows, examples)), _EXAMPLES)
 
-    return _in_parts(turns, part_turns).mapInArrow(format_parts, from_arrow_schema(_EXAMPLES))
+    def formatted(dealt: DataFrame) -> DataFrame:
+        return _gather_parts(dealt).mapInArrow(format_parts, from_arrow_schema(_EXAMPLES))
+
+    turn = "struct(turn IS NULL AS unnumbered, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
+    # Within a struct, a null id joins like any other.
+    rows = turns.selectExpr("struct(bigint(conv_id) AS conv_id) AS conversation", f"{turn} AS turn")
+    sizes = rows.groupBy("conversation").agg(F.ceil(F.count("*") / part_turns).alias("n_parts"))
+    overlong = Lookup.stored(sizes.where("n_parts > 1"), "conversation")
+    examples = formatted(overlong.join(rows, "left_anti").selectExpr("*", "1L AS n_parts", "0L AS part"))
+    if overlong.table.isEmpty():
+        return examples
+    numbered = number_within(overlong.join(rows), ["conversation"], ["turn"], "part", start=0)
+    parts = _with_whole_offsets(formatted(numbered.withColumn("part", F.expr(f"part DIV {part_turns}"))))
+    return examples.unionByName(parts.select(examples.columns))
 
 
 def _read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +167,8 @@ def _read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts, ends, mask = (column.values.to_numpy(zero_copy_only=False) for column in tokens)
             runs = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
             text, turns = row["text"], parse(row["text"])
-            loss = "".join(unescape(text[starts[first] : ends[end - 1]]) for first, end in runs)
+            # A part opens with a marker, whose offset is therefore that of its text.
+            loss = "".join(unescape(text[starts[first] - starts[0] : ends[end - 1] - starts[0]]) for first, end in runs)
             row |= {"n_turns": len(turns), "loss_chars": len(loss), "formatted_chars": len(text)}
             for name, read in {"turns": "".join(f"{role}\n{said}\n" for role, said in turns), "loss": loss}.items():
                 row[name] = hashlib.sha256(read.encode()).hexdigest() if row["n_parts"] == 1 else read

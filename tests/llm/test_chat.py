@@ -3,6 +3,7 @@
 from collections import defaultdict
 from functools import cache
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -80,6 +81,17 @@ def test_overlong_conversations_are_cut_between_turns(spark):
     assert in_order(chat.audit(examples).drop("formatted_chars")) == expected_audit(rows)
 
 
+@pytest.mark.parametrize(("part_turns", "n_parts"), [(chat.PART_TURNS, 1), (701, 8)])
+def test_a_long_conversation_is_one_whole_rendering_however_it_is_cut(spark, part_turns, n_parts):
+    turns = [(["user", "assistant", "tool"][no % 3], f" turn {no} é🙂 ") for no in range(5000)]
+    rows = frame(spark, [(None, no, *turn) for no, turn in enumerate(turns)], TURNS)
+    parts = chat.format_conversations(rows, tokenizer_file(jobs.BYTE_TOKENIZER), part_turns).toArrow().sort_by("part")
+    (whole,) = encoder().examples([turns])
+    assert len(parts) == n_parts and whole["text"].count(chat.BEGIN) == 1
+    for name, expected in whole.items():
+        assert [item for part in parts[name].to_pylist() for item in part] == list(expected)
+
+
 def test_the_command_line_writes_an_example_per_conversation(spark, tmp_path):
     main(["chat_examples", "--data", sample_dir(), "--output", f"{tmp_path}/examples"])
     examples = spark.read.parquet(f"{tmp_path}/examples").where("size(input_ids) = size(loss_mask)")
