@@ -17,10 +17,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_hexdigest, xxh64_intdigest
 
 from photolocus.execution import checkpoint_with, store
 from photolocus.llm.batches import per_worker, text_slices
@@ -32,8 +32,10 @@ STEM_LETTERS = 5
 PRIOR_COUNT = 5.0
 # A token scores if its log-odds and its likelihood-ratio statistic both reach these.
 MIN_LOG_ODDS, MIN_G_STATISTIC = 1.0, 9.0
-# A longer word scores by its first letters only, which keeps the entries of the broadcast lexicon short.
-MAX_TOKEN_LETTERS = 64
+# A longer word is known by its first letters and a hash of all, which keeps the entries of the lexicon short.
+SPELLED_LETTERS = 32
+# The fit is bounded: it draws about this many labels of each class, and fewer if they yield more tokens than this.
+MAX_EXAMPLES, MAX_TOKENS = 100_000, 250_000
 # A passage is significant if a clean text of the same length has one as good with at most this chance.
 MAX_P_VALUE = 0.05
 # Examples are one family if they agree on any of this many bands of this many min-hashes.
@@ -78,6 +80,10 @@ def _words(text: str | None) -> list[str]:
     return list(map(str.lower, _WORD.findall(text or "")))
 
 
+def _token(word: str) -> str:
+    return word if len(word) <= SPELLED_LETTERS else f"{word[:STEM_LETTERS]}#{xxh64_hexdigest(word.encode())}"
+
+
 def _stem(word: str) -> str:
     return word[:STEM_LETTERS] + "-" if len(word) >= STEM_LETTERS else word
 
@@ -92,7 +98,7 @@ class Lexicon:
     def segments(self, words: list[str]) -> list[Segment]:
         suspects = ((place, word) for place, word in enumerate(words) if word[:STEM_LETTERS] in self._beginnings)
         find = self._log_odds.get
-        gains = ((place, max(find(word, 0), find(_stem(word), 0))) for place, word in suspects)
+        gains = ((place, max(find(_token(word), 0), find(_stem(word), 0))) for place, word in suspects)
         return maximal_segments(((place, gain) for place, gain in gains if gain), self._cost)
 
 
@@ -182,13 +188,17 @@ class _ClassSizes(NamedTuple):
         return max((toxic + 1) / (toxic + clean + 2) for toxic, clean in (self[:2], self[2:]))
 
 
-def _examples(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, _ClassSizes]:
+def _draw(verdicts: DataFrame, shares: np.ndarray) -> DataFrame:
+    """These ``shares`` of the clean and of the toxic verdicts, by a hash of their ids."""
+    lot = F.pmod(F.xxhash64("doc_order"), F.lit(2**53)) / 2**53
+    return verdicts.where(lot < F.when(F.col("toxic"), shares[1].item()).otherwise(shares[0].item()))
+
+
+def _examples(documents: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, _ClassSizes]:
     """Labelled ``(text, toxic)``, and how much of each class there is.
 
     One text stands for a family of copies, or else every rare word of a much-copied text would look toxic.
     """
-    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-    verdicts = known.groupBy(F.col("doc_id").alias("doc_order")).agg(F.expr("max(boolean(toxic)) AS toxic"))
     texts = keyed(documents).select(*DOCUMENT_KEY, "document.text")
     chosen = (
         Lookup.stored(verdicts, "doc_order")
@@ -218,8 +228,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             counts[toxic].update(words.union(map(_stem, words)))
         for toxic, counter in counts.items():
             if counter:
-                n = np.fromiter(counter.values(), np.int64)
-                yield pa.record_batch({"token": list(counter), "n_toxic": n * toxic, "n_clean": n * (not toxic)})
+                tokens, n = list(map(_token, counter)), np.fromiter(counter.values(), np.int64)
+                yield pa.record_batch({"token": tokens, "n_toxic": n * toxic, "n_clean": n * (not toxic)})
 
 
 def _log_odds(n_toxic: Column, n_clean: Column, toxic_share: float) -> Column:
@@ -232,19 +242,21 @@ def _log_odds(n_toxic: Column, n_clean: Column, toxic_share: float) -> Column:
     return F.when((log_odds >= MIN_LOG_ODDS) & (g_statistic >= MIN_G_STATISTIC), log_odds)
 
 
-def _lexicons(examples: DataFrame, sizes: _ClassSizes) -> tuple[list[dict[str, float]], float]:
-    """The log-odds from all examples, without one clean and without one toxic holder of a token; and the cost."""
+def _significant_tokens(examples: DataFrame, sizes: _ClassSizes) -> DataFrame:
+    """Each token's ``log_odds`` from all examples, without one clean and without one toxic holder of it."""
     toxic, clean, share = F.sum("n_toxic"), F.sum("n_clean"), sizes.toxic_share()
     variants = [_log_odds(*counts, share) for counts in [(toxic, clean), (toxic, clean - 1), (toxic - 1, clean)]]
-    tokens = (
+    return (
         examples.mapInArrow(_count_tokens, "token string, n_toxic long, n_clean long")
-        .where(F.length("token") <= MAX_TOKEN_LETTERS)
         .groupBy("token")
         .agg(toxic.alias("n_holders"), F.array(*variants).alias("log_odds"))
         .where(F.array_max("log_odds").isNotNull())
-        .collect()
     )
-    lexicons = [{row.token: row.log_odds[no] for row in tokens if row.log_odds[no]} for no in range(len(variants))]
+
+
+def _lexicons(tokens: list[Row], sizes: _ClassSizes) -> tuple[list[dict[str, float]], float]:
+    """The three kinds of log-odds by token, and the cost of any other word."""
+    lexicons = [{row.token: row.log_odds[no] for row in tokens if row.log_odds[no]} for no in range(3)]
     # All other words together are rarer in toxic text by about the share that the scoring words take up.
     n_scoring = sum(row.n_holders for row in tokens if row.token in lexicons[0] and not row.token.endswith("-"))
     return lexicons, -math.log1p(-(n_scoring + 1) / (sizes.toxic_words + 2))
@@ -267,8 +279,11 @@ def _left_out_scores(examples: DataFrame, without: dict[bool, dict[str, float]],
     return examples.mapInArrow(scan, from_arrow_type(pa.struct(schema)))
 
 
-def _calibrate(scanned: DataFrame, law: ExtremeValueLaw) -> tuple[float, float]:
-    """The intercept and slope of a logistic curve through a histogram of the examples' evidence."""
+def _calibrate(scanned: DataFrame, law: ExtremeValueLaw, shares: np.ndarray) -> tuple[float, float]:
+    """The intercept and slope of a logistic curve through a histogram of the examples' evidence.
+
+    The intercept is corrected for the ``shares`` of the clean and of the toxic labels that were drawn.
+    """
 
     def weigh(scores: pa.Array, n_words: pa.Array) -> pa.Array:
         return pa.array(map(law.evidence, scores.to_pylist(), n_words.to_pylist()), pa.float64())
@@ -281,18 +296,32 @@ def _calibrate(scanned: DataFrame, law: ExtremeValueLaw) -> tuple[float, float]:
         chances = _logistic(features @ weights)
         curvature = features.T * (counts * chances * (1 - chances)) @ features + ridge * np.eye(2)
         weights += np.linalg.solve(curvature, features.T @ (counts * (toxic - chances)) - ridge * weights)
-    return float(weights[0]), max(float(weights[1]), 0.0)
+    return float(weights[0] + np.log(shares[0] / shares[1])), max(float(weights[1]), 0.0)
 
 
-def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from all documents that have a row ``(doc_id, toxic)`` in ``labels``.
+def fit(
+    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_tokens: int = MAX_TOKENS
+) -> ToxicityModel:
+    """Learn from the whole texts of documents that have a row ``(doc_id, toxic)`` in ``labels``.
+
+    If a class has more than ``max_examples`` labels, about that many are drawn by a hash of their ids. The model
+    keeps every significant token of the drawn texts, however rare. Since it is sent to every task, those are counted
+    first, and the draw is halved until they are at most ``max_tokens``.
 
     Labels that are null or name no document are ignored, and a document is toxic if any of its labels says so.
-    Without toxic examples, every text scores below 0.5. The model keeps every significant token, however rare, so
-    it grows with the vocabulary of the toxic examples and must fit in the memory of one process.
+    Without toxic examples, as for empty tables, every text scores below 0.5.
     """
-    examples, sizes = _examples(documents, labels)
-    (log_odds, without_clean, without_toxic), cost = _lexicons(examples, sizes)
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    verdicts = known.groupBy(F.col("doc_id").alias("doc_order")).agg(F.expr("max(boolean(toxic)) AS toxic"))
+    verdicts, *n_labels = checkpoint_with(verdicts, F.expr("count_if(NOT toxic)"), F.count_if("toxic"))
+    shares = np.minimum(1, max_examples / np.maximum(n_labels, 1))
+    while True:
+        examples, sizes = _examples(documents, _draw(verdicts, shares))
+        tokens, n_tokens = checkpoint_with(_significant_tokens(examples, sizes), F.count("*"))
+        if n_tokens <= max_tokens:
+            break
+        shares /= 2
+    (log_odds, without_clean, without_toxic), cost = _lexicons(tokens.collect(), sizes)
     scanned = _left_out_scores(examples, {False: without_clean, True: without_toxic}, cost)
     totals = ["size(scores)", f"aggregate(scores, 0D, (total, score) -> total + score - {MIN_LOG_ODDS})"]
     scanned, n_segments, excess = checkpoint_with(
@@ -300,4 +329,4 @@ def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     )
     # Peaks over a threshold. One imagined peak makes the decay 1, as theory has it, where there is no other.
     law = ExtremeValueLaw(rate=(n_segments + 1) / (sizes.clean_words + 1), decay=(n_segments + 1) / (excess + 1))
-    return ToxicityModel(log_odds, cost, law, *_calibrate(scanned, law))
+    return ToxicityModel(log_odds, cost, law, *_calibrate(scanned, law, shares))

@@ -68,10 +68,30 @@ def test_long_examples_do_not_push_a_rare_insult_out_of_the_lexicon(spark):
     rows = [(prose(25_000, seed=no, vocabulary=200) + " zarf" * (no < 3), True) for no in range(80)]
     examples = frame(spark, rows, "text string, toxic boolean")
     sizes = toxicity._ClassSizes(toxic_texts=80, clean_texts=720, toxic_words=2_000_003, clean_words=18_000_000)
-    (log_odds, _, _), _ = toxicity._lexicons(examples, sizes)
+    (log_odds, _, _), _ = toxicity._lexicons(toxicity._significant_tokens(examples, sizes).collect(), sizes)
     assert "zarf" in log_odds
 
 
+def test_long_words_with_one_beginning_score_differently(spark):
+    insult, harmless = ("z" * 99 + last for last in "ab")
+    rows = [(no, f"{prose(30, seed=no)} {harmless if no % 5 else insult}") for no in range(200)]
+    fitted = toxicity.fit(documents(spark, rows), frame(spark, [(no, int(no % 5 == 0)) for no in range(200)], LABELS))
+    assert in_order(fitted.keep_clean(documents(spark, enumerate([insult, harmless]))).select("text")) == [(harmless,)]
+
+
+def test_the_lexicon_stays_bounded_when_the_toxic_vocabulary_grows_with_the_labels(spark, monkeypatch):
+    n_drawn, examples = [], toxicity._examples
+    monkeypatch.setattr(toxicity, "_examples", lambda *tables: n_drawn.append(tables[1].count()) or examples(*tables))
+    # Every four toxic texts share twenty words of their own, which would make 2,000 significant tokens.
+    slang = {no: "".join(f" {no // 20}x{word}" for word in range(20)) for no in range(0, 2000, 5)}
+    rows = documents(spark, [(no, made_up_text(no) + slang.get(no, "")) for no in range(2000)])
+    labels = frame(spark, [(no, int(no in slang)) for no in range(2000)], LABELS)
+    fitted = toxicity.fit(rows, labels, max_examples=1200, max_tokens=500)
+    assert len(fitted.log_odds) <= 500 and n_drawn == pytest.approx([1600, 800], rel=0.1)
+    kept = {row.doc_id for row in fitted.keep_clean(rows).collect()}
+    assert kept.isdisjoint(slang) and len(kept) > 0.99 * 1600
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(spark, model):
     clean = documents(spark, ODD_DOCUMENTS)
     assert in_order(model.keep_clean(clean.union(documents(spark, [(1, made_up_text(10))])))) == in_order(clean)
