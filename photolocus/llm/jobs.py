@@ -39,6 +39,11 @@ def place_pieces(documents: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def pack_documents(documents: DataFrame) -> DataFrame:
+    """``documents`` as training sequences of at most 2,048 token ids."""
+    return packing.to_sequences(packing.cut_pieces(documents, tokenizer_file(BYTE_TOKENIZER)))
+
+
 def audit_formatting(conversations: DataFrame) -> DataFrame:
     """Format conversations for training, and digest what can be read back from the result."""
     return chat.audit(chat.format_conversations(conversations, tokenizer_file(BYTE_TOKENIZER)))

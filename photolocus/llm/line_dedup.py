@@ -218,12 +218,17 @@ def line_report(documents: DataFrame, threshold: float = THRESHOLD, rarity_bucke
 
 
 def remove_repeated_lines(
-    documents: DataFrame, threshold: float = THRESHOLD, rarity_buckets: int = RARITY_BUCKETS
+    documents: DataFrame,
+    threshold: float = THRESHOLD,
+    rarity_buckets: int = RARITY_BUCKETS,
+    min_kept_share: float = 0.0,
 ) -> DataFrame:
     """The rows with what is left of their ``text``, and all other columns as they are, whatever those are called.
 
-    A document that loses all its words goes. One that never had any stays.
+    A document goes if it keeps none of its words, or less than ``min_kept_share`` of them: what is left of a near
+    copy is only its edited lines. One that never had any words stays. An empty table stays empty.
     """
     rows = _with_kept_text(documents, threshold, rarity_buckets)
-    rows = rows.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    n_kept, n_words = (F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")) for text in ("text", "document.text"))
+    rows = rows.where((F.size("removed_lines") == 0) | (n_kept >= F.greatest(min_kept_share * n_words, F.lit(1))))
     return rows.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")

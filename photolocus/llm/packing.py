@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from photolocus.execution import store
 from photolocus.llm.batches import expand, per_worker, text_slices
 from photolocus.llm.tokenizing import library_encoder, read_definition
+from photolocus.operators.joins import Lookup
 from photolocus.operators.ranking import number_within
 
 CAPACITY = 2048
@@ -127,7 +128,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Columns of those two names are replaced, and all others are kept. Pieces of equal length are placed in
     the order of ``doc_id`` and ``piece``; a repeated row gets a place of its own. A length that is null or
-    not between 1 and ``capacity`` is refused.
+    not between 1 and ``capacity`` is refused, and an empty table stays empty.
     """
     pieces = store(pieces)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -155,3 +156,16 @@ def assemble(placed: DataFrame) -> DataFrame:
         in_order.alias("pieces"), F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset) AS ids")
     )
     return sequences.selectExpr("sequence_id", "ids", "pieces.doc_id AS doc_ids", "pieces.length AS lengths")
+
+
+def to_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """What :func:`assemble` makes of the packed result of :func:`cut_pieces`, without sorting any ids.
+
+    Only lengths are packed. A piece that fills a sequence then stays where it is, and the others are shuffled once.
+    """
+    pieces = store(pieces.withColumn("row_no", F.monotonically_increasing_id()))
+    places = pack(pieces.select("row_no", "doc_id", "piece", "length"), capacity)
+    placed = Lookup.stored(places.select("row_no", "sequence_id", "offset"), "row_no").join(pieces)
+    is_full = F.col("length") == capacity
+    alone = placed.where(is_full).selectExpr("sequence_id", "ids", "array(doc_id) AS doc_ids", "array(length) AS lengths")
+    return alone.unionByName(assemble(placed.where(~is_full).repartition("sequence_id")))

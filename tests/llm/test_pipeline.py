@@ -1,12 +1,17 @@
 """The stages together, on a made-up corpus in which each has something to remove."""
 
 import textwrap
+from collections import Counter
+
+import numpy as np
+import pytest
 
 import corpus_pipeline
 from photolocus.execution import store
+from photolocus.llm import jobs
 from photolocus.llm.tables import read_table
+from photolocus.llm.tokenizing import load_tokenizer, read_definition, tokenizer_file
 from tests.llm.corpus import ODD_DOCUMENTS, frame, in_order, prose
-from tests.support import side_by_side
 
 DOCUMENTS = "doc_id long, text string, source string, n_chars long"
 CLEAN = [(no, f"{prose(40, seed=no)}\nthe same footer on every page") for no in range(100, 160)]
@@ -15,6 +20,8 @@ TOXIC = [(no, f"{prose(40, seed=no)} grobnik zarf snerd") for no in range(200, 2
 COPY = (300, CLEAN[0][1])
 # The words of a long text in short lines: no line matches, but the fingerprint does.
 REFLOWED = [(301, prose(600, seed=7)), (302, textwrap.fill(prose(600, seed=7), 300))]
+# A near copy, of which removing the shared lines would leave a scrap.
+EDITED = (303, f"{CLEAN[1][1]}\nand one more line")
 
 
 def write_tables(spark, folder, rows: list[tuple]) -> str:
@@ -25,10 +32,24 @@ def write_tables(spark, folder, rows: list[tuple]) -> str:
     return str(folder)
 
 
-def test_each_stage_removes_its_cases_and_keeps_the_columns(spark, tmp_path):
-    folder = write_tables(spark, tmp_path, [*CLEAN, *TOXIC, COPY, *REFLOWED, *ODD_DOCUMENTS])
+def pieces_of(sequences) -> list[tuple[int, list[int]]]:
+    pieces = []
+    for row in sequences.collect():
+        ids = np.frombuffer(row.ids, "<u4")
+        assert len(ids) == sum(row.lengths) <= 2048
+        pieces += zip(row.doc_ids, map(np.ndarray.tolist, np.split(ids, np.cumsum(row.lengths)[:-1])), strict=True)
+    return pieces
+
+
+@pytest.fixture(scope="module")
+def tokenizer():
+    return load_tokenizer(read_definition(tokenizer_file(jobs.BYTE_TOKENIZER)))
+
+
+def test_each_stage_removes_its_cases_and_keeps_the_columns(spark, tmp_path, tokenizer):
+    folder = write_tables(spark, tmp_path, [*CLEAN, *TOXIC, COPY, *REFLOWED, EDITED, *ODD_DOCUMENTS])
     docs = given = read_table(spark, folder, "documents")
-    losses = [{doc_id for doc_id, _ in TOXIC}, {300}, {302, 9002, 9003}]
+    losses = [{doc_id for doc_id, _ in TOXIC}, {300, 303}, {302, 9002, 9003}]
     for (_, stage), lost in zip(corpus_pipeline.STAGES[:-1], losses, strict=True):
         before, docs = {row.doc_id for row in docs.collect()}, store(stage(spark, docs, folder))
         assert docs.dtypes == given.dtypes
@@ -36,14 +57,33 @@ def test_each_stage_removes_its_cases_and_keeps_the_columns(spark, tmp_path):
     kept = docs.collect()
     assert [row.doc_id for row in kept if "footer" in (row.text or "")] == [100]
     assert all(row.n_chars == len(row.text or "") for row in kept) and [row.doc_id for row in kept].count(9004) == 1
-    placed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert in_order(placed.where("piece = 0").select("doc_id")) == in_order(docs.select("doc_id"))
+    pieces = pieces_of(corpus_pipeline.STAGES[-1][1](spark, docs, folder))
+    encoded = [(row.doc_id, [*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 0]) for row in kept]
+    found, expected = (Counter((doc_id, token) for doc_id, ids in some for token in ids) for some in (pieces, encoded))
+    assert found == expected
+
+
+def test_a_stopped_run_resumes_and_its_sequences_decode_to_the_kept_texts(spark, tmp_path, monkeypatch, tokenizer):
+    folder, stages = write_tables(spark, tmp_path / "in", CLEAN[:30]), corpus_pipeline.STAGES
+    failing = [(name, lambda *arguments: 1 / 0) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(ZeroDivisionError):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    corpus_pipeline.run(spark, folder, str(tmp_path))
+
+    pieces = pieces_of(spark.read.parquet(f"{tmp_path}/pipeline/best_fit_packing"))
+    kept = [CLEAN[0], *[(doc_id, text.split("\n")[0]) for doc_id, text in CLEAN[1:30]]]
+    assert sorted((doc_id, tokenizer.decode(ids[:-1])) for doc_id, ids in pieces) == kept
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.run(spark, write_tables(spark, tmp_path / "other", CLEAN[:1]), str(tmp_path))
+
 
+def test_an_empty_table_gives_no_sequences(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()
 
-def test_a_whole_run_packs_all_clean_documents_and_takes_an_empty_table(spark, tmp_path):
-    def placed(n_rows: int) -> list[tuple]:
-        folder = write_tables(spark, tmp_path / str(n_rows), CLEAN[:n_rows])
-        return in_order(corpus_pipeline.run(spark, folder).select("doc_id", "sequence_id"))
 
-    for n_rows, outcome in side_by_side(placed, [0, 3]).items():
-        assert outcome.result() == [(doc_id, 0) for doc_id, _ in CLEAN[:n_rows]]
+def test_a_length_column_of_another_type_is_left_alone(spark, tmp_path):
+    docs = frame(spark, [(1, "a b c", "many"), (2, "a b c\nd e f", "more")], "doc_id long, text string, n_chars string")
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    assert in_order(kept.select("text", "n_chars")) == [("a b c", "many"), ("d e f", "more")]
