@@ -2,38 +2,58 @@
 
 Toxic documents go first, so that no line is removed from a clean document in favour of a copy that is then
 dropped. Shared lines go before near duplicates are sought, so that boilerplate makes no two documents alike.
+
+Every stage reads whole texts of any length and turns an empty table into an empty one. All but the last keep the
+columns that they are given, whatever those are called.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from photolocus.execution import spread, store
+from photolocus.execution import spread
 from photolocus.llm import jobs, line_dedup, simhash
 from photolocus.llm.tables import read_table
+from photolocus.sources.stages import Stages
+from photolocus.sources.tables import Workspace
+
+# A document that keeps less of its words than this was mostly a copy, and what is left of it is a scrap.
+MIN_KEPT_SHARE = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model fitted on the folder's labels finds clean, null and empty texts among them."""
+    """The documents that a model fitted on the folder's labels finds clean, null and empty texts among them.
+
+    Repeated rows stay or go together.
+    """
     docs = spread(docs)
     return jobs.fit_toxicity(docs, sf_dir).keep_clean(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without lines that resemble earlier ones, and without those that lose all their words."""
-    kept = line_dedup.remove_repeated_lines(docs)
-    if "n_chars" not in docs.columns:
+    """The documents without lines that resemble earlier ones, and without those that lose most of their words.
+
+    Null and blank texts stay. A whole-number column ``n_chars`` is set to the new length; one of any other type is
+    left alone.
+    """
+    kept = line_dedup.remove_repeated_lines(docs, min_kept_share=MIN_KEPT_SHARE)
+    if dict(docs.dtypes).get("n_chars") not in ("int", "bigint"):
         return kept
     return kept.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each SimHash group. Null and blank texts are one group."""
+    """The document with the smallest id of each SimHash group, once. Null and blank texts are one group."""
     return simhash.remove_near_duplicates(spread(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sequence and offset of every piece of every document. A null or empty text is one end token."""
-    return jobs.place_pieces(spread(docs))
+    """Each sequence's token ``ids``, as little-endian 32-bit numbers, with the ``doc_ids`` and ``lengths`` in it.
+
+    Every row is a document, a repeated one too, and a null or empty text is one end token.
+    """
+    return jobs.pack_documents(spread(docs))
 
 
 STAGES = [
@@ -44,9 +64,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and return the sequences.
+
+    Each result is written as Parquet to ``pipeline/STAGE`` in ``output_dir`` and read by the next. A rerun resumes
+    after the last stage that finished, and is refused if the inputs have changed. Without ``output_dir``, every run
+    takes a new folder in the shared one.
+    """
+    data = Workspace(spark, sf_dir, output_dir)
+    stored, docs = Stages(spark, data.resumable_folder("pipeline")), read_table(spark, sf_dir, "documents")
+    if output_dir is not None:
+        stored.claim([data.path("documents"), data.path("labels")])
+    for name, stage in STAGES:
+        docs = stored.table(name, partial(stage, spark, docs, sf_dir))
     return docs
