@@ -50,6 +50,7 @@ EXPECTED = {
     profiling.point_quality: [(1, "plausible", 10), (1, "swapped", 1), (1, "zero", 1)],
     profiling.machine_tag_usage: [("geo", "geo:lat", 1, 0), ("geo", "geo:lon", 1, 0), ("pair", "iso", 1, 1)],
     spatial.hotspot_top_tags: [(10, 20, 1, "tower", 2, 6), (10, 20, 2, "river", 2, 3), (10, 20, 3, "bridge", 1, 1)],
+    spatial.landmark_hotspots: [(1, 10, 20, 8)],
     spatial.hotspot_labels: [(1, "10.000000,20.000000", 8)],
     clustering.centermost_points: [
         (1, 9, pytest.approx(10.000111), 20, 1, 10, 20, "Tower the"),
