@@ -65,7 +65,7 @@ def postings_met(monkeypatch):
     counts, meetings = [], SparseIndex._meetings
 
     def counting(index, bands, horizon):
-        counts.append((met := meetings(index, bands, horizon)).count())
+        counts.append((met := meetings(index, bands, horizon).checkpoint()).count())
         return met
 
     def run(search, queries) -> int:
@@ -127,7 +127,6 @@ def test_ten_times_the_photos_meet_less_than_twenty_times_the_postings(spark, po
     for scale in ("sf0.01", "sf0.1"):
         space = tag_space(Workspace(spark, f"{os.environ['TEST_DATA_DIR']}/{scale}"))
         n_met.append(postings_met(SparseIndex(space.train_vectors).nearest_sharing, space.test_vectors(True)))
-    print("FIGURE met", n_met)
     assert n_met[1] < 20 * n_met[0] and n_met[1] < 10 * space.n_test
 
 
@@ -137,18 +136,17 @@ def test_lists_by_size_spare_a_manhattan_search_many_postings(spark, postings_me
         monkeypatch.setattr(skip_index, "SIZE_CLASSES_PER_DOUBLING", n_classes)
         index = SparseIndex(postings(spark, documents, documents), metric=MANHATTAN)
         n_met.append(postings_met(index.nearest, postings(spark, queries, documents)))
-    print("FIGURE size", n_met)
     assert n_met[0] < 0.8 * n_met[1]
 
 
 def test_a_stored_index_is_searched_where_it_lies(spark, configure, tmp_path):
     configure("spark.sql.autoBroadcastJoinThreshold", "1")
     documents, queries = random_weights(11, 20_000), random_weights(12, 5)
-    index = SparseIndex(postings(spark, documents, documents), k=2)
-    to_build = shuffled_bytes(spark, lambda: index.save(f"{tmp_path}/it's here"), tmp_path / "building")
+    index, folder = SparseIndex(postings(spark, documents, documents), k=2), str(tmp_path / "it's here")
+    to_build = shuffled_bytes(spark, lambda: index.save(folder), tmp_path / "building")
 
     def search() -> None:
-        found = SparseIndex.load(spark.newSession(), f"{tmp_path}/it's here").nearest(postings(spark, queries, documents))
+        found = SparseIndex.load(spark.newSession(), folder).nearest(postings(spark, queries, documents))
         distances = np.square(unit(queries)[:, None] - unit(documents)).sum(axis=2)
         assert_same_rows(found, nearest_by_brute_force(distances, 2, "photo_id"))
 
