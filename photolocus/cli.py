@@ -69,7 +69,8 @@ def _index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Bring a stored tag index up to date with delivered metadata and coordinates."""
     data = Workspace(spark, options.data)
-    return stored_models.refresh_index(options.index, data.table("photo_coords"), data.table("photo_metadata")).documents
+    index = stored_models.refresh_index(options.index, data.table("photo_coords"), data.table("photo_metadata"))
+    return index.documents
 
 
 def _locate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

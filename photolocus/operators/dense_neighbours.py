@@ -12,7 +12,7 @@ sides, and floats are fetched only for the few candidates that the bounds cannot
 
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from photolocus.execution import checkpoint, checkpoint_with, shuffle_width, spread
+from photolocus.execution import checkpoint, checkpoint_with, shuffle_width, spread, together
 from photolocus.functions.numbers import DISTANCE_DECIMALS, digest, round_to
 from photolocus.kernels import approximations
 from photolocus.kernels.arrays import to_matrix
@@ -94,6 +94,13 @@ def _approximate(candidates: DataFrame, metric: int) -> DataFrame:
     return candidates.groupBy("cell").applyInArrow(approximate, f"{approximations.TILE_SCHEMA}, cell long")
 
 
+def _keyed_and_distinct(queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The queries with a digest of their vector as ``query``, and each of those once."""
+    vector = F.col("vector").cast("array<double>")
+    keyed = checkpoint(queries.select("id", vector.alias("vector"), digest(vector).alias("query")))
+    return keyed, checkpoint(top_per_group(keyed, ["query"], ["id"], 1).select("query", "vector"))
+
+
 class DenseIndex:
     """Candidates prepared for finding each query's ``k`` nearest.
 
@@ -135,9 +142,10 @@ class DenseIndex:
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         """The exact nearest candidates."""
-        vector = F.col("vector").cast("array<double>")
-        keyed = checkpoint(queries.select("id", vector.alias("vector"), digest(vector).alias("query")))
-        distinct = checkpoint(top_per_group(keyed, ["query"], ["id"], 1).select("query", "vector"))
+        return self.answer(*_keyed_and_distinct(queries))
+
+    def answer(self, keyed: DataFrame, distinct: DataFrame) -> DataFrame:
+        """Like :meth:`nearest`, for queries that are already keyed by their vectors."""
         survivors = self._scan(self._walk(spread(distinct).withColumn("bound", F.lit(math.inf)), nearest_only=True))
         if self._levels:
             at_home = checkpoint(self._sift(survivors))
@@ -220,9 +228,16 @@ class DenseIndex:
         return pairs.select("query", "neighbour_id", distance.alias("distance"))
 
 
+def find_nearest(candidates: DataFrame, queries: DataFrame, k: int = 1) -> DataFrame:
+    """What a :class:`DenseIndex` answers by Manhattan distance, with both sides prepared at the same time."""
+    preparations = partial(DenseIndex, candidates, k), partial(_keyed_and_distinct, queries)
+    index, asked = together(queries.sparkSession, *preparations)
+    return index.answer(*asked)
+
+
 def nearest_other(vectors: DataFrame) -> DataFrame:
     """``(id, neighbour_id, distance)``: each vector's nearest other one by Manhattan distance, or nulls."""
-    pairs = DenseIndex(vectors, k=2).nearest(vectors)
+    pairs = find_nearest(vectors, vectors, k=2)
     # One of the two nearest is usually the vector itself.
     rank_among_others = F.when(F.col("neighbour_id") != F.col("id"), F.col("rank_no"))
     return pairs.groupBy("id").agg(

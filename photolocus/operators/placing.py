@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from photolocus.execution import together
 from photolocus.functions.geo import AS_PREDICTION, POINT, PREDICTED_POINT, is_valid_point
 from photolocus.operators.cleaning import extract_tag_coordinates
-from photolocus.operators.dense_neighbours import DenseIndex
+from photolocus.operators.dense_neighbours import find_nearest
 from photolocus.operators.joins import Lookup
 from photolocus.operators.locations import location_counts, snap_points
 from photolocus.operators.merging import stack
@@ -65,8 +65,8 @@ def place_by_vectors(train: DataFrame, test: DataFrame, train_vectors: DataFrame
     """Place by Manhattan distance between dense ``(photo_id, vector)`` rows."""
 
     def search() -> DataFrame:
-        index = DenseIndex(train_vectors.toDF("id", "vector"))
-        return index.nearest(test_vectors.toDF("id", "vector")).withColumnRenamed("id", "photo_id")
+        candidates, queries = (vectors.toDF("id", "vector") for vectors in (train_vectors, test_vectors))
+        return find_nearest(candidates, queries).withColumnRenamed("id", "photo_id")
 
     return copy_neighbour_points(train, test, search, "l1_distance")
 

@@ -31,9 +31,10 @@ class TagProjection(NamedTuple):
         """Store the model as a new version at ``path``. Until that is complete, an earlier one stays in force."""
         spark = self.terms.table.sparkSession
         totals = {"n_documents": self.n_documents, "n_photos": self.svd.n_photos}
+        totals["singular_values"] = self.svd.singular_values.tolist()
         with new_version(spark, path) as folder:
             self.terms.table.join(self.svd.loadings.table, "term").write.parquet(f"{folder}/terms")
-            write_record(spark, f"{folder}/model.json", {**totals, "singular_values": self.svd.singular_values.tolist()})
+            write_record(spark, f"{folder}/model.json", totals)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TagProjection":

@@ -200,13 +200,12 @@ def fit_svd(postings: DataFrame, terms: DataFrame, k: int) -> SvdModel:
     The postings are read twice, so checkpoint costly ones.
     """
     used, postings = terms.where("doc_freq > 0"), postings.where("weight IS NOT NULL")
-    (n_terms, n_postings), frequent, n_photos = together(
+    (n_terms, n_postings), frequent = together(
         postings.sparkSession,
         used.selectExpr("count(*)", "sum(doc_freq)").first,
         lambda: [row.term for row in used.orderBy(F.desc("doc_freq"), "term").take(2 * k + 10)],
-        postings.select("photo_id").distinct().count,
     )
-    if not n_photos:
+    if not n_terms:
         return SvdModel(np.zeros(0), Lookup(terms.select("term", _vector_sum("", 0).alias("loadings")), "term"), 0)
 
     n_busy = min(core_count(postings.sparkSession), n_postings // MIN_CHUNK_POSTINGS)
@@ -214,7 +213,8 @@ def fit_svd(postings: DataFrame, terms: DataFrame, k: int) -> SvdModel:
     dealt = postings.withColumn("chunk", F.pmod(F.xxhash64("photo_id"), F.lit(n_chunks))).repartition(n_chunks, "chunk")
     columns = dealt.groupBy("chunk", "term").agg(F.collect_list(F.struct("photo_id", "weight")).alias("entries"))
     with cached(columns) as chunks:
-        guess = _first_guess(used, frequent, n_terms)
+        photos = chunks.select("chunk", F.explode("entries.photo_id")).distinct()
+        guess, n_photos = together(chunks.sparkSession, lambda: _first_guess(used, frequent, n_terms), photos.count)
         table, singular_values, mixing = _iterate(chunks, guess, len(frequent), k, n_terms)
     named = terms.select("term").join(_loadings(table, mixing), "term", "left")
     loadings = F.coalesce("loadings", F.array_repeat(F.lit(0.0), len(singular_values)))

@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from photolocus.execution import checkpoint_with, spread, spread_by, together
+from photolocus.execution import checkpoint, checkpoint_with, spread, spread_by, together
 from photolocus.functions.terms import smoothed_idf, tokenize
 from photolocus.operators.joins import Lookup
 from photolocus.operators.merging import stack
@@ -70,7 +70,8 @@ def weigh_counts(counted: DataFrame, terms: Lookup, idf: Column) -> DataFrame:
 def weigh_photos(photos: DataFrame, terms: Lookup, idf: Column) -> DataFrame:
     """Like :func:`weigh_counts`, from the photos' tags."""
     photos = photos.select("photo_id", "photo_tags")
-    return weigh_counts(with_term_counts(spread_by(photos, "photo_id") if terms.is_small else spread(photos)), terms, idf)
+    photos = spread_by(photos, "photo_id") if terms.is_small else spread(photos)
+    return weigh_counts(with_term_counts(photos), terms, idf)
 
 
 def tfidf(photos: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
@@ -163,9 +164,8 @@ class TagSpace:
 
     @cached_property
     def train_matrix(self) -> DataFrame:
-        """The weights of :attr:`train_vectors`, stored by photo for jobs that read them several times."""
-        weights = self.train_vectors.select("photo_id", "term", "weight")
-        return write_bucketed(weights, "photo_id", bucket_count(weights.sparkSession))
+        """The weights of :attr:`train_vectors`, stored for jobs that read them several times."""
+        return checkpoint(self.train_vectors.select("photo_id", "term", "weight"))
 
     def test_vectors(self, training_idf: bool = False) -> DataFrame:
         """The test photos' postings, weighed by their own frequencies or by the training photos'."""
