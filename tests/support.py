@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from photolocus.sources.tables import SCHEMAS
@@ -137,3 +138,16 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], Any], folder: Path)
     with (folder / "events").open() as lines:
         tasks = [json.loads(line)["Task Metrics"] for line in lines if '"Task Metrics"' in line]
     return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
+def with_lost_attempts(rows: DataFrame) -> DataFrame:
+    """The rows of a scan. Every other task fails once after its last row, and then gives them in reverse order."""
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        task = TaskContext.get()
+        for batch in batches:
+            yield batch[::-1] if task.attemptNumber() else batch
+        if task.partitionId() % 2 == task.attemptNumber() == 0:
+            raise InterruptedError("the executor is lost")
+
+    return rows.mapInArrow(read, rows.schema)

@@ -64,7 +64,6 @@ def test_shuffled_bytes_grow_in_proportion_even_where_no_box_can_be_skipped(spar
         per_vector.append(n_bytes / vectors[:n_rows].nbytes)
         nearest = [np.abs(vectors[:n_rows] - vector).sum(axis=1).argsort()[1] for vector in vectors[:200]]
         assert [neighbour_id for _, neighbour_id, _ in found[:200]] == nearest
-    print("FIGURE dense", per_vector)
     assert per_vector[1] < 1.2 * per_vector[0] < 12
 
 

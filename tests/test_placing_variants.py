@@ -2,11 +2,14 @@
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
 
 from photolocus.cli import main
 from photolocus.plans import images, placing
 from photolocus.plans.placing_sql import TAG_PLACES
-from tests.support import assert_same_rows, read_table, sql_rows, tuples, written_records
+from photolocus.plans.text import tag_space
+from photolocus.sources.tables import Workspace
+from tests.support import assert_same_rows, physical_plan, read_table, sql_rows, tuples, written_records
 
 
 def test_each_set_is_placed_as_if_it_were_alone(result_of, outputs_of, data_dir):
@@ -20,6 +23,15 @@ def test_each_set_is_placed_as_if_it_were_alone(result_of, outputs_of, data_dir)
         assert [int(row["n_photos"]) for row in written_records(out / "accuracy")] == [len(expected)] * 8
 
 
+def test_every_set_reads_the_same_stored_term_counts_without_a_shuffle(spark, data_dir):
+    pooled = tag_space(Workspace(spark, data_dir))
+    for test_set in (1, 2):
+        vectors = pooled.narrowed(F.col("test_set") == test_set).train_vectors
+        plan = physical_plan(vectors)
+        assert sorted(vectors.inputFiles()) == sorted(pooled.train.inputFiles())
+        assert "Bucketed: true" in plan and "hashpartitioning" not in plan and "regexp" not in plan
+
+
 def test_placing_one_set_again_leaves_the_others(outputs_of, data_dir):
     out = outputs_of(placing.place_each_test_set)
     before, n_photos = set(out.rglob("part-*")), len(written_records(out / "test_set=2/predictions"))

@@ -3,7 +3,6 @@
 import random
 from statistics import median
 
-import pytest
 from pyspark.sql import functions as F
 
 from photolocus.operators import running_medians
