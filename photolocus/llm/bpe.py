@@ -170,6 +170,7 @@ def encode(documents: DataFrame, tokenizer_path: str, with_decoded: bool = False
 
     No special token is added, but one that is written out in a text gets its id. A null or empty text has
     no ids. Rows are encoded one by one, so null ids and repeated rows pass through; other columns are left out.
+    Texts of any length are encoded whole, and an empty table gives an empty result.
     """
     codec = per_worker(documents.sparkSession, Codec, read_definition(tokenizer_path))
 
@@ -186,7 +187,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """``(doc_id, text)`` for every row of ``(doc_id, ids)``, with special tokens written out.
 
     Null and unknown ids are skipped, and a null list is an empty text. If the tokenizer has no decoder,
-    its tokens are joined by spaces.
+    its tokens are joined by spaces. An empty table gives an empty result.
     """
     codec = per_worker(encoded.sparkSession, Codec, read_definition(tokenizer_path))
 

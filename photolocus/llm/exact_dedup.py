@@ -73,7 +73,7 @@ def _with_winners(documents: DataFrame, payload: Column, hot_share: float) -> Da
 
 
 def mark_copies(documents: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
-    """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every row. No text is shuffled."""
+    """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every row, if any. No text is shuffled."""
     return _with_winners(documents, F.col("doc_id"), hot_share).selectExpr(
         "payload AS doc_id",
         "winner.doc_id AS keep_id",
@@ -84,5 +84,5 @@ def mark_copies(documents: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame
 
 
 def remove_copies(documents: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
-    """The rows that stay, with all their columns, whatever those are called."""
+    """The rows that stay, with all their columns, whatever those are called. An empty table stays empty."""
     return _with_winners(documents, F.struct("*"), hot_share).where("claim = winner").select("payload.*")

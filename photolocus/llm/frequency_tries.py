@@ -65,7 +65,7 @@ class _Reading:
         self._sums = np.append(np.uint64(0), np.cumsum(self.letters * weights[places]))
 
     def keys(self, words: np.ndarray, n_letters: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        """Hashes of a leaf and the first letters of a word. They sort by leaf, so that look-ups stay near each other."""
+        """Hashes of a leaf and the first letters of a word. They sort by leaf, which keeps look-ups close."""
         hashes = self._sums[self.starts[words] + n_letters] - self._sums[self.starts[words]]
         return leaves << 32 | (hashes >> np.uint64(32)).astype(np.int64)
 

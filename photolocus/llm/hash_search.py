@@ -225,7 +225,7 @@ class HashIndex:
         """``(query_id, rank, vec_id, score)`` for the ``k`` best found of each query, or all items if there are fewer.
 
         A query never finds its own id, and ties go to the smaller one. The radius is widened for the queries
-        that have too few codes within it.
+        that have too few codes within it. An empty table on either side gives an empty result.
         """
         waiting, n_waiting = checkpoint_with(self.coded_queries(queries), F.count("*"))
         rounds, radius = [], self.radius

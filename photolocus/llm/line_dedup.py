@@ -211,7 +211,7 @@ def _with_kept_text(documents: DataFrame, threshold: float, rarity_buckets: int)
 def line_report(documents: DataFrame, threshold: float = THRESHOLD, rarity_buckets: int = RARITY_BUCKETS) -> DataFrame:
     """``(doc_id, text, removed_lines)`` for every row: what is left, and the numbers from 0 of the lines that went.
 
-    A text that loses nothing is unchanged, a null one too.
+    A text that loses nothing is unchanged, a null one too. An empty table gives an empty result.
     """
     rows = _with_kept_text(documents.select("doc_id", "text"), threshold, rarity_buckets)
     return rows.select("document.doc_id", "text", "removed_lines")

@@ -64,7 +64,7 @@ class Node(NamedTuple):
 
 @lru_cache(4096)
 def _mark(names: str) -> str:
-    """A name is about its last telling word: ``top-ad`` and ``related-posts`` are furniture, ``related-work`` may be."""
+    """A name is about its last telling word: ``related-posts`` is furniture, and ``related-work`` only may be."""
     mark = ""
     for name in names.split():
         words = [word for word in map(str.lower, _NAME_WORD.findall(name)) if word not in _FILLERS]

@@ -167,5 +167,5 @@ def to_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     places = pack(pieces.select("row_no", "doc_id", "piece", "length"), capacity)
     placed = Lookup.stored(places.select("row_no", "sequence_id", "offset"), "row_no").join(pieces)
     is_full = F.col("length") == capacity
-    alone = placed.where(is_full).selectExpr("sequence_id", "ids", "array(doc_id) AS doc_ids", "array(length) AS lengths")
-    return alone.unionByName(assemble(placed.where(~is_full).repartition("sequence_id")))
+    alone = placed.where(is_full).selectExpr("sequence_id", "ids", "array(doc_id)", "array(length)")
+    return assemble(placed.where(~is_full).repartition("sequence_id")).union(alone)

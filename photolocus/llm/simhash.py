@@ -113,6 +113,7 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits, those of null and blank texts like
     any other. ``component_id`` is the smallest id that links lead to; it is null only if all those ids are.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     prints = documents.select(F.col("doc_id").alias("claim"), fingerprint(F.col("text"), shingle_words))
     prints = checkpoint(prints.toDF("claim", "fingerprint"))
@@ -128,7 +129,8 @@ def remove_near_duplicates(
 ) -> DataFrame:
     """Of each group the row with the smallest ``doc_id``, with all its columns, whatever those are called.
 
-    A null id loses to any other, and of rows that repeat both id and text exactly one stays.
+    A null id loses to any other, and of rows that repeat both id and text exactly one stays. An empty table
+    stays empty.
     """
     rows = keyed(documents).select("document", F.struct(*DOCUMENT_KEY).alias("claim"))
     prints = checkpoint(rows.select("claim", fingerprint(F.col("document.text"), shingle_words).alias("fingerprint")))

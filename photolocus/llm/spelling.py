@@ -60,7 +60,7 @@ def _vector(word: str) -> Column:
 
 
 def _descend(members: DataFrame, levels: range) -> DataFrame:
-    """Deal the words of full shards by more counts. One that has ``lowered`` none yet also goes on with each lowered."""
+    """Deal the words of full shards by more counts. One that has ``lowered`` none also goes on with each lowered."""
     choices = ["lowered"]
     for shift in (shift_at(level + 1) for level in levels):
         count = f"(shiftright(vector, {shift}) & {COUNT_MASK})"

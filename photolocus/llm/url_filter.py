@@ -187,7 +187,8 @@ def judge_urls(
     A row ``(verdict, host, path)`` of ``rules`` fits its host and all subdomains, if the path starts with its
     own. The longest decides, and of equally long ones one that blocks; a rule with a null is ignored. Elsewhere
     the tree decides. It learns from the rules' verdicts and, where no rule fits, from ``bad``, an expression
-    over ``pages`` that is null for a URL without a label. A null URL has an empty host and path.
+    over ``pages`` that is null for a URL without a label. A null URL has an empty host and path. Other columns
+    are left out, and an empty table gives an empty result.
     """
     return _judged(pages, rules, bad, tree).select(
         "page.page_id", "host", "path", "rule", "verdict", "template", "purity"

@@ -101,7 +101,7 @@ def _next_codebooks(blocks: DataFrame, codebooks: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ProductQuantizer:
-    """Integer ``codebooks`` by part, entry and position, for vectors whose components ``x`` are ``floor(scale * x)``."""
+    """Integer ``codebooks`` by part, entry and position, where a component ``x`` counts as ``floor(scale * x)``."""
 
     codebooks: np.ndarray
     scale: int = SCALE
@@ -168,7 +168,8 @@ class ProductQuantizer:
 
         encoded = F.arrow_udf(encode_batch, StructType.fromDDL("code binary, error long"))("embedding")
         usable = embeddings.where(is_finite_vector("embedding") & (F.size("embedding") == self.width))
-        return usable.withColumn("code", encoded).withColumns({"error": F.col("code.error"), "code": F.col("code.code")})
+        unpacked = {name: F.col("code")[name] for name in ("code", "error")}
+        return usable.withColumn("code", encoded).withColumns(unpacked)
 
     def decode(self, code: Column) -> Column:
         """The vector that a code stands for, on the scale of the embeddings; null for a null code."""

@@ -12,7 +12,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Container, Generator, Iterator, Sequence
-from itertools import batched, pairwise
+from itertools import batched, pairwise, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -122,11 +122,11 @@ def _slot_texts(root: Slot) -> set[str]:
 def _distinct(nodes: Sequence[Node], texts: Container[str]) -> tuple[list[Node], np.ndarray]:
     """The nodes that differ in shape or in these texts, with no other texts, and which of them each node is."""
 
-    def reduced(node: Node) -> tuple:
-        return tuple((*shape, tuple((text, 0) for text, _ in blocks if text in texts)) for *shape, blocks in flatten(node))
+    def reduced(label: str, n_children: int, blocks: list) -> tuple:
+        return label, n_children, tuple((text, 0) for text, _ in blocks if text in texts)
 
     numbers = {}
-    places = [numbers.setdefault(reduced(node), len(numbers)) for node in nodes]
+    places = [numbers.setdefault(tuple(starmap(reduced, flatten(node))), len(numbers)) for node in nodes]
     return list(map(unflatten, numbers)), np.array(places)
 
 

@@ -1,6 +1,7 @@
 """Exact deduplication, against SQL and by hand."""
 
 import hashlib
+import re
 from collections import Counter
 
 import duckdb
@@ -10,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from photolocus.llm import exact_dedup, jobs, jobs_sql
-from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order, sample_dir
+from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order, sample_dir, sha256
 from tests.support import assert_same_rows, physical_plan, read_table
 
 ROWS = [(no, "hot  text" if no % 3 else f"text {no % 40}") for no in range(300, 0, -1)] + ODD_DOCUMENTS
@@ -30,6 +31,15 @@ def test_the_result_is_the_same_whichever_groups_are_hot(spark, hot_share):
     assert_same_rows(exact_dedup.mark_copies(rows, hot_share), by_sql(rows.select("doc_id", "text").toArrow()))
 
 
+def test_groups_equal_those_of_comparing_every_pair(spark):
+    texts, expected = [re.sub("[ \t-\r]+", " ", text or "") for _, text in ROWS], []
+    for no, (doc_id, _) in enumerate(ROWS):
+        copies = [other for other, text in enumerate(texts) if text == texts[no]]
+        first = min(copies, key=lambda other: (ROWS[other][0] is None, ROWS[other][0] or 0))
+        expected.append((doc_id, ROWS[first][0], len(copies), first == no, sha256(texts[no])))
+    assert in_order(exact_dedup.mark_copies(documents(spark, ROWS), 0.2)) == in_order(expected)
+
+
 def test_white_space_is_collapsed_but_not_trimmed(spark):
     rows = documents(spark, [(2, "a\tb"), (1, "a \r\n b"), (3, "a b "), (None, "a b"), (5, None), (4, "")])
     digests = {text: hashlib.sha256(text.encode()).hexdigest() for text in ("a b", "a b ", "")}

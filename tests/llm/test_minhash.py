@@ -23,7 +23,8 @@ def edited(text: str, n_edits: int, seed: int) -> str:
 CHAIN = [(no, " ".join(f"c{word}" for word in range(8 * no, 8 * no + 100))) for no in range(30)]
 EDITED = [(100 + no, edited(prose(200, seed=3), no % 9, seed=no)) for no in range(90)]
 COPIES = [(300 + no, ["One text\tCOPIED over and over", "one text copied OVER and over "][no % 2]) for no in range(70)]
-ROWS = CHAIN + EDITED + COPIES + ODD_DOCUMENTS + [(400, "Word"), (401, "word"), (402, "É"), (403, "é"), (None, "word")]
+SINGLE_WORDS = [(400, "Word"), (401, "word"), (402, "É"), (403, "é"), (None, "word")]
+ROWS = CHAIN + EDITED + COPIES + SINGLE_WORDS + ODD_DOCUMENTS
 
 
 def plain_set(text: str | None, size: int) -> set[tuple]:

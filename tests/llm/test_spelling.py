@@ -72,7 +72,8 @@ def test_chains_ties_and_ratios_worked_out_by_hand(spark):
 def test_anagrams_short_words_and_very_long_ones_are_exact_in_tiny_tries(spark, nothing_fits):
     # "a" and "p" are in one group, and sixteen of a group count as none.
     words = ["".join(letters) for letters in permutations("abcde")] + random_words(1, 300, "apb日🙂", range(6))
-    words += ["x" * n for n in (15, 16, 17, 31, 32, 20_000, 20_001)] + ["x" * 15 + "y", "x" * 9_000 + "y" + "x" * 11_000]
+    words += ["x" * n for n in (15, 16, 17, 31, 32, 20_000, 20_001)]
+    words += ["x" * 15 + "y", "x" * 9_000 + "y" + "x" * 11_000]
     occurrences = [word for no, word in enumerate(words) for _ in range(1 + 12 * (no % 7 == 0))]
     found = spelling.group_variants(occurrences_of(spark, occurrences), min_length=0, min_count=1, trie_words=40)
     assert in_order(found) == in_order(brute_force(occurrences, 0, 1))

@@ -1,5 +1,7 @@
 """URL rules and path templates, by hand. All addresses are made up."""
 
+from urllib.parse import urlsplit
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +38,14 @@ def test_rules_and_odd_urls(spark, rules):
     assert in_order(judged.select("host", "path", "rule", "verdict")) == in_order(case[1:] for case in cases)
 
 
+def test_of_equally_long_rules_one_that_blocks_wins_and_rules_with_nulls_are_ignored(spark):
+    given = [("allow", "a.io", "/xy"), ("block", "b.a.io", "/"), ("allow", "c.io", "/"), ("block", "c.io", "/")]
+    given += [(None, "d.io", "/"), ("block", None, "/"), ("block", "d.io", None)]
+    pages = frame(spark, [(no, f"http://{host}.io/xy", None) for no, host in enumerate(["b.a", "c", "d"])], PAGES)
+    judged = url_filter.judge_urls(pages, frame(spark, given, "verdict string, host string, path string"))
+    assert [row[3:5] for row in in_order(judged)] == [("b.a.io/", "block"), ("c.io/", "block"), (None, "allow")]
+
+
 def test_templates_generalise_merge_and_reject(spark, rules):
     # No language has enough labelled offers to reject them by itself, but together they do.
     sections = {"offers": True, "news": False}
@@ -71,6 +81,16 @@ def test_the_job_judges_every_page_without_running_python(spark):
     judged = jobs.url_verdicts(spark, sample_dir())
     assert in_order(judged.select("page_id")) == in_order(sample_rows("pages", "page_id"))
     assert "Python" not in physical_plan(judged)
+    urls = dict(sample_rows("pages", "page_id", "url"))
+    for row in judged.collect():
+        _, host, path, _, _ = urlsplit(urls[row.page_id])
+        fitting = [
+            (len(domain + prefix), domain + prefix, verdict)
+            for verdict, domain, prefix in jobs.URL_RULES
+            if f".{host.lower()}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        _, rule, verdict = max(fitting, default=(0, None, "block" if row.purity >= 0.8 else "allow"))
+        assert row[1:5] == (host.lower(), path, rule, verdict)
 
 
 def test_empty_tables_give_no_rows(spark, rules):
