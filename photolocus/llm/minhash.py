@@ -27,7 +27,14 @@ from xxhash import xxh3_128_digest
 from photolocus.execution import checkpoint, shuffle_width, store
 from photolocus.kernels.arrays import to_matrix
 from photolocus.llm.batches import text_slices, whole_groups
-from photolocus.llm.similarity_sketches import Banding, SetTable, hash_shingles, shingle_set, spanning_links, split_words
+from photolocus.llm.similarity_sketches import (
+    Banding,
+    SetTable,
+    hash_shingles,
+    shingle_set,
+    spanning_links,
+    split_words,
+)
 from photolocus.llm.tables import DOCUMENT_KEY, keyed
 from photolocus.operators.components import connected_components
 from photolocus.operators.joins import Lookup
@@ -149,15 +156,15 @@ class MinHash:
         # The text that others were copied from is in the fullest buckets.
         postings = store(shared.selectExpr("bucket", "node", "sum(count) OVER (PARTITION BY node) AS reach"))
         wanted = nodes.join(postings.select("node").distinct(), "node", "left_semi")
-        wanted = wanted.select("node", "n_shingles", "buckets", *[f"claim.{name}" for name in DOCUMENT_KEY])
-        texts = Lookup.stored(wanted, *DOCUMENT_KEY).join(rows).select("node", "n_shingles", "buckets", "text")
-        texts = store(texts.dropDuplicates(["node"]))
+        keys = wanted.select("node", *[f"claim.{name}" for name in DOCUMENT_KEY])
+        texts = Lookup.stored(keys, *DOCUMENT_KEY).join(rows).select("node", "text").dropDuplicates(["node"])
+        texts = store(texts.join(nodes.select("node", "n_shingles", "buckets"), "node"))
 
         first = checkpoint(self._confirm(_followings(postings), texts))
         return first.union(self._confirm(_unsettled_circles(_with_groups(postings, first)), texts))
 
     def _confirm(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """Links between the groups of ``(circle, node, group, asks)`` rows. A node is in one circle per band at most."""
+        """Links between the groups of ``(circle, node, group, asks)`` rows. A node has a circle per band at most."""
         members = checkpoint(members.join(texts.select("node", "n_shingles"), "node"))
         blocks = self._block_counts(members)
         crowded = blocks.table.where("n_asking > 1")
