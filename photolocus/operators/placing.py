@@ -14,7 +14,7 @@ from photolocus.execution import together
 from photolocus.functions.geo import AS_PREDICTION, POINT, PREDICTED_POINT, is_valid_point
 from photolocus.operators.cleaning import extract_tag_coordinates
 from photolocus.operators.dense_neighbours import find_nearest
-from photolocus.operators.joins import Lookup
+from photolocus.operators.joins import Lookup, join_in_place
 from photolocus.operators.locations import location_counts, snap_points
 from photolocus.operators.merging import stack
 from photolocus.operators.ranking import top_per_group
@@ -28,13 +28,14 @@ def copy_neighbour_points(
 ) -> DataFrame:
     """Add the ``neighbour_id`` that ``search`` finds for each photo, the distance to it and its point.
 
-    Any other column of ``train`` whose name starts with ``neighbour_`` comes along too.
+    Any other column of ``train`` whose name starts with ``neighbour_`` comes along too. If ``train`` is bucketed by
+    ``photo_id``, as stored term counts are, it is not shuffled.
     """
     extras = [column for column in train.columns if column.startswith("neighbour_")]
     points = train.select(F.col("photo_id").alias("neighbour_id"), *POINT, *extras).withColumnsRenamed(AS_PREDICTION)
-    neighbours, places = together(test.sparkSession, search, lambda: Lookup(points, "neighbour_id"))
+    neighbours, n_photos = together(test.sparkSession, search, test.count)
     matches = neighbours.select("photo_id", "neighbour_id", F.col("distance").alias(distance_name))
-    return test.join(places.join(matches), "photo_id", "left")
+    return test.join(join_in_place(matches, points, "neighbour_id", n_photos), "photo_id", "left")
 
 
 class TagPlacer:
