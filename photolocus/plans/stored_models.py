@@ -1,5 +1,6 @@
 """Fitting once and asking many times: the stored tag index and the stored SVD."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,9 @@ def newest_rows(photos: DataFrame) -> DataFrame:
 
 
 def place_from_index(index_path: str, photos: DataFrame, out: str) -> DataFrame:
-    """Place photos with unique ids from a stored index, and write them with their predictions as CSV to ``out``."""
+    """Place photos with unique ids from a stored index, and write them as the CSV ``predictions`` in ``out``."""
     placed = checkpoint(TagIndex.load(photos.sparkSession, index_path).place(photos))
-    write_csv(placed, out)
+    write_csv(placed, f"{out}/predictions")
     return placed.select("photo_id", "neighbour_id", "sq_distance", *PREDICTED_POINT)
 
 
@@ -42,13 +43,13 @@ def store_svd(data: Workspace, model_path: str, k: int = SVD_COMPONENTS) -> TagP
 
 
 def project_from_model(model_path: str, photos: DataFrame, out: str) -> DataFrame:
-    """Project photos with unique ids with a stored SVD, and write their vectors as Parquet to ``out``."""
+    """Project photos with unique ids with a stored SVD, and write them as the Parquet ``vectors`` in ``out``."""
     vectors = TagProjection.load(photos.sparkSession, model_path).project(photos)
-    vectors.write.parquet(out, "overwrite")
-    return photos.sparkSession.read.schema(vectors.schema).parquet(out)
+    vectors.write.parquet(f"{out}/vectors", "overwrite")
+    return photos.sparkSession.read.schema(vectors.schema).parquet(f"{out}/vectors")
 
 
-def _by_side(ask: partial, sides: dict[str, DataFrame], out: str) -> DataFrame:
+def _by_side(ask: Callable[[DataFrame, str], DataFrame], sides: dict[str, DataFrame], out: str) -> DataFrame:
     calls = [partial(ask, photos, f"{out}/{side}") for side, photos in sides.items()]
     return stack(dict(zip(sides, together(sides["delivery"].sparkSession, *calls), strict=True)), "side")
 
