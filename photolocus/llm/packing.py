@@ -21,6 +21,8 @@ from photolocus.operators.joins import Lookup
 from photolocus.operators.ranking import number_within
 
 CAPACITY = 2048
+# How much text a worker encodes at a time, and remembers the ids of. It needs some ten times as much memory.
+SLICE_BYTES, REMEMBERED_BYTES = 2 << 20, 4 << 20
 
 _TOKEN = np.dtype("<u4")
 
@@ -98,10 +100,10 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACI
     numbers. A null or empty text is just ``end_id``. Every row is a document, whether its id is null or
     repeated; other columns are left out.
     """
-    encoder = per_worker(documents.sparkSession, library_encoder, read_definition(tokenizer_path))
+    encoder = per_worker(documents.sparkSession, library_encoder, read_definition(tokenizer_path), REMEMBERED_BYTES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             encoded = encoder().encode(batch["text"])
             bounds = encoded.offsets.to_numpy().astype(np.int64)
             tokens = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype(_TOKEN)

@@ -89,8 +89,8 @@ def read_definition(path: str) -> str:
 class ChunkEncoder:
     """Encodes texts, and hands only the distinct chunks that it does not remember to ``encode_chunks``."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list[list[int]]]):
-        self._encode_chunks = encode_chunks
+    def __init__(self, encode_chunks: Callable[[list[str]], list[list[int]]], remembered_bytes: int | None = None):
+        self._encode_chunks, self._remembered_bytes = encode_chunks, remembered_bytes or REMEMBERED_BYTES
         self._chunks, self._ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -105,7 +105,7 @@ class ChunkEncoder:
         ]
         distinct_ids = pa.concat_arrays([self._ids, *new_ids])
         # Frequent chunks turn up early, so the first ones are the ones to remember.
-        if distinct.nbytes <= REMEMBERED_BYTES:
+        if distinct.nbytes <= self._remembered_bytes:
             self._chunks, self._ids = distinct, distinct_ids
         ids = distinct_ids.take(coded.indices[n_known:])
         return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
@@ -125,7 +125,9 @@ def _quick_twin(definition: dict) -> tiktoken.Encoding | None:
     return tiktoken.Encoding("twin", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
 
 
-def _chunk_encoder(tokenizer: Tokenizer, twin: tiktoken.Encoding | None) -> ChunkEncoder:
+def _chunk_encoder(
+    tokenizer: Tokenizer, twin: tiktoken.Encoding | None, remembered_bytes: int | None = None
+) -> ChunkEncoder:
     specials = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
     is_unusual = re.compile("|".join([f"[^{_LATIN}]", *specials])).search
 
@@ -134,12 +136,12 @@ def _chunk_encoder(tokenizer: Tokenizer, twin: tiktoken.Encoding | None) -> Chun
             return tokenizer.encode(chunk, add_special_tokens=False).ids
         return twin.encode_ordinary(chunk)
 
-    return ChunkEncoder(lambda chunks: list(map(encode, chunks)))
+    return ChunkEncoder(lambda chunks: list(map(encode, chunks)), remembered_bytes)
 
 
-def library_encoder(definition: str) -> ChunkEncoder:
+def library_encoder(definition: str, remembered_bytes: int | None = None) -> ChunkEncoder:
     """Gives the ids of the ``tokenizers`` library. Where it can, ``tiktoken`` does the short Latin chunks faster."""
-    return _chunk_encoder(load_tokenizer(definition), _quick_twin(json.loads(definition)))
+    return _chunk_encoder(load_tokenizer(definition), _quick_twin(json.loads(definition)), remembered_bytes)
 
 
 class OffsetEncoder:
