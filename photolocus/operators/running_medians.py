@@ -51,7 +51,8 @@ class RunningMedians:
         keys = [self._group, self._key]
         added = Lookup.stored(rows.select(*keys, self._value, _bucket(F.col(self._value)).alias("bucket")), *keys)
         retracted = added.join(self.ledger.entries(), "left_semi").withColumn("n", -F.col("n"))
-        changes = checkpoint(self.ledger.net(added.table.withColumn("n", F.lit(1)).unionByName(retracted)))
+        # A plan runs in the session of its left side, and that of a stream's batch does not merge small partitions.
+        changes = checkpoint(self.ledger.net(retracted.unionByName(added.table.withColumn("n", F.lit(1)))))
         tallied = {name: F.when(holds, F.col("n")).otherwise(0) for name, holds in self._tallies.items()}
         # The changes are derived from the ledger, so it is written last.
         self.histogram.upsert(self.histogram.net(changes.withColumns(tallied)), version)
