@@ -1,42 +1,47 @@
 """Approximate largest-inner-product search by multi-index hashing.
 
-Iterative quantisation (Gong and Lazebnik) learns a rotation whose signs are a vector's 64-bit code. The code
-is cut into four substrings, each with its own table. By the pigeonhole principle, a code within a Hamming
-radius is within about a quarter of it on some substring (Norouzi, Punjani and Fleet), so probing those buckets
-retrieves every such code. Their vectors are then ranked exactly.
+Every vector gets a learned binary code, and the codes are dealt into *cells* around pivots. A query's code visits the
+cells that the triangle inequality cannot rule out, and there :mod:`~photolocus.llm.binary_codes` retrieves every
+code within a Hamming radius. Only ids and codes travel for that. The floats are stored once, bucketed by id, and are
+read for the survivors alone, which are then ranked exactly.
 
-A table is spread over cells by the leading bits of its substring, and a query visits only the cells that
-it probes. The radius is the smallest that reaches the wanted recall against brute force over all rows.
+The radius is the smallest that reaches the wanted recall against brute force over all rows. The code is doubled in
+length until that radius leaves few survivors, so it grows with the number of rows and shrinks with their structure.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from photolocus.execution import checkpoint, checkpoint_with, shuffle_width
-from photolocus.kernels.arrays import to_matrix
-from photolocus.llm.batches import expand
-from photolocus.operators.joins import split_hot_keys
+from photolocus.kernels.arrays import to_lists, to_matrix
+from photolocus.llm.binary_codes import WORD_BITS, CodeBook, SubstringTables, hamming
+from photolocus.operators.joins import Lookup, join_in_place, split_hot_keys
 from photolocus.operators.ranking import top_per_group
 from photolocus.operators.sampling import draw
+from photolocus.sources.buckets import bucket_count, write_bucketed
 
-CODE_BITS, N_TABLES = 64, 4
-KEY_BITS = CODE_BITS // N_TABLES
-ROTATION_STEPS = 30
-# The rotation is learned from this many vectors, and the radius from the true neighbours of this many.
+# The rotations are learned from this many vectors, and the radius from the true neighbours of this many.
 TRAINING_SAMPLE, CALIBRATION_SAMPLE = 20_000, 400
-# A task holds about this many indexed values, and this many queries.
-CELL_VALUES, CELL_QUERIES = 1 << 21, 4096
+# A code is long enough if its radius leaves this many vectors to rank for each neighbour that is wanted.
+SURVIVORS_PER_NEIGHBOUR = 8
+# Whatever survives, a code stops growing at this many bits per dimension, or at this many in all.
+MAX_BITS_PER_VALUE, MAX_CODE_BITS = 8, 2048
+# A task holds about this many indexed codes, and this many queries. Fuller cells are sliced.
+CELL_CODES, CELL_QUERIES = 1 << 14, 1024
+MAX_PIVOTS = 4096
+# How many codes are compared with all pivots at a time.
+CHUNK_CODES = 256
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_RETRIEVED = pa.schema({"query_id": pa.int64(), "vec_ids": pa.list_(pa.int64()), "n_postings": pa.int64()})
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -54,37 +59,22 @@ def _resized(rows: DataFrame, width: int) -> DataFrame:
     return rows.withColumn("embedding", F.slice(padded, 1, width))
 
 
-class CodeBook(NamedTuple):
-    """A vector's code is the signs of ``(vector - centre) @ rotation``."""
+def _code(book: CodeBook) -> Column:
+    def codes(vectors: pa.Array) -> pa.Array:
+        return to_lists(book.encode(_matrix(vectors)))
 
-    centre: np.ndarray
-    rotation: np.ndarray
+    return F.arrow_udf(codes, ArrayType(LongType()))("embedding")
 
-    @classmethod
-    def learn(cls, sample: np.ndarray) -> "CodeBook":
-        """Turn the sample's main axes so that its directions lie as near the corners of a cube as they can."""
-        centred = sample - sample.mean(axis=0)
-        directions = centred / np.maximum(np.linalg.norm(centred, axis=1, keepdims=True), np.finfo(float).tiny)
-        axes = np.linalg.eigh(directions.T @ directions)[1][:, -CODE_BITS:]
-        projected = directions @ axes
-        agreement = np.random.default_rng(0).normal(size=(axes.shape[1], CODE_BITS))
-        for _ in range(ROTATION_STEPS):
-            left, _, right = np.linalg.svd(agreement, full_matrices=False)
-            agreement = projected.T @ np.where(projected @ (left @ right) > 0, 1.0, -1.0)
-        return cls(sample.mean(axis=0), axes @ left @ right)
-
-    def for_queries(self) -> "CodeBook":
-        """Moving all indexed vectors alike changes no ranking by inner product, but moving the query would."""
-        return self._replace(centre=np.zeros_like(self.centre))
 
-    def encode(self, vectors: np.ndarray) -> np.ndarray:
-        return np.packbits((vectors - self.centre) @ self.rotation > 0, axis=1).view(np.int64).ravel()
+def _home(pivots: np.ndarray) -> Column:
+    """The ``cell`` of the pivot that is nearest to a row's code, and its ``distance`` from that."""
 
-    def column(self) -> Column:
-        def codes(vectors: pa.Array) -> pa.Array:
-            return pa.array(self.encode(_matrix(vectors)))
+    def homes(codes: pa.Array) -> pa.Array:
+        chunks = np.array_split(to_matrix(codes), math.ceil(len(codes) / CHUNK_CODES))
+        nearest = [(far.argmin(axis=1), far.min(axis=1)) for far in (hamming(chunk, pivots) for chunk in chunks)]
+        return pa.StructArray.from_arrays(list(np.hstack(nearest)), ["cell", "distance"])
 
-        return F.arrow_udf(codes, LongType())("embedding")
+    return F.arrow_udf(homes, StructType.fromDDL("cell long, distance long"))("code")
 
 
 def _nearest(found: DataFrame, k: int) -> DataFrame:
@@ -97,59 +87,34 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return hopeful[np.lexsort([ids[hopeful], -scores[hopeful]])[:k]]
 
 
-def _recall_by_radius(items: DataFrame, probes: pa.Table, book: CodeBook, k: int) -> np.ndarray:
-    """For each Hamming radius, the share of the probes' true neighbours among all items that lie within it."""
+def _true_neighbours(rows: DataFrame, probes: pa.Table, k: int) -> pa.Table:
+    """``(query_id, embedding)`` for the ``k`` best of all rows for each of the few ``probes``."""
     probe_ids, vectors = probes["vec_id"].to_numpy(), _matrix(probes["embedding"])
-    probe_codes = book.for_queries().encode(vectors)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, scores = batch["vec_id"].to_numpy(), vectors @ _matrix(batch["embedding"]).T
             best = np.array([_best(row, ids, k + 1) for row in scores])
-            rows, places = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
-            found = pa.record_batch([probe_ids[rows], ids[places], scores[rows, places]], schema=_FOUND)
-            yield found.append_column("differing", pa.array(probe_codes[rows] ^ batch["code"].to_numpy()[places]))
-
-    found = items.mapInArrow(brute_force, "query_id long, vec_id long, score double, differing long")
-    counts = dict(_nearest(found.where("query_id <> vec_id"), k).groupBy(F.bit_count("differing")).count().collect())
-    within = np.cumsum([counts.get(radius, 0) for radius in range(CODE_BITS + 1)])
-    return within / within[-1] if within[-1] else np.ones(len(within))
-
-
-def _table_radii(radius: int) -> list[int]:
-    """Radii that add up to ``radius + 1 - N_TABLES``: a code that exceeds them all exceeds ``radius``."""
-    return [(radius - table) // N_TABLES for table in range(N_TABLES)]
-
-
-def _keys(codes: np.ndarray, table: int) -> np.ndarray:
-    return codes >> (table * KEY_BITS) & (1 << KEY_BITS) - 1
-
-
-def _probe_cell(queries: pa.Table, items: pa.Table, radius: int, bucket_bits: int, k: int) -> pa.Table:
-    """Each query's ``k`` best of the items within ``radius`` that this cell's table is the first to retrieve."""
-    if not len(queries) or not len(items):
-        return _FOUND.empty_table()
-    table, n_buckets = items["table"][0].as_py(), 1 << bucket_bits
-    buckets = _keys(items["code"].to_numpy(), table) % n_buckets
-    items, sizes = items.take(np.argsort(buckets)), np.bincount(buckets, minlength=n_buckets)
-    ids, codes, vectors = items["vec_id"].to_numpy(), items["code"].to_numpy(), _matrix(items["embedding"])
-    starts, n_flipped = np.cumsum(sizes) - sizes, np.bitwise_count(np.arange(n_buckets))
-    flips = [np.flatnonzero(n_flipped <= spare) for spare in range(KEY_BITS + 1)]
-
-    found = []
-    asked = [queries[name].to_numpy() for name in ("vec_id", "code", "spare_bits")]
-    for query_id, code, spare, vector in zip(*asked, _matrix(queries["embedding"]), strict=True):
-        probed = _keys(code, table) % n_buckets ^ flips[spare]
-        hits, places = expand(sizes[probed])
-        rows = starts[probed][hits] + places
-        rows = rows[(np.bitwise_count((codes[rows] ^ code).view(np.uint64)) <= radius) & (ids[rows] != query_id)]
-        for earlier, table_radius in enumerate(_table_radii(radius)[:table]):
-            rows = rows[np.bitwise_count(_keys(codes[rows] ^ code, earlier)) > table_radius]
-        # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
-        scores = np.einsum("ij,j->i", vectors[rows], vector)
-        best = _best(scores, ids[rows], k)
-        found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], schema=_FOUND)
+            askers, places = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+            yield pa.record_batch([probe_ids[askers], ids[places], scores[askers, places]], schema=_FOUND)
+
+    found = rows.mapInArrow(brute_force, "query_id long, vec_id long, score double").where("query_id <> vec_id")
+    return rows.join(F.broadcast(_nearest(found, k)), "vec_id").select("query_id", "embedding").toArrow()
+
+
+def _calibrate(
+    sample: np.ndarray, probes: pa.Table, truth: pa.Table, recall: float, survivor_share: float
+) -> tuple[CodeBook, int, float]:
+    """The shortest code whose radius for ``recall`` leaves only a share of the sample, that radius, and its recall."""
+    book, longest = CodeBook.learn(sample), min(MAX_BITS_PER_VALUE * sample.shape[1], MAX_CODE_BITS)
+    is_true = probes["vec_id"].to_numpy()[:, None] == truth["query_id"].to_numpy()
+    while True:
+        asked = book.for_queries().encode(_matrix(probes["embedding"]))
+        distances = hamming(asked, book.encode(_matrix(truth["embedding"])))[is_true]
+        radius = int(np.quantile(distances, recall, method="inverted_cdf"))
+        if 2 * book.n_bits > longest or np.mean(hamming(asked, book.encode(sample)) <= radius) <= survivor_share:
+            return book, radius, float(np.mean(distances <= radius))
+        book = book.extended(sample, 2 * book.n_bits // WORD_BITS)
 
 
 @dataclass(frozen=True)
@@ -158,7 +123,8 @@ class HashIndex:
 
     Rows are ``(vec_id, embedding)``; other columns are ignored. A row takes no part, as an item or a query, if
     its id is null or its vector is null, zero, or holds a null or non-finite value. A repeated id counts once,
-    with its least vector. Shorter vectors are padded with zeros.
+    with its least vector. Shorter vectors are padded with zeros. No code of a cell is further from its one of the
+    ``pivots`` than its one of the ``reaches``.
     """
 
     items: DataFrame
@@ -166,8 +132,9 @@ class HashIndex:
     k: int
     radius: int
     recall: float
-    cell_bits: int
-    cell_rows: int
+    pivots: np.ndarray
+    reaches: np.ndarray
+    cell_codes: int
 
     @classmethod
     def build(
@@ -177,49 +144,74 @@ class HashIndex:
         recall: float = 0.96,
         training_sample: int = TRAINING_SAMPLE,
         calibration_sample: int = CALIBRATION_SAMPLE,
-        cell_values: int = CELL_VALUES,
+        cell_codes: int = CELL_CODES,
     ) -> "HashIndex":
-        """Learn the codes, give every vector one, and find the radius for ``recall``."""
+        """Learn the codes and the radius for ``recall``, and index every vector. ``cell_codes`` changes no result."""
         # Ties go to the smaller id, so no search can reach beyond the first k + 1 copies of a vector.
         rows = top_per_group(_usable(vectors), ["embedding"], ["vec_id"], k + 1).select("vec_id", "embedding")
         rows, n_rows, width = checkpoint_with(rows, F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1)))
         rows = _resized(rows, width)
-        sample = draw(rows, training_sample, n_rows, ["vec_id"]).toArrow()
-        book = CodeBook.learn(_matrix(sample["embedding"]) if n_rows else np.zeros((1, width)))
-        items = checkpoint(rows.withColumn("code", book.column()))
-        recalls = _recall_by_radius(items, sample[:calibration_sample], book, k) if n_rows else np.ones(1)
-        radius, cell_rows = int(np.searchsorted(recalls, recall)), max(cell_values // width, 1)
-        cell_bits = min(math.ceil(math.log2(max(n_rows / cell_rows, 1))), KEY_BITS)
-        return cls(items, book, k, radius, float(recalls[radius]), cell_bits, cell_rows)
-
-    def _in_cells(self, rows: DataFrame) -> DataFrame:
-        cell = f"shiftright(code, (`table` + 1) * {KEY_BITS} - {self.cell_bits}) & {(1 << self.cell_bits) - 1}"
-        return rows.withColumn("table", F.explode(F.lit(list(range(N_TABLES))))).withColumn("cell", F.expr(cell))
+        if n_rows > 1:
+            drawn = draw(rows, training_sample, n_rows, ["vec_id"]).toArrow()
+            sample, probes = _matrix(drawn["embedding"]), drawn[:calibration_sample]
+            truth, survivor_share = _true_neighbours(rows, probes, k), SURVIVORS_PER_NEIGHBOUR * k / n_rows
+            book, radius, recall = _calibrate(sample, probes, truth, recall, survivor_share)
+        else:
+            sample = np.zeros((1, width))
+            book, radius, recall = CodeBook.learn(sample), WORD_BITS, 1.0
+
+        pivots = book.encode(sample[: min(n_rows // cell_codes + 1, MAX_PIVOTS)])
+        n_buckets = bucket_count(vectors.sparkSession)
+        coded = rows.repartition(n_buckets, "vec_id").withColumn("code", _code(book)).withColumn("home", _home(pivots))
+        items = write_bucketed(coded.select("vec_id", "embedding", "code", "home.*"), "vec_id", n_buckets)
+        by_cell = dict(items.groupBy("cell").max("distance").collect())
+        reaches = np.array([by_cell.get(cell, -np.inf) for cell in range(len(pivots))])
+        return cls(items, book, k, radius, recall, pivots, reaches, cell_codes)
 
     def coded_queries(self, queries: DataFrame) -> DataFrame:
         """The usable rows of ``queries`` with their ``code``."""
-        return _resized(_usable(queries), len(self.book.centre)).withColumn("code", self.book.for_queries().column())
+        return _resized(_usable(queries), len(self.book.centre)).withColumn("code", _code(self.book.for_queries()))
 
-    def best_within(self, coded_queries: DataFrame, radius: int) -> DataFrame:
-        """Each query's ``k`` best of all other items whose codes are within ``radius`` bits of its own."""
-        spark, bucket_bits, k = coded_queries.sparkSession, KEY_BITS - self.cell_bits, self.k
-        # At most N_TABLES << KEY_BITS rows.
-        flips = (
-            spark.range(1 << self.cell_bits)
-            .select(F.col("id").alias("flip"), F.posexplode(F.lit(_table_radii(radius))).alias("table", "reach"))
-            .selectExpr("`table`", "flip", "reach - bit_count(flip) AS spare_bits")
-            .where("spare_bits >= 0")
-        )
-        visits = self._in_cells(coded_queries).join(F.broadcast(flips), "table")
-        visits = visits.withColumn("cell", F.expr("cell ^ flip"))
-        entries = self._in_cells(self.items)
-        *sides, keys = split_hot_keys(visits, entries, ["table", "cell"], CELL_QUERIES, 2 * self.cell_rows)
-        visits, entries = (side.repartition(shuffle_width(spark), *keys).groupBy(*keys) for side in sides)
+    def _visits(self, coded_queries: DataFrame, radius: int) -> DataFrame:
+        """Each query's id and code with every ``cell`` that could hold a code within ``radius``."""
+        pivots, reaches = self.pivots, self.reaches
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for chunk in (batch.slice(start, CHUNK_CODES) for start in range(0, len(batch), CHUNK_CODES)):
+                    distances = hamming(to_matrix(chunk["code"]), pivots)
+                    # A near code is no further from its own pivot than from the one that is nearest to the query.
+                    limits = np.minimum(reaches, distances.min(axis=1, keepdims=True) + radius) + radius
+                    askers, cells = np.nonzero(distances <= limits)
+                    yield chunk.take(askers).append_column("cell", pa.array(cells))
+
+        return coded_queries.select("vec_id", "code").mapInArrow(route, "vec_id long, code array<long>, cell long")
+
+    def retrieve(self, coded_queries: DataFrame, radius: int) -> DataFrame:
+        """Per ``query_id`` and visited cell: the other ``vec_ids`` within ``radius``, and the ``n_postings`` read."""
 
         def probe(queries: pa.Table, items: pa.Table) -> pa.Table:
-            return _probe_cell(queries, items, radius, bucket_bits, k)
+            if not len(queries) or not len(items):
+                return _RETRIEVED.empty_table()
+            tables, ids = SubstringTables(to_matrix(items["code"]), radius), items["vec_id"].to_numpy()
+            codes, found = to_matrix(queries["code"]), []
+            for query_id, code, buckets in zip(queries["vec_id"].to_numpy(), codes, tables.buckets(codes), strict=True):
+                rows, n_postings = tables.within_radius(code, buckets)
+                found.append((query_id, ids[rows][ids[rows] != query_id], n_postings))
+            return pa.table(list(zip(*found, strict=True)), schema=_RETRIEVED)
+
+        visits, entries = self._visits(coded_queries, radius), self.items.select("vec_id", "code", "cell")
+        *sides, keys = split_hot_keys(visits, entries, ["cell"], CELL_QUERIES, 2 * self.cell_codes)
+        visits, entries = (side.repartition(shuffle_width(side.sparkSession), *keys).groupBy(*keys) for side in sides)
+        return visits.cogroup(entries).applyInArrow(probe, "query_id long, vec_ids array<long>, n_postings long")
 
-        return _nearest(visits.cogroup(entries).applyInArrow(probe, "query_id long, vec_id long, score double"), k)
+    def best_within(self, coded_queries: DataFrame, radius: int) -> DataFrame:
+        """Each query's ``k`` best of all other items whose codes are within ``radius`` bits of its own."""
+        survivors = self.retrieve(coded_queries, radius).selectExpr("query_id", "explode(vec_ids) AS vec_id")
+        fetched = join_in_place(survivors, self.items.select("vec_id", "embedding"), "vec_id", coded_queries.count())
+        asked = Lookup(coded_queries.selectExpr("vec_id AS query_id", "embedding AS query"), "query_id")
+        score = "aggregate(zip_with(query, embedding, (a, b) -> double(a) * b), 0D, (total, item) -> total + item)"
+        return _nearest(asked.join(fetched).selectExpr("query_id", "vec_id", f"{score} AS score"), self.k)
 
     def search(self, queries: DataFrame) -> DataFrame:
         """``(query_id, rank, vec_id, score)`` for the ``k`` best found of each query, or all items if there are fewer.
@@ -229,13 +221,13 @@ class HashIndex:
         """
         waiting, n_waiting = checkpoint_with(self.coded_queries(queries), F.count("*"))
         rounds, radius = [], self.radius
-        while n_waiting and radius < CODE_BITS:
+        while n_waiting and radius < self.book.n_bits:
             found = checkpoint(self.best_within(waiting, radius))
             served = found.where(F.col("rank") == self.k).selectExpr("query_id AS served_id")
             rounds.append(found.join(served, F.expr("query_id = served_id"), "left_semi"))
             waiting = waiting.join(served, F.expr("vec_id = served_id"), "left_anti")
             waiting, n_waiting = checkpoint_with(waiting, F.count("*"))
-            radius += N_TABLES << len(rounds) - 1
+            radius += self.book.n_bits // WORD_BITS << len(rounds)
         if n_waiting or not rounds:
-            rounds.append(self.best_within(waiting, CODE_BITS))
+            rounds.append(self.best_within(waiting, self.book.n_bits))
         return reduce(DataFrame.unionByName, rounds).select("query_id", "rank", "vec_id", "score")
