@@ -2,13 +2,14 @@
 
 A page is parsed once, where it is read, and only its compressed outline is stored and shuffled. The pages of a host
 are dealt by layout into cohorts of a bounded size, so a host with a third of all pages spreads over the whole cluster
-and pages of a rare layout still meet. Every page is aligned with, and counts towards, the wrapper of its cohort.
+and pages of a rare layout still meet. Every page is aligned with the wrapper of its cohort. How many pages have a text
+in a place is added up over the whole host first, so all its cohorts agree on what is template.
 """
 
 import json
 import zlib
 from collections.abc import Iterator
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from photolocus.execution import checkpoint, shuffle_width, store
-from photolocus.llm.outlines import flatten, layout, outline, unflatten
+from photolocus.llm.outlines import Node, flatten, layout, outline, unflatten
+from photolocus.llm.site_counts import Count, count_hosts, marks
 from photolocus.llm.url_filter import host_and_path
 from photolocus.llm.wrappers import articles
 from photolocus.operators.joins import Lookup
@@ -25,6 +27,7 @@ from photolocus.operators.joins import Lookup
 COHORT_PAGES = 48
 
 _PACKED = pa.struct({"layout": pa.int64(), "outline": pa.binary()})
+_MARKS = pa.list_(pa.struct({"path": pa.int64(), "mark": pa.int64()}))
 _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
 
@@ -37,6 +40,14 @@ def _pack_outlines(pages: pa.Array) -> pa.Array:
     return pa.array(packed, _PACKED)
 
 
+def _unpack(packed: bytes) -> Node:
+    return unflatten(json.loads(zlib.decompress(packed)))
+
+
+def _list_marks(outlines: pa.Array) -> pa.Array:
+    return pa.array([list(marks(_unpack(packed.as_py()))) for packed in outlines], _MARKS)
+
+
 def _portions(cohort: Iterator[dict], cohort_pages: int) -> Iterator[list[dict]]:
     """Cut up a cohort that is far too large, without parting a rare layout or leaving a few pages on their own."""
     full, rest = [], []
@@ -52,23 +63,24 @@ def _portions(cohort: Iterator[dict], cohort_pages: int) -> Iterator[list[dict]]
 
 def _with_texts(rows: Iterator[dict], cohort_pages: int) -> Iterator[dict]:
     for _, cohort in groupby(rows, itemgetter("host", "cohort")):
+        site_counts = {}
+        while (row := next(cohort))["outline"] is None:
+            site_counts[row["mark"]] = Count(row["n_pages"], row["n_layout"])
         # Hashing leaves some cohorts larger than planned, and cannot part repeated rows.
-        for pages in _portions(cohort, cohort_pages):
+        for pages in _portions(chain([row], cohort), cohort_pages):
             distinct = list(dict.fromkeys(page["outline"] for page in pages))
-            nodes = [unflatten(json.loads(zlib.decompress(packed))) for packed in distinct]
-            texts = dict(zip(distinct, articles(nodes), strict=True))
+            texts = dict(zip(distinct, articles(list(map(_unpack, distinct)), site_counts), strict=True))
             yield from ({**page, "text": texts[page["outline"]]} for page in pages)
 
 
-def _with_cohorts(outlines: DataFrame, cohort_pages: int) -> DataFrame:
-    """Give each page a ``cohort`` within its host. A small host is one cohort.
+def _with_cohorts(outlines: DataFrame, layouts: DataFrame, cohort_pages: int) -> DataFrame:
+    """Give each page a ``cohort`` within its host. A small host is one cohort; any other ``is_dealt``.
 
     A layout with enough distinct pages for half a cohort has cohorts of its own. A rarer one may be a mere variant
     of the host's usual layout, so its pages join a cohort of that, all the same one unless they are much copied.
     """
     is_large, is_common = (2 * F.col(name) >= cohort_pages for name in ("n_pages", "n_distinct"))
-    counts = F.count("*").alias("n_pages"), F.count_distinct("digest").alias("n_distinct")
-    layouts = checkpoint(outlines.groupBy("host", "layout").agg(*counts).withColumn("is_common", is_common))
+    layouts = layouts.withColumn("is_common", is_common)
     n_sharing = F.expr("n_rare + if(usual.is_common, usual.n_pages, 0)")
     hosts = (
         layouts.groupBy("host")
@@ -92,7 +104,18 @@ def _with_cohorts(outlines: DataFrame, cohort_pages: int) -> DataFrame:
         .otherwise(F.pmod(lot, "n_shared"))
     )
     sized = large.join(Lookup.stored(hosts, "host").join(outlines, "left"), "left")
-    return sized.select("host", cohort.alias("cohort"), "layout", "page_id", "url", "outline")
+    is_dealt = F.expr("host <> '' AND n_shared IS NOT NULL AS is_dealt")
+    return sized.select(*outlines.columns, cohort.alias("cohort"), is_dealt)
+
+
+def _shared_counts(outlines: DataFrame, layouts: DataFrame, copies: DataFrame) -> DataFrame:
+    """What each cohort of a dealt host has to know of the others. The ``copies`` of a page count once."""
+    weighed = Lookup.stored(copies, "host", "digest").join(outlines.where("is_dealt"), "left")
+    held = F.inline(F.arrow_udf(_list_marks, from_arrow_type(_MARKS))("outline"))
+    return count_hosts(
+        weighed.select("host", "cohort", "layout", F.expr("1D / coalesce(count, 1) AS weight"), held),
+        layouts.where("n_distinct > 1").selectExpr("host", "layout", "n_distinct AS n_layout"),
+    )
 
 
 def extract_articles(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
@@ -107,7 +130,13 @@ def extract_articles(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Data
     packed = F.arrow_udf(_pack_outlines, from_arrow_type(_PACKED))("html").alias("packed")
     parsed = pages.select(F.col("page_id").cast("long"), "url", host, packed)
     stored = store(parsed.selectExpr("page_id", "url", "host", "packed.*", "xxhash64(packed.outline) AS digest"))
-    outlines = _with_cohorts(stored, cohort_pages)
+    sizes = F.count("*").alias("n_pages"), F.count_distinct("digest").alias("n_distinct")
+    layouts = checkpoint(stored.groupBy("host", "layout").agg(*sizes))
+    dealt = _with_cohorts(stored, layouts, cohort_pages)
+    counts = _shared_counts(dealt, layouts, stored.groupBy("host", "digest").count().where("count > 1"))
+    # Counts have no layout, so they sort ahead of their cohort's pages.
+    order = ["host", "cohort", "layout", "page_id", "url", "outline"]
+    outlines = dealt.select(order).unionByName(counts, allowMissingColumns=True)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
@@ -115,4 +144,4 @@ def extract_articles(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Data
             yield pa.RecordBatch.from_pylist(extracted, _TEXTS)
 
     cohorts = outlines.repartition(shuffle_width(pages.sparkSession), "host", "cohort")
-    return cohorts.sortWithinPartitions(outlines.columns).mapInArrow(extract, "page_id long, url string, text string")
+    return cohorts.sortWithinPartitions(order).mapInArrow(extract, "page_id long, url string, text string")

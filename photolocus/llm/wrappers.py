@@ -1,8 +1,9 @@
 """Inducing a site's wrapper from its own pages by simple tree matching (Yang), and reading their articles with it.
 
 Each page is aligned with the wrapper so far and merged into it, so every node of the wrapper, a slot, knows what
-all pages put there. Text that is the same on nearly all of them is template. The article is the container whose
-slots hold the most varying text, on average, so a short article is found where its longer neighbours are.
+all pages put there. Text that is the same on nearly all of them is template, by the counts of the whole site. The
+article is the container whose slots hold the most varying text, on average, so a short article is found where its
+longer neighbours are.
 
 A name that suggests furniture is one more piece of evidence, beside a slot's place, its prose and its links. Pages
 may nest to any depth, so the matching keeps its own stack: a step yields the step that it needs the result of.
@@ -11,16 +12,15 @@ may nest to any depth, so the matching keeps its own stack: a step yields the st
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Container, Generator, Iterator, Sequence
+from collections.abc import Callable, Container, Generator, Iterator, Mapping, Sequence
 from itertools import batched, pairwise, starmap
 from operator import itemgetter
 
 import numpy as np
 
 from photolocus.llm.outlines import HEADINGS, HINTED, NAMED, Node, descendants, flatten, unflatten
+from photolocus.llm.site_counts import CONSTANT_SHARE, ROOT_PATH, Count, count_pages, path_mark, text_mark
 
-# A text is template if this share of the pages with its slot have it there, and at least two.
-CONSTANT_SHARE = 0.8
 # It takes this many pages to tell template within an article from a passage that two articles share.
 MIN_PAGES_WITHIN_ARTICLE = 5
 # Template text counts this much towards being the article, which decides among pages that are all alike.
@@ -50,6 +50,9 @@ class Slot:
         self.children, self.n_pages, self.texts, self.n_chars, self.n_linked = [], 0, Counter(), 0, 0
         self.suspect = self if NAMED in label or HINTED in label else parent and parent.suspect
         self.is_marked = self.tag in ("article", "main") or bool(parent and parent.is_marked)
+        self.path = path_mark(label, parent.path) if parent else ROOT_PATH
+        self.site_counts: Mapping[int, Count] = parent.site_counts if parent else {}
+        self.shares_path = False
 
     def suspects(self) -> Iterator["Slot"]:
         slot = self.suspect
@@ -63,8 +66,15 @@ class Slot:
             yield slot
             slot = slot.parent
 
+    def is_on_most(self, text: str, among: "Slot", at_least: int = 2) -> bool:
+        """Whether nearly all the site's pages that have the path of ``among`` have ``text`` on this slot's path."""
+        count = self.site_counts.get(text_mark(text, self.path), Count())
+        return count.is_constant(self.site_counts.get(among.path, Count()).n_pages, at_least)
+
     def is_constant(self, text: str) -> bool:
-        return self.texts[text] >= max(2, CONSTANT_SHARE * self.n_pages)
+        """Where several slots have one path, only the alignment can tell that one of them never varies."""
+        in_slot = self.shares_path and self.texts[text] >= max(2, CONSTANT_SHARE * self.n_pages)
+        return in_slot or self.is_on_most(text, self)
 
     def is_title(self) -> bool:
         return self.tag == "h1" and not any(map(self.is_constant, self.texts))
@@ -290,8 +300,7 @@ def _article(placed: list[tuple[Slot, str]], weights: dict[Slot, float]) -> list
     strays = {suspect for suspect in suspects if not _reads_as_article(suspect)}
     blocks = [(slot, text) for slot, text in blocks if not slot.is_menu() and strays.isdisjoint(slot.suspects())]
 
-    n_constant = max(MIN_PAGES_WITHIN_ARTICLE, CONSTANT_SHARE * region.n_pages)
-    varying = [(slot, text) for slot, text in blocks if slot.texts[text] < n_constant]
+    varying = [(slot, text) for slot, text in blocks if not slot.is_on_most(text, region, MIN_PAGES_WITHIN_ARTICLE)]
     # Pages with one title and mostly the same running text are copies of an article, not fillings of a template.
     running = max((slot for slot, _ in blocks), key=weights.get, default=None)
     n_running, n_varying = (sum(len(text) for slot, text in some if slot is running) for some in (blocks, varying))
@@ -299,10 +308,17 @@ def _article(placed: list[tuple[Slot, str]], weights: dict[Slot, float]) -> list
     return [text for _, text in (blocks if is_copy else _with_leads(blocks, set(varying)))]
 
 
-def articles(pages: Sequence[Node]) -> list[str]:
-    """The main text of each of some distinct pages of one site, with an empty line between blocks."""
+def articles(pages: Sequence[Node], site_counts: Mapping[int, Count] | None = None) -> list[str]:
+    """The main text of each of some distinct pages of one site, with an empty line between blocks.
+
+    Without ``site_counts``, the pages are taken to be the whole site.
+    """
     wrapper, placements = Slot("body", None), [[] for _ in pages]
+    wrapper.site_counts = site_counts or count_pages(pages)
     for page, placed in zip(pages, placements, strict=True):
         _merge(wrapper, page, match(wrapper.children, page.children)[1], placed)
+    n_slots = Counter(slot.path for slot in descendants(wrapper))
+    for slot in descendants(wrapper):
+        slot.shares_path = n_slots[slot.path] > 1
     weights = _weights({slot for placed in placements for slot, _ in placed})
     return ["\n\n".join(_article(placed, weights)) for placed in placements]

@@ -15,6 +15,7 @@ from photolocus.llm.html_extraction import extract_articles
 from photolocus.llm.outlines import outline
 from photolocus.llm.wrappers import articles
 from tests.llm.corpus import frame, in_order, prose, sample_dir, sample_rows
+from tests.support import side_by_side
 
 PAGES = "page_id long, url string, html string"
 
@@ -183,6 +184,31 @@ def test_hosts_are_split_into_cohorts_and_odd_rows_get_a_text(spark):
     assert extract_articles(frame(spark, [], PAGES)).count() == 0
 
 
+def test_a_text_depends_neither_on_page_ids_nor_on_the_size_of_cohorts(spark):
+    def lines(no: int) -> list[str]:
+        return blocks(no) + ["On 79 of 100 pages."] * (no < 79)
+
+    def page(no: int) -> str:
+        extra = lines(no)[len(blocks(no)) :] + ["On 80 of 100 pages."] * (no >= 20)
+        return unmarked_page(no).replace("Thanks for", "<p>".join([*extra, "Thanks for"]))
+
+    def texts(case: tuple[int, int]) -> list[tuple]:
+        cohort_pages, stride = case
+        rows = [(place * stride, f"http://big.example/{no}", page(no)) for place, no in enumerate(numbers)]
+        return in_order(extract_articles(frame(spark, rows, PAGES), cohort_pages).select("url", "text"))
+
+    numbers = [*range(100), *[0] * 50]
+    expected = in_order((f"http://big.example/{no}", "\n\n".join(lines(no))) for no in numbers)
+    for case, found in side_by_side(texts, [(3, 1), (12, 1), (12, 7), (500, 1)]).items():
+        assert found.result() == expected, case
+
+
+def test_a_layout_has_a_template_of_its_own_on_paths_that_it_shares_with_others():
+    closing = {True: "<p>Enjoy your meal.</article><div class=recipe><p>Serves four.</div>", False: "</article>"}
+    pages = [f"<article><h1>Title {no}</h1><p>{prose(30, seed=no)}{closing[no < 6]}" for no in range(30)]
+    assert extracted(*pages) == [f"Title {no}\n\n{prose(30, seed=no)}" for no in range(30)]
+
+
 def test_rare_layouts_of_a_large_host_are_read_with_their_like(spark):
     forms = ["<div class=gallery>{}</div>"] * 40 + ["<div class=recipe>{}</div>"] * 8
     forms += ["{}<div class=once><a href=x>More</a></div>"] + ["{}"] * 1951
