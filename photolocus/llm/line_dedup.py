@@ -8,28 +8,31 @@ them gets its result.
 1. Verbatim repeats are settled by an aggregate, so a line enters the join once however often it occurs.
 2. Words are ordered by rarity, and only each line's rarest ones, its prefix, are posted.
 3. Postings of a word pair up if they pass the length, positional and bitmap filters. A semi-join drops the
-   many that have no such partner, without emitting a pair.
+   many that have no such partner, without emitting a pair. A word with over 10,000 postings skips it and is
+   joined in slices, so no task compares more than a fixed number of pairs of any word.
 4. Each line is verified against the earliest holder of its words, which settles a crowd of near copies in
    linear time. Only the lines still left are paired with all earlier candidates.
 
 Texts are read again wherever they are needed; only the lines under verification are shuffled as text.
 """
 
+import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from photolocus.execution import checkpoint, store
 from photolocus.llm.tables import DOCUMENT_KEY, keyed
-from photolocus.operators.joins import Lookup, salted_join, slice_rows
+from photolocus.operators.joins import SLICE_PAIRS, Lookup, salted_join, slice_rows
 
 THRESHOLD = 0.8
 # Words are counted in this many hash buckets, a power of two. Their order steers the work, never the result.
 RARITY_BUCKETS = 1 << 18
 # A line needs the second half of its bitmap only if it has more words than this.
 WIDE_BITMAP_WORDS = 72
-# A token is a word's level of frequency, followed by this many bits of its hash.
+# A token is a word's level of frequency, followed by this many bits of its hash, which include those of its bucket.
 _HASH_BITS = 25
 
 
@@ -104,7 +107,7 @@ def _signatures(texts: DataFrame, filters: _Filters, n_buckets: int) -> DataFram
     lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # A lambda may not hold a subquery, but it may name a column that Catalyst then replaces by one.
     lines = lines.where("trim(line) <> ''").withColumn("rarity", _rarity_table(texts, n_buckets))
-    token = f"coalesce(rarity[hash(word) & {n_buckets - 1}] | shiftrightunsigned(hash(word), {32 - _HASH_BITS}), 0)"
+    token = f"coalesce(rarity[hash(word) & {n_buckets - 1}] | (hash(word) & {(1 << _HASH_BITS) - 1}), 0)"
     ordered = lines.select(
         F.struct(*DOCUMENT_KEY, "line_no").alias("place"),
         F.expr("unhex(left(sha2(line, 256), 32)) AS digest"),
@@ -129,14 +132,25 @@ def _postings(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("line_id", "size", "bitmap", "half_bitmap", "posexplode(prefix) AS (position, token)")
 
 
+def _split_crowded(lines: DataFrame) -> list[DataFrame]:
+    """The postings of the tokens whose pairs one task can compare, followed by those of the others if there are any."""
+    most = min(slice_rows(lines.sparkSession), math.isqrt(SLICE_PAIRS))
+    # A token has no more postings than its bucket has words, so only the frequent levels need counting.
+    first_frequent = F.shiftleft(_level(F.lit(most)), _HASH_BITS)
+    frequent = _postings(lines.where(F.array_max("prefix") >= first_frequent)).where(F.col("token") >= first_frequent)
+    crowded = Lookup.stored(frequent.groupBy("token").count().where(F.col("count") > most).select("token"), "token")
+    if not crowded.n_bytes:
+        return [_postings(lines)]
+    return [crowded.join(_postings(lines), "left_anti"), crowded.join(frequent, "left_semi")]
+
+
 def _contested_postings(lines: DataFrame, filters: _Filters) -> DataFrame:
-    """The postings that may have a partner. Those of a word too frequent for one task are all taken to."""
-    first_hot = F.shiftleft(_level(F.lit(slice_rows(lines.sparkSession))), _HASH_BITS)
-    one, other = (_postings(lines).where(F.col("token") < first_hot).alias(side) for side in ("one", "other"))
+    """The postings that may have a partner. Those of a crowded token are all taken to, and later meet in slices."""
+    quiet, *crowded = _split_crowded(lines)
     # Without the coalesce, Catalyst infers other null checks for each side, and they no longer share a shuffle.
     is_partner = f"coalesce({filters.may_match('one.', 'other.')} AND one.line_id <> other.line_id, false)"
-    hot = _postings(lines.where(F.array_max("prefix") >= first_hot)).where(F.col("token") >= first_hot)
-    return one.join(other, F.expr(f"one.token = other.token AND {is_partner}"), "left_semi").union(hot)
+    on = F.expr(f"one.token = other.token AND {is_partner}")
+    return reduce(DataFrame.unionByName, crowded, quiet.alias("one").join(quiet.alias("other"), on, "left_semi"))
 
 
 def _repeats(lines: DataFrame) -> DataFrame:

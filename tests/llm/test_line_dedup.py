@@ -6,6 +6,7 @@ from fractions import Fraction
 import pytest
 
 from photolocus.llm import jobs, line_dedup
+from photolocus.operators.joins import SLICE_PAIRS
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order, prose, sample_dir, sample_rows
 from tests.support import physical_plan, side_by_side
 
@@ -68,6 +69,15 @@ def test_edited_lines_and_odd_rows_equal_brute_force(reports, case):
     assert reports[case].result() == in_order(brute_force(*CASES[case]))
 
 
+def test_no_word_with_more_pairs_than_a_slice_enters_the_unsliced_join(spark):
+    # Both words have the level of 10,000 occurrences, and the second has one posting too many.
+    full, crowded = 18 << 25, (18 << 25) + 1
+    prefix = f"array(if(id < 10000, {full}, {crowded})) AS prefix"
+    lines = spark.range(20_001).selectExpr("id AS line_id", "1 AS size", "0L AS bitmap", "0L AS half_bitmap", prefix)
+    unsliced, sliced = (in_order(side.groupBy("token").count()) for side in line_dedup._split_crowded(lines))
+    assert (unsliced, sliced) == ([(full, 10_000)], [(crowded, 10_001)]) and 10_000**2 <= SLICE_PAIRS
+
+
 def test_the_result_is_the_same_when_words_are_hot_and_nothing_is_broadcast(spark, nothing_fits):
     rows = edited_lines(40) + [(100 + no, f"{prose(30, seed=9)} copy{no}\nshared footer") for no in range(60)]
     assert in_order(line_dedup.line_report(documents(spark, rows), 0.8, BUCKETS)) == in_order(brute_force(rows))
