@@ -99,9 +99,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL. No URL has been reviewed, so seed words label those that no rule fits."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return url_filter.judge_urls(pages, url_filter.rule_table(spark, URL_RULES), url_filter.has_seed_word(F.col("url")))
+    """Allow or block every page's URL. The tree learns from the rules, and elsewhere from which pages are junk."""
+    pages, rules = read_table(spark, data_dir, "pages"), url_filter.rule_table(spark, URL_RULES)
+    return url_filter.judge_urls(pages, rules, url_filter.is_junk_page(F.col("html")))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from photolocus.execution import checkpoint, checkpoint_with
 from photolocus.operators.joins import Lookup
 
-# Words for gambling, pornography, drug selling and piracy, from which weak labels are made.
-SEED_WORDS = (
-    *("bets", "betting", "casino", "poker", "slots"),
-    *("adult", "escort", "porn", "xxx"),
-    *("cialis", "pills", "viagra"),
-    *("keygen", "warez"),
+# A page is junk if its own text has fewer letters than this, or if less than this share of it is letters.
+MIN_LETTERS, MIN_LETTER_SHARE = 100, 0.6
+
+# Comments, elements that hold none of a page's own text, tags and character references.
+_NOT_OWN_TEXT = (
+    r"(?is)<!--.*?(?:-->|\z)"
+    r"|<(a|aside|footer|nav|script|style|title)(?=[\s>]).*?(?:</\1\s*+>|\z)"
+    r"|<[^<>]*+>|&#?\w++;"
 )
-
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _HEX_ID = r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}"
 _COUNTS = ["n_urls", "n_labelled", "n_bad"]
@@ -46,8 +47,18 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return _lower_ascii(host).alias("host"), path.alias("path")
 
 
-def has_seed_word(url: Column, words: Sequence[str] = SEED_WORDS) -> Column:
-    """A weak label for URLs that nobody has reviewed. The tree then overrules stray hits and stray misses."""
+def is_junk_page(html: Column, min_letters: int = MIN_LETTERS, min_letter_share: float = MIN_LETTER_SHARE) -> Column:
+    """A weak label from what a URL leads to: next to no text outside of links and furniture, or mostly symbols.
+
+    A null page was not fetched and gives no label; an empty one is junk. Pages of any length are read whole.
+    """
+    text = F.regexp_replace(html, _NOT_OWN_TEXT, "")
+    n_letters, n_visible = (F.length(F.regexp_replace(text, others, "")) for others in (r"[^\p{L}\p{M}]+", r"\s+"))
+    return n_letters < F.greatest(F.lit(min_letters), min_letter_share * n_visible)
+
+
+def has_seed_word(url: Column, words: Sequence[str]) -> Column:
+    """A weak label from a list of unwanted ``words``. The tree then overrules stray hits and stray misses."""
     return F.arrays_overlap(F.split(F.lower(url), "[^a-z]+"), F.lit(list(words)))
 
 
@@ -171,10 +182,15 @@ class TemplateTree:
         return Lookup.stored(templates, "host", "template").join(shapes.select("host", "segments", "template"))
 
 
-def _judged(pages: DataFrame, rules: DataFrame, bad: Column | None, tree: TemplateTree) -> DataFrame:
+def _labelled(pages: DataFrame, rules: DataFrame, bad: Column | None, tree: TemplateTree, *kept: Column) -> DataFrame:
+    """Each URL's parts, rule and label, with the ``kept`` columns as ``page``."""
     label = F.lit(bad).cast("boolean").alias("label")
-    urls = _with_rules(pages.select(F.struct("*").alias("page"), *host_and_path(F.col("url")), label), rules)
-    urls = urls.withColumns({"segments": tree.segments("path"), "bad": F.coalesce("blocks", "label")})
+    urls = _with_rules(pages.select(F.struct(*kept).alias("page"), *host_and_path(F.col("url")), label), rules)
+    return urls.withColumns({"segments": tree.segments("path"), "bad": F.coalesce("blocks", "label")})
+
+
+def _judged(pages: DataFrame, rules: DataFrame, bad: Column | None, tree: TemplateTree, kept: str) -> DataFrame:
+    urls = _labelled(pages, rules, bad, tree, F.col(kept))
     judged = Lookup.stored(tree.fit(urls), "host", "segments").join(urls)
     return judged.withColumn("verdict", F.expr("if(coalesce(blocks, rejected), 'block', 'allow')"))
 
@@ -190,7 +206,7 @@ def judge_urls(
     over ``pages`` that is null for a URL without a label. A null URL has an empty host and path. Other columns
     are left out, and an empty table gives an empty result.
     """
-    return _judged(pages, rules, bad, tree).select(
+    return _judged(pages, rules, bad, tree, "page_id").select(
         "page.page_id", "host", "path", "rule", "verdict", "template", "purity"
     )
 
@@ -199,4 +215,17 @@ def keep_allowed(
     pages: DataFrame, rules: DataFrame, bad: Column | None = None, tree: TemplateTree = TemplateTree()
 ) -> DataFrame:
     """The rows that :func:`judge_urls` allows, with all their columns, whatever those are called."""
-    return _judged(pages, rules, bad, tree).where("verdict = 'allow'").select("page.*")
+    return _judged(pages, rules, bad, tree, "*").where("verdict = 'allow'").select("page.*")
+
+
+def held_out_counts(
+    pages: DataFrame, rules: DataFrame, bad: Column | None, held_out: Column, tree: TemplateTree = TemplateTree()
+) -> DataFrame:
+    """How well the tree alone predicts labels that it has not seen, as ``(by_rule, bad, rejected, n_urls)``.
+
+    The ``held_out`` pages give it their paths, but neither their rule's verdict nor their label.
+    """
+    urls = _labelled(pages, rules, bad, tree, held_out.alias("held_out"))
+    templates = tree.fit(urls.withColumn("bad", F.expr("if(page.held_out, NULL, bad)")))
+    judged = Lookup.stored(templates, "host", "segments").join(urls.where("page.held_out AND bad IS NOT NULL"))
+    return judged.groupBy(F.expr("rule IS NOT NULL AS by_rule"), "bad", "rejected").agg(F.count("*").alias("n_urls"))

@@ -1,15 +1,17 @@
-"""URL rules and path templates, by hand. All addresses are made up."""
+"""URL rules and path templates, by hand and against plain Python. All addresses are made up."""
 
-from urllib.parse import urlsplit
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from photolocus.llm import jobs, url_filter
+from tests.llm import plain_url_filter
 from tests.llm.corpus import frame, in_order, sample_dir, sample_rows
 from tests.support import physical_plan
 
 PAGES = "page_id long, url string, is_bad boolean"
+ARTICLE = "The river rose by 2 metres overnight. " * 8
 
 
 def name(no: int) -> str:
@@ -73,24 +75,56 @@ def test_the_tree_overrules_stray_seed_words_and_a_rule_overrules_the_tree(spark
     spam = [f"http://a.org/{name(no)}{'-casino' if no else ''}" for no in range(60)]
     allowed = ["http://a.org/fr/casino", "http://b.org/casino-closes", *[f"http://b.org/{name(no)}" for no in range(9)]]
     pages = frame(spark, [(1, url, None) for url in spam + allowed], PAGES)
-    kept = url_filter.keep_allowed(pages, rules, url_filter.has_seed_word(F.col("url")))
+    kept = url_filter.keep_allowed(pages, rules, url_filter.has_seed_word(F.col("url"), ["casino"]))
     assert in_order(kept) == in_order(pages.where(F.col("url").isin(allowed)))
 
 
+def assert_as_in_plain_python(judged, pages: list[tuple]) -> None:
+    found, expected = sorted(judged.collect()), plain_url_filter.judge(pages, jobs.URL_RULES)
+    assert [row[:-1] for row in found] == [row[:-1] for row in expected]
+    assert [row.purity for row in found] == pytest.approx([row[-1] for row in expected])
+
+
 def test_the_job_judges_every_page_without_running_python(spark):
-    judged = jobs.url_verdicts(spark, sample_dir())
-    assert in_order(judged.select("page_id")) == in_order(sample_rows("pages", "page_id"))
+    judged = jobs.url_verdicts(spark, sample_dir("sf0.1"))
     assert "Python" not in physical_plan(judged)
-    urls = dict(sample_rows("pages", "page_id", "url"))
-    for row in judged.collect():
-        _, host, path, _, _ = urlsplit(urls[row.page_id])
-        fitting = [
-            (len(domain + prefix), domain + prefix, verdict)
-            for verdict, domain, prefix in jobs.URL_RULES
-            if f".{host.lower()}".endswith(f".{domain}") and path.startswith(prefix)
-        ]
-        _, rule, verdict = max(fitting, default=(0, None, "block" if row.purity >= 0.8 else "allow"))
-        assert row[1:5] == (host.lower(), path, rule, verdict)
+    pages = sample_rows("pages", "page_id", "url", "html", scale="sf0.1")
+    assert_as_in_plain_python(judged, [(no, url, plain_url_filter.is_junk(html)) for no, url, html in pages])
+
+
+def test_random_sites_get_the_templates_and_verdicts_of_a_plain_tree(spark, rules):
+    rng, pages = random.Random(1), []
+    for no in range(4000):
+        host = rng.choices(["big.io", "a.example.com", "b.org", "c.net", f"{name(no % 40)}.io"], [8, 3, 3, 1, 1])[0]
+        words = ["de", "fr", "shop", "news", name(rng.randrange(300)), f"item{no}"]
+        segments = rng.choices(words, k=rng.randrange(5))
+        bad_share = random.Random(repr([host, *segments[:2]])).choice([0, 0.1, 0.5, 0.95, 1])
+        pages.append((no, f"http://{host}/{'/'.join(segments)}", rng.random() < bad_share if no % 4 else None))
+    judged = url_filter.judge_urls(frame(spark, pages, PAGES), rules, F.col("is_bad"))
+    assert_as_in_plain_python(judged, pages)
+    assert judged.where("rule IS NULL AND verdict = 'block'").count() > 100
+
+
+def test_junk_is_told_by_a_page_s_own_text(spark):
+    text = ARTICLE
+    junk = ["", f"<a href=x>{text}</a>", f"<script>{text}", f"<!--{text}-->", text + "#1" * 300, "<" * 200_000]
+    sound = [text, f"<article><nav>x</nav><p>{text}", "<br>" * 200_000 + text, "नमस्ते " * 30]
+    cases = [(None, None), *[(html, True) for html in junk], *[(html, False) for html in sound]]
+    pages = frame(spark, cases, "html string, expected boolean")
+    assert pages.where(~url_filter.is_junk_page(F.col("html")).eqNullSafe(F.col("expected"))).count() == 0
+
+
+def test_content_and_not_wording_decides_and_carries_over_to_unseen_pages(spark, rules):
+    sections = {"college.edu/adult-education": False, "college.edu/calendar": True, "tiny.io/tables": True}
+    rows = [
+        (no, f"http://{section}/{no}", "<a>next</a>" if is_junk != (no == 7) else ARTICLE)
+        for section, is_junk in sections.items()
+        for no in range(50)
+    ]
+    pages, bad = frame(spark, rows, "page_id long, url string, html string"), url_filter.is_junk_page(F.col("html"))
+    assert in_order(url_filter.keep_allowed(pages, rules, bad)) == in_order(pages.where("contains(url, 'adult')"))
+    counts = url_filter.held_out_counts(pages, rules, bad, F.col("page_id") % 5 == 0)
+    assert in_order(counts) == [(False, False, False, 10), (False, True, True, 20)]
 
 
 def test_empty_tables_give_no_rows(spark, rules):
