@@ -153,3 +153,11 @@ def test_paths_are_told_apart_at_any_depth(spark, rules):
     judged = sorted(url_filter.judge_urls(pages, rules, F.col("is_bad")).collect())
     assert sum(row.verdict == "block" for row in judged) == 60
     assert [(row.template, row.verdict) for row in judged] == [case[1:] for case in cases]
+
+
+def test_of_held_out_sample_pages_the_tree_rejects_no_good_one_and_two_fifths_of_the_bad(spark, rules):
+    pages = spark.read.parquet(f"{sample_dir('sf0.1')}/pages.parquet")
+    held_out = F.crc32(F.col("page_id").cast("string")) % 5 == 0
+    counts = url_filter.held_out_counts(pages, rules, url_filter.is_junk_page(F.col("html")), held_out).collect()
+    assert [row for row in counts if row.rejected] == [(True, True, True, 42)]
+    assert sum(row.n_urls for row in counts if row.bad) == 105
