@@ -181,3 +181,52 @@ def test_approximate_tag_neighbours_report_true_cosines_and_points(result_of, da
     LEFT JOIN (SELECT photo_id, max(true_cosine) AS best FROM pairs GROUP BY photo_id) USING (photo_id)
     LEFT JOIN documents d ON d.photo_id = neighbour_id"""
     assert tuples(sql_rows(data_dir, statement, found=result_of(approx_tag_neighbours))) == [(True,) * 4]
+
+
+def test_queries_of_common_terms_do_not_shuffle_the_bands_that_they_test(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    random, found = np.random.default_rng(13), []
+    documents, queries = ((random.random((n, 25)) < 0.25) * random.uniform(1, 2, (n, 25)) for n in (4000, 200))
+    index = SparseIndex(postings(spark, documents, documents))
+    index.build()
+    asked = postings(spark, queries, documents)
+    n_bytes = shuffled_bytes(spark, lambda: found.append(index.nearest(asked).toArrow()), tmp_path / "searching")
+    distances = np.square(unit(queries)[:, None] - unit(documents)).sum(axis=2)
+    assert_same_rows(found[0], nearest_by_brute_force(distances, 1, "photo_id"))
+    assert n_bytes < 1000 * np.count_nonzero(queries)
+
+
+def test_a_query_of_hundreds_of_terms_is_measured_against_few_documents(spark, monkeypatch):
+    random, measured, measure = np.random.default_rng(14), [], SparseIndex._measure
+    documents = (random.random((2000, 400)) < 0.01) * random.uniform(1, 2, (2000, 400))
+    queries = random.uniform(1, 2, (2, 400))
+
+    def counting(index, pairs, *others):
+        measured.append(pairs.count())
+        return measure(index, pairs, *others)
+
+    monkeypatch.setattr(SparseIndex, "_measure", counting)
+    found = SparseIndex(postings(spark, documents, documents)).nearest_sharing(postings(spark, queries, documents))
+    assert_same_rows(found, nearest_by_brute_force(2 - 2 * unit(queries) @ unit(documents).T, 1, "photo_id"))
+    assert sum(measured) <= 5 * len(queries)
+
+
+@pytest.mark.parametrize(("metric", "power"), [(SQUARED_EUCLIDEAN, 2), (MANHATTAN, 1)], ids=["euclidean", "manhattan"])
+def test_documents_that_are_equal_in_single_precision_are_told_apart(spark, metric, power):
+    documents, queries = np.column_stack([1 + 1e-8 * np.arange(30), np.ones(30)]), np.array([[3.0, 1], [1, 3]])
+    found = SparseIndex(postings(spark, documents, documents), 2, metric).nearest(postings(spark, queries, documents))
+    distances = (np.abs(unit(queries)[:, None] - unit(documents)) ** power).sum(axis=2)
+    assert_same_rows(found, nearest_by_brute_force(distances, 2, "photo_id"))
+
+
+def test_long_vectors_do_not_travel_once_per_pair(spark, configure, monkeypatch, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    monkeypatch.setattr(sparse_neighbours, "CELL_PAIRS", 5000)
+    random, found = np.random.default_rng(15), []
+    documents, queries = ((random.random((n, 1500)) < 0.04) * random.uniform(1, 2, (n, 1500)) for n in (300, 50))
+    index = SparseIndex(postings(spark, documents, documents))
+    index.build()
+    asked = postings(spark, queries, documents)
+    n_bytes = shuffled_bytes(spark, lambda: found.append(index.nearest_sharing(asked).toArrow()), tmp_path / "log")
+    assert_same_rows(found[0], nearest_by_brute_force(2 - 2 * unit(queries) @ unit(documents).T, 1, "photo_id"))
+    assert n_bytes < 6 * len(queries) * np.count_nonzero(documents)
