@@ -28,6 +28,9 @@ _LARGE_VALUES = {
     "parquet.page.size.row.check.min": "1",
     "parquet.block.row.count.limit": "8",
     "parquet.enable.dictionary": "false",
+    # Until a file is closed, its writer keeps a record of each row group, by default with its least and greatest value.
+    "parquet.column.statistics.enabled#tensor": "false",
+    "maxRecordsPerFile": "4096",
 }
 
 

@@ -3,6 +3,8 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from photolocus.operators.images import image_tensors, restore_pixels
@@ -65,3 +67,17 @@ def test_exports_from_stored_pictures_equal_those_from_the_downloads(spark, resu
     assert len(lines) == 3 * len(direct) == 3 * read_sequence_files(spark, [f"{out}/pictures"]).count()
     n_failed = downloads.count() - len(direct)
     assert written_records(out / "counts") == [{"n_succeeded": str(len(direct)), "n_failed": str(n_failed)}]
+
+
+@pytest.mark.parametrize(
+    "job", [images.channels_last_tensors, images.image_tensors, images.restore_images_from_tensors]
+)
+def test_a_writer_keeps_no_tensors_as_statistics_of_its_row_groups(spark, tmp_path, job):
+    pictures = [write_png(np.full((2, 2, 3), shade, np.uint8)) for shade in range(40)]
+    downloads = pa.table({"image_id": range(40), "photo_id": range(40), "image_bytes": pictures})
+    pq.write_table(downloads, tmp_path / "photo_images.parquet")
+    assert job(spark, str(tmp_path), str(tmp_path)).count() == 40
+    files = [pq.read_metadata(part) for part in (tmp_path / job.__name__).rglob("part-*.parquet")]
+    chunks = [column for file in files for group in file.to_dict()["row_groups"] for column in group["columns"]]
+    statistics = [chunk["statistics"] for chunk in chunks if chunk["path_in_schema"] == "tensor"]
+    assert len(statistics) >= 5 and not any(kept and kept["has_min_max"] for kept in statistics)
