@@ -1,16 +1,19 @@
 """Placing photos in the map region, such as a cluster or a quadtree cell, whose pooled tags are nearest."""
 
+import math
 from dataclasses import dataclass
 from functools import cached_property, partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from photolocus.execution import checkpoint, together
+from photolocus.execution import checkpoint, checkpoint_with, core_count, shuffle_width, store, together
 from photolocus.functions.geo import AS_PREDICTION, POINT
 from photolocus.functions.numbers import DISTANCE_DECIMALS
 from photolocus.functions.terms import smoothed_idf
+from photolocus.kernels.cosines import nearest_by_cosine
 from photolocus.operators.joins import Lookup
 from photolocus.operators.ranking import number_rows
 from photolocus.operators.tfidf import (
@@ -21,11 +24,20 @@ from photolocus.operators.tfidf import (
     weigh_pooled,
 )
 
+# A task compares about this many postings of photos with as many of regions, or fewer if cores would stay idle.
+MIN_CELL_POSTINGS, CELL_POSTINGS = 50_000, 2_000_000
+
 # A distance and a region number are packed into one integer, whose minimum Spark finds without sorting.
 _NUMBER_BITS = 32
 _DISTANCE_UNITS = 10**DISTANCE_DECIMALS
 
 
+def _nearest_in_cell(photos: pa.Table, regions: pa.Table) -> pa.Table:
+    photo_ids, region_nos, distances = nearest_by_cosine(photos, regions, _DISTANCE_UNITS)
+    nearest = (distances << _NUMBER_BITS) + region_nos
+    return pa.table({"photo_id": pa.array(photo_ids, photos["id"].type), "nearest": nearest})
+
+
 @dataclass
 class RegionModel:
     """One TF-IDF vector per region, as three tables that are joined to and never collected.
@@ -42,7 +54,7 @@ class RegionModel:
     @classmethod
     def fit(cls, photos: DataFrame, points: DataFrame, key: str) -> "RegionModel":
         """Pool the tags of the photos that share a ``key``. Terms are counted; no long text is ever built."""
-        counts = checkpoint(bag_of_words(photos, key))
+        counts = store(bag_of_words(photos, key))
         worded = points.select(key, *POINT).join(counts.select(key).distinct(), key)
         n_regions, regions, terms = together(
             photos.sparkSession,
@@ -65,7 +77,7 @@ class RegionModel:
             self.regions.count,
             partial(Lookup, self.regions.withColumnsRenamed(AS_PREDICTION), "region_no"),
             partial(Lookup, self.terms, "term"),
-            partial(Lookup, self.weights, "term"),
+            lambda: self.weights.selectExpr("coalesce(sum(size(holders)), 0)").first()[0],
         )
 
     def place(self, photos: DataFrame) -> DataFrame:
@@ -88,22 +100,45 @@ class RegionModel:
         postings = weigh_photos(photos, terms, smoothed_idf("doc_freq", n_regions))
         return self._attach_nearest(photos, postings.where("weight IS NOT NULL"))
 
-    def _attach_nearest(self, photos: DataFrame, postings: DataFrame) -> DataFrame:
-        """A term brings in at most one row per region, so the work grows in step with the photos."""
-        _, points, _, weights = self._measured
+    def _nearest_by_slab(self, postings: DataFrame, n_postings: int) -> DataFrame:
+        """Each photo's ``nearest`` region in each slab of regions that shares a term with it.
 
-        def packed(distance: str, region_no: str) -> str:
-            return f"shiftleft(bigint(rint(({distance}) * {_DISTANCE_UNITS})), {_NUMBER_BITS}) + {region_no}"
+        Photos are dealt into chunks and regions into slabs, both of bounded size, and each chunk meets each slab in a
+        task of its own. A region's weight travels only to the chunks that use its term, and the pairs of a photo and
+        a region never become rows.
+        """
+        spark, n_weights = postings.sparkSession, self._measured[-1]
+        n_chunks = max(math.ceil(n_postings / CELL_POSTINGS), 1)
+        n_busy = min(math.ceil(core_count(spark) / n_chunks), n_weights // MIN_CELL_POSTINGS)
+        n_slabs = max(math.ceil(n_weights / CELL_POSTINGS), n_busy, 1)
+        chunks = postings.where("weight IS NOT NULL").selectExpr("*", f"pmod(hash(photo_id), {n_chunks}) AS chunk")
+        photos = chunks.selectExpr(
+            f"explode(sequence(chunk * {n_slabs}L, (chunk + 1) * {n_slabs}L - 1)) AS cell",
+            "photo_id AS id",
+            "term",
+            "weight",
+        )
+        regions = (
+            self.weights.join(chunks.select("term", "chunk").distinct(), "term")
+            .selectExpr("chunk", "term", "inline(holders)")
+            .selectExpr(f"chunk * {n_slabs}L + region_no % {n_slabs}", "region_no", "term", "region_weight")
+            .toDF(*photos.columns)
+        )
+        photos, regions = (side.repartition(shuffle_width(spark), "cell").groupBy("cell") for side in (photos, regions))
+        id_type = postings.schema["photo_id"].dataType.simpleString()
+        return photos.cogroup(regions).applyInArrow(_nearest_in_cell, f"photo_id {id_type}, nearest long")
 
+    def _attach_nearest(self, photos: DataFrame, postings: DataFrame) -> DataFrame:
+        """Add the nearest region to each photo that is among the ``postings``."""
+        _, points, _, _ = self._measured
+        postings, n_postings = checkpoint_with(postings.select("photo_id", "term", "weight"), F.count("weight"))
         # All regions without a shared term tie: at 2 from a unit vector, and at 1 from an empty one.
-        unrelated = packed("if(count(cosine) > 0, 2D, 1D)", "0")
+        unrelated = f"shiftleft(if(count(nearest) > 0, 2L, 1L) * {_DISTANCE_UNITS}, {_NUMBER_BITS})"
         nearest = (
-            weights.join(postings.select("photo_id", "term", "weight"), "left", partitioned_by="photo_id")
-            .selectExpr("photo_id", "weight", "inline_outer(holders)")
-            .groupBy("photo_id", "region_no")
-            .agg(F.expr("sum(weight * region_weight) AS cosine"))
+            self._nearest_by_slab(postings, n_postings)
+            .unionByName(postings.select("photo_id"), allowMissingColumns=True)
             .groupBy("photo_id")
-            .agg(F.expr(f"least(min({packed('2 - 2 * cosine', 'region_no')}), {unrelated}) AS nearest"))
+            .agg(F.expr(f"least(min(nearest), {unrelated}) AS nearest"))
             .selectExpr(
                 "photo_id",
                 f"nearest % {1 << _NUMBER_BITS} AS region_no",
