@@ -13,6 +13,7 @@ from photolocus.operators.sparse_neighbours import SparseIndex
 from photolocus.plans.neighbours import approx_tag_neighbours
 from photolocus.plans.text import tag_space
 from photolocus.plans.text_sql import tag_vectors
+from photolocus.sources.buckets import write_bucketed
 from photolocus.sources.tables import Workspace
 from tests.support import (
     assert_same_rows,
@@ -230,3 +231,10 @@ def test_long_vectors_do_not_travel_once_per_pair(spark, configure, monkeypatch,
     n_bytes = shuffled_bytes(spark, lambda: found.append(index.nearest_sharing(asked).toArrow()), tmp_path / "log")
     assert_same_rows(found[0], nearest_by_brute_force(2 - 2 * unit(queries) @ unit(documents).T, 1, "photo_id"))
     assert n_bytes < 6 * len(queries) * np.count_nonzero(documents)
+
+
+def test_an_index_is_built_without_shuffling_vectors_or_single_postings(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    documents = random_weights(16, 20_000)
+    stored = write_bucketed(postings(spark, documents, documents).repartition(2, "photo_id"), "photo_id", 2)
+    assert shuffled_bytes(spark, SparseIndex(stored).build, tmp_path / "log") < 25 * np.count_nonzero(documents)
