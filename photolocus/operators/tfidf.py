@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from photolocus.execution import checkpoint, checkpoint_with, spread, spread_by, together
+from photolocus.execution import checkpoint, checkpoint_with, spread_by, together
 from photolocus.functions.terms import smoothed_idf, tokenize
 from photolocus.operators.joins import Lookup
 from photolocus.operators.merging import stack
@@ -60,7 +60,7 @@ def weigh_counts(counted: DataFrame, terms: Lookup, idf: Column) -> DataFrame:
     # Summing in term order gives equal bags of words equal weights, down to the last bit.
     photo = "PARTITION BY photo_id ORDER BY term ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return (
-        terms.join(counts, "left", partitioned_by="photo_id")
+        terms.attach(counts, F.col("doc_freq"), "photo_id", bucket_count(counted.sparkSession))
         .where("doc_freq IS NOT NULL OR coalesce(pos, 0) = 0")
         .select("photo_id", *terms.table.columns, "term_count", (F.col("term_count") * idf).alias("tf_idf"))
         .selectExpr("*", f"tf_idf / sqrt(sum(tf_idf * tf_idf) OVER ({photo})) AS weight")
@@ -70,7 +70,8 @@ def weigh_counts(counted: DataFrame, terms: Lookup, idf: Column) -> DataFrame:
 def weigh_photos(photos: DataFrame, terms: Lookup, idf: Column) -> DataFrame:
     """Like :func:`weigh_counts`, from the photos' tags."""
     photos = photos.select("photo_id", "photo_tags")
-    photos = spread_by(photos, "photo_id") if terms.is_small else spread(photos)
+    n_buckets = bucket_count(photos.sparkSession)
+    photos = spread_by(photos, "photo_id") if terms.is_small else photos.repartition(n_buckets, "photo_id")
     return weigh_counts(with_term_counts(photos), terms, idf)
 
 
