@@ -21,9 +21,10 @@ from photolocus.execution import cached, checkpoint, core_count, together
 from photolocus.kernels.arrays import to_lists, to_matrix
 from photolocus.operators.joins import Lookup
 from photolocus.operators.partial_sums import sum_over_batches
+from photolocus.sources.buckets import bucket_count
 
 # A term's directions travel once per chunk, so chunks are large, but not so large that cores stay idle.
-MIN_CHUNK_POSTINGS, CHUNK_POSTINGS = 50_000, 1_000_000
+MIN_CHUNK_POSTINGS, CHUNK_POSTINGS = 50_000, 3_000_000
 MAX_PASSES = 200
 # A block has this many more directions than are wanted, and a restart keeps this many blocks' worth of the best.
 SPARE_DIRECTIONS, KEPT_BLOCKS = 8, 3
@@ -56,10 +57,10 @@ def _first_guess(terms: DataFrame, frequent: list, n_terms: int) -> Lookup:
         return (no == own).cast("double") + F.xxhash64("term", no) / (2.0**63 * math.sqrt(n_terms))
 
     direction = F.transform(F.sequence(F.lit(1), F.lit(len(frequent))), value)
-    return Lookup.stored(terms.select("term", direction.alias("direction")), "term")
+    return Lookup.stored(terms.select("term", "doc_freq", direction.alias("direction")), "term")
 
 
-def _gram_times(chunks: DataFrame, directions: Lookup, width: int) -> DataFrame:
+def _gram_times(chunks: DataFrame, n_chunks: int, directions: Lookup, width: int) -> DataFrame:
     """The ``image`` of the directions under the matrix's Gram matrix, by term. This is the pass over the photos."""
 
     def multiply(chunk: pa.Table) -> pa.Table:
@@ -71,7 +72,8 @@ def _gram_times(chunks: DataFrame, directions: Lookup, width: int) -> DataFrame:
         return pa.table({"term": chunk["term"], "image": to_lists(sums)})
 
     schema = f"term {chunks.schema['term'].dataType.simpleString()}, image array<double>"
-    products = directions.join(chunks).groupBy("chunk").applyInArrow(multiply, schema)
+    paired = directions.attach(chunks, F.col("doc_freq"), "chunk", n_chunks).where("direction IS NOT NULL")
+    products = paired.groupBy("chunk").applyInArrow(multiply, schema)
     return products.groupBy("term").agg(_vector_sum("image[{0}]", width).alias("image"))
 
 
@@ -141,23 +143,23 @@ class _RitzPairs(NamedTuple):
         return singular_values, scaled @ rotation[:, :k] / singular_values
 
 
-def _iterate(chunks: DataFrame, guess: Lookup, width: int, k: int, n_terms: int) -> tuple:
+def _iterate(chunks: DataFrame, n_chunks: int, guess: Lookup, width: int, k: int, n_terms: int) -> tuple:
     """A table of ``columns`` by term, the leading singular values, and the mixing that makes singular vectors."""
     # A component that the guess misses starts at 1 / sqrt(n_terms); if it is strong, it grows tenfold in each pass.
     min_passes = 1 if width == n_terms else max(2, math.ceil(math.log10(2 * math.sqrt(n_terms))))
     step, images = guess.table.withColumn("columns", F.col("direction")), np.eye(2 * width, width, -width)
     for pass_no in range(1, MAX_PASSES + 1):
         # No later block is wider than the guess, which was measured.
-        directions = Lookup(step.select("term", "direction"), "term", n_bytes=guess.n_bytes)
-        multiplied = step.join(_gram_times(chunks, directions, width), "term")
-        table = checkpoint(multiplied.select("term", F.concat("columns", "image").alias("columns")))
+        directions = Lookup(step.select("term", "doc_freq", "direction"), "term", n_bytes=guess.n_bytes)
+        multiplied = step.join(_gram_times(chunks, n_chunks, directions, width), "term")
+        table = checkpoint(multiplied.select("term", "doc_freq", F.concat("columns", "image").alias("columns")))
         n_kept = (k + SPARE_DIRECTIONS) * min(pass_no, KEPT_BLOCKS)
         pairs = _RitzPairs.within(images, _inner_products(table, len(images)), n_kept)
         if pass_no >= min_passes and pairs.have_settled(k):
             return table, *pairs.singular_pairs(k)
         width = min(k + SPARE_DIRECTIONS, len(pairs.values))
         block, images = pairs.next_block(width)
-        step = table.select("term", _rotated("columns", np.hstack([pairs.vectors, block])))
+        step = table.select("term", "doc_freq", _rotated("columns", np.hstack([pairs.vectors, block])))
         step = step.withColumn("direction", F.slice("columns", -width, width))
     raise RuntimeError(f"The singular vectors did not settle within {MAX_PASSES} passes")
 
@@ -179,7 +181,10 @@ class SvdModel(NamedTuple):
 
     def project(self, postings: DataFrame, *totals: Column) -> DataFrame:
         """Each photo's dense ``vector``, zeros if it has no known term, after any other ``totals`` of its postings."""
-        weighted = self.loadings.join(postings.select("photo_id", "term", "weight"), "left")
+        # The terms that load most are, by and large, those that most photos hold.
+        strength = F.expr("aggregate(loadings, 0D, (total, item) -> total + item * item)")
+        postings = postings.select("photo_id", "term", "weight")
+        weighted = self.loadings.attach(postings, strength, "photo_id", bucket_count(postings.sparkSession))
         vector = _vector_sum("weight * loadings[{0}]", len(self.singular_values))
         return weighted.groupBy("photo_id").agg(*totals, vector.alias("vector"))
 
@@ -215,7 +220,7 @@ def fit_svd(postings: DataFrame, terms: DataFrame, k: int) -> SvdModel:
     with cached(columns) as chunks:
         photos = chunks.select("chunk", F.explode("entries.photo_id")).distinct()
         guess, n_photos = together(chunks.sparkSession, lambda: _first_guess(used, frequent, n_terms), photos.count)
-        table, singular_values, mixing = _iterate(chunks, guess, len(frequent), k, n_terms)
+        table, singular_values, mixing = _iterate(chunks, n_chunks, guess, len(frequent), k, n_terms)
     named = terms.select("term").join(_loadings(table, mixing), "term", "left")
     loadings = F.coalesce("loadings", F.array_repeat(F.lit(0.0), len(singular_values)))
     return SvdModel(singular_values, Lookup.stored(named.withColumn("loadings", loadings), "term"), n_photos)

@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from photolocus.execution import checkpoint, checkpoint_with, spread_by, together
+from photolocus.execution import checkpoint_with, spread_by, together
 from photolocus.functions.terms import smoothed_idf, tokenize
 from photolocus.operators.joins import Lookup
 from photolocus.operators.merging import stack
@@ -165,8 +165,9 @@ class TagSpace:
 
     @cached_property
     def train_matrix(self) -> DataFrame:
-        """The weights of :attr:`train_vectors`, stored for jobs that read them several times."""
-        return checkpoint(self.train_vectors.select("photo_id", "term", "weight"))
+        """The weights of :attr:`train_vectors`, stored by photo for jobs that read them several times."""
+        weights = self.train_vectors.select("photo_id", "term", "weight")
+        return write_bucketed(weights, "photo_id", bucket_count(weights.sparkSession))
 
     def test_vectors(self, training_idf: bool = False) -> DataFrame:
         """The test photos' postings, weighed by their own frequencies or by the training photos'."""
