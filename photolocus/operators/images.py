@@ -173,11 +173,15 @@ def restore_pixels(tensors: DataFrame, channels_first: bool = True) -> DataFrame
         pixels = from_tensor(tensor, channels_first=False)
         return *pixels.shape[:2], tensor[0, 0].tolist(), np.square(values).mean(), pixels.tobytes()
 
-    def restore_batch(shapes: pa.Array, stored: pa.Array) -> pa.Array:
-        return pa.array(map(restore, shapes.to_pylist(), (data.as_buffer() for data in stored)), row_type)
+    def restore_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others, stored = batch.drop_columns(["shape", "tensor"]), (data.as_buffer() for data in batch["tensor"])
+            restored = pa.array(map(restore, batch["shape"].to_pylist(), stored), row_type)
+            yield pa.record_batch(others.columns + restored.flatten(), others.column_names + row_type.names)
 
-    restored = F.arrow_udf(restore_batch, results)("shape", "tensor")
-    return tensors.withColumn("restored", restored).select(*tensors.drop("shape", "tensor").columns, "restored.*")
+    # For a column function, Spark would keep a copy of every tensor on the heap until its result comes back.
+    schema = StructType(tensors.drop("shape", "tensor").schema.fields + results.fields)
+    return tensors.mapInArrow(restore_batches, schema)
 
 
 def extract_features(

@@ -81,3 +81,12 @@ def test_a_writer_keeps_no_tensors_as_statistics_of_its_row_groups(spark, tmp_pa
     chunks = [column for file in files for group in file.to_dict()["row_groups"] for column in group["columns"]]
     statistics = [chunk["statistics"] for chunk in chunks if chunk["path_in_schema"] == "tensor"]
     assert len(statistics) >= 5 and not any(kept and kept["has_min_max"] for kept in statistics)
+
+
+def test_tensors_are_restored_in_passing_and_not_queued_for_their_results(spark, capsys):
+    downloads = [(shade, write_png(np.full((1, 1, 3), shade, np.uint8))) for shade in range(5)]
+    tensors = image_tensors(spark.createDataFrame(downloads, "image_id long, image_bytes binary"))
+    restored = restore_pixels(tensors.select("image_id", "shape", "tensor"))
+    assert tuples(restored.select("image_id", "pixels")) == [(shade, bytes([shade] * 3)) for shade in range(5)]
+    restored.explain()
+    assert "EvalPython" not in capsys.readouterr().out
