@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from photolocus.kernels.arrays import to_matrix
-from photolocus.kernels.neighbours import box_distances, compact_tiles
+from photolocus.kernels.neighbours import box_distances, compact_tiles, summed_minima
 
 TILE_SCHEMA = "ids array<long>, low array<double>, high array<double>, codes binary, errors array<double>"
 GRID_STEPS = 255
@@ -59,7 +59,9 @@ class _Tile(NamedTuple):
         group_bests = [group.min(axis=0) if len(group) else bounds + np.inf for group in np.array_split(steps, k)]
         slack = doubt + self.errors.max() + grain
         reach = np.minimum(np.max(group_bests, axis=0) * step + slack, bounds ** (1 / power) - outside) + slack
-        members, rows = np.nonzero(steps * step <= reach)
+        hopeful = np.flatnonzero(np.min(group_bests, axis=0) * step <= reach)
+        members, rows = np.nonzero(steps[:, hopeful] * step <= reach[hopeful])
+        rows = hopeful[rows]
         rough, error = outside[rows] + steps[members, rows] * step, doubt[rows] + self.errors[members]
         limits = (np.round(np.maximum(rough + sign * error, 0) ** power, decimals) for sign in (-1, 1))
         return rows, self.ids[members], *limits
@@ -68,9 +70,7 @@ class _Tile(NamedTuple):
         """Grid steps by member and query, each query's distance from the box, and what snapping it has changed."""
         inside = np.clip(queries, self.low, self.high)
         query_codes, doubt = _snap(inside - self.low, step, 1)
-        shared = np.zeros((len(self.ids), len(queries)), np.min_scalar_type(GRID_STEPS * len(codes)))
-        for member_values, query_values in zip(codes, query_codes, strict=True):
-            shared += np.minimum(member_values[:, None], query_values)
+        shared = summed_minima(codes, query_codes, np.min_scalar_type(GRID_STEPS * len(codes)))
         own, theirs = (values.sum(axis=0, dtype=shared.dtype) for values in (codes, query_codes))
         return (own[:, None] - shared) + (theirs - shared), np.abs(queries - inside).sum(axis=1), doubt
 

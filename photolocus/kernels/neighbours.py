@@ -58,6 +58,22 @@ def compact_tiles(vectors: np.ndarray) -> list[np.ndarray]:
     return tiles
 
 
+def summed_minima(members: np.ndarray, queries: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    """By member and query, the sum over the axes of the lesser of their values. Both have a row per axis.
+
+    NumPy vectorises the minimum of integers only between two contiguous runs. So a member's value is first spread
+    along a row, and that for few enough members at a time to stay in the processor's cache.
+    """
+    sums = np.zeros((members.shape[1], queries.shape[1]), dtype)
+    for rows in chunks(len(sums), queries[:1].nbytes):
+        total = sums[rows]
+        lesser = np.empty(total.shape, members.dtype)
+        for member_values, query_values in zip(members[:, rows, None], queries, strict=True):
+            lesser[:] = member_values
+            total += np.minimum(lesser, query_values, out=lesser)
+    return sums
+
+
 def _shortlist(queries: np.ndarray, tile: np.ndarray, k: int, power: int, decimals: int) -> tuple[np.ndarray, ...]:
     """The pairs of candidate and query rows that may be among a query's best ``k`` in the tile.
 
@@ -69,9 +85,7 @@ def _shortlist(queries: np.ndarray, tile: np.ndarray, k: int, power: int, decima
     low, high = tile.min(axis=0), tile.max(axis=0)
     step = max((high - low).sum() / 65_000, 10.0**-decimals)
     inside, members = (((rows - low) / step).T.astype(np.uint16, "C") for rows in (np.clip(queries, low, high), tile))
-    shared = np.zeros((len(tile), len(queries)), np.uint16)
-    for member_values, query_values in zip(members, inside, strict=True):
-        shared += np.minimum(member_values[:, None], query_values)
+    shared = summed_minima(members, inside, np.uint16)
     rough = members.sum(axis=0, dtype=np.int32)[:, None] - shared - shared
     # The k best of k separate groups bound the k-th best from above, without a sort.
     kth = np.max([group.min(axis=0) for group in np.array_split(rough, k)], axis=0)

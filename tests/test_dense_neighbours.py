@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from photolocus.kernels.approximations import approximate, survivors
 from photolocus.kernels.arrays import to_lists
-from photolocus.kernels.neighbours import top_k
+from photolocus.kernels.neighbours import summed_minima, top_k
 from photolocus.operators import dense_neighbours, neighbour_graph
 from photolocus.operators.dense_neighbours import MANHATTAN, SQUARED_EUCLIDEAN, DenseIndex, nearest_other
 from photolocus.plans.neighbours import approx_dense_neighbours, knn_dense_manhattan
@@ -128,3 +128,10 @@ def test_approximate_neighbours_are_real_and_nine_in_ten_are_close(result_of, da
         assert vec_id != neighbour_id
         assert distance == pytest.approx(np.abs(np.subtract(vectors[vec_id], vectors[neighbour_id])).sum(), abs=1e-8)
     assert np.mean([near[2] <= 1.1 * best[2] for near, best in zip(found, exact, strict=True)]) >= 0.9
+
+
+@pytest.mark.parametrize(("kind", "sums"), [(np.uint8, np.uint16), (np.uint8, np.uint32), (np.uint16, np.uint16)])
+def test_minima_are_summed_over_several_runs_of_members(kind, sums):
+    members, queries = (np.random.default_rng(n).integers(0, 256, (9, n)).astype(kind) for n in (70, 5000))
+    expected = np.minimum(members[:, :, None], queries[:, None]).sum(axis=0)
+    assert np.array_equal(summed_minima(members, queries, sums), expected)
