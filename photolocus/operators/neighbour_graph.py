@@ -3,11 +3,15 @@
 Bounding boxes rule out nothing among high-dimensional vectors without structure, but this still converges.
 Vectors are compared only within small groups: runs in the order of random sign codes, and the neighbourhoods of
 the graph so far. Rounds go on, with slowly growing groups, until a sample that was searched exactly is served well.
+
+A vector is shuffled once for each group that it is in, however large the group. So the runs grow with the number of
+vectors, which keeps the rounds few and the neighbourhoods small.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import count
+from functools import reduce
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 from photolocus.execution import checkpoint, checkpoint_with, shuffle_width
 from photolocus.functions.numbers import DISTANCE_DECIMALS, digest
 from photolocus.kernels.arrays import to_matrix
-from photolocus.kernels.neighbours import box_distances, top_k
+from photolocus.kernels.neighbours import TILE_VECTORS, box_distances, top_k
 from photolocus.operators.dense_neighbours import MANHATTAN
 from photolocus.operators.joins import Lookup
 from photolocus.operators.ranking import number_rows, top_per_group
@@ -25,14 +29,24 @@ from photolocus.operators.sampling import draw
 
 FIRST_DEGREE, DEGREE_GROWTH = 10, 1.2
 CALIBRATION_QUERIES = 400
+# Among more nodes than the longest run holds, runs are stretched by this share of the square root of their number.
+# Where they would then be too long, a round takes several orders.
+RUN_STRETCH, MAX_RUN = 0.25, 8192
 
 _EDGES = "node long, neighbour_id long, distance double"
+_GROUP = ["seed", "run", "hub"]
 
 
 def _closest(edges: DataFrame, key: str, n: int) -> DataFrame:
     return top_per_group(edges, [key], ["distance", "neighbour_id", "node"], n)
 
 
+def _best_distinct(edges: DataFrame, n: int) -> DataFrame:
+    """Each node's ``n`` shortest edges, once each. Ranking before merging repeats takes one shuffle, not two."""
+    rank = "dense_rank() OVER (PARTITION BY node ORDER BY distance, neighbour_id) AS rank_no"
+    return edges.selectExpr("*", rank).where(F.col("rank_no") <= n).distinct()
+
+
 def _true_distances(points: DataFrame, sample: pa.Table) -> dict[int, float]:
     """How far each sampled node is from its nearest other one, by one pass over all."""
     nodes, queries = sample["node"].to_numpy(), to_matrix(sample["vector"])
@@ -63,6 +77,20 @@ def _neighbourhoods(edges: DataFrame, degree: int) -> DataFrame:
     return admirers.union(edges.select("node", "neighbour_id"))
 
 
+def _closest_others(vectors: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+    """For each vector and each of the ``n`` closest others, their row numbers and their distance."""
+    rows = np.arange(len(vectors))
+    if len(rows) <= TILE_VECTORS:
+        distances = np.round(box_distances(vectors, vectors, vectors, MANHATTAN), DISTANCE_DECIMALS)
+        best = distances.argsort(axis=1, kind="stable")[:, : n + 1]
+        distances = np.take_along_axis(distances, best, axis=1)
+    else:
+        distances, best = top_k(vectors, rows + np.inf, vectors, rows, n + 1, MANHATTAN, DISTANCE_DECIMALS)
+    is_other = best != rows[:, None]
+    owners, places = np.nonzero(is_other & (is_other.cumsum(axis=1) <= n))
+    return owners, best[owners, places], distances[owners, places]
+
+
 def _compare(groups: DataFrame, degree: int) -> DataFrame:
     """Edges from each of a group's ``members`` to the few closest others in it."""
 
@@ -71,33 +99,36 @@ def _compare(groups: DataFrame, degree: int) -> DataFrame:
             edges = []
             for group in batch["members"]:
                 nodes, vectors = group.values.field("node").to_numpy(), to_matrix(group.values.field("vector"))
-                distances = np.round(box_distances(vectors, vectors, vectors, MANHATTAN), DISTANCE_DECIMALS)
-                np.fill_diagonal(distances, np.inf)
-                best = distances.argsort(axis=1, kind="stable")[:, : min(degree // 2, len(nodes) - 1)]
-                edges.append((nodes.repeat(best.shape[1]), nodes[best], np.take_along_axis(distances, best, axis=1)))
+                owners, others, distances = _closest_others(vectors, min(degree // 2, len(nodes) - 1))
+                edges.append((nodes[owners], nodes[others], distances))
             columns = [np.concatenate(column, axis=None) for column in zip(*edges, strict=True)]
             yield pa.record_batch(columns, ["node", "neighbour_id", "distance"])
 
     return groups.mapInArrow(compare, _EDGES)
 
 
-def _refined_edges(points: DataFrame, sample: pa.Table, factor: float, share: float) -> DataFrame:
+def _refined_edges(points: DataFrame, n_nodes: int, sample: pa.Table, factor: float, share: float) -> DataFrame:
     """Each node's best edge, once enough of the ``sample`` has one within ``factor`` of its true distance."""
     wanted, centre = _true_distances(points, sample), to_matrix(sample["vector"]).mean(axis=0)
     # Four standard errors of headroom carry the share over from the sample to all nodes.
     n_needed = len(wanted) * min(1.0, share + 4 * math.sqrt(share * (1 - share) / len(wanted)))
-    vectors, edges = Lookup(points, "node"), None
+    vectors, edges, seeds = Lookup(points, "node"), None, count()
+    stretch = round(RUN_STRETCH * math.sqrt(n_nodes)) if n_nodes > MAX_RUN else 1
     for round_no in count():
         # The runs grow until one holds every node, so the rounds end whatever the data.
         degree = round(FIRST_DEGREE * DEGREE_GROWTH**round_no)
-        members = _runs(points, centre, 2 * degree, seed=round_no).withColumn("hub", F.lit(None).cast("long"))
+        reach = 2 * degree * stretch
+        n_orders = min(math.ceil(reach / MAX_RUN), 2 * degree)
+        size = max(min(reach // n_orders, MAX_RUN), 2 * degree)
+        runs = [_runs(points, centre, size, seed).withColumn("seed", F.lit(seed)) for seed in islice(seeds, n_orders)]
+        members = reduce(DataFrame.union, runs).withColumn("hub", F.lit(None).cast("long"))
         if edges is not None:
             members = members.unionByName(_neighbourhoods(edges, degree), allowMissingColumns=True)
-        dealt = vectors.join(members).repartition(shuffle_width(points.sparkSession), "run", "hub")
-        groups = dealt.groupBy("run", "hub").agg(F.expr("sort_array(collect_set(struct(node, vector))) AS members"))
+        dealt = vectors.join(members).repartition(shuffle_width(points.sparkSession), *_GROUP)
+        groups = dealt.groupBy(_GROUP).agg(F.expr("sort_array(collect_set(struct(node, vector))) AS members"))
         found = _compare(groups.select("members"), degree)
         found = found if edges is None else found.union(edges.select(found.columns))
-        edges = checkpoint(_closest(found.distinct(), "node", degree))
+        edges = checkpoint(_best_distinct(found, degree))
         best = edges.where("rank_no = 1").drop("rank_no")
         reached = best.where(F.col("node").isin(list(wanted))).collect()
         if sum(row.distance <= factor * wanted[row.node] for row in reached) >= n_needed:
@@ -119,7 +150,7 @@ def nearly_nearest_other(vectors: DataFrame, factor: float = 1.1, share: float =
     best = vectors.sparkSession.createDataFrame([], _EDGES)
     if n_nodes > 1 and n_unique:
         sample = draw(copies.where("node = twin"), CALIBRATION_QUERIES, n_unique, ["node"]).toArrow()
-        best = _refined_edges(copies.select("node", "vector"), sample, factor, share)
+        best = _refined_edges(copies.select("node", "vector"), n_nodes, sample, factor, share)
     answers = Lookup.stored(copies.drop("vector").join(best, "node", "left"), "digest")
     return answers.join(keyed.select("id", "digest")).selectExpr(
         "id",
