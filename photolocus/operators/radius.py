@@ -8,8 +8,11 @@ in the leaves that the edge of the radius cuts through. A dense city therefore n
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,13 +27,16 @@ from photolocus.functions.geo import (
     unit_vector,
 )
 from photolocus.functions.numbers import round_to
-from photolocus.operators.joins import Lookup
+from photolocus.kernels.spheres import within_reach
+from photolocus.operators.joins import Lookup, split_hot_keys
 
 RADIUS_KM = 1.5
 # A root cell's three grid numbers are packed into one key, which rules out finer grids.
 KEY_BITS = 21
 MIN_RADIUS_KM = 0.02
 LEAF_POINTS = 1024
+# The probes of one leaf visit it in parties of about this many, so that no row grows with their number.
+PARTY_PROBES = 4096
 SPLIT = 4
 # At this depth a cell is as small as the precision of a double.
 MAX_DEPTH = 20
@@ -190,6 +196,34 @@ class CellTree:
             pairs = pairs.where(f"{_least_gap(_box('a'), _box('b'))} <= {self.grid.limit}")
         return pairs
 
+    def _search_leaves(self, visits: DataFrame) -> DataFrame:
+        """Each probe of a leaf with the ``weight`` still to count there, and the least ``gap`` if that is in reach.
+
+        A party of probes meets all points of its leaf at once, so the pairs of a probe and a point never become rows.
+        """
+        names, limit = [f"probe_{axis}" for axis in AXES], self.grid.chord**2
+        held = self._points.select("key", F.struct("position.*", "weight").alias("point"))
+        *sides, keys = split_hot_keys(visits, held, ["key"], PARTY_PROBES, None)
+        visits, held = (side.repartition(shuffle_width(side.sparkSession), *keys).groupBy(keys) for side in sides)
+        parties = visits.agg(F.collect_list(F.struct(*names, "is_counted")).alias("probes"))
+        meetings = parties.join(held.agg(F.collect_list("point").alias("points")), keys).select("probes", "points")
+
+        def by_leaf(lists: pa.ListArray, fields: list[str]) -> list[np.ndarray]:
+            values = np.array([lists.flatten().field(name).to_numpy() for name in fields])
+            return np.split(values, lists.value_lengths().to_numpy().cumsum()[:-1], axis=1)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                probes, points = batch["probes"], batch["points"]
+                leaves = zip(by_leaf(probes, names), by_leaf(points, [*AXES]), by_leaf(points, ["weight"]), strict=True)
+                found = [within_reach(own, theirs, weights[0], limit) for own, theirs, weights in leaves]
+                weights, gaps = map(np.concatenate, zip(*found, strict=True))
+                *axes, is_counted = probes.flatten().flatten()
+                weights[is_counted.to_numpy(zero_copy_only=False)] = 0
+                yield pa.record_batch([*axes, weights, gaps], [*names, "weight", "gap"]).filter(gaps <= limit)
+
+        return meetings.mapInArrow(search, f"{', '.join(f'{name} double' for name in names)}, weight long, gap double")
+
     def neighbourhoods(self, probes: DataFrame) -> DataFrame:
         """For each distinct ``probe`` position that has photos in reach, ``n_neighbours`` and ``nearest_km``."""
         limit, probe, box = self.grid.limit, _dot("probe."), _box("cell")
@@ -214,11 +248,9 @@ class CellTree:
                 crowded = unsettled.where("NOT is_leaf").selectExpr("probe", "key AS parent", "is_inside AS is_counted")
                 visits = Lookup(children, "parent").join(crowded)
 
-        singles = Lookup(_union(leaves), "key").join(self._points.select("key", "weight", "position.*"))
         names = [f"probe_{axis}" for axis in AXES]
-        measured = singles.selectExpr(*names, "if(is_counted, 0, weight)", f"{_gap('probe_', '')} AS gap")
         return (
-            _union([*findings, measured.where(f"gap <= {limit}")])
+            _union([*findings, self._search_leaves(_union(leaves))])
             .groupBy(names)
             .agg(
                 F.expr(f"struct({', '.join(f'probe_{axis} AS {axis}' for axis in AXES)}) AS probe"),

@@ -84,3 +84,21 @@ def test_components_span_many_small_blocks(spark, configure, monkeypatch):
     assert len(found) == 600 and len(set(found.values())) == 52
     assert all(found[source] == found[target] for source, target in edges)
     assert all(found[name] == name for name in found.values())
+
+
+def test_a_leaf_gives_one_row_per_probe_however_many_points_and_parties_it_has(spark, monkeypatch):
+    monkeypatch.setattr(radius, "PARTY_PROBES", 40)
+    points, probes = (np.random.default_rng(n).uniform(10, 10.03, (n, 2)) for n in (4000, 300))
+    n_rows, search = [], radius.CellTree._search_leaves
+
+    def counting(tree, visits):
+        n_rows.append((met := search(tree, visits)).count())
+        return met
+
+    monkeypatch.setattr(radius.CellTree, "_search_leaves", counting)
+    counted = radius.count_neighbours(photos_at(spark, probes), photos_at(spark, points))
+    _, counts, nearest = zip(*tuples(counted.select("photo_id", "n_neighbours", "nearest_km")), strict=True)
+    distances = haversine_matrix(probes, points)
+    assert list(counts) == (distances <= 1.5).sum(axis=1).tolist()
+    assert nearest == pytest.approx(distances.min(axis=1), abs=1e-6)
+    assert n_rows[0] < sum(counts) / 20
