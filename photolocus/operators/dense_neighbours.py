@@ -6,8 +6,11 @@ boxes are a table. A query walks down to its nearest leaf, and then to all leave
 distance so far.
 
 A leaf is searched in a vector-approximation file, which holds a byte for each value. Leaves can therefore be large,
-and a query is copied to few of them even where no box can be skipped. The bytes bound every distance from both
+and a query visits few of them even where no box can be skipped. The bytes bound every distance from both
 sides, and floats are fetched only for the few candidates that the bounds cannot rule out.
+
+A query is shuffled to its nearest leaf alone. The more leaves there are, the more others it has to visit, so for those
+it is stored once with their list, in a parcel that the tasks of the leaves read.
 """
 
 import math
@@ -27,6 +30,7 @@ from photolocus.kernels import approximations
 from photolocus.kernels.arrays import to_matrix
 from photolocus.kernels.neighbours import box_distances, chunks, split_like
 from photolocus.operators.joins import Lookup, split_hot_keys
+from photolocus.operators.parcels import gather, map_pairs, pack
 from photolocus.operators.ranking import top_per_group
 
 MANHATTAN, SQUARED_EUCLIDEAN = 1, 2
@@ -73,6 +77,33 @@ def _at_root(rows: DataFrame, table: DataFrame, kernel: _Kernel, schema: StructT
     return rows.mapInArrow(run, schema)
 
 
+def _on_tours(visits: DataFrame, table: DataFrame, kernel: _Kernel, schema: StructType, slice_rows: int) -> DataFrame:
+    """Like :func:`_in_cells` for queries that each visit many cells, without a copy of either side per visit.
+
+    The kernel may get a cell's rows of the ``table`` in several calls.
+    """
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            keys = np.array([half.to_numpy() for half in batch["query"].flatten()])
+            starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+            cells = pa.ListArray.from_arrays(np.append(starts, len(batch)).astype(np.int32), batch["cell"])
+            yield batch.drop_columns("cell").take(starts).append_column("cells", cells)
+
+    def run(others: pa.Table, tours: pa.Table) -> Iterator[pa.RecordBatch]:
+        visitors, cells = tours.drop_columns("cells").combine_chunks(), tours["cells"].combine_chunks()
+        owners, wanted = cells.value_parent_indices().to_numpy(), cells.flatten().to_numpy()
+        for cell in others["cell"].unique().to_numpy():
+            own, places = others.filter(others["cell"].to_numpy() == cell), np.flatnonzero(wanted == cell)
+            for start in range(0, len(places), slice_rows):
+                some = places[start : start + slice_rows]
+                yield from kernel(visitors.take(owners[some]).append_column("cell", [wanted[some]]), own).to_batches()
+
+    tours = visits.mapInArrow(join_up, _extended(visits.drop("cell"), "cells array<long>"))
+    tours, n_values = checkpoint_with(tours, F.expr("coalesce(sum(size(vector) + size(cells)), 1)"))
+    return map_pairs(pack(table), gather(tours, math.ceil(n_values / MAX_SLICE_VALUES)), run, schema)
+
+
 def _boxes(members: DataFrame) -> DataFrame:
     """Each ``child`` of each ``cell``, with its ``n_members`` and their least and greatest values per axis."""
     values = members.select("cell", "child", F.posexplode("vector").alias("axis", "value"))
@@ -150,7 +181,7 @@ class DenseIndex:
         if self._levels:
             at_home = checkpoint(self._sift(survivors))
             homes = at_home.select("query", "bound", F.col("cell").alias("home")).distinct()
-            visits = self._walk(distinct.join(homes, "query"), nearest_only=False).where("cell <> home").drop("home")
+            visits = self._walk(distinct.join(homes, "query"), nearest_only=False).where("cell <> home")
             survivors = self._sift(self._scan(visits).union(at_home.drop("bound")))
         best = top_per_group(self._measure(survivors, distinct), ["query"], ["distance", "neighbour_id"], self.k)
         answers = Lookup.stored(best.select("query", "rank_no", "neighbour_id", "distance"), "query")
@@ -200,7 +231,10 @@ class DenseIndex:
         return reduce(DataFrame.union, arrived) if arrived else walking
 
     def _scan(self, visits: DataFrame) -> DataFrame:
-        """The candidates of each visited leaf that their bytes do not rule out, ``at_least`` and ``at_most`` so far."""
+        """The candidates of each visited leaf that their bytes do not rule out, ``at_least`` and ``at_most`` so far.
+
+        Queries that have a ``home`` already may visit any number of leaves, and the others just one.
+        """
         settings = self.k, self.metric, self.decimals
 
         def scan(visitors: pa.Table, tiles: pa.Table) -> pa.Table:
@@ -211,7 +245,10 @@ class DenseIndex:
         schema = _extended(visits.select("query", "cell"), "neighbour_id long, at_least double, at_most double")
         if not self._levels:
             return _at_root(visits, self._tiles, scan, schema)
-        return _in_cells(visits, self._tiles, scan, schema, min(SLICE_QUERIES, self._slice_rows), None)
+        slice_rows = min(SLICE_QUERIES, self._slice_rows)
+        if "home" in visits.columns:
+            return _on_tours(visits.drop("home"), self._tiles, scan, schema, slice_rows)
+        return _in_cells(visits, self._tiles, scan, schema, slice_rows, None)
 
     def _sift(self, survivors: DataFrame) -> DataFrame:
         """Add the ``bound`` within which each query is sure of ``k`` candidates, and keep those that may lie in it."""

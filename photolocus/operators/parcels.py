@@ -22,8 +22,9 @@ MAX_PACKED_PARTS = 2048
 
 def _packed(rows: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    layout = {"use_dictionary": False, "use_byte_stream_split": True, "write_statistics": False, "store_schema": False}
-    pq.write_table(rows, sink, compression="zstd", **layout)
+    layout = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
+    is_numeric = not {pa.binary(), pa.large_binary()} & set(rows.schema.types)
+    pq.write_table(rows, sink, compression="zstd", use_byte_stream_split=is_numeric, **layout)
     return sink.getvalue().to_pybytes()
 
 
@@ -61,7 +62,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def pack(rows: DataFrame) -> DataFrame:
-    """The rows of each task as parcels of bounded size. They hold numbers, or arrays and structs of them."""
+    """The rows of each task as parcels of bounded size. They hold bytes, numbers, or arrays and structs of numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for load in _loads(batches):

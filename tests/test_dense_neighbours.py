@@ -135,3 +135,14 @@ def test_minima_are_summed_over_several_runs_of_members(kind, sums):
     members, queries = (np.random.default_rng(n).integers(0, 256, (9, n)).astype(kind) for n in (70, 5000))
     expected = np.minimum(members[:, :, None], queries[:, None]).sum(axis=0)
     assert np.array_equal(summed_minima(members, queries, sums), expected)
+
+
+def test_a_query_is_not_shuffled_to_each_of_the_many_leaves_that_it_visits(spark, configure, monkeypatch, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    candidates, queries = np.split(np.random.default_rng(2).normal(size=(3200, 64)), [3000])
+    index, asked, found = DenseIndex(table(spark, candidates), cell_size=64), table(spark, queries), []
+    monkeypatch.setattr(dense_neighbours, "MAX_SLICE_VALUES", 10_000)
+    n_bytes = shuffled_bytes(spark, lambda: found.append(index.nearest(asked).toArrow()), tmp_path / "log")
+    distances = np.array([np.abs(candidates - query).sum(axis=1) for query in queries])
+    assert_same_rows(found[0], nearest_by_brute_force(distances, 1, "id"))
+    assert n_bytes < 15 * queries.nbytes
