@@ -28,7 +28,7 @@ def knn_tags_top2(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_tags_manhattan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the training photo nearest to each test photo by Manhattan distance between tag vectors."""
     space = tag_space(Workspace(spark, data_dir))
-    neighbours = SparseIndex(space.train_vectors, metric=MANHATTAN).nearest(space.test_vectors())
+    neighbours = SparseIndex(space.train_vectors, metric=MANHATTAN, single_use=True).nearest(space.test_vectors())
     return space.test.join(neighbours, "photo_id", "left").selectExpr(
         "photo_id", "neighbour_id", "distance AS l1_distance"
     )
