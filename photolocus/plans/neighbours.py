@@ -21,7 +21,7 @@ EMBEDDING_WIDTH = 64
 def knn_tags_top2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the two training photos nearest to each test photo by Euclidean distance between tag vectors."""
     space = tag_space(Workspace(spark, data_dir))
-    neighbours = SparseIndex(space.train_vectors, k=2).nearest(space.test_vectors())
+    neighbours = SparseIndex(space.train_vectors, k=2, single_use=True).nearest(space.test_vectors())
     return neighbours.withColumnRenamed("distance", "sq_distance")
 
 
