@@ -151,12 +151,27 @@ class CellTree:
         cells = points.groupBy("key").agg(F.expr(cell))
         return cells.select("cell", self.grid.cell("cell.witness", level - 1).alias("parent"))
 
-    def _with_near_roots(self, rows: DataFrame, box: Box) -> DataFrame:
-        """Pair each row with every root ``cell`` that comes within the radius of its box."""
+    def _with_near_roots(self, rows: DataFrame, box: Box, first_tile: Column | None = None) -> DataFrame:
+        """Pair each row with every root ``cell`` that comes within the radius of its box, from a ``first_tile`` on."""
         roots = Lookup(self._levels[0].select("cell", self.grid.tile("cell.witness").alias("tile")), "tile")
-        pairs = roots.join(self.grid.with_tiles_around(rows, box)).drop("tile")
+        visits = self.grid.with_tiles_around(rows, box)
+        pairs = roots.join(visits if first_tile is None else visits.where(F.col("tile") >= first_tile)).drop("tile")
         return pairs.where(f"{_least_gap(box, _box('cell'))} <= {self.grid.limit}")
 
+    def _near_root_pairs(self) -> DataFrame:
+        """Every two root cells that come within the radius, once, with the lower key as ``a``.
+
+        Cells of two tiles meet in the later tile only, so a cell travels to about half of the tiles around it.
+        """
+        own_tile, cells = self.grid.tile("own.witness"), self._levels[0].selectExpr("cell AS own")
+        is_lower = self.grid.root("own.witness") < self.grid.root("cell.witness")
+        ends = {"a": ("own", "cell"), "b": ("cell", "own")}
+        return (
+            self._with_near_roots(cells, _box("own"), own_tile)
+            .where(is_lower | (own_tile != self.grid.tile("cell.witness")))
+            .select([F.when(is_lower, F.col(x)).otherwise(F.col(y)).alias(end) for end, (x, y) in ends.items()])
+        )
+
     def root_count(self) -> int:
         """How many root cells hold a point."""
         return self._levels[0].count()
@@ -165,8 +180,7 @@ class CellTree:
         """``(source, target)`` for every two root cells that have a pair of points within the radius."""
         limit = self.grid.limit
         roots = {"source": self.grid.root("a.witness"), "target": self.grid.root("b.witness")}
-        pairs = self._with_near_roots(self._levels[0].selectExpr("cell AS a"), _box("a"))
-        pairs = pairs.selectExpr("a", "cell AS b").withColumns(roots).where("source < target")
+        pairs = self._near_root_pairs().withColumns(roots)
         links, leaf_pairs = [], []
         for children in [*self._levels[1:], None]:
             pairs = checkpoint(pairs.selectExpr("*", f"{_gap('a.witness.', 'b.witness.')} <= {limit} AS is_linked"))

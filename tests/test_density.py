@@ -102,3 +102,16 @@ def test_a_leaf_gives_one_row_per_probe_however_many_points_and_parties_it_has(s
     assert list(counts) == (distances <= 1.5).sum(axis=1).tolist()
     assert nearest == pytest.approx(distances.min(axis=1), abs=1e-6)
     assert n_rows[0] < sum(counts) / 20
+
+
+def test_a_cell_travels_to_about_half_of_the_tiles_around_it(spark, monkeypatch):
+    tree = radius.CellTree(photos_at(spark, np.random.default_rng(5).uniform(40, 41, (1000, 2))))
+    n_visits, join = [], radius.Lookup.join
+
+    def counting(lookup, rows, *options):
+        n_visits.append(rows.count())
+        return join(lookup, rows, *options)
+
+    monkeypatch.setattr(radius.Lookup, "join", counting)
+    assert tree.linked_roots().selectExpr("bool_and(source < target)").first()[0]
+    assert sum(n_visits) < 4.5 * tree.root_count()
